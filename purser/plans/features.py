@@ -14,7 +14,6 @@ from purser.sources.csv_files import read_delivered_lines
 from purser.sources.scratch import materialize
 from purser.sources.warehouse import Warehouse
 
-QUARANTINE_TABLE = "rejected_lines"
 _KEY = PASSENGER_ROLES.key
 
 
@@ -26,19 +25,20 @@ def build_features(
     return warehouse.read(table)
 
 
-def quarantine_lines(warehouse: Warehouse, lines: DataFrame, table: str = QUARANTINE_TABLE) -> DataFrame:
-    """Replace the quarantine table by the delivered lines that cannot be typed, and return it."""
-    warehouse.overwrite(rejected_lines(lines), table)
-    return warehouse.read(table)
+def quarantine_lines(warehouse: Warehouse, lines: DataFrame, table: str = FEATURE_TABLE) -> DataFrame:
+    """Replace ``<table>_rejected_lines`` by the delivered lines that cannot be typed, and return it."""
+    quarantine = f"{table}_rejected_lines"
+    warehouse.overwrite(rejected_lines(lines), quarantine)
+    return warehouse.read(quarantine)
 
 
 def create_features(warehouse: Warehouse, lines: DataFrame, table: str = FEATURE_TABLE) -> DataFrame:
-    """Replace the feature table from delivered lines; the bad ones go to ``<table>_rejected_lines``."""
+    """Replace the feature table from delivered lines, and quarantine the bad ones."""
     features, _ = concurrently(
         warehouse.spark,
         [
             lambda: build_features(warehouse, *feed_tables(lines), table),
-            lambda: quarantine_lines(warehouse, lines, f"{table}_{QUARANTINE_TABLE}"),
+            lambda: quarantine_lines(warehouse, lines, table),
         ],
     )
     return features

@@ -1,7 +1,7 @@
 """Jobs that add to a model's scoring history, and the tables maintained from the prediction log."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ HISTORY_TABLE = "prediction_history"
 DUE_TIME = time(0, 0, 35, tzinfo=UTC)
 
 
+def days_between(first: date, last: date) -> list[date]:
+    """A daily schedule, both ends included."""
+    return [first + timedelta(days) for days in range((last - first).days + 1)]
+
+
 class ScoringHistory:
     """One model's predictions over time, in a table partitioned by ``batch_date``."""
 

@@ -4,27 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from purser.operators import csv_records, features, quality
 from purser.plans.features import build_features, create_features, quarantine_lines, upsert_features
+from purser.queries.inputs import SOURCE_TABLES, delivered_features, loaded_features, passenger_sources
 from purser.schemas import PASSENGER_ROLES
 from purser.sources.datasets import Dataset
 from purser.sources.warehouse import Warehouse
 
-SOURCE_TABLES = ("passenger_tickets", "passenger_demographics", "passenger_outcomes")
-
-
-def passenger_sources(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """The loaded ticket, demographic and outcome tables."""
-    return [Dataset(spark, folder)[table] for table in SOURCE_TABLES]
-
-
-def loaded_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature rows of the loaded passengers, not stored, so that unused columns are never derived."""
-    return features.feature_rows(*passenger_sources(spark, folder))
-
-
-def delivered_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature rows of all good delivered lines."""
-    return features.feature_rows(*csv_records.feed_tables(Dataset(spark, folder)["csv_lines"]))
-
 
 def read_typed_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Every good delivered line as a typed row."""

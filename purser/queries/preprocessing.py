@@ -8,7 +8,7 @@ from purser.operators import splitting
 from purser.operators.features import labelled
 from purser.operators.preprocessing import Preprocessor, binary_feature, impute_constant, impute_mode
 from purser.operators.validation import learning_rows
-from purser.queries.features import delivered_features, loaded_features
+from purser.queries.inputs import delivered_features, loaded_features
 from purser.schemas import PASSENGER_ROLES as ROLES
 from purser.sources.warehouse import Warehouse
 

@@ -9,23 +9,8 @@ from purser.operators import promotion, versions
 from purser.operators.versions import VERSION
 from purser.plans import release
 from purser.plans.release import DEFAULT_METRIC
+from purser.queries.inputs import scored_versions, scratch_registry, staged_versions
 from purser.sources.datasets import Dataset
-from purser.sources.registry import Registry
-from purser.sources.warehouse import Warehouse
-
-
-def scratch_registry(spark: SparkSession, folder: str) -> Registry:
-    """A registry that continues the folder's history in a warehouse of its own."""
-    return Registry(Warehouse.scratch(spark), Dataset(spark, folder))
-
-
-def staged_versions(tables: Registry | Dataset) -> DataFrame:
-    return versions.version_stages(tables["model_versions"], tables["stage_events"])
-
-
-def scored_versions(tables: Dataset) -> DataFrame:
-    scored = versions.version_metrics(tables["model_versions"], tables["run_metrics"], DEFAULT_METRIC)
-    return versions.version_stages(scored, tables["stage_events"])
 
 
 def register_versions(spark: SparkSession, folder: str) -> DataFrame:

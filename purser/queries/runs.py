@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from purser.operators import experiments, metrics
 from purser.plans.release import log_metrics
-from purser.queries.registry import scratch_registry
+from purser.queries.inputs import scratch_registry
 from purser.sources.datasets import Dataset
 from purser.sources.warehouse import COMMIT_COLUMN, commit_id
 

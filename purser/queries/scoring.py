@@ -1,6 +1,6 @@
 """Scoring the feature rows with stored models, and examining those models on them."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +11,14 @@ from purser.operators.features import count_cells, labelled
 from purser.operators.scoring import score_with_udf, with_artifacts
 from purser.operators.versions import VERSION, highest, in_production
 from purser.plans.features import build_features
-from purser.plans.history import ScoringHistory
+from purser.plans.history import ScoringHistory, days_between
 from purser.plans.scoring import load_production, release_check, score_all_models, score_production
-from purser.queries.features import loaded_features, passenger_sources
-from purser.queries.registry import scored_versions, scratch_registry, staged_versions
+from purser.queries.inputs import loaded_features, passenger_sources, scored_versions, scratch_registry, staged_versions
 from purser.schemas import PREDICTIONS_TABLE
 from purser.sources.datasets import Dataset
 
 # The daily schedule that the prediction log covers, and the first day after it.
-FIRST_DAY, NEXT_DAY = date(2025, 6, 2), date(2025, 7, 1)
+FIRST_DAY, LAST_DAY, NEXT_DAY = date(2025, 6, 2), date(2025, 6, 30), date(2025, 7, 1)
 
 
 def _history(spark: SparkSession, folder: str) -> ScoringHistory:
@@ -56,12 +55,9 @@ def score_unscored_passengers(spark: SparkSession, folder: str, batch_date: date
     return added.select("passenger_id", "version_no", "prediction")
 
 
-def score_missed_days(
-    spark: SparkSession, folder: str, first_day: date = FIRST_DAY, next_day: date = NEXT_DAY
-) -> DataFrame:
+def score_missed_days(spark: SparkSession, folder: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """The predictions added for skipped days, each from the version that was live when it was due."""
-    schedule = [first_day + timedelta(days) for days in range((next_day - first_day).days)]
-    return _history(spark, folder).score_missed_days(loaded_features(spark, folder), schedule)
+    return _history(spark, folder).score_missed_days(loaded_features(spark, folder), days_between(first, last))
 
 
 def score_all_production_models(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from purser.queries.registry import scratch_registry
+from purser.queries.inputs import scratch_registry
 from purser.sources.datasets import Dataset
 from purser.sources.warehouse import Warehouse
 from purser.streaming import deliveries, predictions, stages

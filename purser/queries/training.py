@@ -13,8 +13,7 @@ from purser.plans.features import build_features
 from purser.plans.runs import load_model
 from purser.plans.training import TrainingJob, refit_full, train_and_promote, train_per_segment
 from purser.plans.tuning import adaptive_search, grid_search
-from purser.queries.features import loaded_features, passenger_sources
-from purser.queries.registry import scratch_registry
+from purser.queries.inputs import loaded_features, passenger_sources, scratch_registry
 from purser.sources.datasets import small_frame
 from purser.sources.registry import Registry
 from purser.sources.warehouse import Warehouse

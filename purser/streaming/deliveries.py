@@ -12,11 +12,11 @@ from purser.operators.features import demographic_features, ticket_features
 from purser.operators.scoring import score
 from purser.plans.scoring import load_production
 from purser.schemas import DEMOGRAPHICS, MAIN_MODEL, OUTCOMES, PASSENGER_FEEDS, TICKETS, Feed
-from purser.sources.csv_files import number_lines, raw_lines
-from purser.sources.datasets import file_stream
+from purser.sources.csv_files import LINES_SCHEMA, number_lines, raw_lines
+from purser.sources.datasets import file_stream, small_frame
 from purser.sources.keyed_table import KeyedTable
 from purser.sources.registry import Registry
-from purser.sources.warehouse import Warehouse
+from purser.sources.warehouse import COMMIT_COLUMN, Warehouse
 from purser.streaming.runner import start_stream
 
 LINES_TABLE = "csv_lines"
@@ -37,6 +37,8 @@ def land_files(warehouse: Warehouse, folders: Mapping[str, str], every: str | No
     def store(batch: DataFrame, batch_id: int) -> None:
         warehouse.append(number_lines(batch), LINES_TABLE, f"batch {batch_id}")
 
+    if not warehouse.exists(LINES_TABLE):
+        warehouse.append(small_frame(warehouse.spark, [], LINES_SCHEMA), LINES_TABLE)
     return start_stream(raw_lines(file_stream(warehouse.spark), folders), warehouse, LINES_TABLE, store, every)
 
 
@@ -54,7 +56,7 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse, every: str | None = Non
 
 def ingested_records(warehouse: Warehouse) -> DataFrame:
     """What the typed tables hold together; the columns of other feeds are null."""
-    tables = [warehouse.read(typed_table(feed)).drop("commit_id") for feed in PASSENGER_FEEDS]
+    tables = [warehouse.read(typed_table(feed)).drop(COMMIT_COLUMN) for feed in PASSENGER_FEEDS]
     records = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
     return records.select(*[column for column in records.columns if column != "landed_at"], "landed_at")
 

@@ -4,16 +4,21 @@ import math
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from purser.operators.model import TreeModel
 from purser.schemas import TABLES
-from purser.sources.datasets import small_frame
+from purser.sources.datasets import Dataset, small_frame
+from purser.sources.registry import Registry
+from purser.sources.warehouse import Warehouse
 
 NAN = float("nan")
 
@@ -96,3 +101,47 @@ def assert_matches_sql(result: DataFrame, sql: str, folder) -> None:
     expected = run_sql(sql, folder)
     assert result.columns == expected.column_names, f"got {result.columns}, expected {expected.column_names}"
     assert_same_rows(result, expected)
+
+
+def snapshot_registry(spark, folder: Path, tables: dict[str, list]) -> Registry:
+    """A registry in a new warehouse whose earlier history is these rows."""
+    for table, rows in tables.items():
+        write_table(folder / "snapshot", table, rows)
+    return Registry(Warehouse(spark, folder / "warehouse"), Dataset(spark, folder / "snapshot"))
+
+
+@contextmanager
+def stop_at(registry: Registry, table: str):
+    """Expects the job in the block to reach its append to this table, and stops it there."""
+    append = registry.append
+
+    def stopping_append(name, *arguments):
+        if name == table:
+            raise InterruptedError(table)
+        append(name, *arguments)
+
+    with patch.object(registry, "append", stopping_append), pytest.raises(InterruptedError):
+        yield
+
+
+def constant_model(run_id: str, margin: float) -> dict:
+    """An artifact row whose single leaf gives every passenger the same margin."""
+    leaf = {"tree_no": 1, "node_no": 1, "leaf_value": margin}
+    return {"run_id": run_id, "age_fill": 0.0, "fare_fill": 0.0, "nodes": [leaf]}
+
+
+def walk(model: TreeModel, row: dict) -> float:
+    """A row's margin, found one node at a time."""
+    margin = 0.0
+    for tree in model.trees.values():
+        node_no = 1
+        while (node := tree[node_no]).feature:
+            value = row[node.feature]
+            if node.category is not None:
+                passes = ("missing" if value is None else value) == node.category
+            else:
+                gap = value is None or math.isnan(float(value))
+                passes = (model.fills.get(node.feature, 0) if gap else float(value)) >= node.threshold
+            node_no = 2 * node_no + passes
+        margin += node.leaf_value
+    return margin
