@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
@@ -194,6 +194,10 @@ class Preprocessor:
     @cached_property
     def _blocks(self) -> dict[str, Row]:
         """Per input: the ``start`` and ``size`` of its slots, and its ``fill``."""
-        totals = [F.min("slot").alias("start"), F.count("*").alias("size"), F.max("fill").alias("fill")]
-        found = {row.feature: row for row in self.slots.groupBy("feature").agg(*totals).collect()}
+        if self._inline_slots is None:
+            totals = [F.min("slot").alias("start"), F.count("*").alias("size"), F.max("fill").alias("fill")]
+            found = {row.feature: row for row in self.slots.groupBy("feature").agg(*totals).collect()}
+        else:
+            groups = [list(group) for _, group in groupby(self._inline_slots, key=lambda row: row.feature)]
+            found = {rows[0].feature: Row(start=rows[0].slot, size=len(rows), fill=rows[0].fill) for rows in groups}
         return {name: found.get(name, Row(start=0, size=0, fill=None)) for name in self.roles.inputs}
