@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from purser.functions.scores import STATISTICS
 from purser.operators.boosting import TreeSettings
@@ -83,6 +84,11 @@ def promote(store: Registry, options: argparse.Namespace) -> DataFrame:
     return decide(store, options.metric).groupBy("outcome").count()
 
 
+def roll_back(store: Registry, options: argparse.Namespace) -> DataFrame:
+    """Put a model's previous Production version back, if it has one."""
+    return release.roll_back(store, F.col("model_name") == options.model, f"{options.model}/{options.run_key}")
+
+
 def release_runs(store: Registry, options: argparse.Namespace) -> DataFrame:
     """Take runs from a table of their scored rows to logged metrics, versions and decisions."""
     predictions = store.warehouse.read(options.scored_table)
@@ -177,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--first", type=date.fromisoformat, required=True)
     sub.add_argument("--last", type=date.fromisoformat, required=True)
     command(promote, metric).add_argument("--backlog", action="store_true")
+    command(roll_back, model, run_key)
     command(release_runs, metric, run_key).add_argument("--scored-table", required=True)
     command(tune, table).add_argument("--adaptive", action="store_true")
     sub = command(follow, feeds, model)

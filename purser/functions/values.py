@@ -31,9 +31,14 @@ def as_category(value: Column, missing: str = MISSING) -> Column:
     return F.coalesce(value.cast("string"), F.lit(missing))
 
 
+def as_number(value: Column) -> Column:
+    """A value of any type as a double; null for NaN and for whatever is no number."""
+    return nan_to_null(value.try_cast("double"))
+
+
 def as_flag(value: Column) -> Column:
     """A 0/1 flag of any type as a number, null giving 0."""
-    return F.coalesce(nan_to_null(value.try_cast("double")), F.lit(0.0))
+    return F.coalesce(as_number(value), F.lit(0.0))
 
 
 def is_class(value: Column) -> Column:

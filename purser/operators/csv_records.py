@@ -7,7 +7,7 @@ here and every line is either typed exactly or rejected with a reason.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ def _line_matches(pattern: str) -> Column:
     return F.col("line_text").rlike(rf"\A{pattern}\z")
 
 
-def _per_feed(feeds: Sequence[Feed], value) -> Column:
+def _per_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column]) -> Column:
     return F.coalesce(*[F.when(F.col("feed") == feed.name, value(feed)) for feed in feeds])
 
 
@@ -50,6 +50,12 @@ def _is_well_formed(feeds: Sequence[Feed]) -> Column:
     return F.coalesce(fits, F.lit(False))
 
 
+def _typed_field(position: int, kind: str) -> str:
+    field = f"get(fields, {position})"
+    unquoted = f"""replace(substr({field}, 2, len({field}) - 2), '""', '"')"""
+    return f"""try_cast(nullif(if(startswith({field}, '"'), {unquoted}, {field}), '') AS {kind})"""
+
+
 def typed_records(
     lines: DataFrame, feeds: Sequence[Feed] = PASSENGER_FEEDS, keep: Sequence[str] = ("file_id", "line_no", "feed")
 ) -> DataFrame:
@@ -58,23 +64,17 @@ def typed_records(
     An empty field is null, quoted or not; other text is kept exactly. The columns of the other
     feeds are null.
     """
-    split = F.expr(
-        f"""if(contains(line_text, '"'), regexp_extract_all(line_text || ',', '({_FIELD}),'), split(line_text, ','))"""
-    )
-    sources: dict[str, dict[str, str]] = defaultdict(dict)
+    quoted = f"regexp_extract_all(line_text || ',', '({_FIELD}),')"
+    split = F.expr(f"""if(contains(line_text, '"'), {quoted}, split(line_text, ','))""")
+    values: dict[str, list[str]] = defaultdict(list)
     for feed in feeds:
         for position, (column, kind) in enumerate(feed.columns):
-            field = f"get(fields, {position})"
-            text = f"""if(startswith({field}, '"'), replace(substr({field}, 2, len({field}) - 2), '""', '"'), {field})"""
-            sources[column][feed.name] = f"try_cast(nullif({text}, '') AS {kind})"
-
-    def typed(column: str) -> Column:
-        having = [feed for feed in feeds if feed.name in sources[column]]
-        return _per_feed(having, lambda feed: F.expr(sources[column][feed.name])).alias(column)
+            values[column].append(f"WHEN '{feed.name}' THEN {_typed_field(position, kind)}")
+    typed = [F.expr(f"CASE feed {' '.join(cases)} END").alias(column) for column, cases in values.items()]
 
     wanted = F.col("feed").isin([feed.name for feed in feeds]) & _is_record() & _is_well_formed(feeds)
     # Behind a generator the line is split once; filters on typed columns would each repeat the split.
-    return lines.filter(wanted).withColumn("fields", F.explode(F.array(split))).select(*keep, *map(typed, sources))
+    return lines.filter(wanted).withColumn("fields", F.explode(F.array(split))).select(*keep, *typed)
 
 
 def feed_tables(lines: DataFrame, feeds: Sequence[Feed] = PASSENGER_FEEDS) -> list[DataFrame]:
@@ -82,17 +82,25 @@ def feed_tables(lines: DataFrame, feeds: Sequence[Feed] = PASSENGER_FEEDS) -> li
     return [typed_records(lines, [feed], keep=()) for feed in feeds]
 
 
-def newest_records(lines: DataFrame, feed: Feed, key: str) -> DataFrame:
-    """Per non-null key, the feed's record with the greatest ``landed_at``, ``file_id`` and ``line_no``."""
+def newest_records(lines: DataFrame, key: str, feeds: Sequence[Feed] = PASSENGER_FEEDS) -> DataFrame:
+    """One row per non-null key with a struct per feed: its newest record there, or null if it has none.
+
+    Newest means the greatest ``landed_at``, then ``file_id``, then ``line_no``. As a maximum it needs
+    no order of arrival, works on a stream too, and reduces a key with very many lines before the shuffle.
+    """
     arrival = ("landed_at", "file_id", "line_no")
-    values = [column for column in feed.column_names if column != key]
-    return (
-        typed_records(lines, [feed], keep=arrival)
-        .filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max(F.struct(*arrival, *values)).alias("newest"))
-        .select(key, *[f"newest.{column}" for column in values])
-    )
+
+    def newest(feed: Feed) -> Column:
+        record = F.struct(*arrival, *[column for column in feed.column_names if column != key])
+        return F.max(F.when(F.col("feed") == feed.name, record)).alias(feed.name)
+
+    records = typed_records(lines, feeds, keep=("feed", *arrival))
+    return records.filter(F.col(key).isNotNull()).groupBy(key).agg(*map(newest, feeds))
+
+
+def fields_of(feed: Feed, key: str) -> list[Column]:
+    """The feed's columns other than the key, taken out of its struct in ``newest_records``."""
+    return [F.col(feed.name)[column].alias(column) for column in feed.column_names if column != key]
 
 
 def rejected_lines(lines: DataFrame, feeds: Sequence[Feed] = PASSENGER_FEEDS) -> DataFrame:

@@ -1,18 +1,17 @@
 """Looking inside fitted models: where they are weak, what they rely on and how versions differ."""
 
-import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from purser.functions.scores import class_counts, confusion_counts, log_loss
-from purser.functions.values import as_category, is_class, nan_to_null
+from purser.functions.values import is_class
 from purser.operators.features import count_cells, labelled
 from purser.operators.metrics import add_weighted_scores
 from purser.operators.model import TreeModel, class_of, margins
-from purser.operators.preprocessing import by_category, count_values
+from purser.operators.preprocessing import by_category, count_values, impute_constant, impute_numbers
 from purser.operators.scoring import in_model_passes, label_positions, score, score_stored_models, with_artifacts
 from purser.operators.skew import lookup
 from purser.operators.splitting import SEED
@@ -63,6 +62,42 @@ def staged_metrics(
     return trees.join(totals, "position", "left").drop("position").fillna(0, ["n_rows", "n_correct"])
 
 
+def _probabilities(model: TreeModel, cells: DataFrame, label: str) -> DataFrame:
+    probability = 1 / (1 + F.exp(-margins([model])[0]))
+    return cells.select(F.col(label).alias("label"), "weight", probability.alias("probability"))
+
+
+def calibration(model: TreeModel, cells: DataFrame, roles: Roles = PASSENGER_ROLES) -> DataFrame:
+    """Per tenth of predicted probability: what the model expected of labelled cells, and what happened."""
+    return (
+        _probabilities(model, cells, roles.label)
+        .groupBy(F.expr("int(greatest(ceil(probability * 10), 1)) AS tenth"))
+        .agg(
+            F.expr("sum(weight) AS n_rows"),
+            F.expr("sum(weight * probability) / sum(weight) AS mean_probability"),
+            F.expr("sum(weight * label) / sum(weight) AS positive_rate"),
+            F.expr("sum(weight * pow(probability - label, 2)) / sum(weight) AS brier_score"),
+        )
+    )
+
+
+def threshold_sweep(model: TreeModel, cells: DataFrame, roles: Roles = PASSENGER_ROLES, step: int = 5) -> DataFrame:
+    """Confusion counts and weighted scores if class 1 were given above each ``threshold_pct`` of probability.
+
+    The cells are scored once and reduced to whole percents, whatever the number of thresholds.
+    """
+    predicted = (F.col("percent") > F.col("threshold_pct")).cast("int")
+    counts = (
+        _probabilities(model, cells, roles.label)
+        .groupBy("label", F.ceil(F.col("probability") * 100).alias("percent"))
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("threshold_pct", F.explode(F.lit(list(range(step, 100, step)))))
+        .groupBy("threshold_pct")
+        .agg(*confusion_counts(F.col("label"), predicted, F.col("weight")))
+    )
+    return add_weighted_scores(counts).drop("n_rows")
+
+
 def rescore_versions(
     versions: DataFrame, artifacts: DataFrame, features: DataFrame, roles: Roles = PASSENGER_ROLES
 ) -> DataFrame:
@@ -115,32 +150,13 @@ def permutation_importance(model: TreeModel, features: DataFrame, roles: Roles =
     to move. Values that no tree tells apart are merged first, which bounds each distribution by the
     size of the model; each cell of equal rows is then shared out over it by systematic sampling.
     """
-    spark, tests = features.sparkSession, model.tests
-    merged = [_representative(name, asked, model.fills.get(name, 0.0)).alias(name) for name, asked in tests.items()]
-    cells = materialize(labelled(features, roles).groupBy(*merged, roles.label).agg(F.count("*").alias("weight")))
-    categorical = [name for name, asked in tests.items() if isinstance(asked[0], str)]
-    numeric = [name for name in tests if name not in categorical]
-    values = count_values(cells, categorical, numeric, "weight").collect() if tests else []
-    donors = small_frame(spark, _shares(values), "feature string, category string, number double, low double, high double")
-
-    offset = F.pmod(F.xxhash64(F.lit(SEED), "feature", *tests, roles.label), F.lit(2**30)) / 2**30
-    share = F.floor(F.col("weight") * F.col("high") + offset) - F.floor(F.col("weight") * F.col("low") + offset)
-    donated = {
-        name: F.when(F.col("feature") == name, F.col("category" if name in categorical else "number")).otherwise(
-            F.col(name)
-        )
-        for name in tests
-    }
-    shuffled = (
-        cells.withColumn("feature", F.explode(F.lit([_UNSHUFFLED, *tests])))
-        .join(F.broadcast(donors), "feature")
-        .withColumn("weight", share)
-        .filter(F.col("weight") > 0)
-        .withColumns(donated)
-        .withColumn("correct", (model.predict() == F.col(roles.label)).cast("int"))
-    )
-    totals = shuffled.groupBy("feature").agg(
-        F.sum("weight").alias("n_rows"), (F.sum(F.col("weight") * F.col("correct")) / F.sum("weight")).alias("accuracy")
+    cells = materialize(_merged_cells(model, labelled(features, roles), roles.label))
+    weight, correct = F.col("weight"), (model.predict() == F.col(roles.label)).cast("int")
+    totals = (
+        _shuffled_cells(model, cells)
+        .withColumn("correct", correct)
+        .groupBy("feature")
+        .agg(F.sum(weight).alias("n_rows"), (F.sum(weight * F.col("correct")) / F.sum(weight)).alias("accuracy"))
     )
     found = {row.feature: row for row in totals.collect()}
     base = found.get(_UNSHUFFLED, Row(n_rows=0, accuracy=None))
@@ -153,17 +169,43 @@ def permutation_importance(model: TreeModel, features: DataFrame, roles: Roles =
         }
         for name in roles.inputs
     ]
-    return small_frame(spark, report, "feature string, n_rows bigint, base_accuracy double, shuffled_accuracy double")
-
-
-def _representative(name: str, asked: list[str] | list[float], fill: float) -> Column:
-    """One fixed value for all the values of an input that answer every test alike."""
-    if isinstance(asked[0], str):
-        category, untested = as_category(F.col(name)), f"{asked[-1]}?"
-        return F.when(category.isin(asked), category).otherwise(untested)
-    number = F.coalesce(nan_to_null(F.col(name).try_cast("double")), F.lit(fill))
-    reached = F.filter(F.lit(asked), lambda threshold: threshold <= number)
-    return F.coalesce(F.array_max(reached), F.lit(-math.inf))
+    schema = "feature string, n_rows bigint, base_accuracy double, shuffled_accuracy double"
+    return small_frame(features.sparkSession, report, schema)
+
+
+def _merged_cells(model: TreeModel, rows: DataFrame, label: str) -> DataFrame:
+    """Weighted cells in which one value stands for all values of an input that answer every test alike."""
+    merged = []
+    for name, categories in model.categories.items():
+        untested = f"{categories[-1]}?"
+        merged.append(F.when(F.col(name).isin(categories), F.col(name)).otherwise(untested).alias(name))
+    for name, thresholds in model.thresholds.items():
+        steps = " ".join(f"WHEN `{name}` >= {threshold!r}D THEN {threshold!r}D" for threshold in reversed(thresholds))
+        merged.append(F.expr(f"CASE {steps} ELSE double('-Infinity') END").alias(name))
+    fills = {name: model.fills.get(name, 0.0) for name in model.thresholds}
+    imputed = impute_numbers(impute_constant(rows, list(model.categories)), fills)
+    return imputed.groupBy(*merged, label).agg(F.count("*").alias("weight"))
+
+
+def _shuffled_cells(model: TreeModel, cells: DataFrame) -> DataFrame:
+    """The cells once as they are and once per tested ``feature``, with that one's values dealt anew."""
+    values = []
+    if model.inputs:
+        values = count_values(cells, list(model.categories), list(model.thresholds), "weight").collect()
+    schema = "feature string, category string, number double, low double, high double"
+    donors = small_frame(cells.sparkSession, _shares(values), schema)
+
+    offset = F.pmod(F.xxhash64(F.lit(SEED), "feature", *cells.columns), F.lit(2**30)) / 2**30
+    share = F.floor(F.col("weight") * F.col("high") + offset) - F.floor(F.col("weight") * F.col("low") + offset)
+    donated = dict.fromkeys(model.categories, F.col("category")) | dict.fromkeys(model.thresholds, F.col("number"))
+    dealt = {name: F.when(F.col("feature") == name, value).otherwise(F.col(name)) for name, value in donated.items()}
+    return (
+        cells.withColumn("feature", F.explode(F.lit([_UNSHUFFLED, *model.inputs])))
+        .join(F.broadcast(donors), "feature")
+        .withColumn("weight", share)
+        .filter(F.col("weight") > 0)
+        .withColumns(dealt)
+    )
 
 
 def _shares(values: Sequence[Row]) -> list[dict]:

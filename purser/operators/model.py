@@ -5,14 +5,15 @@ preprocessing, and one table row holds all that scoring needs.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.values import as_category
+from purser.functions.values import as_category, as_number
 from purser.functions.vectorized import tree_margins
 from purser.schemas import NODES, PASSENGER_ROLES, Roles
 from purser.sources.datasets import small_frame
@@ -60,28 +61,38 @@ class TreeModel:
         """The model as it stood after that many trees."""
         return TreeModel(dict(list(self.trees.items())[:n_trees]), self.fills)
 
+    @cached_property
+    def categories(self) -> dict[str, list[str]]:
+        """Per categorical input that is tested, the categories that some node asks about, ascending."""
+        return self._asked(lambda node: node.category)
+
+    @cached_property
+    def thresholds(self) -> dict[str, list[float]]:
+        """Per numeric input that is tested, the thresholds that some node asks about, ascending."""
+        return self._asked(lambda node: node.threshold)
+
     @property
-    def tests(self) -> dict[str, list[str] | list[float]]:
-        """Per tested feature, the categories or thresholds that some node asks about, ascending."""
-        found = defaultdict(set)
-        for tree in self.trees.values():
-            for node in tree.values():
-                if node.feature is not None:
-                    found[node.feature].add(node.threshold if node.category is None else node.category)
-        return {feature: sorted(values) for feature, values in found.items()}
+    def inputs(self) -> list[str]:
+        """The feature columns that some node tests."""
+        return [*self.categories, *self.thresholds]
 
     def predict(self) -> Column:
         """The class, 0.0 or 1.0, of a row of unprocessed feature columns."""
         return class_of(margins([self])[0])
 
+    def _asked(self, question: Callable[[Node], object]) -> dict[str, list]:
+        found = defaultdict(set)
+        for tree in self.trees.values():
+            for node in tree.values():
+                if question(node) is not None:
+                    found[node.feature].add(question(node))
+        return {feature: sorted(values) for feature, values in found.items()}
+
 
 def margins(models: Sequence[TreeModel], running: bool = False) -> Column:
     """An array of each model's margin or, with ``running``, of its margin after every tree."""
-    inputs = {
-        feature: as_category(F.col(feature)) if isinstance(values[0], str) else F.col(feature).try_cast("double")
-        for model in models
-        for feature, values in model.tests.items()
-    }
+    inputs = {name: as_category(F.col(name)) for model in models for name in model.categories}
+    inputs |= {name: as_number(F.col(name)) for model in models for name in model.thresholds}
     forests = [
         ([{no: tuple(node) for no, node in tree.items()} for tree in model.trees.values()], dict(model.fills))
         for model in models

@@ -127,10 +127,11 @@ def stale_predictions(log: DataFrame, events: DataFrame) -> DataFrame:
     span = [F.min("scored_at").alias("first_scored_at"), F.max("scored_at").alias("last_scored_at")]
     attempts = log.groupBy(*attempt).agg(F.count("*").alias("n_rows"), *span)
     ends = attempts.withColumn("instant", F.explode(F.array("first_scored_at", "last_scored_at")))
+    seen = F.struct("event.seq")
     attempts = materialize(
         event_at_instant(materialize(ends), events, "instant")
         .groupBy(*attempts.columns)
-        .agg(F.max("event").alias("event"), F.expr("min(event.seq) <=> max(event.seq) AND count(event) != 1 AS settled"))
+        .agg(F.max("event").alias("event"), (F.min(seen) == F.max(seen)).alias("settled"))
     )
     instants = (
         lookup(log, attempts.filter(~F.col("settled")).select(*attempt), attempt, "semi")

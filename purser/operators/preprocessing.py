@@ -8,7 +8,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from purser.functions.values import MISSING, as_category, as_flag, nan_to_null
+from purser.functions.values import MISSING, as_category, as_flag, as_number
 from purser.operators.ordered import number_rows
 from purser.operators.skew import lookup
 from purser.schemas import Roles
@@ -34,7 +34,7 @@ def binary_feature(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def impute_numbers(rows: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     """Replace null and NaN in each column by its fill."""
     return rows.withColumns(
-        {column: F.coalesce(nan_to_null(F.col(column).cast("double")), F.lit(fill)) for column, fill in fills.items()}
+        {column: F.coalesce(as_number(F.col(column)), F.lit(fill)) for column, fill in fills.items()}
     )
 
 
@@ -52,7 +52,7 @@ def count_values(
 ) -> DataFrame:
     """In one pass, the ``n_rows`` of every ``category`` and every present ``number`` of each ``feature``."""
     entries = {name: F.struct(as_category(F.col(name)), F.lit(None)) for name in categorical}
-    entries |= {name: F.struct(F.lit(None), nan_to_null(F.col(name).cast("double"))) for name in numeric}
+    entries |= {name: F.struct(F.lit(None), as_number(F.col(name))) for name in numeric}
     values = [entry.cast("struct<category: string, number: double>").alias(name) for name, entry in entries.items()]
     return (
         rows.select(*values, (F.col(weight) if weight else F.lit(1)).alias("_weight"))
@@ -100,7 +100,8 @@ class Preprocessor:
         summary = _summarize(counts)
         sizes = [summary[name].n_values if name in summary else 0 for name in roles.categorical]
         *starts, n_categories = accumulate(sizes, initial=0)
-        start = F.coalesce(*[F.when(F.col("feature") == name, at) for name, at in zip(roles.categorical, starts)], F.lit(0))
+        choices = [F.when(F.col("feature") == name, at) for name, at in zip(roles.categorical, starts)]
+        start = F.coalesce(*choices, F.lit(0))
         categories = number_rows(counts.dropna(subset="category"), ["feature"], ["category"], "place").select(
             (start + F.col("place") - 1).cast("int").alias("slot"), "feature", "category", "n_rows"
         )
@@ -159,9 +160,11 @@ class Preprocessor:
             nominal = {"ml_attr": {"type": "nominal", "num_vals": block.size + 1}}
             return F.coalesce(F.col(f"{name}_slot") - block.start, F.lit(block.size)).alias(name, metadata=nominal)
 
+        def finite(name: str) -> Column:
+            return F.least(F.greatest(name, F.lit(-_LARGEST_INPUT)), F.lit(_LARGEST_INPUT)).alias(name)
+
         categorical, numbers = self.roles.categorical, self.roles.numeric + self.roles.binary
-        finite = [F.least(F.greatest(name, F.lit(-_LARGEST_INPUT)), F.lit(_LARGEST_INPUT)).alias(name) for name in numbers]
-        encoded = self._indexed(rows).select(*keep, *map(position, categorical), *finite)
+        encoded = self._indexed(rows).select(*keep, *map(position, categorical), *map(finite, numbers))
         blocks = [f"{name}_block" for name in categorical]
         if categorical:
             encoded = OneHotEncoder(inputCols=list(categorical), outputCols=blocks).fit(encoded).transform(encoded)

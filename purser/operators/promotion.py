@@ -21,7 +21,13 @@ from purser.operators.versions import (
 
 WINNING = ("promoted", "first", "forced")
 # What a decision consists of; its stage event stores the same columns.
-DECISION = ["champion_version", "candidate_score", "champion_score", "compare_versions", "outcome"]
+DECISION = {
+    "champion_version": "bigint",
+    "candidate_score": "double",
+    "champion_score": "double",
+    "compare_versions": "boolean",
+    "outcome": "string",
+}
 
 
 def outcome() -> Column:
@@ -200,7 +206,8 @@ def decision_events(decisions: DataFrame, versions: DataFrame, events: DataFrame
     )
     winners = numbered.filter(won())
     beaten = winners.select("model_name", F.col("champion_version").alias("version_no"), "seq").dropna()
-    first_wins = winners.groupBy("model_name").agg(F.min(F.struct("seq", "champion_version", "version_no")).alias("win"))
+    win = F.struct("seq", "champion_version", "version_no")
+    first_wins = winners.groupBy("model_name").agg(F.min(win).alias("win"))
     left_over = (
         lookup(version_stages(versions, events).filter(in_production()), first_wins, ["model_name"], "inner", versions)
         .filter("version_no NOT IN (win.champion_version, win.version_no)")
@@ -208,3 +215,24 @@ def decision_events(decisions: DataFrame, versions: DataFrame, events: DataFrame
     )
     archived = beaten.unionByName(left_over).withColumn("stage", F.lit(ARCHIVED))
     return own.unionByName(archived, allowMissingColumns=True).withColumn("event_at", F.current_timestamp())
+
+
+def rollback_events(targets: DataFrame, versions: DataFrame, events: DataFrame) -> DataFrame:
+    """The stage events that put each model's ``target_version`` back in place of all its live versions."""
+    last = events.groupBy("model_name").agg((F.max("seq") + 1).alias("seq"))
+    steps = targets.dropna(subset="target_version").join(last, "model_name")
+    steps = steps.select("model_name", "target_version", "seq")
+    restored = F.col("version_no") == F.col("target_version")
+    return (
+        lookup(version_stages(versions, events), steps, ["model_name"], "inner", versions)
+        .filter(restored | in_production())
+        .select(
+            *VERSION,
+            "seq",
+            F.when(restored, PRODUCTION).otherwise(ARCHIVED).alias("stage"),
+            F.when(restored, "Restored by a rollback.").otherwise("Withdrawn by a rollback.").alias("description"),
+            # Typed nulls: a rollback is no promotion decision, but its events share their table.
+            *[F.lit(None).cast(kind).alias(column) for column, kind in DECISION.items()],
+            F.current_timestamp().alias("event_at"),
+        )
+    )

@@ -56,7 +56,7 @@ def join_fanout(tickets: DataFrame, demographics: DataFrame, outcomes: DataFrame
             outcomes.select("passenger_id", F.lit("outcomes").alias("source"), "survived"),
         ]
     )
-    counts = [F.count_if(F.col("source") == name).alias(f"n_{name}") for name in ("tickets", "demographics", "outcomes")]
+    counts = [F.expr(f"count_if(source = '{name}') AS n_{name}") for name in ("tickets", "demographics", "outcomes")]
     return (
         rows.filter(F.col("passenger_id").isNotNull())
         .groupBy("passenger_id")

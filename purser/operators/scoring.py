@@ -21,7 +21,7 @@ def score(
     model: TreeModel, features: DataFrame, roles: Roles = PASSENGER_ROLES, output: str = "predictions"
 ) -> DataFrame:
     """Every row unchanged, plus its class. The model may use any column but the key and the label."""
-    if unavailable := set(model.tests) - set(feature_columns(features, roles.key, roles.label)):
+    if unavailable := set(model.inputs) - set(feature_columns(features, roles.key, roles.label)):
         raise ValueError(f"The model tests {sorted(unavailable)}, which are not feature columns of this table")
     return features.withColumn(output, model.predict())
 

@@ -8,11 +8,13 @@ result is always that of the plain join.
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from purser.session import concurrently
+
 _SALT = "_salt"
 _MAX_HOT_KEYS = 256
 _TRACKED_KEYS = 4096
@@ -86,11 +88,12 @@ def left_join_all(base: DataFrame, others: Sequence[DataFrame], key: str) -> Dat
     table is shuffled once.
     """
     tables = [base, *[other.filter(F.col(key).isNotNull()) for other in others]]
+    large = {position: table for position, table in enumerate(tables) if not fits_one_task(table)}
+    found = concurrently(base.sparkSession, [partial(hot_values, table, F.col(key)) for table in large.values()])
     owners: dict[object, tuple[int, int]] = {}
-    for position, table in enumerate(tables):
-        if not fits_one_task(table):
-            for item, n_salts in hot_values(table, F.col(key)).items():
-                owners[item] = max(owners.get(item, (0, 0)), (n_salts, position))
+    for position, hot in zip(large, found):
+        for item, n_salts in hot.items():
+            owners[item] = max(owners.get(item, (0, 0)), (n_salts, position))
     if not owners:
         return reduce(lambda joined, other: joined.join(other, key, "left"), others, base)
 

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purser.operators.csv_records import feed_tables, newest_records, rejected_lines
+from purser.operators.csv_records import feed_tables, fields_of, newest_records, rejected_lines
 from purser.operators.features import feature_rows
 from purser.operators.skew import lookup
-from purser.schemas import FEATURE_TABLE, PASSENGER_FEEDS, PASSENGER_ROLES
+from purser.schemas import FEATURE_TABLE, PASSENGER_FEEDS, PASSENGER_ROLES, Feed
 from purser.session import concurrently
 from purser.sources.csv_files import read_delivered_lines
 from purser.sources.scratch import materialize
@@ -60,15 +60,14 @@ def upsert_features(
     all deliveries since. A feed's newest line for a passenger replaces their loaded rows of that
     feed. Only passengers with a delivery are derived again; all other rows are carried over.
     """
-    delivered = [materialize(newest_records(lines, feed, _KEY)) for feed in PASSENGER_FEEDS]
-    tickets, demographics, outcomes = (records.select(_KEY) for records in delivered)
-    touched = materialize(tickets.union(demographics).union(outcomes).distinct())
+    newest = materialize(newest_records(lines, _KEY))
 
-    def updated(source: DataFrame, records: DataFrame) -> DataFrame:
-        still_valid = lookup(source, touched.join(records, _KEY, "anti"), [_KEY], "semi")
-        return still_valid.unionByName(records)
+    def updated(feed: Feed, source: DataFrame) -> DataFrame:
+        delivered = F.col(feed.name).isNotNull()
+        still_valid = lookup(source, newest.filter(~delivered).select(_KEY), [_KEY], "semi")
+        return still_valid.unionByName(newest.filter(delivered).select(_KEY, *fields_of(feed, _KEY)))
 
+    touched = newest.select(_KEY, F.lit(True).alias("touched"))
     untouched = lookup(warehouse.read(table), touched, [_KEY], "anti")
-    warehouse.overwrite(untouched.unionByName(feature_rows(*map(updated, loaded, delivered))), table)
-    flags = touched.withColumn("touched", F.lit(True))
-    return lookup(warehouse.read(table), flags, [_KEY]).fillna({"touched": False})
+    warehouse.overwrite(untouched.unionByName(feature_rows(*map(updated, PASSENGER_FEEDS, loaded))), table)
+    return lookup(warehouse.read(table), touched, [_KEY]).fillna({"touched": False})

@@ -11,7 +11,7 @@ from purser.operators.monitoring import PAIR, final_rows, merge_newest, newest_p
 from purser.operators.scoring import score, score_stored_models, with_artifacts
 from purser.operators.skew import lookup
 from purser.operators.versions import PRODUCTION, VERSION, event_at_instant, highest
-from purser.plans.scoring import load_production
+from purser.plans.scoring import load_production, model_records
 from purser.schemas import MAIN_MODEL, PASSENGER_ROLES, Roles
 from purser.sources.datasets import small_frame
 from purser.sources.keyed_table import KeyedTable
@@ -33,7 +33,11 @@ class ScoringHistory:
     """One model's predictions over time, in a table partitioned by ``batch_date``."""
 
     def __init__(
-        self, registry: Registry, model_name: str = MAIN_MODEL, table: str = HISTORY_TABLE, roles: Roles = PASSENGER_ROLES
+        self,
+        registry: Registry,
+        model_name: str = MAIN_MODEL,
+        table: str = HISTORY_TABLE,
+        roles: Roles = PASSENGER_ROLES,
     ):
         self.registry = registry
         self.warehouse = registry.warehouse
@@ -90,11 +94,9 @@ class ScoringHistory:
 
     def _live_on(self, days: Sequence[date]) -> DataFrame:
         """Per day, the highest registered version that was in Production at the due time."""
-        versions, events = (
-            self.registry[table].filter(F.col("model_name") == self.model_name)
-            for table in ("model_versions", "stage_events")
-        )
-        due = [{"model_name": self.model_name, "batch_date": day, "due": datetime.combine(day, DUE_TIME)} for day in days]
+        versions, events = model_records(self.registry, self.model_name)
+        name = {"model_name": self.model_name}
+        due = [{**name, "batch_date": day, "due": datetime.combine(day, DUE_TIME)} for day in days]
         calendar = small_frame(self.registry.spark, due, "model_name string, batch_date date, due timestamp")
         probes = versions.select(*VERSION, "run_id").join(F.broadcast(calendar), "model_name")
         return (

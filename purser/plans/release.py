@@ -15,9 +15,17 @@ from purser.operators.promotion import (
     decide_candidates,
     decide_promotion,
     decision_events,
+    rollback_events,
     won,
 )
-from purser.operators.versions import VERSION, next_versions, unregistered_runs
+from purser.operators.versions import (
+    VERSION,
+    next_versions,
+    rollback_targets,
+    unregistered_runs,
+    version_metrics,
+    version_stages,
+)
 from purser.sources.datasets import Dataset
 from purser.sources.registry import Registry
 from purser.sources.scratch import materialize
@@ -30,8 +38,8 @@ def log_metrics(registry: Registry, report: DataFrame, key: str) -> None:
     if registry.has_commit("run_metrics", key):
         return
     stamp = F.expr("greatest(unix_micros(current_timestamp()), max(unix_micros(logged_at)) + 1)")
-    logged_at = F.timestamp_micros(F.lit(registry["run_metrics"].agg(stamp).first()[0]))
-    registry.append("run_metrics", report.select("run_id", "metric_name", "metric_value", logged_at.alias("logged_at")), key)
+    logged_at = F.timestamp_micros(F.lit(registry["run_metrics"].agg(stamp).first()[0])).alias("logged_at")
+    registry.append("run_metrics", report.select("run_id", "metric_name", "metric_value", logged_at), key)
 
 
 def register_versions(registry: Registry, runs: DataFrame) -> DataFrame:
@@ -92,7 +100,8 @@ def release_versions(registry: Registry, fresh: DataFrame, metric: str = DEFAULT
     _record(registry, decisions.filter(_settled() | F.col("had_events")), metric)
 
     report = decisions.select(*columns) if recorded is None else decisions.select(*columns).unionByName(recorded)
-    return report.withColumn("production_version", F.when(won(), F.col("version_no")).otherwise(F.col("champion_version")))
+    live_version = F.when(won(), F.col("version_no")).otherwise(F.col("champion_version"))
+    return report.withColumn("production_version", live_version)
 
 
 def release_evaluated_runs(
@@ -116,3 +125,14 @@ def release_evaluated_runs(
         log_metrics(registry, report.join(chosen, "run_id", "semi"), f"{key}/{choice}")
         registry.append("model_versions", next_versions(chosen, versions), key)
     return release_versions(registry, registry.read_commit("model_versions", key), metric)
+
+
+def roll_back(registry: Registry, chosen: Column, key: str, metric: str = DEFAULT_METRIC) -> DataFrame:
+    """Return the models whose row of ``rollback_targets`` meets a condition to their earlier version.
+
+    Returns the events. A retry must pass the same ``key``, or it would roll the rollback back.
+    """
+    versions, events = registry["model_versions"], registry["stage_events"]
+    scored = version_stages(version_metrics(versions, registry["run_metrics"], metric), events)
+    registry.append("stage_events", rollback_events(rollback_targets(scored).filter(chosen), versions, events), key)
+    return registry.read_commit("stage_events", key).select(*VERSION, "seq", "stage")

@@ -25,12 +25,18 @@ class LiveModel:
     model: TreeModel
 
 
+def model_records(registry: Registry | Dataset, model_name: str) -> tuple[DataFrame, DataFrame]:
+    """One model's versions and stage events."""
+    its_own = F.col("model_name") == model_name
+    return registry["model_versions"].filter(its_own), registry["stage_events"].filter(its_own)
+
+
 def load_production(
     registry: Registry | Dataset, model_name: str = MAIN_MODEL, roles: Roles = PASSENGER_ROLES, stage: str = PRODUCTION
 ) -> LiveModel:
     """The model's highest version in Production, or another stage, loaded from its saved artifact."""
-    versions, events = (registry[table].filter(F.col("model_name") == model_name) for table in ("model_versions", "stage_events"))
-    live = resolve_stage(version_stages(versions, events), stage).dropna(subset="version_no").first()
+    staged = version_stages(*model_records(registry, model_name))
+    live = resolve_stage(staged, stage).dropna(subset="version_no").first()
     if live is None:
         raise LookupError(f"Model {model_name!r} has no version in {stage}")
     try:

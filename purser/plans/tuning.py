@@ -107,10 +107,10 @@ def adaptive_search(
     best = min(trials, key=lambda trial: trial.loss)
     results = holdout.evaluate([trial.model for trial in trials])
     refitted = holdout.all_sides().fit(best.settings)
-    runs = [
-        Run(started_at, trial.settings, result.statistics | {"loss_validation": trial.loss}, refitted if trial is best else None)
-        for trial, result in zip(trials, results)
-    ]
+    runs = []
+    for trial, result in zip(trials, results):
+        metrics = result.statistics | {"loss_validation": trial.loss}
+        runs.append(Run(started_at, trial.settings, metrics, refitted if trial is best else None))
     record_runs(registry, runs, experiment, roles)
     report = [
         {

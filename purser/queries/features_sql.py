@@ -81,7 +81,8 @@ newest AS (
 WITH_DELIVERED = f"{WITH_RECORDS}, delivered AS ({joined_features('new_tickets', 'new_demographics', 'new_outcomes')})"
 
 TYPED_RECORDS = f"WITH {WITH_RECORDS} SELECT * EXCLUDE (landed_at) FROM records"
-REJECTED_LINES = f"WITH {WITH_RECORDS} SELECT file_id, line_no, feed, line_text, reason FROM judged WHERE reason NOTNULL"
+REJECTED_LINES = f"""
+WITH {WITH_RECORDS} SELECT file_id, line_no, feed, line_text, reason FROM judged WHERE reason NOTNULL"""
 DELIVERED_FEATURE_ROWS = f"WITH {WITH_DELIVERED} FROM delivered"
 
 DELIVERY_REPORT = f"""
@@ -144,7 +145,8 @@ SELECT '{column}' AS column_name, count(*) AS n_rows, count(*) - count({column})
        NULL::DOUBLE AS min_value, NULL::DOUBLE AS max_value, NULL::DOUBLE AS mean_value
 FROM features"""
 _NUMBER_PROFILE = """
-SELECT '{column}', count(*), count(*) - count(x), count(*) FILTER (x::TEXT LIKE '%nan'), 0, count(DISTINCT x) FILTER (x::TEXT NOT LIKE '%nan'),
+SELECT '{column}', count(*), count(*) - count(x), count(*) FILTER (x::TEXT LIKE '%nan'), 0,
+       count(DISTINCT x) FILTER (x::TEXT NOT LIKE '%nan'),
        min(x) FILTER (finite), max(x) FILTER (finite), avg(x) FILTER (finite)
 FROM (SELECT {column}::DOUBLE AS x, x::TEXT NOT SIMILAR TO '-?(nan|inf)' AS finite FROM features)"""
 FEATURE_PROFILE = f"""

@@ -23,7 +23,8 @@ SELECT model_name, passenger_id, batch_date, version_no, prediction,
        count(DISTINCT batch_date) OVER (PARTITION BY model_name, passenger_id) AS n_days
 FROM classes
 QUALIFY row_number() OVER (
-  PARTITION BY model_name, passenger_id ORDER BY batch_date DESC, scored_at DESC, version_no DESC, prediction DESC) = 1"""
+  PARTITION BY model_name, passenger_id
+  ORDER BY batch_date DESC, scored_at DESC, version_no DESC, prediction DESC) = 1"""
 
 LIVE_METRICS = f"""
 WITH {_WITH_FINAL}, {WITH_LABELS}, met AS (FROM final JOIN known USING (passenger_id))

@@ -29,7 +29,8 @@ def _vectors(rows: str) -> str:
       SELECT passenger_id, [slot FOR slot IN slots IF slot NOTNULL] AS hot, numbers, width
       FROM (
         SELECT passenger_id, [{slots}] AS slots, (SELECT count(*) FROM vocabulary) AS width,
-               [coalesce(age, age_fill, 0), coalesce(if(fare_rounded::TEXT LIKE '%nan', NULL, fare_rounded), fare_fill, 0),
+               [coalesce(age, age_fill, 0),
+                coalesce(if(fare_rounded::TEXT LIKE '%nan', NULL, fare_rounded), fare_fill, 0),
                 coalesce(name_multiple::DOUBLE, 0)] AS numbers
         FROM {rows}, fills))"""
 

@@ -96,6 +96,12 @@ def rollback_targets(spark: SparkSession, folder: str) -> DataFrame:
     return versions.rollback_targets(scored_versions(Dataset(spark, folder)))
 
 
+def roll_back_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """The events that undid each release whose stored score is below that of the version to fall back on."""
+    regressed = (F.col("current_score") < F.col("target_score")) & ~F.isnan("target_score")
+    return release.roll_back(scratch_registry(spark, folder), regressed, uuid4().hex)
+
+
 def production_periods(spark: SparkSession, folder: str) -> DataFrame:
     """When each version was in Production, for audits of past predictions."""
     return versions.production_periods(Dataset(spark, folder)["stage_events"])

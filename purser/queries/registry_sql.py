@@ -20,7 +20,8 @@ CASE WHEN candidate_score ISNULL THEN 'undecided'
      WHEN NOT compare_versions THEN 'forced'
      WHEN champion_version ISNULL THEN 'first'
      WHEN champion_score ISNULL THEN 'undecided'
-     WHEN candidate_score::TEXT NOT LIKE '%nan' AND champion_score::TEXT NOT LIKE '%nan' AND candidate_score >= champion_score THEN 'promoted'
+     WHEN candidate_score::TEXT NOT LIKE '%nan' AND champion_score::TEXT NOT LIKE '%nan'
+          AND candidate_score >= champion_score THEN 'promoted'
      ELSE 'rejected' END"""
 _WON = "outcome IN ('promoted', 'first', 'forced')"
 
@@ -155,6 +156,14 @@ SELECT model_name, champion_version AS version_no, champion_score AS current_sco
        target_score
 FROM champions LEFT JOIN targets USING (model_name)"""
 
+ROLLBACK_EVENTS = f"""
+WITH {WITH_STAGES}
+SELECT s.model_name, s.version_no, (SELECT max(seq) + 1 FROM stage_events e WHERE e.model_name = s.model_name) AS seq,
+       if(s.version_no = target_version, 'Production', 'Archived') AS stage
+FROM staged s JOIN ({ROLLBACK_TARGETS}) USING (model_name)
+WHERE current_score < target_score AND current_score::TEXT NOT LIKE '%nan' AND target_score::TEXT NOT LIKE '%nan'
+  AND (s.version_no = target_version OR s.stage = 'Production')"""
+
 PRODUCTION_PERIODS = """
 WITH changes AS (
   FROM (SELECT DISTINCT model_name, version_no, seq, stage, event_at FROM stage_events)
@@ -175,4 +184,5 @@ UNION ALL
 SELECT model_name, version_no, 'no_score'
 FROM model_versions ANTI JOIN (FROM test_scores WHERE score::TEXT NOT LIKE '%nan') USING (run_id)
 UNION ALL
-SELECT model_name, version_no, 'orphan_events' FROM last_events ANTI JOIN model_versions USING (model_name, version_no)"""
+SELECT model_name, version_no, 'orphan_events'
+FROM last_events ANTI JOIN model_versions USING (model_name, version_no)"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.operators import experiments, metrics
+from purser.operators.skew import lookup
 from purser.plans.release import log_metrics
 from purser.queries.inputs import scratch_registry
 from purser.sources.datasets import Dataset
@@ -40,11 +41,9 @@ def log_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     registry, key = scratch_registry(spark, folder), uuid4().hex
     log_metrics(registry, validation_report(spark, folder), key)
     ledger = registry["run_metrics"].withColumn("is_new", F.col(COMMIT_COLUMN).eqNullSafe(commit_id(key)))
-    return (
-        experiments.current_metrics(ledger, keep=["is_new"])
-        .join(registry["training_runs"], "run_id", "left")
-        .select("run_id", "metric_name", "experiment", "metric_value", "is_new")
-    )
+    current = experiments.current_metrics(ledger, keep=["is_new"])
+    placed = lookup(current, registry["training_runs"].select("run_id", "experiment"), ["run_id"], like=ledger)
+    return placed.select("run_id", "metric_name", "experiment", "metric_value", "is_new")
 
 
 def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,12 @@ def weighted_report(rows: str, by: str, prediction: str = "prediction") -> str:
     FROM ({class_report(rows, by, prediction)}) GROUP BY {by}"""
 
 
+CONFUSION_COUNTS = """
+count(*) FILTER (survived = 1 AND prediction = 1) AS n_true_positive,
+count(*) FILTER (survived = 0 AND prediction = 1) AS n_false_positive,
+count(*) FILTER (survived = 1 AND prediction = 0) AS n_false_negative,
+count(*) FILTER (survived = 0 AND prediction = 0) AS n_true_negative"""
+
 WITH_METRICS = """
 current_metrics AS (
   FROM run_metrics
@@ -49,7 +55,9 @@ SELECT run_id, metric_name, experiment, metric_value, is_new FROM ledger LEFT JO
 
 _WITH_SCORED_RUNS = f"""
 {WITH_METRICS},
-scored AS (FROM training_runs JOIN test_scores USING (run_id) WHERE run_status = 'FINISHED' AND score::TEXT NOT LIKE '%nan')"""
+scored AS (
+  FROM training_runs JOIN test_scores USING (run_id) WHERE run_status = 'FINISHED' AND score::TEXT NOT LIKE '%nan'
+)"""
 
 LEADERBOARD = f"""
 WITH {_WITH_SCORED_RUNS}

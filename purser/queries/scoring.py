@@ -119,6 +119,18 @@ def staged_tree_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.staged_metrics(load_production(Dataset(spark, folder)).model, cells)
 
 
+def probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the Production model's probabilities can be taken at face value, tenth by tenth."""
+    cells = count_cells(labelled(loaded_features(spark, folder)))
+    return diagnostics.calibration(load_production(Dataset(spark, folder)).model, cells)
+
+
+def decision_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """What the Production model's errors and scores would be at other cut-offs than one half."""
+    cells = count_cells(labelled(loaded_features(spark, folder)))
+    return diagnostics.threshold_sweep(load_production(Dataset(spark, folder)).model, cells)
+
+
 def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The accuracy that the Production model keeps when one input at a time is shuffled."""
     model = load_production(Dataset(spark, folder)).model

@@ -2,7 +2,7 @@
 
 from purser.queries.features_sql import CATEGORICAL, FEATURE_ROWS, per_column
 from purser.queries.registry_sql import WITH_STAGES
-from purser.queries.runs_sql import WITH_METRICS, weighted_report
+from purser.queries.runs_sql import CONFUSION_COUNTS, WITH_METRICS, weighted_report
 
 MAIN_VERSION = "SELECT * FROM live WHERE model_name = 'survival_main'"
 
@@ -23,7 +23,8 @@ def with_scores(wanted: str, rows: str = FEATURE_ROWS) -> str:
       SELECT row_no, run_id, tree_no, 2 * node_no + (
         CASE WHEN category NOTNULL THEN coalesce(CASE feature {category} END, 'missing') = category
              WHEN feature = 'age' THEN coalesce(age, age_fill) >= threshold
-             WHEN feature = 'fare_rounded' THEN coalesce(if(fare_rounded::TEXT LIKE '%nan', NULL, fare_rounded), fare_fill) >= threshold
+             WHEN feature = 'fare_rounded'
+               THEN coalesce(if(fare_rounded::TEXT LIKE '%nan', NULL, fare_rounded), fare_fill) >= threshold
              ELSE coalesce(name_multiple::DOUBLE, 0) >= threshold END)::INT
       FROM walk JOIN nodes USING (run_id, tree_no, node_no) JOIN numbered USING (row_no) WHERE feature NOTNULL
     ),
@@ -69,7 +70,8 @@ FROM (
   QUALIFY row_number() OVER (PARTITION BY batch_date, version_no ORDER BY seq DESC) = 1)
 WHERE stage = 'Production' QUALIFY row_number() OVER (PARTITION BY batch_date ORDER BY version_no DESC) = 1"""
 MISSED_DAY_PREDICTIONS = f"""
-WITH RECURSIVE {with_scores(_LIVE_ON_MISSED_DAYS)} SELECT batch_date, version_no, passenger_id, prediction FROM scored"""
+WITH RECURSIVE {with_scores(_LIVE_ON_MISSED_DAYS)}
+SELECT batch_date, version_no, passenger_id, prediction FROM scored"""
 
 ALL_MODEL_PREDICTIONS = f"""
 WITH RECURSIVE {with_scores("FROM live")}
@@ -116,3 +118,26 @@ SELECT tree_no, count(*) AS n_rows, count(*) FILTER ((margin > 0)::INT = survive
        avg(ln(1 + exp(CASE survived WHEN 1 THEN -margin ELSE margin END))) AS log_loss
 FROM (SELECT *, sum(leaf_value) OVER (PARTITION BY row_no ORDER BY tree_no) AS margin FROM leaves)
 JOIN numbered USING (row_no) WHERE survived IN (0, 1) GROUP BY tree_no"""
+
+_WITH_PROBABILITIES = f"""
+{_WITH_MAIN},
+chances AS (
+  SELECT survived, 1 / (1 + exp(-sum(leaf_value))) AS probability
+  FROM leaves JOIN numbered USING (row_no) WHERE survived IN (0, 1) GROUP BY row_no, survived
+)"""
+
+CALIBRATION = f"""
+{_WITH_PROBABILITIES}
+SELECT greatest(ceil(probability * 10), 1)::INT AS tenth, count(*) AS n_rows, avg(probability) AS mean_probability,
+       avg(survived) AS positive_rate, avg((probability - survived) ** 2) AS brier_score
+FROM chances GROUP BY tenth"""
+
+THRESHOLD_SWEEP = f"""
+{_WITH_PROBABILITIES},
+cut AS (
+  SELECT range::INT AS threshold_pct, survived, (probability * 100 > range)::INT AS prediction
+  FROM chances, range(5, 100, 5)
+)
+SELECT * EXCLUDE (n_rows)
+FROM (SELECT threshold_pct, {CONFUSION_COUNTS} FROM cut GROUP BY threshold_pct)
+JOIN ({weighted_report("cut", "threshold_pct")}) USING (threshold_pct)"""

@@ -39,7 +39,8 @@ def stream_scoring_progress(spark: SparkSession, folder: str) -> DataFrame:
 def stream_live_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The running confusion counts and F1 of every deployed version."""
     tables, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
-    predictions.watch_quality(tables.stream("prediction_log"), tables["passenger_outcomes"], warehouse).awaitTermination()
+    log, outcomes = tables.stream("prediction_log"), tables["passenger_outcomes"]
+    predictions.watch_quality(log, outcomes, warehouse).awaitTermination()
     return predictions.quality_table(warehouse).read().drop("batch_id")
 
 

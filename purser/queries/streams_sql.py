@@ -3,7 +3,7 @@
 from purser.queries.features_sql import WITH_RECORDS, joined_features
 from purser.queries.monitoring_sql import WITH_LABELS
 from purser.queries.registry_sql import WITH_STAGES
-from purser.queries.runs_sql import weighted_report
+from purser.queries.runs_sql import CONFUSION_COUNTS, weighted_report
 from purser.queries.scoring_sql import MAIN_VERSION, with_scores
 
 _NEWEST_FEATURES = joined_features(
@@ -29,12 +29,7 @@ FROM (SELECT DISTINCT * FROM prediction_log) GROUP BY ALL"""
 
 VERSION_QUALITY = f"""
 WITH {WITH_LABELS}, met AS (FROM prediction_log JOIN known USING (passenger_id))
-SELECT model_name, version_no,
-       count(*) FILTER (survived = 1 AND prediction = 1) AS n_true_positive,
-       count(*) FILTER (survived = 0 AND prediction = 1) AS n_false_positive,
-       count(*) FILTER (survived = 1 AND prediction = 0) AS n_false_negative,
-       count(*) FILTER (survived = 0 AND prediction = 0) AS n_true_negative,
-       any_value(f1_score) AS f1_score
+SELECT model_name, version_no, {CONFUSION_COUNTS}, any_value(f1_score) AS f1_score
 FROM met JOIN ({weighted_report("met", "model_name, version_no")}) USING (model_name, version_no) GROUP BY ALL"""
 
 PRODUCTION_POINTERS = f"""

@@ -54,7 +54,8 @@ def train_model_per_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_classifier_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Both sides of the holdout as predicted by a model that learned from the training side only."""
-    return predict_holdout(loaded_features(spark, folder)).select("passenger_id", "survived", "split_name", "predictions")
+    predicted = predict_holdout(loaded_features(spark, folder))
+    return predicted.select("passenger_id", "survived", "split_name", "predictions")
 
 
 def cross_validate_classifier(spark: SparkSession, folder: str) -> DataFrame:

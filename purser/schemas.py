@@ -33,6 +33,13 @@ TABLES = {
     ),
 }
 
+FEATURE_COLUMNS = (
+    "passenger_id",
+    *("fare", "embarked", "pclass", "parch", "ticket_chars", "cabin_char", "cabin_multi", "fare_rounded"),
+    *("full_name", "sex", "age", "sibsp", "name_prefix", "name_secondary", "name_multiple"),
+    "survived",
+)
+
 MAIN_MODEL = "survival_main"
 FEATURE_TABLE = "passenger_features"
 PREDICTIONS_TABLE = "passenger_predictions"

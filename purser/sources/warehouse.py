@@ -94,9 +94,9 @@ class Warehouse:
 
     def append(self, rows: DataFrame, name: str, key: str | None = None) -> None:
         """Append the rows as one commit, all or nothing. A second append under a key does nothing."""
-        key = uuid4().hex if key is None else key
-        if not self.has_commit(name, key):
-            self.replace_partitions(rows.withColumn(COMMIT_COLUMN, F.lit(commit_id(key))), name, COMMIT_COLUMN)
+        if key is None or not self.has_commit(name, key):
+            commit = uuid4().hex if key is None else commit_id(key)
+            self.replace_partitions(rows.withColumn(COMMIT_COLUMN, F.lit(commit)), name, COMMIT_COLUMN)
 
     def has_commit(self, name: str, key: str) -> bool:
         return commit_id(key) in self.partitions(name)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from purser.operators.csv_records import rejected_lines, typed_records
+from purser.operators.csv_records import fields_of, newest_records, rejected_lines, typed_records
 from purser.operators.features import demographic_features, ticket_features
 from purser.operators.scoring import score
 from purser.plans.scoring import load_production
-from purser.schemas import DEMOGRAPHICS, MAIN_MODEL, OUTCOMES, PASSENGER_FEEDS, TICKETS, Feed
+from purser.schemas import DEMOGRAPHICS, FEATURE_COLUMNS, MAIN_MODEL, PASSENGER_FEEDS, TICKETS, Feed
 from purser.sources.csv_files import LINES_SCHEMA, number_lines, raw_lines
 from purser.sources.datasets import file_stream, small_frame
 from purser.sources.keyed_table import KeyedTable
@@ -24,7 +24,6 @@ QUARANTINE_TABLE = "delivered_rejected_lines"
 FEATURES_TABLE = "delivered_features"
 PREDICTIONS_TABLE = "delivered_predictions"
 _KEY = "passenger_id"
-_ARRIVAL = ("landed_at", "file_id", "line_no")
 
 
 def typed_table(feed: Feed) -> str:
@@ -62,29 +61,23 @@ def ingested_records(warehouse: Warehouse) -> DataFrame:
 
 
 def _current_passengers(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """One row per passenger with a ticket: the features of each feed's newest line, and when each landed.
+    """One row per passenger with a ticket: the features of each feed's newest line, and ``updated_at``.
 
-    The state is a running maximum per feed, so lines may come in any order, and a passenger with
-    very many lines is reduced before the shuffle.
+    The state holds the lines' own fields, so features can be redefined without rebuilding it.
     """
-    derive = {
-        TICKETS: ticket_features,
-        DEMOGRAPHICS: lambda records: demographic_features(records, keep=_ARRIVAL),
-        OUTCOMES: lambda records: records,
-    }
-    sides, columns = [], []
-    for feed in feeds:
-        features = derive[feed](typed_records(lines, [feed], keep=_ARRIVAL)).filter(F.col(_KEY).isNotNull())
-        values = [column for column in features.columns if column not in (_KEY, *_ARRIVAL)]
-        sides.append(features.select(_KEY, F.struct(*_ARRIVAL, *values).alias(feed.name)))
-        columns += [f"{feed.name}.{column}" for column in values]
-    return (
-        reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), sides)
-        .groupBy(_KEY)
-        .agg(*[F.max(feed.name).alias(feed.name) for feed in feeds])
-        .filter(F.col(TICKETS.name).isNotNull())
-        .select(_KEY, *columns, *[F.col(f"{feed.name}.landed_at").alias(f"{feed.name}_at") for feed in feeds])
+    fields = [field for feed in feeds for field in fields_of(feed, _KEY)]
+    passengers = newest_records(lines, _KEY, feeds).filter(F.col(TICKETS.name).isNotNull())
+    passengers = passengers.select(
+        _KEY,
+        *fields,
+        F.greatest(*[F.col(feed.name)["landed_at"] for feed in feeds]).alias("updated_at"),
+        F.col(DEMOGRAPHICS.name).isNotNull().alias("has_demographics"),
     )
+    with_ticket = ticket_features(passengers)
+    others = [column for column in with_ticket.columns if column not in DEMOGRAPHICS.column_names]
+    # Of a side that never arrived everything is null, even the flag that is '0' for a null name.
+    flag = F.when(F.col("has_demographics"), F.col("name_multiple"))
+    return demographic_features(with_ticket, keep=others).withColumn("name_multiple", flag)
 
 
 def features_table(warehouse: Warehouse) -> KeyedTable:
@@ -93,8 +86,7 @@ def features_table(warehouse: Warehouse) -> KeyedTable:
 
 def maintain_features(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep one up-to-date row per delivered passenger in ``features_table``."""
-    landed = [f"{feed.name}_at" for feed in PASSENGER_FEEDS]
-    rows = _current_passengers(lines, PASSENGER_FEEDS).withColumn("updated_at", F.greatest(*landed)).drop(*landed)
+    rows = _current_passengers(lines, PASSENGER_FEEDS).select(*FEATURE_COLUMNS, "updated_at")
     table = features_table(warehouse)
     return start_stream(rows, warehouse, FEATURES_TABLE, lambda batch, _: table.upsert(batch), every)
 
@@ -114,14 +106,8 @@ def score_arrivals(
     table = predictions_table(registry.warehouse)
 
     def store(batch: DataFrame, _: int) -> None:
-        table.upsert(
-            score(live.model, batch).select(
-                _KEY,
-                F.lit(live.version_no).cast("bigint").alias("version_no"),
-                F.col("demographics_at").isNotNull().alias("has_demographics"),
-                "predictions",
-            )
-        )
+        version_no = F.lit(live.version_no).cast("bigint").alias("version_no")
+        table.upsert(score(live.model, batch).select(_KEY, version_no, "has_demographics", "predictions"))
 
     passengers = _current_passengers(lines, [TICKETS, DEMOGRAPHICS])
     return start_stream(passengers, registry.warehouse, PREDICTIONS_TABLE, store, every)

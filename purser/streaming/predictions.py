@@ -15,6 +15,8 @@ from purser.sources.scratch import materialize
 from purser.sources.warehouse import Warehouse
 from purser.streaming.runner import start_stream
 
+_QUARTER_HOUR = 15 * 60
+
 
 def progress_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, "scoring_progress", ["model_name", "window_start"])
@@ -23,30 +25,42 @@ def progress_table(warehouse: Warehouse) -> KeyedTable:
 def watch_progress(log: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the distinct rows per model and quarter hour counted in ``progress_table``.
 
-    There is no watermark, because a copy or a late row may arrive at any time and must be handled right.
+    A copy may arrive at any time, so no row can ever be forgotten. That is too much for streaming
+    state, whose deduplication would also send all copies of a row to one task. The rows are kept in
+    a table instead, and each batch recounts just the models and quarter hours that it touches.
     """
+    table, seen = progress_table(warehouse), "scoring_progress_rows"
+    interval = ["model_name", "quarter_hour"]
     prediction = F.col("prediction")
-    # State compares bytes, so every NaN and both zeros are given one form each.
-    canonical = F.nanvl(prediction + 0.0, F.lit(float("nan")))
-    counts = (
-        log.withColumn("prediction", canonical)
-        .dropDuplicates()
-        .groupBy("model_name", F.window("scored_at", "15 minutes")["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(prediction == 1).alias("n_positive"),
-            (F.count("*") - F.count_if(is_class(prediction))).alias("n_unusable"),
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        warehouse.append(batch, seen, f"batch {batch_id}")
+        touched = materialize(warehouse.read_commit(seen, f"batch {batch_id}").select(*interval).distinct())
+        # There are 96 quarter hours in a day; naming them lets the scan skip the files of all others.
+        quarters = touched.agg(F.collect_set("quarter_hour")).first()[0]
+        rows = warehouse.read(seen).filter(F.col("quarter_hour").isin(quarters)).select(*batch.columns)
+        table.upsert(
+            lookup(rows, touched, interval, "semi")
+            .distinct()
+            .groupBy("model_name", F.timestamp_seconds(F.col("quarter_hour") * _QUARTER_HOUR).alias("window_start"))
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.count_if(prediction == 1).alias("n_positive"),
+                (F.count("*") - F.count_if(is_class(prediction))).alias("n_unusable"),
+            )
         )
-    )
-    table = progress_table(warehouse)
-    return start_stream(counts, warehouse, table.name, lambda batch, _: table.upsert(batch), every)
+
+    numbered = log.withColumn("quarter_hour", F.floor(F.unix_seconds("scored_at") / _QUARTER_HOUR))
+    return start_stream(numbered, warehouse, table.name, store, every)
 
 
 def quality_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, "live_quality", VERSION)
 
 
-def watch_quality(log: DataFrame, outcomes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def watch_quality(
+    log: DataFrame, outcomes: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep each version's confusion counts and weighted F1 against the known outcomes in ``quality_table``.
 
     The running totals live in that table. Each row names the last batch that it includes, so a
@@ -67,4 +81,5 @@ def watch_quality(log: DataFrame, outcomes: DataFrame, warehouse: Warehouse, eve
         figures = {"f1_score": weighted_scores()["f1_score"], "batch_id": F.lit(batch_id).cast("bigint")}
         table.upsert(counts.withColumns(figures))
 
-    return start_stream(log, warehouse, table.name, store, every)
+    classes = log.filter(is_class(F.col("prediction"))).select(*VERSION, "passenger_id", "prediction")
+    return start_stream(classes, warehouse, table.name, store, every)

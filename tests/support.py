@@ -41,8 +41,9 @@ def frame(spark, schema: str, rows) -> DataFrame:
 def write_table(folder: Path, table: str, rows, part: str = "part") -> None:
     """Add a file to a declared table in a dataset folder."""
     struct, named = _named(table, rows)
-    (folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(named, to_arrow_schema(struct)), folder / f"{table}.parquet" / f"{part}.parquet")
+    files = folder / f"{table}.parquet"
+    files.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(named, to_arrow_schema(struct)), files / f"{part}.parquet")
 
 
 @contextmanager

@@ -29,7 +29,8 @@ def run(warehouse, tmp_path):
 
 def test_from_files_to_daily_predictions(deliver, run, warehouse, capsys):
     run("build-features {feeds}")
-    assert rows_of(warehouse.read(f"{FEATURE_TABLE}_rejected_lines").select("line_no", "reason")) == [(42, "field_count")]
+    quarantine = warehouse.read(f"{FEATURE_TABLE}_rejected_lines")
+    assert rows_of(quarantine.select("line_no", "reason")) == [(42, "field_count")]
     run("train --run-key monday --trees 2 --depth 2")
     run("score --check")
     assert "version 1 of survival_main" in capsys.readouterr().out

@@ -59,7 +59,13 @@ def test_only_the_same_lines_in_the_same_order_make_a_copy(spark):
     rows = [(file, no, "outcomes", at(file), text) for file, texts in files.items() for no, text in enumerate(texts, 1)]
     assert_same_rows(
         delivery_report(frame(spark, "csv_lines", rows)).drop("feed"),
-        [(5, 0, 2, 0, True, 3), (3, 0, 2, 0, True, 3), (4, 0, 2, 0, True, 4), (6, 1, 0, 1, False, 6), (7, 0, 0, 0, True, 7)],
+        [
+            (3, 0, 2, 0, True, 3),
+            (4, 0, 2, 0, True, 4),
+            (5, 0, 2, 0, True, 3),
+            (6, 1, 0, 1, False, 6),
+            (7, 0, 0, 0, True, 7),
+        ],
     )
 
 

@@ -9,7 +9,7 @@ from purser.operators.monitoring import passengers_per_week
 from purser.operators.quality import approx_frequent_values
 from purser.queries import features, monitoring
 from purser.queries.features_sql import FEATURE_ROWS
-from tests.support import NAN, at, frame, rows_of, run_sql
+from tests.support import NAN, frame, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,8 @@ def test_frequent_values_of_the_feature_table(spark, dirty_tables, feature_rows)
 
 def test_frequent_values_stand_out_from_more_rare_ones_than_the_sketch_holds(spark):
     rows = spark.range(0, 100_000, numPartitions=5).selectExpr(
-        "CASE WHEN id % 100 = 0 THEN '' WHEN id % 250 = 1 THEN 'rare' WHEN id % 10 = 2 THEN NULL ELSE string(id) END AS text",
+        "CASE WHEN id % 100 = 0 THEN '' WHEN id % 250 = 1 THEN 'rare' "
+        "WHEN id % 10 = 2 THEN NULL ELSE string(id) END AS text",
         "cast(NULL AS string) AS nothing",
     )
     ((column, value, estimate),) = approx_frequent_values(rows, ["text", "nothing"]).collect()
@@ -57,7 +58,8 @@ def test_passengers_per_week_are_within_five_percent(spark, dirty_tables):
       SELECT *, date_trunc('week', batch_date)::DATE AS week_start
       FROM prediction_log WHERE passenger_id NOTNULL AND prediction IN (0, 1))
     SELECT model_name, week_start, count(*), count(DISTINCT passenger_id),
-           (SELECT count(DISTINCT passenger_id) FROM rows e WHERE e.model_name = r.model_name AND e.week_start <= r.week_start)
+           (SELECT count(DISTINCT passenger_id) FROM rows e
+            WHERE e.model_name = r.model_name AND e.week_start <= r.week_start)
     FROM rows r GROUP BY model_name, week_start"""
     estimated = rows_of(monitoring.approx_passengers_scored(spark, dirty_tables))
     for estimate, truth in zip(estimated, rows_of(run_sql(exact, dirty_tables)), strict=True):
@@ -66,5 +68,5 @@ def test_passengers_per_week_are_within_five_percent(spark, dirty_tables):
 
 def test_an_empty_id_is_a_passenger_and_sunday_ends_the_week(spark):
     rows = [(8, "", 1.0), (9, "", 0.0), (9, "1", 1.0), (9, "2", NAN), (9, None, 1.0)]
-    log = frame(spark, "prediction_log", [("m", 1, date(2025, 6, day), 1, who, guess, at(0)) for day, who, guess in rows])
+    log = frame(spark, "prediction_log", [("m", 1, date(2025, 6, day), 1, *scored) for day, *scored in rows])
     assert rows_of(passengers_per_week(log)) == [("m", date(2025, 6, 2), 1, 1, 1), ("m", date(2025, 6, 9), 2, 2, 2)]

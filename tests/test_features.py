@@ -74,8 +74,9 @@ def test_upsert_replaces_only_delivered_feeds_and_can_be_repeated(spark, warehou
     )
     build_features(warehouse, *loaded)
     for _ in range(2):
+        merged = upsert_features(warehouse, loaded, lines)
         assert_same_rows(
-            upsert_features(warehouse, loaded, lines).select("passenger_id", "fare", "full_name", "survived", "touched"),
+            merged.select("passenger_id", "fare", "full_name", "survived", "touched"),
             [
                 ("1", 5.0, "Newest", 0, True),
                 ("1", 6.0, "Newest", 0, True),

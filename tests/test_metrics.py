@@ -68,7 +68,8 @@ def test_bootstrap_error_matches_resampling_the_rows(spark, tmp_path):
         "single": [(1, 0)],
     }
     rows = [(run, None, "testing", label, float(guess)) for run, some in pairs.items() for label, guess in some]
-    write_table(tmp_path, "run_predictions", [*rows, ("mixed", None, "training", 1, 0.0), ("odd", None, "testing", 9, NAN)])
+    ignored = [("mixed", None, "training", 1, 0.0), ("odd", None, "testing", 9, NAN)]
+    write_table(tmp_path, "run_predictions", rows + ignored)
 
     def weighted_f1(labels, guesses):
         total = 0
@@ -82,4 +83,5 @@ def test_bootstrap_error_matches_resampling_the_rows(spark, tmp_path):
     for run, some in pairs.items():
         resamples = np.random.default_rng(1).choice(np.array(some), (20_000, len(some)))
         assert report[run].n_rows == len(some)
-        assert report[run].standard_error == pytest.approx(weighted_f1(resamples[..., 0], resamples[..., 1]).std(), rel=0.08)
+        target = weighted_f1(resamples[..., 0], resamples[..., 1]).std()
+        assert report[run].standard_error == pytest.approx(target, rel=0.08)

@@ -31,7 +31,8 @@ DAY = 24 * 60
 
 def random_model(seed: int, fill: float) -> TreeModel:
     draw = random.Random(seed)
-    tests = [Node("port", "H"), Node("port", ""), Node("port", "missing"), Node("age", None, 13.0), Node("flag", None, 0.5)]
+    tests = [Node("port", category) for category in ("H", "", "missing")]
+    tests += [Node("age", threshold=13.0), Node("flag", threshold=0.5)]
 
     def tree(node_no: int) -> dict[int, Node]:
         if node_no >= 16 or (node_no > 1 and draw.random() < 0.3):
@@ -44,7 +45,8 @@ def random_model(seed: int, fill: float) -> TreeModel:
 def test_margins_equal_a_walk_node_by_node(spark):
     models = [random_model(1, fill=5.0), random_model(2, fill=13.0), TreeModel({1: {1: Node(leaf_value=0.0)}}, {})]
     rows = frame(spark, SCHEMA, ODD_ROWS)
-    assert_same_rows(rows.select("id", margins(models)), [(row["id"], [walk(m, row) for m in models]) for row in ODD_ROWS])
+    final = rows.select("id", margins(models))
+    assert_same_rows(final, [(row["id"], [walk(model, row) for model in models]) for row in ODD_ROWS])
     stages = [models[0].first_trees(n_trees) for n_trees in range(1, 6)]
     running = rows.select("id", margins(models[:1], running=True))
     assert_same_rows(running, [(row["id"], [walk(stage, row) for stage in stages]) for row in ODD_ROWS])
@@ -93,13 +95,15 @@ def test_importance_of_the_production_model(spark, small_tables):
     for found in scoring_queries.permutation_importance(spark, small_tables).collect():
         shuffled = [{**row, found.feature: draw.choice(rows)[found.feature]} for row in rows * 4]
         mean = sum((walk(model, row) > 0) == row["survived"] for row in shuffled) / len(shuffled)
-        assert found.n_rows == len(rows) and found.shuffled_accuracy == pytest.approx(mean, abs=1 / math.sqrt(len(rows)))
+        assert found.n_rows == len(rows)
+        assert found.shuffled_accuracy == pytest.approx(mean, abs=1 / math.sqrt(len(rows)))
 
 
 @pytest.fixture
 def released(spark, tmp_path):
     """The main model: version 1 says 0 and is live for a day, then version 2, which says 1."""
-    versions = [(MAIN_MODEL, 1, "no"), (MAIN_MODEL, 2, "yes"), ("other", 1, "no"), ("unsaved", 1, "gone"), ("idle", 1, "yes")]
+    versions = [(MAIN_MODEL, 1, "no"), (MAIN_MODEL, 2, "yes")]
+    versions += [("other", 1, "no"), ("unsaved", 1, "gone"), ("idle", 1, "yes")]
     due = 35 / 60
     events = [
         (MAIN_MODEL, 1, 1, "Production", None, at(due)),
@@ -110,14 +114,17 @@ def released(spark, tmp_path):
         ("unsaved", 1, 1, "Production", None, at(0)),
     ]
     artifacts = [constant_model("no", -1.0), constant_model("yes", 1.0)]
-    return snapshot_registry(spark, tmp_path, {"model_versions": versions, "stage_events": events, "model_artifacts": artifacts})
+    tables = {"model_versions": versions, "stage_events": events, "model_artifacts": artifacts}
+    return snapshot_registry(spark, tmp_path, tables)
 
 
 def passengers(spark, *ids):
     return frame(spark, "passenger_id string", [(value,) for value in ids])
 
 
-@pytest.mark.parametrize(("model_name", "message"), [("idle", "no version in Production"), ("unsaved", "no saved artifact")])
+@pytest.mark.parametrize(
+    ("model_name", "message"), [("idle", "no version in Production"), ("unsaved", "no saved artifact")]
+)
 def test_without_a_model_the_old_predictions_stay(spark, released, model_name, message):
     released.warehouse.overwrite(passengers(spark, "1"), FEATURE_TABLE)
     score_production(released)
@@ -142,8 +149,13 @@ def test_models_beyond_one_pass_are_all_scored(spark, released, monkeypatch):
 def test_history_jobs_can_all_be_repeated(spark, released):
     june = [date(2025, 6, day) for day in range(1, 6)]
     history = ScoringHistory(released)
-    log = [(MAIN_MODEL, 1, june[3], 1, "1", 0.0), (MAIN_MODEL, 1, june[3], 1, "2", NAN), (MAIN_MODEL, 1, june[4], 1, "9", 0.0)]
-    history.start_from_log(frame(spark, "prediction_log", [*log, ("other", 1, june[1], 1, "2", 1.0)]))
+    log = [
+        (MAIN_MODEL, 1, june[3], 1, "1", 0.0),
+        (MAIN_MODEL, 1, june[3], 1, "2", NAN),
+        (MAIN_MODEL, 1, june[4], 1, "9", 0.0),
+        ("other", 1, june[1], 1, "2", 1.0),
+    ]
+    history.start_from_log(frame(spark, "prediction_log", log))
     kept = [(june[3], 1, "1", 0.0), (june[3], 1, "2", NAN)]
 
     for expected in ([(june[4], 2, "2", 1.0)] * 2, []):

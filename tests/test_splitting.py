@@ -14,14 +14,17 @@ def sizes(rows, column):
     return dict(rows.groupBy(column).count().collect())
 
 
-@pytest.mark.parametrize(("n_rows", "fraction", "n_testing"), [(0, 0.25, 0), (1, 0.25, 1), (891, 0.25, 223), (100, 0.07, 7)])
+@pytest.mark.parametrize(
+    ("n_rows", "fraction", "n_testing"), [(0, 0.25, 0), (1, 0.25, 1), (891, 0.25, 223), (100, 0.07, 7)]
+)
 def test_the_testing_side_has_an_exact_size(spark, n_rows, fraction, n_testing):
     sides = Counter(sizes(holdout_split(spark.range(n_rows), fraction), "split_name"))
     assert (sides["testing"], sides["training"]) == (n_testing, n_rows - n_testing)
 
 
 def test_the_draw_depends_on_the_seed_but_not_on_order_or_partitions(spark):
-    rows = frame(spark, "a string, b string", [(None, "x"), ("x", None), (None, None)] * 9 + [(str(i), "y") for i in range(40)])
+    copies = [(None, "x"), ("x", None), (None, None)] * 9
+    rows = frame(spark, "a string, b string", copies + [(str(no), "y") for no in range(40)])
     drawn = rows_of(holdout_split(rows))
     assert drawn == rows_of(holdout_split(rows.orderBy(F.desc("a")).repartition(3)))
     assert drawn != rows_of(holdout_split(rows, seed=7))

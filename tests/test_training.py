@@ -43,7 +43,7 @@ def test_the_exported_trees_are_the_fitted_ones(spark):
     training = TrainingSet(count_cells(labelled(rows, ROLES), ROLES), ROLES)
     fitted = training.boost(TreeSettings(n_estimators=4, max_depth=4))
     exported = training.export(fitted)
-    assert "unlabelled" not in exported.tests["plan"] and exported.fills == {"months": 9.0}
+    assert "unlabelled" not in exported.categories["plan"] and exported.fills == {"months": 9.0}
 
     vectors = training.preprocessor.vectors(rows.withColumn("margin", margins([exported])[0]), ["margin"])
     for row in fitted.transform(vectors).collect():
@@ -77,7 +77,8 @@ def test_versions_compete_and_a_fresh_session_scores_with_the_winner(spark, regi
         (3, "promoted", 3),
     ]
     assert (decisions[0].n_training, decisions[0].n_testing, decisions[0].f1_testing) == (300, 100, 1.0)
-    assert rows_of(registry["registry_entries"].select("kind", "name")) == [("experiment", JOB.experiment), ("model", "churn")]
+    entries = registry["registry_entries"].select("kind", "name")
+    assert rows_of(entries) == [("experiment", JOB.experiment), ("model", "churn")]
 
     elsewhere = Registry(Warehouse(spark.newSession(), warehouse.root))
     assert score_production(elsewhere, "churn", "customers", "churn_risk", check=True, roles=ROLES).version_no == 3

@@ -3,7 +3,6 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from purser.sources.keyed_table import KeyedTable
 from purser.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -15,7 +14,7 @@ STOPPED = (PySparkException, Py4JJavaError)
 
 def failing_midway(spark):
     """Rows whose second task fails after the first has written its file."""
-    return spark.range(0, 4, numPartitions=2).select(F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    return spark.range(0, 4, numPartitions=2).selectExpr("if(id < 3, id, raise_error('stop')) AS id")
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
