@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from purser.operators.skew import fits_one_task
+from purser.session import shuffle_partitions
 from purser.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -50,22 +51,19 @@ def over_earlier_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str],
     # Range bounds are sampled anew on every execution, so the blocks must be fixed before reuse.
     blocks = materialize(rows.repartitionByRange(*by, *order).withColumn(_BLOCK, F.spark_partition_id()))
     before = earlier(by, [_BLOCK])
+    carries = [total.aggregate(F.col(name)).over(before).alias(name) for name, total in totals.items()]
     # Only the first group of a block can have begun in an earlier one: at most one row per block.
     carried = (
         blocks.groupBy(*by, _BLOCK)
         .agg(*[total.aggregate(total.value).alias(name) for name, total in totals.items()])
-        .select(
-            F.struct(*by, _BLOCK).alias("_place"),
-            F.struct(*[total.aggregate(F.col(name)).over(before).alias(name) for name, total in totals.items()]).alias(
-                "_carried"
-            ),
-            F.count("*").over(before).alias("_n_before"),
-        )
+        .withColumns({"_place": F.struct(*by, _BLOCK), "_carried": F.struct(*carries)})
+        .withColumn("_n_before", F.count("*").over(before))
         .filter("_n_before > 0")
-        .drop("_n_before")
+        .select("_place", "_carried")
     )
+    one_block_each = blocks.repartitionById(shuffle_partitions(rows.sparkSession), _BLOCK)
     return (
-        windowed(blocks, [*by, _BLOCK])
+        windowed(one_block_each, [*by, _BLOCK])
         .withColumn("_place", F.struct(*by, _BLOCK))
         .join(F.broadcast(carried), "_place", "left")
         .withColumns({name: total.merge(F.col(name), F.col("_carried")[name]) for name, total in totals.items()})

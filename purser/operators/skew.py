@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purser.session import concurrently
+from purser.session import concurrently, shuffle_partitions
 
 _SALT = "_salt"
 _MAX_HOT_KEYS = 256
@@ -44,7 +44,7 @@ def hot_values(rows: DataFrame, value: Column) -> dict[object, int]:
 
     One pass with a frequent-items sketch, without a shuffle. Null is a value like any other.
     """
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(rows.sparkSession)
     sketch = F.expr(f"approx_top_k(value, {_MAX_HOT_KEYS}, {_TRACKED_KEYS})")
     frequent, n_rows = rows.select(value.alias("value")).agg(sketch, F.count("*")).first()
     fair_share = n_rows * max(1 / n_tasks, _MIN_HOT_SHARE)

@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from purser.session import shuffle_partitions
 from purser.sources.scratch import materialize
 
 SEED = 123
@@ -48,7 +49,7 @@ def _draw_tickets(rows: DataFrame, seed: int) -> tuple[DataFrame, int]:
             runs.filter(huge)
             .withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(_COPIES_PER_TASK).cast("bigint"))))
             .withColumn("_last", F.least("_last", F.col("_first") + (_COPIES_PER_TASK - 1)))
-            .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_first")
+            .repartition(shuffle_partitions(rows.sparkSession), "_first")
         )
         runs = runs.filter(~huge).unionByName(pieces)
     # The hash passes over nulls, so it is also told where they are.

@@ -64,4 +64,4 @@ def test_running_totals_carry_over_the_blocks_of_a_huge_group(spark):
     earlier = Window.partitionBy("grp").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     totals = over_earlier_rows(rows, ["grp"], ["place"], top=greatest_of(F.col("value")), total=sum_of(F.col("value")))
     assert_same_rows(totals, rows.select("*", F.max("value").over(earlier), F.sum("value").over(earlier)))
-    assert busiest_share(totals) < 0.6
+    assert busiest_share(totals) < 0.25
