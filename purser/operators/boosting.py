@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from purser.operators.features import count_cells, labelled
 from purser.operators.model import Node, TreeModel
@@ -17,9 +18,12 @@ from purser.sources.scratch import checkpoint, materialize
 
 # Leaves are multiples of 1/4096, so margins add up exactly in any order and on any engine.
 LEAF_STEPS = 4096
-# MLlib holds split statistics for every slot in every task, which bounds the vector's length.
-MAX_TRAINING_SLOTS = 50_000
-_MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK = 20_000, 500_000
+# MLlib stores every slot of every cell. Past this many slots, a leaf must hold a minimum share of
+# the rows: a rarer category can then never be split off, and needs no slot.
+WIDE_VECTOR = 1_000
+_MIN_LEAF_SHARE = 0.001
+_MIN_CELLS_PER_TASK = 20_000
+_MAX_VALUES_PER_TASK = 50_000_000
 
 _SPLIT = re.compile(r"If \(feature (?P<slot>\d+) (?:<= (?P<limit>\S+)|in \{(?P<indicator>\S+)\})\)")
 
@@ -37,19 +41,17 @@ class TrainingSet:
     """Labelled cells (``count_cells``) with the preprocessing learned from them, ready for any number of fits."""
 
     def __init__(self, cells: DataFrame, roles: Roles = PASSENGER_ROLES):
-        n_cells = cells.count()
+        n_cells, n_rows = cells.agg(F.count("*"), F.sum("weight")).first()
         if not n_cells:
             raise ValueError(f"There are no rows with {roles.label} 0 or 1 to learn from")
         self.roles = roles
-        self.preprocessor = Preprocessor.fit(cells, roles, weight="weight")
-        if self.preprocessor.n_slots > MAX_TRAINING_SLOTS:
-            raise ValueError(
-                f"The inputs need {self.preprocessor.n_slots} slots, more than the {MAX_TRAINING_SLOTS} that trees "
-                "can be fitted on; a categorical input is probably an id or free text"
-            )
+        self.preprocessor = Preprocessor.fit(cells, roles, "weight")
+        self.min_leaf_share = _MIN_LEAF_SHARE if self.preprocessor.n_slots > WIDE_VECTOR else 0.0
+        if self.min_leaf_share:
+            self.preprocessor = Preprocessor.fit(cells, roles, "weight", min_rows=self.min_leaf_share * n_rows)
         # Every level of every tree is a Spark job, so needless tasks are paid for a hundred times over.
-        cores = cells.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(min(cores, n_cells // _MIN_CELLS_PER_TASK), math.ceil(n_cells / _MAX_CELLS_PER_TASK))
+        useful = min(cells.sparkSession.sparkContext.defaultParallelism, n_cells // _MIN_CELLS_PER_TASK)
+        n_tasks = max(useful, math.ceil(n_cells * self.preprocessor.n_slots / _MAX_VALUES_PER_TASK))
         self.vectors = checkpoint(self.preprocessor.vectors(cells, [roles.label, "weight"]).repartition(n_tasks))
 
     def fit(self, settings: TreeSettings = TreeSettings()) -> TreeModel:
@@ -63,6 +65,7 @@ class TrainingSet:
             maxIter=settings.n_estimators,
             maxDepth=settings.max_depth,
             stepSize=settings.learning_rate,
+            minWeightFractionPerNode=self.min_leaf_share,
             maxBins=256,
             seed=SEED,
         )

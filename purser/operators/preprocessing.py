@@ -94,9 +94,10 @@ class Preprocessor:
         self.slots = slots
 
     @classmethod
-    def fit(cls, rows: DataFrame, roles: Roles, weight: str | None = None) -> "Preprocessor":
-        """Learn categories and fills. A numeric input without any value is filled with 0."""
-        counts = materialize(count_values(rows, roles.categorical, roles.numeric, weight))
+    def fit(cls, rows: DataFrame, roles: Roles, weight: str | None = None, min_rows: float = 0) -> "Preprocessor":
+        """Learn the categories that have at least ``min_rows``, and the fills; a number without values gets 0."""
+        counts = count_values(rows, roles.categorical, roles.numeric, weight)
+        counts = materialize(counts.filter(F.col("category").isNull() | (F.col("n_rows") >= min_rows)))
         summary = _summarize(counts)
         sizes = [summary[name].n_values if name in summary else 0 for name in roles.categorical]
         *starts, n_categories = accumulate(sizes, initial=0)
@@ -163,11 +164,12 @@ class Preprocessor:
         def finite(name: str) -> Column:
             return F.least(F.greatest(name, F.lit(-_LARGEST_INPUT)), F.lit(_LARGEST_INPUT)).alias(name)
 
-        categorical, numbers = self.roles.categorical, self.roles.numeric + self.roles.binary
+        categorical = [name for name in self.roles.categorical if self._blocks[name].size]
+        numbers = self.roles.numeric + self.roles.binary
         encoded = self._indexed(rows).select(*keep, *map(position, categorical), *map(finite, numbers))
         blocks = [f"{name}_block" for name in categorical]
         if categorical:
-            encoded = OneHotEncoder(inputCols=list(categorical), outputCols=blocks).fit(encoded).transform(encoded)
+            encoded = OneHotEncoder(inputCols=categorical, outputCols=blocks).fit(encoded).transform(encoded)
         assembler = VectorAssembler(inputCols=[*blocks, *numbers], outputCol="features")
         return assembler.transform(encoded).select(*keep, "features")
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from purser.functions.values import as_category, nan_to_null
 from purser.operators.preprocessing import by_category, count_categories
+from purser.operators.skew import frequent_items
 from purser.sources.datasets import small_frame
 from purser.sources.scratch import materialize
 
@@ -182,14 +183,8 @@ def approx_frequent_values(rows: DataFrame, columns: Sequence[str], min_share: f
     A frequent-items sketch of fixed size per column stands in for counting every distinct value.
     It errs by less than a quarter of ``min_share``, which is the margin on either side of the cut.
     """
-    n_candidates, n_tracked = round(2 / min_share) + 1, round(20 / min_share)
-    sketches = rows.agg(
-        F.count("*").alias("n_rows"),
-        *[F.expr(f"approx_top_k(`{name}`, {n_candidates}, {n_tracked})").alias(name) for name in columns],
-    )
     return (
-        sketches.unpivot("n_rows", list(columns), "column_name", "frequent")
-        .select("column_name", "n_rows", F.inline("frequent").alias("column_value", "approx_rows"))
-        .filter(F.col("column_value").isNotNull() & (F.col("approx_rows") >= 0.75 * min_share * F.col("n_rows")))
-        .drop("n_rows")
+        frequent_items(rows.select(*columns), n_items=round(2 / min_share) + 1, n_tracked=round(20 / min_share))
+        .filter(F.col("item").isNotNull() & (F.col("count") >= 0.75 * min_share * F.col("n_rows")))
+        .select("column_name", F.col("item").alias("column_value"), F.col("count").alias("approx_rows"))
     )

@@ -19,6 +19,7 @@ _SALT = "_salt"
 _MAX_HOT_KEYS = 256
 _TRACKED_KEYS = 4096
 _MIN_HOT_SHARE = 0.002
+_SKETCH_MERGERS = 512
 
 
 def _small_bytes(rows: DataFrame) -> int:
@@ -39,16 +40,30 @@ def _will_be_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= _small_bytes(rows)
 
 
-def hot_values(rows: DataFrame, value: Column) -> dict[object, int]:
-    """The values that would overload a shuffle partition, each with the number of tasks it deserves.
+def frequent_items(rows: DataFrame, n_items: int, n_tracked: int) -> DataFrame:
+    """The most frequent values of columns of one type: ``column_name``, ``item``, ``count`` and ``n_rows``.
 
-    One pass with a frequent-items sketch, without a shuffle. Null is a value like any other.
+    A count errs by less than 3 / ``n_tracked`` of the rows, and null is an item like any other. The
+    tasks' sketches are merged in two steps, so that no task has to read those of all the others.
     """
+    sketches = [F.expr(f"approx_top_k_accumulate(`{name}`, {n_tracked})").alias(name) for name in rows.columns]
+    return (
+        rows.withColumn(_SALT, F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy(_SALT)
+        .agg(F.count("*").alias("n_rows"), *sketches)
+        .unpivot("n_rows", rows.columns, "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("n_rows").alias("n_rows"), F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"))
+        .select("column_name", F.inline(F.expr(f"approx_top_k_estimate(sketch, {n_items})")), "n_rows")
+    )
+
+
+def hot_values(rows: DataFrame, value: Column) -> dict[object, int]:
+    """The values that would overload a shuffle partition, each with the number of tasks it deserves."""
     n_tasks = shuffle_partitions(rows.sparkSession)
-    sketch = F.expr(f"approx_top_k(value, {_MAX_HOT_KEYS}, {_TRACKED_KEYS})")
-    frequent, n_rows = rows.select(value.alias("value")).agg(sketch, F.count("*")).first()
-    fair_share = n_rows * max(1 / n_tasks, _MIN_HOT_SHARE)
-    return {item: math.ceil(2 * n_tasks * count / n_rows) for item, count in frequent if count > fair_share}
+    frequent = frequent_items(rows.select(value.alias("value")), _MAX_HOT_KEYS, _TRACKED_KEYS)
+    shares = frequent.select("item", F.col("count") / F.col("n_rows")).collect()
+    return {item: math.ceil(2 * n_tasks * share) for item, share in shares if share > max(1 / n_tasks, _MIN_HOT_SHARE)}
 
 
 def _n_salts(value: Column, hot: Mapping[object, int]) -> Column:

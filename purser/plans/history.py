@@ -80,9 +80,8 @@ class ScoringHistory:
         missed = sorted(set(schedule) - {row.batch_date for row in done.collect()})
         stored = with_artifacts(self._live_on(missed), self.registry["model_artifacts"]).drop("run_id")
         scored = score_stored_models(features, stored, [self.roles.key], self.roles)
-        added = materialize(scored.select(*self._columns))
-        self.warehouse.replace_partitions(added, self.table, "batch_date")
-        return added
+        self.warehouse.replace_partitions(scored.select(*self._columns), self.table, "batch_date")
+        return self._classes().filter(F.col("batch_date").isin(missed))
 
     def _classes(self) -> DataFrame:
         return self.read().filter(is_class(F.col("prediction")))
@@ -98,6 +97,7 @@ class ScoringHistory:
         name = {"model_name": self.model_name}
         due = [{**name, "batch_date": day, "due": datetime.combine(day, DUE_TIME)} for day in days]
         calendar = small_frame(self.registry.spark, due, "model_name string, batch_date date, due timestamp")
+        # A version is looked at once per day, and the schedule bounds the days.
         probes = versions.select(*VERSION, "run_id").join(F.broadcast(calendar), "model_name")
         return (
             event_at_instant(probes, events, "due")

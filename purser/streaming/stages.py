@@ -26,9 +26,10 @@ def follow_stages(
     stages, pointers = KeyedTable(warehouse, "version_stages", VERSION), pointer_table(warehouse)
 
     def store(batch: DataFrame, _: int) -> None:
-        changed = stages.upsert(batch.join(versions.select(*VERSION, "run_id"), VERSION))
+        changed = stages.upsert(batch).select("model_name").distinct()
         pointers.upsert(
-            lookup(stages.read(), changed.select("model_name").distinct(), ["model_name"], "semi")
+            lookup(stages.read(), changed, ["model_name"], "semi")
+            .join(versions.select(*VERSION, "run_id"), VERSION)
             .groupBy("model_name")
             .agg(highest(in_production(), "run_id").alias("live"), F.max("seq").alias("last_seq"))
             .select("model_name", "live.*", "last_seq")

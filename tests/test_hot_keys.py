@@ -32,6 +32,10 @@ def test_lookup_equals_the_plain_join(spark, how):
     assert_same_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
+def test_lookup_of_no_rows(spark):
+    assert lookup(keyed(spark, "a", "7").filter("a > 99"), keyed(spark, "b", "7"), ["key"]).isEmpty()
+
+
 def test_lookup_spreads_a_hot_key(spark):
     rows, table = keyed(spark, "a", "7", 2000), keyed(spark, "b", None)
     assert busiest_share(rows.join(table, "key", "left")) > 0.9

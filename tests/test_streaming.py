@@ -8,6 +8,7 @@ import pytest
 
 from purser.queries import streams_sql
 from purser.queries.features_sql import REJECTED_LINES
+from purser.schemas import PASSENGER_FEEDS
 from purser.sources.datasets import Dataset
 from purser.sources.registry import Registry
 from purser.streaming import deliveries, predictions, stages
@@ -48,6 +49,25 @@ def test_features(feed_in_pieces, warehouse, small_tables):
     assert_matches_sql(deliveries.features_table(warehouse).read(), streams_sql.CURRENT_FEATURE_ROWS, small_tables)
 
 
+def test_running_streams_follow_files_that_land_later(warehouse, tmp_path):
+    folders = {feed.name: tmp_path / feed.name for feed in PASSENGER_FEEDS}
+    for folder in folders.values():
+        folder.mkdir()
+    landing = deliveries.land_files(warehouse, folders, every="1 second")
+    features = deliveries.maintain_features(warehouse.stream(deliveries.LINES_TABLE), warehouse, every="1 second")
+    try:
+        for feed, line in (("outcomes", "7,1"), ("tickets", "7,,2.5,,,,")):
+            (tmp_path / "upload").write_text(f"header\n{line}\n")
+            (tmp_path / "upload").rename(folders[feed] / "delivery.csv")
+            landing.processAllAvailable()
+            features.processAllAvailable()
+    finally:
+        landing.stop()
+        features.stop()
+    current = deliveries.features_table(warehouse).read()
+    assert rows_of(current.select("passenger_id", "fare_rounded", "name_multiple", "survived")) == [("7", 3.0, None, 1)]
+
+
 def test_scoring_arrivals(spark, feed_in_pieces, warehouse, small_tables):
     registry = Registry(warehouse, Dataset(spark, small_tables))
     feed_in_pieces("csv_lines", lambda lines: deliveries.score_arrivals(lines, registry))

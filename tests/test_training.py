@@ -60,6 +60,15 @@ def test_testing_rows_teach_the_holdout_model_nothing(spark):
     assert holdout.all_sides().preprocessor.fills == {"months": 50.0}
 
 
+def test_an_input_with_countless_categories_keeps_the_vector_short(spark):
+    cells = spark.range(6_000).selectExpr(
+        "if(id % 4 = 0, 'common', string(id)) AS plan", "id AS account", "int(id % 4 = 0) AS churned", "1L AS weight"
+    )
+    training = TrainingSet(cells, Roles("customer", "churned", categorical=("plan", "account")))
+    assert training.preprocessor.n_slots == 1
+    assert training.fit(TreeSettings(1, 2)).categories == {"plan": ["common"]}
+
+
 def test_fitting_without_labels_says_so(spark):
     with pytest.raises(ValueError, match="no rows with churned 0 or 1"):
         fit_classifier(customers(spark).filter("customer IS NULL"), ROLES)
