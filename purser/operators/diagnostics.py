@@ -174,7 +174,10 @@ def permutation_importance(model: TreeModel, features: DataFrame, roles: Roles =
 
 
 def _merged_cells(model: TreeModel, rows: DataFrame, label: str) -> DataFrame:
-    """Weighted cells in which one value stands for all values of an input that answer every test alike."""
+    """Weighted cells in which one value stands for all values of an input that answer every test alike.
+
+    Each cell draws an ``offset`` between 0 and 1, at which its systematic sample starts.
+    """
     merged = []
     for name, categories in model.categories.items():
         untested = f"{categories[-1]}?"
@@ -184,7 +187,8 @@ def _merged_cells(model: TreeModel, rows: DataFrame, label: str) -> DataFrame:
         merged.append(F.expr(f"CASE {steps} ELSE double('-Infinity') END").alias(name))
     fills = {name: model.fills.get(name, 0.0) for name in model.thresholds}
     imputed = impute_numbers(impute_constant(rows, list(model.categories)), fills)
-    return imputed.groupBy(*merged, label).agg(F.count("*").alias("weight"))
+    cells = imputed.groupBy(*merged, label).agg(F.count("*").alias("weight"))
+    return cells.withColumn("offset", F.pmod(F.xxhash64(F.lit(SEED), *cells.columns), F.lit(2**30)) / 2**30)
 
 
 def _shuffled_cells(model: TreeModel, cells: DataFrame) -> DataFrame:
@@ -195,8 +199,7 @@ def _shuffled_cells(model: TreeModel, cells: DataFrame) -> DataFrame:
     schema = "feature string, category string, number double, low double, high double"
     donors = small_frame(cells.sparkSession, _shares(values), schema)
 
-    offset = F.pmod(F.xxhash64(F.lit(SEED), "feature", *cells.columns), F.lit(2**30)) / 2**30
-    share = F.floor(F.col("weight") * F.col("high") + offset) - F.floor(F.col("weight") * F.col("low") + offset)
+    share = F.expr("floor(weight * high + offset) - floor(weight * low + offset)")
     donated = dict.fromkeys(model.categories, F.col("category")) | dict.fromkeys(model.thresholds, F.col("number"))
     dealt = {name: F.when(F.col("feature") == name, value).otherwise(F.col(name)) for name, value in donated.items()}
     return (
