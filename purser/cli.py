@@ -159,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
         ("--learning-rate", {"type": float, "default": defaults.learning_rate}),
     )
 
-    parser = argparse.ArgumentParser(prog="purser", description=__doc__)
+    parser = argparse.ArgumentParser(prog="purser", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--warehouse", required=True, help="the folder of all stored tables")
     parser.add_argument("--database", help="also register the tables in this catalog database")
     parser.add_argument("--snapshot", help="a folder with the registry's earlier history, read in place")

@@ -23,7 +23,7 @@ def confusion_counts(label: Column, prediction: Column, weight: Column | int = 1
     ]
 
 
-def n_judged() -> Column:
+def n_counted() -> Column:
     """The number of rows behind the confusion counts."""
     return F.expr(" + ".join(CONFUSION))
 
@@ -59,7 +59,7 @@ def weighted_scores() -> dict[str, Column]:
     negative, positive = class_counts(0), class_counts(1)
     of_negative, of_positive = class_scores(*negative), class_scores(*positive)
     return {
-        name: F.try_divide(negative[0] * of_negative[name] + positive[0] * of_positive[name], n_judged())
+        name: F.try_divide(negative[0] * of_negative[name] + positive[0] * of_positive[name], n_counted())
         for name in of_negative
     }
 

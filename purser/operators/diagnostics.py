@@ -101,20 +101,20 @@ def threshold_sweep(model: TreeModel, cells: DataFrame, roles: Roles = PASSENGER
 def rescore_versions(
     versions: DataFrame, artifacts: DataFrame, features: DataFrame, roles: Roles = PASSENGER_ROLES
 ) -> DataFrame:
-    """The versions that have an artifact, judged on the labelled rows; ``is_best`` marks each model's winner."""
+    """The versions that have an artifact, evaluated on the labelled rows; ``is_best`` marks each model's winner."""
 
-    def judge(scored: DataFrame) -> DataFrame:
+    def evaluate(scored: DataFrame) -> DataFrame:
         counts = confusion_counts(F.col(roles.label), F.col("prediction"), F.col("weight"))
         return scored.groupBy("run_id").agg(*counts)
 
     versions = materialize(lookup(versions, artifacts.select("run_id"), ["run_id"], "semi"))
     runs = with_artifacts(versions.select("run_id").distinct(), artifacts)
     cells = count_cells(labelled(features, roles), roles)
-    counts = score_stored_models(cells, runs, [roles.label, "weight"], roles, judge)
+    counts = score_stored_models(cells, runs, [roles.label, "weight"], roles, evaluate)
     scores = add_weighted_scores(counts).select("run_id", "n_rows", F.col("f1_score").alias("rescored_f1"))
-    judged = materialize(lookup(versions, scores, ["run_id"]).fillna(0, ["n_rows", "rescored_f1"]))
-    best = judged.groupBy("model_name").agg(F.max(F.struct("rescored_f1", "version_no"))["version_no"].alias("best"))
-    return lookup(judged, best, ["model_name"]).withColumn("is_best", F.col("version_no") == F.col("best")).drop("best")
+    rescored = materialize(lookup(versions, scores, ["run_id"]).fillna(0, ["n_rows", "rescored_f1"]))
+    best = rescored.groupBy("model_name").agg(F.expr("max_by(version_no, struct(rescored_f1, version_no)) AS best"))
+    return lookup(rescored, best, ["model_name"]).withColumn("is_best", F.expr("version_no = best")).drop("best")
 
 
 def compare_classes(pairs: DataFrame, features: DataFrame, roles: Roles = PASSENGER_ROLES) -> DataFrame:

@@ -57,14 +57,14 @@ def feature_columns(features: DataFrame, key: str, label: str) -> list[str]:
 
 
 def labelled(features: DataFrame, roles: Roles = PASSENGER_ROLES) -> DataFrame:
-    """The rows that can be learned from or judged: those whose label is 0 or 1."""
+    """The rows that can be learned from or evaluated: those whose label is 0 or 1."""
     return features.filter(is_class(F.col(roles.label)))
 
 
 def count_cells(rows: DataFrame, roles: Roles = PASSENGER_ROLES, by: Sequence[str] = ()) -> DataFrame:
     """Collapse rows that agree in all model inputs, the label and ``by`` into one, with their ``weight``.
 
-    A model cannot tell such rows apart, so fitting and judging it on the weighted cells is exact.
+    A model cannot tell such rows apart, so fitting and evaluating it on the weighted cells is exact.
     The inputs have few distinct values: the cells level off while the table keeps growing.
     """
     return rows.groupBy(*by, *roles.inputs, roles.label).agg(F.count("*").alias("weight"))

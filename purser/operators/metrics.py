@@ -1,4 +1,4 @@
-"""Judging predictions. Every report is one aggregation down to four counts per group."""
+"""Evaluating predictions. Every report is one aggregation down to four counts per group."""
 
 from collections.abc import Sequence
 
@@ -12,7 +12,7 @@ from purser.functions.scores import (
     class_counts,
     class_scores,
     confusion_counts,
-    n_judged,
+    n_counted,
     weighted_scores,
 )
 from purser.functions.values import is_class, round_statistic
@@ -30,7 +30,7 @@ def confusion(
 
 def add_weighted_scores(counts: DataFrame) -> DataFrame:
     """Add ``n_rows`` and the support-weighted scores to rows of confusion counts."""
-    return counts.withColumns({"n_rows": n_judged(), **weighted_scores()})
+    return counts.withColumns({"n_rows": n_counted(), **weighted_scores()})
 
 
 def weighted_metrics(

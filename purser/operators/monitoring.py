@@ -7,7 +7,7 @@ partial aggregation and joined through ``lookup``. Windows run over days, never
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from purser.functions.scores import confusion_counts, n_judged, weighted_scores
+from purser.functions.scores import confusion_counts, n_counted, weighted_scores
 from purser.functions.values import is_class
 from purser.operators.skew import lookup
 from purser.operators.versions import NO_STAGE, PRODUCTION, VERSION, event_at_instant
@@ -81,7 +81,7 @@ def live_metrics(log: DataFrame, outcomes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_scored"), *confusion_counts(F.col("survived"), F.col("prediction")))
     )
     scores = [column.alias(name) for name, column in weighted_scores().items()]
-    return counts.select(*DAY, "n_scored", n_judged().alias("n_labelled"), *scores)
+    return counts.select(*DAY, "n_scored", n_counted().alias("n_labelled"), *scores)
 
 
 def prediction_flips(log: DataFrame) -> DataFrame:

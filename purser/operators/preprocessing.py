@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
-from itertools import accumulate, groupby
+from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
@@ -15,8 +15,8 @@ from purser.schemas import Roles
 from purser.sources.datasets import small_frame
 from purser.sources.scratch import materialize
 
-# Up to this many slots the vocabulary travels inside the query plan; beyond it, it is joined.
-MAX_INLINE_SLOTS = 1_000
+# Up to this many, an input's categories travel inside the query plan; beyond it, they are joined.
+MAX_INLINE_CATEGORIES = 500
 # MLlib refuses infinities. Trees only compare, so the largest stand-in does the same work.
 _LARGEST_INPUT = 1e300
 
@@ -104,7 +104,7 @@ class Preprocessor:
         choices = [F.when(F.col("feature") == name, at) for name, at in zip(roles.categorical, starts)]
         start = F.coalesce(*choices, F.lit(0))
         categories = number_rows(counts.dropna(subset="category"), ["feature"], ["category"], "place").select(
-            (start + F.col("place") - 1).cast("int").alias("slot"), "feature", "category", "n_rows"
+            (start + F.col("place") - 1).cast("int").alias("slot"), "feature", "place", "category", "n_rows"
         )
         numbers = small_frame(
             rows.sparkSession,
@@ -131,8 +131,7 @@ class Preprocessor:
 
     def describe(self, slots: Iterable[int]) -> dict[int, Row]:
         """The ``feature`` and ``category`` behind some of the slots."""
-        rows = self._inline_slots or self.slots.filter(F.col("slot").isin(list(slots))).collect()
-        return {row.slot: row for row in rows}
+        return {row.slot: row for row in self.slots.filter(F.col("slot").isin(list(slots))).collect()}
 
     def encode(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Each row's vector as the ascending ``slot_indices`` and ``slot_values`` of its non-zero entries.
@@ -177,32 +176,29 @@ class Preprocessor:
         """The rows imputed, with ``<input>_slot`` for each categorical input; null if it is unseen."""
         imputed = impute_constant(rows, self.roles.categorical)
         imputed = binary_feature(impute_numbers(imputed, self.fills), self.roles.binary)
-        if self._inline_slots is not None:
-            return imputed.withColumns({f"{name}_slot": self._inline_slot(name) for name in self.roles.categorical})
-        indexed = imputed
+        short = [name for name in self.roles.categorical if self._blocks[name].size <= MAX_INLINE_CATEGORIES]
+        indexed = imputed.withColumns({f"{name}_slot": self._inline_slot(name) for name in short})
         for name in self.roles.categorical:
-            block = self.vocabulary.filter(F.col("feature") == name)
-            table = block.select(F.col("category").alias(name), F.col("slot").alias(f"{name}_slot"))
-            indexed = lookup(indexed, table, [name], like=imputed)
+            if name not in short:
+                block = self.slots.filter(F.col("feature") == name)
+                table = materialize(block.select(F.col("category").alias(name), F.col("slot").alias(f"{name}_slot")))
+                indexed = lookup(indexed, table, [name], like=imputed)
         return indexed
 
     def _inline_slot(self, name: str) -> Column:
-        categories = [row.category for row in self._inline_slots if row.feature == name]
-        found = F.array_position(F.lit(categories).cast("array<string>"), F.col(name))
-        return (F.nullif(found, F.lit(0)) + (self._blocks[name].start - 1)).cast("int")
-
-    @cached_property
-    def _inline_slots(self) -> list[Row] | None:
-        first = self.slots.orderBy("slot").take(MAX_INLINE_SLOTS + 1)
-        return first if len(first) <= MAX_INLINE_SLOTS else None
+        block = self._blocks[name]
+        place = F.array_position(F.lit(block.categories).cast("array<string>"), F.col(name))
+        return (F.nullif(place, F.lit(0)) + (block.start - 1)).cast("int")
 
     @cached_property
     def _blocks(self) -> dict[str, Row]:
-        """Per input: the ``start`` and ``size`` of its slots, and its ``fill``."""
-        if self._inline_slots is None:
-            totals = [F.min("slot").alias("start"), F.count("*").alias("size"), F.max("fill").alias("fill")]
-            found = {row.feature: row for row in self.slots.groupBy("feature").agg(*totals).collect()}
-        else:
-            groups = [list(group) for _, group in groupby(self._inline_slots, key=lambda row: row.feature)]
-            found = {rows[0].feature: Row(start=rows[0].slot, size=len(rows), fill=rows[0].fill) for rows in groups}
-        return {name: found.get(name, Row(start=0, size=0, fill=None)) for name in self.roles.inputs}
+        """Per input: the ``start`` and ``size`` of its slots, its ``fill``, and the ``categories`` that fit inline."""
+        leading = F.when(F.col("place") <= MAX_INLINE_CATEGORIES, F.col("category"))
+        blocks = self.slots.groupBy("feature").agg(
+            F.min("slot").alias("start"),
+            F.count("*").alias("size"),
+            F.max("fill").alias("fill"),
+            F.sort_array(F.collect_list(leading)).alias("categories"),
+        )
+        found = {row.feature: row for row in blocks.collect()}
+        return {name: found.get(name, Row(start=0, size=0, fill=None, categories=[])) for name in self.roles.inputs}

@@ -43,7 +43,7 @@ class Evaluation:
 
 
 class Holdout:
-    """Rows with a ``split_name``, as weighted cells from which models are fitted and judged."""
+    """Rows with a ``split_name``, as weighted cells from which models are fitted and evaluated."""
 
     def __init__(self, rows: DataFrame, roles: Roles = PASSENGER_ROLES):
         self.rows = rows
@@ -62,7 +62,7 @@ class Holdout:
         return TrainingSet(self.cells, self.roles)
 
     def evaluate(self, models: Sequence[TreeModel]) -> list[Evaluation]:
-        """Judge all the models on every side in one pass."""
+        """Evaluate all the models on every side in one pass."""
         label = F.col(self.roles.label)
         counts = (
             self.cells.select("split_name", label, "weight", F.posexplode(margins(models)).alias("position", "margin"))

@@ -23,7 +23,7 @@ _SIDE_SIZES = [f"n_{side}" for side in SIDES]
 
 @dataclass(frozen=True)
 class TrainingJob:
-    """What to train and how to judge it. With ``compare`` off the new version goes live whatever its score."""
+    """What to train and how to evaluate it. With ``compare`` off the new version goes live whatever its score."""
 
     model_name: str = MAIN_MODEL
     experiment: str = DEFAULT_EXPERIMENT
@@ -37,7 +37,7 @@ class TrainingJob:
 
 
 def train(features: DataFrame, job: TrainingJob) -> Run:
-    """Judge a model fitted without the testing rows, and keep one refitted on all labelled rows."""
+    """Evaluate a model fitted without the testing rows, and keep one refitted on all labelled rows."""
     started_at = now()
     holdout = Holdout.draw(features, job.roles)
     (evaluation,), refitted = concurrently(
@@ -52,7 +52,7 @@ def train(features: DataFrame, job: TrainingJob) -> Run:
 
 
 def refit_full(registry: Registry, features: DataFrame, job: TrainingJob = TrainingJob()) -> Run:
-    """Fit on all labelled rows and save the model under a new run, without judging or registering it."""
+    """Fit on all labelled rows and save the model under a new run, without evaluating or registering it."""
     started_at = now()
     run = Run(started_at, job.settings, model=fit_classifier(features, job.roles, job.settings))
     record_runs(registry, [run], job.experiment, job.roles)

@@ -30,7 +30,7 @@ def grid_search(
     roles: Roles = PASSENGER_ROLES,
     experiment: str = TUNING_EXPERIMENT,
 ) -> DataFrame:
-    """Judge every tree count with every depth on one holdout; ties for the best go to the smaller model.
+    """Evaluate every tree count with every depth on one holdout; ties for the best go to the smaller model.
 
     A model with fewer trees is the start of one with more, so each depth is fitted only once.
     """

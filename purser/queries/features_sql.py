@@ -49,7 +49,7 @@ cut AS (
           FOR piece IN regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",]*),', 1)] AS f
   FROM csv_lines WHERE line_no > 1 AND line_text <> ''
 ),
-judged AS (
+checked AS (
   SELECT *, CASE
     WHEN feed NOT IN ('tickets', 'demographics', 'outcomes') THEN 'feed'
     WHEN NOT quoting_ok THEN 'quoting'
@@ -62,16 +62,16 @@ judged AS (
 new_tickets AS (
   SELECT file_id, line_no, feed, landed_at, f[1] AS passenger_id, f[2] AS ticket, try_cast(f[3] AS DOUBLE) AS fare,
          f[4] AS cabin, f[5] AS embarked, f[6] AS pclass, f[7] AS parch
-  FROM judged WHERE reason IS NULL AND feed = 'tickets'
+  FROM checked WHERE reason IS NULL AND feed = 'tickets'
 ),
 new_demographics AS (
   SELECT file_id, line_no, feed, landed_at, f[1] AS passenger_id, f[2] AS full_name, f[3] AS sex,
          try_cast(f[4] AS DOUBLE) AS age, f[5] AS sibsp
-  FROM judged WHERE reason IS NULL AND feed = 'demographics'
+  FROM checked WHERE reason IS NULL AND feed = 'demographics'
 ),
 new_outcomes AS (
   SELECT file_id, line_no, feed, landed_at, f[1] AS passenger_id, try_cast(f[2] AS INTEGER) AS survived
-  FROM judged WHERE reason IS NULL AND feed = 'outcomes'
+  FROM checked WHERE reason IS NULL AND feed = 'outcomes'
 ),
 records AS (FROM new_tickets UNION ALL BY NAME FROM new_demographics UNION ALL BY NAME FROM new_outcomes),
 newest AS (
@@ -82,7 +82,7 @@ WITH_DELIVERED = f"{WITH_RECORDS}, delivered AS ({joined_features('new_tickets',
 
 TYPED_RECORDS = f"WITH {WITH_RECORDS} SELECT * EXCLUDE (landed_at) FROM records"
 REJECTED_LINES = f"""
-WITH {WITH_RECORDS} SELECT file_id, line_no, feed, line_text, reason FROM judged WHERE reason NOTNULL"""
+WITH {WITH_RECORDS} SELECT file_id, line_no, feed, line_text, reason FROM checked WHERE reason NOTNULL"""
 DELIVERED_FEATURE_ROWS = f"WITH {WITH_DELIVERED} FROM delivered"
 
 DELIVERY_REPORT = f"""
@@ -96,7 +96,7 @@ files AS (
            ('tickets', 'PassengerId,Ticket,Fare,Cabin,Embarked,Pclass,Parch'),
            ('demographics', 'PassengerId,Name,Sex,Age,SibSp'),
            ('outcomes', 'PassengerId,Survived'))) > 0 AS header_ok
-  FROM csv_lines l LEFT JOIN judged j ON l.file_id = j.file_id AND l.line_no = j.line_no
+  FROM csv_lines l LEFT JOIN checked j ON l.file_id = j.file_id AND l.line_no = j.line_no
   GROUP BY l.file_id, l.feed
 )
 SELECT * EXCLUDE (lines), min(file_id) OVER (PARTITION BY feed, lines) AS first_copy_id FROM files"""
@@ -172,9 +172,11 @@ shares AS (
             (new_rows + 0.5)::DOUBLE / sum(new_rows + 0.5) OVER (PARTITION BY feature) AS new_share
   FROM counts
 )
-SELECT feature, count(*) AS n_buckets, sum(old_rows)::BIGINT AS n_old, sum(new_rows)::BIGINT AS n_new,
-       sum((new_share - old_share) * ln(new_share / old_share)) AS psi
-FROM shares GROUP BY feature"""
+SELECT feature, count(old_rows) AS n_buckets, coalesce(sum(old_rows), 0)::BIGINT AS n_old,
+       coalesce(sum(new_rows), 0)::BIGINT AS n_new,
+       coalesce(sum((new_share - old_share) * ln(new_share / old_share)), 0) AS psi
+FROM (SELECT unnest({[*CATEGORICAL, "name_multiple", "age", "fare_rounded"]}) AS feature)
+LEFT JOIN shares USING (feature) GROUP BY feature"""
 
 _UNSEEN = """
 SELECT '{column}' AS feature, coalesce({column}, 'missing') AS category, count(*) AS n_rows,

@@ -104,8 +104,8 @@ def rescore_stored_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved version's F1 on today's labelled rows, beside the score it was promoted or rejected on."""
     tables = Dataset(spark, folder)
     versions = scored_versions(tables).select(*VERSION, "run_id", "stage", F.col("score").alias("stored_f1"))
-    judged = diagnostics.rescore_versions(versions, tables["model_artifacts"], loaded_features(spark, folder))
-    return judged.select(*VERSION, "stage", "stored_f1", "n_rows", "rescored_f1", "is_best")
+    evaluated = diagnostics.rescore_versions(versions, tables["model_artifacts"], loaded_features(spark, folder))
+    return evaluated.select(*VERSION, "stage", "stored_f1", "n_rows", "rescored_f1", "is_best")
 
 
 def segment_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,10 +114,12 @@ JOIN (
 
 STAGED_METRICS = f"""
 {_WITH_MAIN}
-SELECT tree_no, count(*) AS n_rows, count(*) FILTER ((margin > 0)::INT = survived) AS n_correct,
+SELECT tree_no, count(margin) AS n_rows, count(*) FILTER ((margin > 0)::INT = survived) AS n_correct,
        avg(ln(1 + exp(CASE survived WHEN 1 THEN -margin ELSE margin END))) AS log_loss
-FROM (SELECT *, sum(leaf_value) OVER (PARTITION BY row_no ORDER BY tree_no) AS margin FROM leaves)
-JOIN numbered USING (row_no) WHERE survived IN (0, 1) GROUP BY tree_no"""
+FROM (SELECT DISTINCT tree_no FROM nodes) LEFT JOIN (
+  SELECT tree_no, survived, sum(leaf_value) OVER (PARTITION BY row_no ORDER BY tree_no) AS margin
+  FROM leaves JOIN numbered USING (row_no) WHERE survived IN (0, 1)
+) USING (tree_no) GROUP BY tree_no"""
 
 _WITH_PROBABILITIES = f"""
 {_WITH_MAIN},

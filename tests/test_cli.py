@@ -54,3 +54,13 @@ def test_following_folders_picks_up_only_new_files(deliver, run, warehouse):
 def test_a_query_can_be_stored(run, warehouse, small_tables):
     run(f"query source_key_audit {small_tables} --into audit")
     assert warehouse.read("audit").count() == 3
+
+
+def test_promoting_and_rolling_back_a_registry_kept_in_the_catalog(spark, run, small_tables, tmp_path):
+    (tmp_path / "settings.txt").write_text(f"--snapshot\n{small_tables}\n--database\noperations\n")
+    run(f"@{tmp_path / 'settings.txt'} promote --backlog")
+    run(f"@{tmp_path / 'settings.txt'} roll-back --run-key incident")
+    events = spark.table("operations.stage_events")
+    assert events.filter("outcome = 'promoted'").count() > 0
+    rolled_back = events.filter("description LIKE '%rollback%'").select("model_name", "stage")
+    assert rows_of(rolled_back) == [("survival_main", "Archived"), ("survival_main", "Production")]

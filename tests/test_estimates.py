@@ -1,12 +1,13 @@
 """The sketch-based reports against exact counts."""
 
+import math
 from collections import Counter
 from datetime import date
 
 import pytest
 
 from purser.operators.monitoring import passengers_per_week
-from purser.operators.quality import approx_frequent_values
+from purser.operators.quality import approx_frequent_values, approx_quantiles
 from purser.queries import features, monitoring
 from purser.queries.features_sql import FEATURE_ROWS
 from tests.support import NAN, frame, rows_of, run_sql
@@ -33,6 +34,12 @@ def test_quantiles_are_within_one_percent_in_rank(spark, dirty_tables, feature_r
         assert (values <= row.quantile_value).sum() >= (share - 0.01) * len(values) - 1
 
 
+def test_quantiles_pass_over_gaps_and_keep_odd_values(spark):
+    values = [(None, -5.0), ("missing", math.inf), (None, 2.0), (None, NAN), (None, None), ("gaps", NAN)]
+    report = approx_quantiles(frame(spark, "grp string, x double", values), "grp", ["x"], [1, 50, 99])
+    assert rows_of(report) == [("missing", "x", pct, 3, value) for pct, value in [(1, -5), (50, 2), (99, math.inf)]]
+
+
 def test_frequent_values_of_the_feature_table(spark, dirty_tables, feature_rows):
     found = {row[:2]: row.approx_rows for row in features.approx_frequent_values(spark, dirty_tables).collect()}
     text = feature_rows.select_dtypes(object).drop(columns="name_multiple")

@@ -23,9 +23,9 @@ def test_the_mode_skips_gaps_and_breaks_ties_low(spark):
     assert_same_rows(impute_mode(gaps, ["x", "y"], learn_from=rows), [(2.0, None), (2.0, 1.0), (0.0, None)])
 
 
-@pytest.mark.parametrize("max_inline_slots", [1000, 2], ids=["inline", "joined"])
-def test_encoding_after_a_save_and_load(spark, warehouse, monkeypatch, max_inline_slots):
-    monkeypatch.setattr(preprocessing, "MAX_INLINE_SLOTS", max_inline_slots)
+@pytest.mark.parametrize("max_inline", [1000, 2], ids=["inline", "joined"])
+def test_encoding_after_a_save_and_load(spark, warehouse, monkeypatch, max_inline):
+    monkeypatch.setattr(preprocessing, "MAX_INLINE_CATEGORIES", max_inline)
     warehouse.overwrite(Preprocessor.fit(frame(spark, SCHEMA, LEARNED), ROLES).slots, "fitted")
     loaded = Preprocessor(ROLES, warehouse.read("fitted"))
     assert_same_rows(

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from purser.operators.boosting import LEAF_STEPS, TrainingSet, TreeSettings, fit_classifier
 from purser.operators.features import count_cells, labelled
 from purser.operators.model import margins
+from purser.operators.scoring import score
 from purser.operators.search import SearchSpace, propose
-from purser.operators.validation import Holdout, stopping_point
+from purser.operators.validation import Holdout, cross_validate, stopping_point
+from purser.plans.release import register_versions
 from purser.plans.scoring import load_production, score_production
 from purser.plans.training import TrainingJob, train_and_promote, train_per_segment
+from purser.plans.tuning import adaptive_search, grid_search
 from purser.schemas import Roles
 from purser.sources.registry import Registry
 from purser.sources.warehouse import Warehouse
-from tests.support import NAN, frame, rows_of, stop_at
+from tests.support import NAN, frame, rows_of, stop_at, walk
 
 ROLES = Roles("customer", "churned", categorical=("plan",), numeric=("months",), binary=("complained",))
 JOB = TrainingJob("churn", settings=TreeSettings(n_estimators=2, max_depth=3), roles=ROLES)
@@ -115,6 +118,41 @@ def test_a_segment_without_both_labels_gets_no_model(spark, registry):
     assert released[0].n_training + released[0].n_testing == rows.filter(F.col("plan") == "basic").count()
 
 
+def test_cross_validation_never_predicts_a_row_that_the_model_saw(spark):
+    # Each customer is a category of their own: a model can learn its rows by heart, but nothing else.
+    rows = frame(spark, SCHEMA, [(no, f"plan {no}", None, None, int(no < 4)) for no in range(16)] + [(None,) * 5])
+    settings = TreeSettings(n_estimators=1, max_depth=5)
+    assert score(fit_classifier(rows, ROLES, settings), rows, ROLES).filter("predictions = 1").count() == 4
+    predicted = cross_validate(rows, ROLES, settings, n_folds=2)
+    assert rows_of(predicted.groupBy("fold_no", "predictions").count()) == [(1, 0.0, 8), (2, 0.0, 8)]
+
+
+def test_loss_curves_equal_the_losses_of_single_rows(spark):
+    holdout = Holdout.draw(customers(spark, noise=0.2), ROLES)
+    model = holdout.training_side().fit(JOB.settings)
+    rows = holdout.rows.toArrow().to_pylist()
+    for side, curve in holdout.loss_curves(model).items():
+        for n_trees, loss in enumerate(curve, 1):
+            stage, own = model.first_trees(n_trees), [row for row in rows if row["split_name"] == side]
+            chances = [1 / (1 + math.exp(walk(stage, row) * (-1) ** row["churned"])) for row in own]
+            assert loss == pytest.approx(-np.log(chances).mean())
+
+
+def test_searches_log_every_trial_and_save_only_the_best_model(spark, registry):
+    rows = customers(spark)
+    grid = grid_search(registry, rows, tree_counts=[2, 1], depths=[3, 1], roles=ROLES, experiment="/grid").collect()
+    assert [(row.n_estimators, row.max_depth, row.f1_testing) for row in grid if row.is_best] == [(1, 3, 1.0)]
+    space = SearchSpace(depths=(1, 3), max_trees=2)
+    trials = adaptive_search(registry, rows, waves=[2, 1], space=space, roles=ROLES, experiment="/adaptive").collect()
+
+    runs = registry["training_runs"].join(registry["run_metrics"].filter("metric_name = 'f1_testing'"), "run_id")
+    expected = [("/grid", row.n_estimators, row.max_depth) for row in grid]
+    expected += [("/adaptive", row.n_estimators, row.max_depth) for row in trials]
+    assert len(expected) == 7 and rows_of(runs.select("experiment", "params.*")) == sorted(expected)
+    assert rows_of(registry["model_artifacts"].select("run_id")) == [(row.run_id,) for row in trials if row.is_best]
+    assert register_versions(registry, registry["training_runs"]).isEmpty()
+
+
 def test_patience_counts_from_the_earliest_lowest_loss():
     assert stopping_point([5, 4, 4, 6, 3], patience=2) == (2, 4)
     assert stopping_point([5, 4, 5, 3, 4], patience=2) == (4, 5)
