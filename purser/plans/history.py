@@ -59,7 +59,11 @@ class ScoringHistory:
 
     def score_day(self, features: DataFrame, batch_date: date) -> None:
         """Score every feature row with today's Production version, replacing whatever the date held."""
-        self.warehouse.replace_partitions(self._score_live(features, batch_date), self.table, "batch_date")
+        scored = self._score_live(features, batch_date)
+        if batch_date.isoformat() in self.warehouse.partitions(self.table) and features.isEmpty():
+            self.warehouse.empty_partition(self.table, batch_date.isoformat())
+        else:
+            self.warehouse.replace_partitions(scored, self.table, "batch_date")
 
     def score_unscored(self, features: DataFrame, batch_date: date) -> DataFrame:
         """Add predictions for the passengers who have never been given a class, and return them."""

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from purser.schemas import TABLES
 from purser.sources.folders import Folder
 
+_BYTES_PER_BATCH = 64 * 2**30
+
 
 class Dataset:
     """A read-only folder in which each table is a file or folder called ``<table>.parquet``."""
@@ -33,9 +35,12 @@ class Dataset:
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A stream reader that takes every new file; Spark's default skips those stamped over a week ago."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    """A stream reader that takes every new file, in batches small enough to be done again after a stop.
+
+    By default Spark would skip files stamped over a week ago, and take a whole backlog as one batch.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+    return spark.readStream.options(maxFileAge="36500d", **limit)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str | StructType) -> DataFrame:

@@ -82,6 +82,14 @@ class Warehouse:
         """Replace the partitions that the rows fall into, each by one rename, and keep all others."""
         self._write_partitions(rows, name, column, "overwrite")
 
+    def empty_partition(self, name: str, value: str) -> None:
+        """Replace one of the ``partitions`` by no rows, which ``replace_partitions`` has no way to say."""
+        layout = self._layout(name)
+        (column,) = layout.partition_by
+        nothing = self.read(name).drop(column).limit(0)
+        nothing.write.format(self.file_format).mode("overwrite").save(f"{layout.location}/{column}={value}")
+        self._register(name, moved=False)
+
     def add_to_partitions(self, rows: DataFrame, name: str, column: str) -> None:
         """Add rows to their partitions. The caller must leave out what an earlier attempt added."""
         self._write_partitions(rows, name, column, "append")

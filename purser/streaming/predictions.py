@@ -64,7 +64,7 @@ def watch_quality(
     """Keep each version's confusion counts and weighted F1 against the known outcomes in ``quality_table``.
 
     The running totals live in that table. Each row names the last batch that it includes, so a
-    batch delivered again is not added twice.
+    batch delivered again is not added twice. The outcomes are read once, when the stream starts.
     """
     labels = materialize(known_labels(outcomes))
     table = quality_table(warehouse)

@@ -3,9 +3,11 @@
 import csv
 
 from purser.operators.csv_records import delivery_report, feed_tables, rejected_lines
-from purser.schemas import DEMOGRAPHICS, OUTCOMES, Feed
+from purser.plans.features import create_features_from_folders
+from purser.queries.features_sql import DELIVERED_FEATURE_ROWS
+from purser.schemas import DEMOGRAPHICS, OUTCOMES, PASSENGER_FEEDS, Feed
 from purser.sources.csv_files import read_delivered_lines, read_typed_csv
-from tests.support import NAN, assert_same_rows, at, frame, settings
+from tests.support import NAN, assert_matches_sql, assert_same_rows, at, frame, rows_of, run_sql, settings
 
 
 def lines_of(spark, feed, texts):
@@ -78,6 +80,15 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert all(line.line_text.split()[1] == str(line.line_no) for line in lines)
 
 
+def test_real_files_give_the_same_features_as_their_lines(small_tables, warehouse, tmp_path):
+    files = "SELECT feed, file_id, string_agg(line_text || chr(10), '' ORDER BY line_no) FROM csv_lines GROUP BY ALL"
+    for feed, file_id, text in rows_of(run_sql(files, small_tables)):
+        (tmp_path / feed).mkdir(exist_ok=True)
+        (tmp_path / feed / f"{file_id}.csv").write_text(text, encoding="utf-8")
+    features = create_features_from_folders(warehouse, {feed.name: tmp_path / feed.name for feed in PASSENGER_FEEDS})
+    assert_matches_sql(features, DELIVERED_FEATURE_ROWS, small_tables)
+
+
 def test_any_declared_file_survives_a_round_trip(spark, tmp_path):
     rows = [('say "hi", twice', 12345678901, -0.25), ("ünï", None, NAN), (None, -1, None)]
     with open(tmp_path / "any.csv", "w", newline="", encoding="utf-8") as file:

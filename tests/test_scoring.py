@@ -167,6 +167,8 @@ def test_history_jobs_can_all_be_repeated(spark, released):
     for expected in (missed, []):
         assert rows_of(history.score_missed_days(passengers(spark, "1"), days_between(june[0], june[4]))) == expected
     assert_same_rows(history.read(), kept + daily + missed)
+    history.score_day(passengers(spark), june[4])
+    assert_same_rows(history.read(), kept + missed)
 
 
 def test_compaction_in_place_and_merging_days_in_any_order(spark, warehouse):
