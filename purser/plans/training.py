@@ -88,7 +88,8 @@ def train_and_promote(
     Returns one row with the version, its metrics and the decision. ``run_key`` names this launch of
     the job: all retries of it pass the same key, and together they make one version and one decision.
     """
-    return _train_once_and_release(registry, lambda: [train(registry.warehouse.read(table), job)], job, run_key)
+    own = registry.only([job.model_name])
+    return _train_once_and_release(own, lambda: [train(registry.warehouse.read(table), job)], job, run_key)
 
 
 def train_per_segment(
@@ -98,15 +99,16 @@ def train_per_segment(
 
     A model is named ``job.model_name`` followed by its value. A value without both labels gets none.
     """
+    names = {value: f"{job.model_name}{value}" for value in values}
 
     def train_runs() -> list[Run]:
         rows = materialize(learning_rows(features, job.roles).filter(F.col(column).isin(*values)))
         usable = rows.groupBy(column).agg(F.count_distinct(job.roles.label).alias("n_labels")).filter("n_labels = 2")
         fits = [
-            partial(train, rows.filter(F.col(column) == value), replace(job, model_name=f"{job.model_name}{value}"))
+            partial(train, rows.filter(F.col(column) == value), replace(job, model_name=names[value]))
             for value, _ in sorted(usable.collect())
         ]
         return concurrently(registry.spark, fits)
 
-    released = _train_once_and_release(registry, train_runs, job, run_key)
+    released = _train_once_and_release(registry.only(list(names.values())), train_runs, job, run_key)
     return released.withColumn(column, F.substr("model_name", F.lit(len(job.model_name) + 1)))

@@ -1,5 +1,6 @@
 """The model registry: runs, metrics, saved models, versions and stage events as append-only tables."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,10 +17,17 @@ class Registry:
     the snapshot's, and they carry the ``commit_id`` of the append that wrote them.
     """
 
-    def __init__(self, warehouse: Warehouse, snapshot: Dataset | None = None):
+    def __init__(
+        self, warehouse: Warehouse, snapshot: Dataset | None = None, model_names: Sequence[str] | None = None
+    ):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.snapshot = snapshot
+        self.model_names = model_names
+
+    def only(self, model_names: Sequence[str]) -> "Registry":
+        """The same registry with other models' rows filtered out at the scan, for a job about a few."""
+        return Registry(self.warehouse, self.snapshot, model_names)
 
     def __getitem__(self, table: str) -> DataFrame:
         """All rows of the table as of now; later appends do not show in the result."""
@@ -30,7 +38,10 @@ class Registry:
             parts.append(self.warehouse.read(table))
         if not parts:
             return small_frame(self.spark, [], TABLES[table])
-        return reduce(lambda older, newer: older.unionByName(newer, allowMissingColumns=True), parts)
+        rows = reduce(lambda older, newer: older.unionByName(newer, allowMissingColumns=True), parts)
+        if self.model_names is not None and "model_name" in rows.columns:
+            return rows.filter(rows["model_name"].isin(list(self.model_names)))
+        return rows
 
     def append(self, table: str, rows: DataFrame, key: str | None = None) -> None:
         """Append the rows all or nothing, and at most once per key."""

@@ -114,14 +114,14 @@ def snapshot_registry(spark, folder: Path, tables: dict[str, list]) -> Registry:
 @contextmanager
 def stop_at(registry: Registry, table: str):
     """Expects the job in the block to reach its append to this table, and stops it there."""
-    append = registry.append
+    append = registry.warehouse.append
 
-    def stopping_append(name, *arguments):
+    def stopping_append(rows, name, key):
         if name == table:
             raise InterruptedError(table)
-        append(name, *arguments)
+        append(rows, name, key)
 
-    with patch.object(registry, "append", stopping_append), pytest.raises(InterruptedError):
+    with patch.object(registry.warehouse, "append", stopping_append), pytest.raises(InterruptedError):
         yield
 
 
