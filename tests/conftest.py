@@ -13,7 +13,7 @@ from tests.support import settings
 def spark(tmp_path_factory):
     session = start_session(
         {
-            "spark.master": "local[2]",
+            "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:ReservedCodeCacheSize=512m",

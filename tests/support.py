@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -58,6 +59,16 @@ def settings(spark, changed: dict[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def side_by_side(actions: dict):
+    """A future for each action. Small queries mostly wait for the scheduler, so several can run at once."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {key: pool.submit(action) for key, action in actions.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, folder) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as connection:
         for path in Path(folder).glob("*.parquet"):
