@@ -1,16 +1,20 @@
 """Intermediate results, kept where every executor can reach them and none can lose them."""
 
+import atexit
 import re
+import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from purser.session import session_settings
 from purser.sources.folders import TemporaryFolder
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -22,6 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="purser-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -55,10 +60,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later steps see one fixed result however often they read it, survive the loss of an executor
     without recomputing it, and are planned with its real size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the rows that a chain of steps ends in, and release all that it stored on the way.
+
+    Each step's shuffle files go as soon as its table is written, so the disks hold those of one step at a time.
+    """
+    folder = scratch_folder(spark)
+    with scratch_scope(), session_settings(spark, _DROP_SHUFFLE_FILES):
+        return _stored(steps(), folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
