@@ -174,7 +174,8 @@ def _mention_spans(detectors: Sequence[Detector], texts: pa.Array) -> pa.Array:
 def _contexts(disclosure: Disclosure, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Per document and entity, a row for each term near it and one with a null term for the entity itself.
 
-    ``family`` is the document's smallest three-word hash, which its near copies mostly share.
+    ``family`` is the document's smallest three-word hash, which its near copies mostly share. It is taken away
+    from the mentions, where independent documents agree too; a text with nothing there is hashed whole.
     """
     texts = batch["text"].take(suspect_rows(batch["text"], disclosure.detectors))
     terms = _Terms(texts, disclosure.detectors)
@@ -191,9 +192,12 @@ def _contexts(disclosure: Disclosure, batch: pa.RecordBatch) -> pa.RecordBatch:
     around, near = expand(firsts, limits - firsts)
     owners, found = terms.both_forms(numbers[around], near)
 
-    families = np.full(words.n_texts, np.iinfo(np.int64).max)
+    is_near = np.bincount(near, minlength=len(words)) > 0
     phrase_rows, phrase_firsts, lengths = words.windows(3)
-    np.minimum.at(families, phrase_rows, words.phrase_hashes(phrase_firsts, lengths).view(np.int64))
+    away = ~(is_near[phrase_firsts] | is_near[phrase_firsts + lengths - 1])
+    families = hash_bytes(words.data, words.text_starts[:-1], words.text_starts[1:]).view(np.int64)
+    families[phrase_rows[away]] = np.iinfo(np.int64).max
+    np.minimum.at(families, phrase_rows[away], words.phrase_hashes(phrase_firsts[away], lengths[away]).view(np.int64))
     owners = np.append(owners, np.arange(len(known)))
     found = pa.concat_arrays([pa.array(found), pa.nulls(len(known), pa.int64())])
     return pa.record_batch({"entity": entities[owners], "term": found, "family": families[rows[owners]]})
