@@ -1,8 +1,7 @@
 """Fitting gradient-boosted trees with MLlib, on weighted cells instead of raw rows."""
 
 import math
-import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -14,18 +13,18 @@ from purser.operators.model import Node, TreeModel
 from purser.operators.preprocessing import Preprocessor
 from purser.operators.splitting import SEED
 from purser.schemas import PASSENGER_ROLES, Roles
-from purser.sources.scratch import checkpoint, materialize
+from purser.sources.scratch import checkpoint, materialize, scratch_folder, scratch_scope
 
 # Leaves are multiples of 1/4096, so margins add up exactly in any order and on any engine.
 LEAF_STEPS = 4096
-# MLlib stores every slot of every cell. Past this many slots, a leaf must hold a minimum share of
-# the rows: a rarer category can then never be split off, and needs no slot.
-WIDE_VECTOR = 1_000
-_MIN_LEAF_SHARE = 0.001
+# MLlib stores every slot of every cell, and statistics on every slot for every node that it splits.
+MAX_SLOTS = 1_000_000
 _MIN_CELLS_PER_TASK = 20_000
 _MAX_VALUES_PER_TASK = 50_000_000
-
-_SPLIT = re.compile(r"If \(feature (?P<slot>\d+) (?:<= (?P<limit>\S+)|in \{(?P<indicator>\S+)\})\)")
+_SAVED_NODES = (
+    "treeID int, nodeData struct<id: int, prediction: double, leftChild: int, rightChild: int, "
+    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -41,14 +40,15 @@ class TrainingSet:
     """Labelled cells (``count_cells``) with the preprocessing learned from them, ready for any number of fits."""
 
     def __init__(self, cells: DataFrame, roles: Roles = PASSENGER_ROLES):
-        n_cells, n_rows = cells.agg(F.count("*"), F.sum("weight")).first()
+        n_cells = cells.count()
         if not n_cells:
             raise ValueError(f"There are no rows with {roles.label} 0 or 1 to learn from")
         self.roles = roles
         self.preprocessor = Preprocessor.fit(cells, roles, "weight")
-        self.min_leaf_share = _MIN_LEAF_SHARE if self.preprocessor.n_slots > WIDE_VECTOR else 0.0
-        if self.min_leaf_share:
-            self.preprocessor = Preprocessor.fit(cells, roles, "weight", min_rows=self.min_leaf_share * n_rows)
+        if self.preprocessor.n_slots > MAX_SLOTS:
+            sizes = self.preprocessor.vocabulary.groupBy("feature").count()
+            widest, size = sizes.orderBy(F.desc("count")).first()
+            raise ValueError(f"Input {widest} has {size} categories; all inputs together may have {MAX_SLOTS}")
         # Every level of every tree is a Spark job, so needless tasks are paid for a hundred times over.
         useful = min(cells.sparkSession.sparkContext.defaultParallelism, n_cells // _MIN_CELLS_PER_TASK)
         n_tasks = max(useful, math.ceil(n_cells * self.preprocessor.n_slots / _MAX_VALUES_PER_TASK))
@@ -65,37 +65,43 @@ class TrainingSet:
             maxIter=settings.n_estimators,
             maxDepth=settings.max_depth,
             stepSize=settings.learning_rate,
-            minWeightFractionPerNode=self.min_leaf_share,
             maxBins=256,
             seed=SEED,
         )
         return classifier.fit(self.vectors)
 
     def export(self, fitted: GBTClassificationModel) -> TreeModel:
-        """Restate an MLlib model in terms of feature columns, from its printed trees."""
-        printed = fitted.toDebugString
-        slots = self.preprocessor.describe({int(split["slot"]) for split in _SPLIT.finditer(printed)})
-        lines = (line for line in map(str.strip, printed.splitlines()) if line.startswith(("If", "Predict")))
-        # MLlib's margin is half the log-odds.
-        trees = {no: _read_tree(lines, slots, 2 * weight) for no, weight in enumerate(fitted.treeWeights, 1)}
+        """Restate an MLlib model in terms of feature columns, from the node rows of its saved form."""
+        spark = self.vectors.sparkSession
+        with scratch_scope():
+            saved = f"{scratch_folder(spark)}/model"
+            fitted.save(saved)
+            rows = spark.read.schema(_SAVED_NODES).parquet(f"{saved}/data").collect()
+        slots = self.preprocessor.describe({node.split.featureIndex for _, node in rows})
+        trees = {}
+        for tree_id, weight in enumerate(fitted.treeWeights):
+            nodes = {node.id: node for owner, node in rows if owner == tree_id}
+            # MLlib's margin is half the log-odds.
+            trees[tree_id + 1] = _read_tree(nodes, slots, 2 * weight, nodes[0])
         return TreeModel(trees, self.preprocessor.fills)
 
 
-def _read_tree(lines: Iterator[str], slots: Mapping[int, Row], scale: float, node_no: int = 1) -> dict[int, Node]:
-    """Read one subtree from lines in pre-order, where a split's first child is the one that meets it."""
-    line = next(lines)
-    if line.startswith("Predict:"):
-        return {node_no: Node(leaf_value=round(scale * float(line.split()[1]) * LEAF_STEPS) / LEAF_STEPS)}
-    split = _SPLIT.fullmatch(line)
-    slot = slots[int(split["slot"])]
+def _read_tree(
+    nodes: Mapping[int, Row], slots: Mapping[int, Row], scale: float, saved: Row, node_no: int = 1
+) -> dict[int, Node]:
+    """Read the subtree under a saved node, whose left child takes the listed value or those up to the threshold."""
+    if saved.leftChild < 0:
+        return {node_no: Node(leaf_value=round(scale * saved.prediction * LEAF_STEPS) / LEAF_STEPS)}
+    slot, (value,) = slots[saved.split.featureIndex], saved.split.leftCategoriesOrThreshold
+    failing, passing = saved.leftChild, saved.rightChild
     if slot.category is None:
-        node = Node(slot.feature, threshold=math.nextafter(float(split["limit"]), math.inf))
+        node = Node(slot.feature, threshold=math.nextafter(value, math.inf))
     else:
         node = Node(slot.feature, slot.category)
-    children = [2 * node_no + 1, 2 * node_no] if split["indicator"] == "1.0" else [2 * node_no, 2 * node_no + 1]
+        failing, passing = (passing, failing) if value == 1 else (failing, passing)
     tree = {node_no: node}
-    for child in children:
-        tree |= _read_tree(lines, slots, scale, child)
+    for child_no, child in enumerate([failing, passing], 2 * node_no):
+        tree |= _read_tree(nodes, slots, scale, nodes[child], child_no)
     return tree
 
 

@@ -94,10 +94,9 @@ class Preprocessor:
         self.slots = slots
 
     @classmethod
-    def fit(cls, rows: DataFrame, roles: Roles, weight: str | None = None, min_rows: float = 0) -> "Preprocessor":
-        """Learn the categories that have at least ``min_rows``, and the fills; a number without values gets 0."""
-        counts = count_values(rows, roles.categorical, roles.numeric, weight)
-        counts = materialize(counts.filter(F.col("category").isNull() | (F.col("n_rows") >= min_rows)))
+    def fit(cls, rows: DataFrame, roles: Roles, weight: str | None = None) -> "Preprocessor":
+        """Learn every category, however rare, and the fills; a number without values gets 0."""
+        counts = materialize(count_values(rows, roles.categorical, roles.numeric, weight))
         summary = _summarize(counts)
         sizes = [summary[name].n_values if name in summary else 0 for name in roles.categorical]
         *starts, n_categories = accumulate(sizes, initial=0)

@@ -1,7 +1,7 @@
 """Estimating how well a classifier will do on rows that it has not learned from."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -121,10 +121,14 @@ def boost_until_no_gain(
     """Both sides' loss per tree, up to ``patience`` trees past the lowest testing loss or the settings' limit.
 
     MLlib's own stopping rule has no patience and a fit cannot be resumed. A shorter fit is the
-    start of a longer one, though, so one fit up to the limit tells exactly where to stop.
+    start of a longer one, though, so half the trees are fitted first, and all only if that settles nothing.
     """
-    curves = holdout.loss_curves(holdout.training_side().fit(settings))
-    best, last = stopping_point(curves["testing"], patience)
+    training = holdout.training_side()
+    for n_trees in sorted({(settings.n_estimators + 1) // 2, settings.n_estimators}):
+        curves = holdout.loss_curves(training.fit(replace(settings, n_estimators=n_trees)))
+        best, last = stopping_point(curves["testing"], patience)
+        if last - best == patience:
+            break
     return [
         {"round_no": no, "training_loss": training_loss, "testing_loss": testing_loss, "is_best": no == best}
         for no, (training_loss, testing_loss) in enumerate(zip(curves["training"], curves["testing"][:last]), 1)

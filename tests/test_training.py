@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from purser.operators import boosting
 from purser.operators.boosting import LEAF_STEPS, TrainingSet, TreeSettings, fit_classifier
 from purser.operators.features import count_cells, labelled
 from purser.operators.model import margins
 from purser.operators.scoring import score
 from purser.operators.search import SearchSpace, propose
-from purser.operators.validation import Holdout, cross_validate, stopping_point
+from purser.operators.validation import Holdout, boost_until_no_gain, cross_validate, stopping_point
 from purser.plans.release import register_versions
 from purser.plans.scoring import load_production, score_production
 from purser.plans.training import TrainingJob, train_and_promote, train_per_segment
@@ -63,13 +64,40 @@ def test_testing_rows_teach_the_holdout_model_nothing(spark):
     assert holdout.all_sides().preprocessor.fills == {"months": 50.0}
 
 
-def test_an_input_with_countless_categories_keeps_the_vector_short(spark):
-    cells = spark.range(6_000).selectExpr(
-        "if(id % 4 = 0, 'common', string(id)) AS plan", "id AS account", "int(id % 4 = 0) AS churned", "1L AS weight"
+def wide_cells(spark):
+    """Over a thousand accounts that say nothing, and a plan of under 0.1% of the rows that decides the label."""
+    return spark.range(1_200).selectExpr(
+        "if(id < 3, 'rare', 'common') AS plan",
+        "id AS account",
+        "int(id < 3) AS churned",
+        "if(id < 3, 1L, 50L) AS weight",
     )
-    training = TrainingSet(cells, Roles("customer", "churned", categorical=("plan", "account")))
-    assert training.preprocessor.n_slots == 1
-    assert training.fit(TreeSettings(1, 2)).categories == {"plan": ["common"]}
+
+
+def test_a_wide_vocabulary_keeps_every_category_and_a_rare_one_is_learned(spark):
+    cells, roles = wide_cells(spark), Roles("customer", "churned", categorical=("plan", "account"))
+    training = TrainingSet(cells, roles)
+    assert training.preprocessor.n_slots == 2 + 1_200
+    assert score(training.fit(TreeSettings(1, 1)), cells, roles).filter("predictions != churned").isEmpty()
+
+
+def test_a_vocabulary_too_wide_to_fit_is_named(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_SLOTS", 1_000)
+    with pytest.raises(ValueError, match="account has 1200 categories"):
+        TrainingSet(wide_cells(spark), Roles("customer", "churned", categorical=("plan", "account")))
+
+
+def test_early_stopping_fits_no_further_than_it_must(spark, monkeypatch):
+    holdout, fit, lengths = Holdout.draw(customers(spark, noise=0.45), ROLES), TrainingSet.fit, []
+    settings = TreeSettings(n_estimators=12, max_depth=4, learning_rate=1.0)
+    _, last = stopping_point(holdout.loss_curves(holdout.training_side().fit(settings))["testing"], 2)
+
+    def counted_fit(training, settings):
+        lengths.append(settings.n_estimators)
+        return fit(training, settings)
+
+    monkeypatch.setattr(TrainingSet, "fit", counted_fit)
+    assert (len(boost_until_no_gain(holdout, settings, patience=2)), lengths) == (last, [6])
 
 
 def test_fitting_without_labels_says_so(spark):
