@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from purser.session import start_session
 from purser.sources.csv_files import read_delivered_lines
 from purser.sources.datasets import Dataset
 from purser.sources.registry import Registry
+from purser.sources.scratch import scratch_scope
 from purser.sources.warehouse import Warehouse
 from purser.streaming import deliveries
 
@@ -79,9 +81,11 @@ def catch_up(store: Registry, options: argparse.Namespace) -> None:
 
 def promote(store: Registry, options: argparse.Namespace) -> DataFrame:
     """Register finished runs and decide each model's newest version, or its whole backlog."""
+    if options.backlog and not options.run_key:
+        raise SystemExit("promote --backlog needs a --run-key")
     release.register_versions(store, store["training_runs"])
-    decide = release.clear_backlog if options.backlog else release.apply_promotion
-    return decide(store, options.metric).groupBy("outcome").count()
+    decide = partial(release.clear_backlog, key=options.run_key) if options.backlog else release.apply_promotion
+    return decide(store, metric=options.metric).groupBy("outcome").count()
 
 
 def roll_back(store: Registry, options: argparse.Namespace) -> DataFrame:
@@ -182,7 +186,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(catch_up, table, model, history)
     sub.add_argument("--first", type=date.fromisoformat, required=True)
     sub.add_argument("--last", type=date.fromisoformat, required=True)
-    command(promote, metric).add_argument("--backlog", action="store_true")
+    sub = command(promote, metric)
+    sub.add_argument("--backlog", action="store_true")
+    sub.add_argument("--run-key", help="with --backlog: names this launch; retries pass the same key")
     command(roll_back, model, run_key)
     command(release_runs, metric, run_key).add_argument("--scored-table", required=True)
     command(tune, table).add_argument("--adaptive", action="store_true")
@@ -200,6 +206,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     spark = start_session()
     snapshot = Dataset(spark, options.snapshot) if options.snapshot else None
-    report = options.job(Registry(Warehouse(spark, options.warehouse, options.database), snapshot), options)
-    if report is not None:
-        report.show(_SHOWN_ROWS, truncate=False)
+    with scratch_scope():
+        report = options.job(Registry(Warehouse(spark, options.warehouse, options.database), snapshot), options)
+        if report is not None:
+            report.show(_SHOWN_ROWS, truncate=False)

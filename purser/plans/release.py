@@ -29,6 +29,7 @@ from purser.operators.versions import (
 from purser.sources.datasets import Dataset
 from purser.sources.registry import Registry
 from purser.sources.scratch import materialize
+from purser.sources.warehouse import COMMIT_COLUMN, commit_id
 
 DEFAULT_METRIC = "f1_testing"
 
@@ -56,10 +57,10 @@ def standing(registry: Registry | Dataset, metric: str, versions: DataFrame | No
     return contenders(versions, registry["stage_events"], registry["run_metrics"], registry["training_runs"], metric)
 
 
-def _record(registry: Registry, decisions: DataFrame, metric: str) -> None:
+def _record(registry: Registry, decisions: DataFrame, metric: str, key: str | None = None) -> None:
     """One append holds every decision with its note and its archiving, so none is ever half done."""
     events = decision_events(decisions, registry["model_versions"], registry["stage_events"], metric)
-    registry.append("stage_events", events)
+    registry.append("stage_events", events, key)
 
 
 def _settled() -> Column:
@@ -73,16 +74,27 @@ def apply_promotion(registry: Registry, metric: str = DEFAULT_METRIC) -> DataFra
     return decisions
 
 
-def clear_backlog(registry: Registry, metric: str = DEFAULT_METRIC) -> DataFrame:
-    """Decide all waiting versions in turn and record the outcomes in that order; return the decisions."""
-    decisions = materialize(decide_backlog(materialize(standing(registry, metric))))
-    _record(registry, decisions.filter(_settled()), metric)
-    return decisions
+def clear_backlog(registry: Registry, key: str, metric: str = DEFAULT_METRIC) -> DataFrame:
+    """Decide all waiting versions in turn and record the outcomes in that order; return the decisions.
 
+    A retry must pass the same ``key``. It then reports the decisions of the first attempt; deciding again
+    would judge the versions left undecided against a later champion, and could put an older one live.
+    """
+    key = f"backlog/{key}"
+    if not registry.has_commit("stage_events", key):
+        decisions = materialize(decide_backlog(materialize(standing(registry, metric))))
+        report = decisions.select(*VERSION, *DECISION, F.lit(commit_id(key)).alias(COMMIT_COLUMN))
+        registry.warehouse.replace_partitions(report, "backlog_decisions", COMMIT_COLUMN)
+        _record(registry, decisions.filter(_settled()), metric, key)
+    return registry.read_commit("backlog_decisions", key)
 
-def release_versions(registry: Registry, fresh: DataFrame, metric: str = DEFAULT_METRIC) -> DataFrame:
+
+def release_versions(
+    registry: Registry, fresh: DataFrame, metric: str = DEFAULT_METRIC, force: bool = False
+) -> DataFrame:
     """Decide newly registered versions, one per model, and return each one's decision.
 
+    With ``force`` they go live even without a stored score.
     A version that an earlier attempt decided is reported as it was recorded then.
     ``production_version`` is the model's live version after the decision.
     """
@@ -95,7 +107,8 @@ def release_versions(registry: Registry, fresh: DataFrame, metric: str = DEFAULT
         fresh = fresh.join(recorded, VERSION, "anti")
 
     versions = registry["model_versions"].join(fresh.select(*VERSION, F.lit(True).alias("is_fresh")), VERSION, "left")
-    decisions = materialize(decide_candidates(standing(registry, metric, versions), F.col("is_fresh").isNotNull()))
+    decisions = decide_candidates(standing(registry, metric, versions), F.col("is_fresh").isNotNull())
+    decisions = materialize(decisions.withColumn("outcome", F.lit("forced")) if force else decisions)
     # A version can inherit the events of a deleted one with its number; only a new event overrides them.
     _record(registry, decisions.filter(_settled() | F.col("had_events")), metric)
 

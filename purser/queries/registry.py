@@ -63,7 +63,7 @@ def promotion_notes(spark: SparkSession, folder: str) -> DataFrame:
 def promotion_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Every waiting version's decision, taken in turn, and the stage it is left in."""
     registry = scratch_registry(spark, folder)
-    decisions = release.clear_backlog(registry)
+    decisions = release.clear_backlog(registry, "backlog")
     return decisions.join(staged_versions(registry), VERSION).select(
         *VERSION, "champion_version", "outcome", F.col("stage").alias("final_stage")
     )

@@ -58,7 +58,7 @@ def test_a_query_can_be_stored(run, warehouse, small_tables):
 
 def test_promoting_and_rolling_back_a_registry_kept_in_the_catalog(spark, run, small_tables, tmp_path):
     (tmp_path / "settings.txt").write_text(f"--snapshot\n{small_tables}\n--database\noperations\n")
-    run(f"@{tmp_path / 'settings.txt'} promote --backlog")
+    run(f"@{tmp_path / 'settings.txt'} promote --backlog --run-key outage")
     run(f"@{tmp_path / 'settings.txt'} roll-back --run-key incident")
     events = spark.table("operations.stage_events")
     assert events.filter("outcome = 'promoted'").count() > 0
