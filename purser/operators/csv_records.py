@@ -64,17 +64,23 @@ def typed_records(
     An empty field is null, quoted or not; other text is kept exactly. The columns of the other
     feeds are null.
     """
+    wanted = F.col("feed").isin([feed.name for feed in feeds]) & _is_record() & _is_well_formed(feeds)
+    return _with_fields(lines.filter(wanted), F.lit(True)).select(*keep, *_typed_columns(feeds))
+
+
+def _with_fields(lines: DataFrame, is_good: Column) -> DataFrame:
     quoted = f"regexp_extract_all(line_text || ',', '({_FIELD}),')"
     split = F.expr(f"""if(contains(line_text, '"'), {quoted}, split(line_text, ','))""")
+    # Behind a generator the line is split once; filters on typed columns would each repeat the split.
+    return lines.withColumn("fields", F.explode(F.array(F.when(is_good, split))))
+
+
+def _typed_columns(feeds: Sequence[Feed]) -> list[Column]:
     values: dict[str, list[str]] = defaultdict(list)
     for feed in feeds:
         for position, (column, kind) in enumerate(feed.columns):
             values[column].append(f"WHEN '{feed.name}' THEN {_typed_field(position, kind)}")
-    typed = [F.expr(f"CASE feed {' '.join(cases)} END").alias(column) for column, cases in values.items()]
-
-    wanted = F.col("feed").isin([feed.name for feed in feeds]) & _is_record() & _is_well_formed(feeds)
-    # Behind a generator the line is split once; filters on typed columns would each repeat the split.
-    return lines.filter(wanted).withColumn("fields", F.explode(F.array(split))).select(*keep, *typed)
+    return [F.expr(f"CASE feed {' '.join(cases)} END").alias(column) for column, cases in values.items()]
 
 
 def feed_tables(lines: DataFrame, feeds: Sequence[Feed] = PASSENGER_FEEDS) -> list[DataFrame]:
@@ -82,20 +88,47 @@ def feed_tables(lines: DataFrame, feeds: Sequence[Feed] = PASSENGER_FEEDS) -> li
     return [typed_records(lines, [feed], keep=()) for feed in feeds]
 
 
+class ParsedLines:
+    """Lines checked and typed in a single scan, and stored, for a job that needs several views of them."""
+
+    def __init__(self, lines: DataFrame, feeds: Sequence[Feed] = PASSENGER_FEEDS):
+        self._line_columns = [column for column in lines.columns if column != "landed_at"]
+        is_bad = F.col("fields").isNull()
+        self._rows = materialize(
+            _with_fields(lines.filter(_is_record()), _is_well_formed(feeds))
+            .select("*", *_typed_columns(feeds), F.when(is_bad, _reason(feeds)).alias("reason"))
+            .withColumn("line_text", F.when(is_bad, F.col("line_text")))
+            .drop("fields")
+        )
+
+    def records(self, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+        """The feed's ``typed_records``."""
+        return self._rows.filter((F.col("feed") == feed.name) & F.isnull("reason")).select(*keep, *feed.column_names)
+
+    def rejected(self) -> DataFrame:
+        """The ``rejected_lines``."""
+        return self._rows.dropna(subset="reason").select(*self._line_columns, "reason")
+
+
 def newest_records(lines: DataFrame, key: str, feeds: Sequence[Feed] = PASSENGER_FEEDS) -> DataFrame:
     """One row per non-null key with a struct per feed: its newest record there, or null if it has none.
 
     Newest means the greatest ``landed_at``, then ``file_id``, then ``line_no``. As a maximum it needs
     no order of arrival, works on a stream too, and reduces a key with very many lines before the shuffle.
     """
+    records = tagged_records(lines, key, feeds)
+    return records.groupBy(key).agg(*[F.max(feed.name).alias(feed.name) for feed in feeds])
+
+
+def tagged_records(lines: DataFrame, key: str, feeds: Sequence[Feed] = PASSENGER_FEEDS) -> DataFrame:
+    """Each record with a key, as the key and a struct per feed. Only its own is set, and sorts by arrival."""
     arrival = ("landed_at", "file_id", "line_no")
 
-    def newest(feed: Feed) -> Column:
+    def tagged(feed: Feed) -> Column:
         record = F.struct(*arrival, *[column for column in feed.column_names if column != key])
-        return F.max(F.when(F.col("feed") == feed.name, record)).alias(feed.name)
+        return F.when(F.col("feed") == feed.name, record).alias(feed.name)
 
-    records = typed_records(lines, feeds, keep=("feed", *arrival))
-    return records.filter(F.col(key).isNotNull()).groupBy(key).agg(*map(newest, feeds))
+    return typed_records(lines, feeds, keep=("feed", *arrival)).dropna(subset=key).select(key, *map(tagged, feeds))
 
 
 def fields_of(feed: Feed, key: str) -> list[Column]:
@@ -105,14 +138,18 @@ def fields_of(feed: Feed, key: str) -> list[Column]:
 
 def rejected_lines(lines: DataFrame, feeds: Sequence[Feed] = PASSENGER_FEEDS) -> DataFrame:
     """The lines that hold a record which cannot be typed, each with the first ``reason`` that applies."""
+    bad = lines.filter(_is_record() & ~_is_well_formed(feeds))
+    return bad.drop("landed_at").withColumn("reason", _reason(feeds))
+
+
+def _reason(feeds: Sequence[Feed]) -> Column:
     count_fits = _per_feed(feeds, lambda feed: _line_matches(",".join([_FIELD] * len(feed.columns))))
-    reason = (
+    return (
         F.when(~F.col("feed").isin([feed.name for feed in feeds]), "feed")
         .when(~_line_matches(f"{_FIELD}(?:,{_FIELD})*+"), "quoting")
         .when(~count_fits, "field_count")
         .otherwise("number")
     )
-    return lines.filter(_is_record() & ~_is_well_formed(feeds)).drop("landed_at").withColumn("reason", reason)
 
 
 def delivery_report(lines: DataFrame, feeds: Sequence[Feed] = PASSENGER_FEEDS) -> DataFrame:

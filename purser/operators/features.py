@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.text import first_char, first_letters, name_title, parenthesized, presence_flag, token_count
 from purser.functions.values import is_class, nan_to_null, round_whole
 from purser.operators.skew import left_join_all
-from purser.schemas import PASSENGER_ROLES, Roles
+from purser.schemas import DEMOGRAPHICS, PASSENGER_ROLES, Roles
 
 
 def ticket_features(tickets: DataFrame) -> DataFrame:
@@ -41,6 +41,15 @@ def demographic_features(demographics: DataFrame, keep: Sequence[str] = ()) -> D
     ).withColumn("name_multiple", presence_flag(F.col("name_secondary")))
 
 
+def joined_row_features(rows: DataFrame, has_demographics: Column) -> DataFrame:
+    """Both feature groups, for rows that hold the ticket and the demographic columns side by side."""
+    with_ticket = ticket_features(rows)
+    others = [column for column in with_ticket.columns if column not in DEMOGRAPHICS.column_names]
+    # Of a side that never arrived everything is null, even the flag that is '0' for a null name.
+    flag = F.when(has_demographics, F.col("name_multiple"))
+    return demographic_features(with_ticket, keep=others).withColumn("name_multiple", flag)
+
+
 def join_features(base: DataFrame, others: Sequence[DataFrame], key: str) -> DataFrame:
     """Left-join feature groups to the base: null keys never match, and repeated keys multiply rows."""
     return left_join_all(base, others, key)
@@ -65,6 +74,6 @@ def count_cells(rows: DataFrame, roles: Roles = PASSENGER_ROLES, by: Sequence[st
     """Collapse rows that agree in all model inputs, the label and ``by`` into one, with their ``weight``.
 
     A model cannot tell such rows apart, so fitting and evaluating it on the weighted cells is exact.
-    The inputs have few distinct values: the cells level off while the table keeps growing.
+    It saves the more, the fewer distinct values the inputs have.
     """
     return rows.groupBy(*by, *roles.inputs, roles.label).agg(F.count("*").alias("weight"))

@@ -7,6 +7,7 @@ result is always that of the plain join.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -16,9 +17,8 @@ from pyspark.sql import functions as F
 from purser.session import concurrently, shuffle_partitions
 
 _SALT = "_salt"
-_MAX_HOT_KEYS = 256
-_TRACKED_KEYS = 4096
-_MIN_HOT_SHARE = 0.002
+_MIN_TRACKED_KEYS = 4096
+_MAX_TRACKED_KEYS = 1_000_000
 _SKETCH_MERGERS = 512
 
 
@@ -30,10 +30,14 @@ def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_estimated_bytes(leaves.apply(i)) for i in range(leaves.size()))
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether everything that the rows are read from is under the session's broadcast threshold."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_estimated_bytes(leaves.apply(i)) for i in range(leaves.size())) <= _small_bytes(rows)
+    return _input_bytes(rows) <= _small_bytes(rows)
 
 
 def _will_be_broadcast(rows: DataFrame) -> bool:
@@ -59,15 +63,28 @@ def frequent_items(rows: DataFrame, n_items: int, n_tracked: int) -> DataFrame:
 
 
 def hot_values(rows: DataFrame, value: Column) -> dict[object, int]:
-    """The values that would overload a shuffle partition, each with the number of tasks it deserves."""
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    frequent = frequent_items(rows.select(value.alias("value")), _MAX_HOT_KEYS, _TRACKED_KEYS)
+    """The values that would overload a shuffle partition, each with the number of tasks it deserves.
+
+    A value is hot if its rows have more bytes than an even partition, and than Spark counts as small. There
+    are thus fewer hot values than partitions, and the sketch grows with those to tell them from the rest.
+    """
+    n_tasks, n_bytes = shuffle_partitions(rows.sparkSession), _input_bytes(rows)
+    n_tracked = min(max(16 * n_tasks, _MIN_TRACKED_KEYS), _MAX_TRACKED_KEYS)
+    frequent = frequent_items(rows.select(value.alias("value")), min(n_tasks, n_tracked), n_tracked)
     shares = frequent.select("item", F.col("count") / F.col("n_rows")).collect()
-    return {item: math.ceil(2 * n_tasks * share) for item, share in shares if share > max(1 / n_tasks, _MIN_HOT_SHARE)}
+    limit = max(n_bytes / n_tasks, _small_bytes(rows))
+    return {item: 2 ** math.ceil(math.log2(2 * n_tasks * share)) for item, share in shares if share * n_bytes > limit}
 
 
 def _n_salts(value: Column, hot: Mapping[object, int]) -> Column:
-    return F.coalesce(*[F.when(value.eqNullSafe(item), n) for item, n in hot.items()], F.lit(1))
+    # The numbers are powers of two, so any number of hot values makes only a few set lookups.
+    by_number = defaultdict(list)
+    for item, n_salts in hot.items():
+        by_number[n_salts].append(item)
+    choices = [
+        F.when(F.ifnull(value.isin(items), value.isNull() & (None in items)), n) for n, items in by_number.items()
+    ]
+    return F.coalesce(*choices, F.lit(1))
 
 
 def _salted(rows: DataFrame, value: Column, dealt: Mapping[object, int], copied: Mapping[object, int]) -> DataFrame:

@@ -5,14 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purser.operators.csv_records import feed_tables, fields_of, newest_records, rejected_lines
+from purser.operators.csv_records import ParsedLines, fields_of, newest_records, rejected_lines
 from purser.operators.features import feature_rows
 from purser.operators.skew import lookup
 from purser.schemas import FEATURE_TABLE, PASSENGER_FEEDS, PASSENGER_ROLES, Feed
 from purser.session import concurrently
 from purser.sources.csv_files import read_delivered_lines
-from purser.sources.scratch import materialize
-from purser.sources.warehouse import Warehouse
+from purser.sources.scratch import materialize, scratch_scope
+from purser.sources.warehouse import BUCKET_COLUMN, Warehouse
 
 _KEY = PASSENGER_ROLES.key
 
@@ -34,13 +34,15 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame, table: str = FEATUR
 
 def create_features(warehouse: Warehouse, lines: DataFrame, table: str = FEATURE_TABLE) -> DataFrame:
     """Replace the feature table from delivered lines, and quarantine the bad ones."""
-    features, _ = concurrently(
-        warehouse.spark,
-        [
-            lambda: build_features(warehouse, *feed_tables(lines), table),
-            lambda: quarantine_lines(warehouse, lines, table),
-        ],
-    )
+    with scratch_scope():
+        parsed = ParsedLines(lines)
+        features, _ = concurrently(
+            warehouse.spark,
+            [
+                lambda: build_features(warehouse, *map(parsed.records, PASSENGER_FEEDS), table),
+                lambda: warehouse.overwrite(parsed.rejected(), f"{table}_rejected_lines"),
+            ],
+        )
     return features
 
 
@@ -52,22 +54,43 @@ def create_features_from_folders(
 
 
 def upsert_features(
-    warehouse: Warehouse, loaded: Sequence[DataFrame], lines: DataFrame, table: str = FEATURE_TABLE
+    warehouse: Warehouse, loaded: Sequence[DataFrame], lines: DataFrame, table: str = FEATURE_TABLE, n_buckets: int = 16
 ) -> DataFrame:
-    """Merge deliveries into the stored feature table, and return it with a ``touched`` flag.
+    """Merge new deliveries into the stored feature table, and return it with a flag on the rows they ``touched``.
 
-    ``loaded`` are the ticket, demographic and outcome tables that it was built from, and ``lines``
-    all deliveries since. A feed's newest line for a passenger replaces their loaded rows of that
-    feed. Only passengers with a delivery are derived again; all other rows are carried over.
+    ``loaded`` are the ticket, demographic and outcome tables that it was built from. A feed's newest line
+    for a passenger replaces their loaded rows of that feed. Those lines are kept in ``<table>_deliveries``,
+    so a merge needs only the lines since the last, in any order. The first merge after a build divides the
+    table into ``n_buckets`` by id; later ones keep that number and rewrite only the buckets that they touch.
+    A merge that was stopped is finished by running it again.
     """
-    newest = materialize(newest_records(lines, _KEY))
+    deliveries = f"{table}_deliveries"
+    stored_buckets = warehouse.partitions(table)
+    n_buckets = int(stored_buckets[0].split("-of-")[1]) if stored_buckets else n_buckets
+    bucket = F.format_string(f"%d-of-{n_buckets}", F.pmod(F.xxhash64(_KEY), n_buckets))
+    new = materialize(newest_records(lines, _KEY))
+    touched = new.select(_KEY, F.lit(True).alias("touched"))
+    buckets = [name for (name,) in new.select(bucket).distinct().collect()] if stored_buckets else None
+
+    def store(rows: DataFrame, name: str) -> None:
+        placed = rows.withColumn(BUCKET_COLUMN, bucket).hint("rebalance", BUCKET_COLUMN)
+        if stored_buckets:
+            warehouse.replace_partitions(materialize(placed), name, BUCKET_COLUMN)
+        else:
+            warehouse.overwrite(placed, name, [BUCKET_COLUMN])
 
     def updated(feed: Feed, source: DataFrame) -> DataFrame:
         delivered = F.col(feed.name).isNotNull()
         still_valid = lookup(source, newest.filter(~delivered).select(_KEY), [_KEY], "semi")
         return still_valid.unionByName(newest.filter(delivered).select(_KEY, *fields_of(feed, _KEY)))
 
-    touched = newest.select(_KEY, F.lit(True).alias("touched"))
-    untouched = lookup(warehouse.read(table), touched, [_KEY], "anti")
-    warehouse.overwrite(untouched.unionByName(feature_rows(*map(updated, PASSENGER_FEEDS, loaded))), table)
+    with scratch_scope():
+        known = newest = new
+        if stored_buckets:
+            both = warehouse.read(deliveries, buckets).unionByName(new).groupBy(_KEY)
+            known = materialize(both.agg(*[F.max(feed.name).alias(feed.name) for feed in PASSENGER_FEEDS]))
+            newest = known.join(touched, _KEY, "semi")
+        store(known, deliveries)
+        derived = feature_rows(*[materialize(updated(feed, source)) for feed, source in zip(PASSENGER_FEEDS, loaded)])
+        store(lookup(warehouse.read(table, buckets), touched, [_KEY], "anti").unionByName(derived), table)
     return lookup(warehouse.read(table), touched, [_KEY]).fillna({"touched": False})

@@ -5,6 +5,15 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def first_bytes(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    file = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    stream = file.getFileSystem(spark._jsc.hadoopConfiguration()).open(file)
+    try:
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")

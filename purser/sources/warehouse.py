@@ -16,6 +16,8 @@ from purser.sources.folders import Folder
 from purser.sources.scratch import scratch_folder
 
 COMMIT_COLUMN = "commit_id"
+# A partition column of this name only places rows in folders, and is not read with the table.
+BUCKET_COLUMN = "_bucket"
 _MARKER = re.compile(r"_generation-(\d+)\.json")
 
 
@@ -53,12 +55,13 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self._layout(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. A name that the warehouse does not hold is looked up in the catalog."""
+    def read(self, name: str, buckets: Sequence[str] | None = None) -> DataFrame:
+        """The table as it is now, or some of its buckets. A name that is not held here is looked up in the catalog."""
         layout = self._layout(name) if name.isidentifier() else None
         if layout is None:
-            return self.spark.table(name)
-        return self.spark.read.format(self.file_format).schema(layout.schema).load(layout.location)
+            return self.spark.table(name).drop(BUCKET_COLUMN)
+        rows = self.spark.read.format(self.file_format).schema(layout.schema).load(layout.location)
+        return (rows if buckets is None else rows.filter(F.col(BUCKET_COLUMN).isin(list(buckets)))).drop(BUCKET_COLUMN)
 
     def stream(self, name: str) -> DataFrame:
         """The commits of a table that is only ever appended to, present and future, as a stream."""

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from purser.operators.csv_records import fields_of, newest_records, rejected_lines, typed_records
-from purser.operators.features import demographic_features, ticket_features
+from purser.operators.csv_records import ParsedLines, fields_of, newest_records
+from purser.operators.features import joined_row_features
 from purser.operators.scoring import score
 from purser.plans.scoring import load_production
 from purser.schemas import DEMOGRAPHICS, FEATURE_COLUMNS, MAIN_MODEL, PASSENGER_FEEDS, TICKETS, Feed
@@ -45,10 +45,11 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse, every: str | None = Non
     """Append each good line to its feed's typed table and each bad one to the quarantine, exactly once."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        parsed = ParsedLines(batch)
         for feed in PASSENGER_FEEDS:
-            records = typed_records(batch, [feed], keep=("file_id", "line_no", "feed", "landed_at"))
+            records = parsed.records(feed, keep=("file_id", "line_no", "feed", "landed_at"))
             warehouse.append(records, typed_table(feed), f"batch {batch_id}")
-        warehouse.append(rejected_lines(batch), QUARANTINE_TABLE, f"batch {batch_id}")
+        warehouse.append(parsed.rejected(), QUARANTINE_TABLE, f"batch {batch_id}")
 
     return start_stream(lines, warehouse, "ingest", store, every)
 
@@ -73,11 +74,7 @@ def _current_passengers(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         F.greatest(*[F.col(feed.name)["landed_at"] for feed in feeds]).alias("updated_at"),
         F.col(DEMOGRAPHICS.name).isNotNull().alias("has_demographics"),
     )
-    with_ticket = ticket_features(passengers)
-    others = [column for column in with_ticket.columns if column not in DEMOGRAPHICS.column_names]
-    # Of a side that never arrived everything is null, even the flag that is '0' for a null name.
-    flag = F.when(F.col("has_demographics"), F.col("name_multiple"))
-    return demographic_features(with_ticket, keep=others).withColumn("name_multiple", flag)
+    return joined_row_features(passengers, F.col("has_demographics"))
 
 
 def features_table(warehouse: Warehouse) -> KeyedTable:

@@ -16,6 +16,7 @@ from purser.sources.warehouse import Warehouse
 from purser.streaming.runner import start_stream
 
 _QUARTER_HOUR = 15 * 60
+_DAY = 24 * 60 * 60
 
 
 def progress_table(warehouse: Warehouse) -> KeyedTable:
@@ -27,20 +28,21 @@ def watch_progress(log: DataFrame, warehouse: Warehouse, every: str | None = Non
 
     A copy may arrive at any time, so no row can ever be forgotten. That is too much for streaming
     state, whose deduplication would also send all copies of a row to one task. The rows are kept in
-    a table instead, and each batch recounts just the models and quarter hours that it touches.
+    a table by day instead, and each batch reads just its own days, to recount the models and quarter
+    hours that it touches. A batch that is delivered again only adds copies.
     """
     table, seen = progress_table(warehouse), "scoring_progress_rows"
     interval = ["model_name", "quarter_hour"]
     prediction = F.col("prediction")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append(batch, seen, f"batch {batch_id}")
-        touched = materialize(warehouse.read_commit(seen, f"batch {batch_id}").select(*interval).distinct())
-        # There are 96 quarter hours in a day; naming them lets the scan skip the files of all others.
-        quarters = touched.agg(F.collect_set("quarter_hour")).first()[0]
-        rows = warehouse.read(seen).filter(F.col("quarter_hour").isin(quarters)).select(*batch.columns)
+    def store(batch: DataFrame, _: int) -> None:
+        arrived = materialize(batch.hint("rebalance", "day"))
+        warehouse.add_to_partitions(arrived, seen, "day")
+        touched = materialize(arrived.select("day", *interval).distinct())
+        days = touched.agg(F.collect_set("day")).first()[0]
+        rows = warehouse.read(seen).filter(F.col("day").isin(days))
         table.upsert(
-            lookup(rows, touched, interval, "semi")
+            lookup(rows, touched.drop("day"), interval, "semi")
             .distinct()
             .groupBy("model_name", F.timestamp_seconds(F.col("quarter_hour") * _QUARTER_HOUR).alias("window_start"))
             .agg(
@@ -50,7 +52,8 @@ def watch_progress(log: DataFrame, warehouse: Warehouse, every: str | None = Non
             )
         )
 
-    numbered = log.withColumn("quarter_hour", F.floor(F.unix_seconds("scored_at") / _QUARTER_HOUR))
+    seconds = F.unix_seconds("scored_at")
+    numbered = log.withColumns({"quarter_hour": F.floor(seconds / _QUARTER_HOUR), "day": F.floor(seconds / _DAY)})
     return start_stream(numbered, warehouse, table.name, store, every)
 
 

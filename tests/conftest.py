@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from purser.session import start_session
+from purser.session import session_settings, start_session
 from purser.sources.registry import Registry
 from purser.sources.warehouse import Warehouse
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,7 +54,7 @@ def as_if_large(spark):
         "spark.sql.shuffle.partitions": "6",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, large):
+    with session_settings(spark, large):
         yield
 
 

@@ -47,18 +47,6 @@ def write_table(folder: Path, table: str, rows, part: str = "part") -> None:
     pq.write_table(pa.Table.from_pylist(named, to_arrow_schema(struct)), files / f"{part}.parquet")
 
 
-@contextmanager
-def settings(spark, changed: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in changed}
-    try:
-        for name, value in changed.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def side_by_side(actions: dict):
     """A future for each action. Small queries mostly wait for the scheduler, so several can run at once."""

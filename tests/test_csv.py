@@ -6,8 +6,9 @@ from purser.operators.csv_records import delivery_report, feed_tables, rejected_
 from purser.plans.features import create_features_from_folders
 from purser.queries.features_sql import DELIVERED_FEATURE_ROWS
 from purser.schemas import DEMOGRAPHICS, OUTCOMES, PASSENGER_FEEDS, Feed
+from purser.session import session_settings
 from purser.sources.csv_files import read_delivered_lines, read_typed_csv
-from tests.support import NAN, assert_matches_sql, assert_same_rows, at, frame, rows_of, run_sql, settings
+from tests.support import NAN, assert_matches_sql, assert_same_rows, at, frame, rows_of, run_sql
 
 
 def lines_of(spark, feed, texts):
@@ -74,12 +75,22 @@ def test_only_the_same_lines_in_the_same_order_make_a_copy(spark):
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, n_lines in (("long", 900), ("short", 2)):
         (tmp_path / f"{name}.csv").write_text("".join(f"{name} {no}\n" for no in range(1, n_lines + 1)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         lines = read_delivered_lines(spark, {"outcomes": tmp_path}).collect()
     assert len(lines) == 902 and len({line.file_id for line in lines}) == 2
     assert all(line.line_text.split()[1] == str(line.line_no) for line in lines)
 
 
+def test_lines_keep_byte_order_marks_and_end_only_at_line_ends(spark, tmp_path):
+    (tmp_path / "a b%").mkdir()
+    contents = {7: "\ufeffa\r\nb\u2028\x0b\rc\n\n\ufeffd", 8: "", 9: "\nplain\n", 10: "\ufeff\n"}
+    for file_id, content in contents.items():
+        (tmp_path / "a b%" / f"{file_id}.csv").write_bytes(content.encode())
+    lines = read_delivered_lines(spark, {"outcomes": tmp_path / "a b%"}).select("file_id", "line_text", "line_no")
+    expected = {7: ["\ufeffa", "b\u2028\x0b", "c", "", "\ufeffd"], 9: ["", "plain"], 10: ["\ufeff"]}
+    assert_same_rows(lines, [(file, text, no) for file, texts in expected.items() for no, text in enumerate(texts, 1)])
+
+
 def test_real_files_give_the_same_features_as_their_lines(small_tables, warehouse, tmp_path):
     files = "SELECT feed, file_id, string_agg(line_text || chr(10), '' ORDER BY line_no) FROM csv_lines GROUP BY ALL"
     for feed, file_id, text in rows_of(run_sql(files, small_tables)):

@@ -5,8 +5,10 @@ import math
 import pytest
 
 from purser.operators.features import demographic_features, feature_columns, feature_rows, ticket_features
-from purser.plans.features import build_features, upsert_features
-from tests.support import NAN, assert_same_rows, at, frame, settings
+from purser.plans.features import build_features, create_features, upsert_features
+from purser.session import session_settings
+from purser.sources.datasets import Dataset
+from tests.support import NAN, assert_same_rows, at, frame
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -20,7 +22,7 @@ def test_ticket_features(spark, ansi):
         (("x" * 5000, math.inf, "k1"), ("X" * 5000, "k", "1", math.inf)),
         ((None, None, None), (None, None, "0", None)),
     ]
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         derived = ticket_features(frame(spark, "ticket string, fare double, cabin string", [raw for raw, _ in cases]))
         assert_same_rows(derived.drop("fare"), [expected for _, expected in cases])
 
@@ -85,3 +87,37 @@ def test_upsert_replaces_only_delivered_feeds_and_can_be_repeated(spark, warehou
                 (None, 8.0, None, None, False),
             ],
         )
+
+
+def test_merges_of_separate_deliveries_add_up_and_leave_other_buckets_alone(spark, warehouse):
+    loaded = [
+        frame(spark, "passenger_tickets", [(str(no), None, 1.0) for no in range(40)]),
+        frame(spark, "passenger_demographics", [("1", "Loaded")]),
+        frame(spark, "passenger_outcomes", []),
+    ]
+    first = [(1, 2, "demographics", at(5), "1,Corrected,,,"), (2, 2, "tickets", at(5), "2,,2,,,,")]
+    second = [(3, 2, "tickets", at(9), "1,,3,,,,"), (4, 2, "demographics", at(1), "1,Late but older,,,")]
+    for table in ("stepwise", "at_once"):
+        build_features(warehouse, *loaded, table)
+    upsert_features(warehouse, loaded, frame(spark, "csv_lines", first + second), "at_once")
+    upsert_features(warehouse, loaded, frame(spark, "csv_lines", first), "stepwise", n_buckets=4)
+    files = set(warehouse.read("stepwise").inputFiles())
+
+    upsert_features(warehouse, loaded, frame(spark, "csv_lines", second), "stepwise")
+    merged = warehouse.read("stepwise")
+    assert_same_rows(merged, warehouse.read("at_once"))
+    assert_same_rows(merged.filter("passenger_id = '1'").select("fare", "full_name"), [(3.0, "Corrected")])
+    assert (len(files), len(files & set(merged.inputFiles()))) == (4, 3)
+
+
+def test_creating_features_scans_the_lines_once(spark, as_if_large, warehouse, small_tables):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    lines = Dataset(spark, small_tables)["csv_lines"]
+    create_features(warehouse, lines.mapInArrow(counted, lines.schema))
+    assert n_read.value == lines.count()

@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from purser.operators.ordered import greatest_of, over_earlier_rows, sum_of
-from purser.operators.skew import left_join_all, lookup
+from purser.operators.skew import hot_values, left_join_all, lookup
+from purser.session import session_settings
 from tests.support import assert_same_rows, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -32,6 +33,16 @@ def test_lookup_equals_the_plain_join(spark, how):
     assert_same_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
+def test_a_key_is_hot_by_its_bytes_however_small_its_share(spark):
+    # Three hundred keys with 0.1% of the rows each, and 8 bytes a row.
+    rows = spark.range(0, 100_000, numPartitions=2).selectExpr("if(id < 30000, id % 300, id)")
+    cluster = {"spark.sql.shuffle.partitions": "10000", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with session_settings(spark, cluster):
+        assert hot_values(rows, rows[0]).keys() == set(range(300))
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+            assert not hot_values(rows, rows[0])
+
+
 def test_lookup_of_no_rows(spark):
     assert lookup(keyed(spark, "a", "7").filter("a > 99"), keyed(spark, "b", "7"), ["key"]).isEmpty()
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -96,6 +97,19 @@ def test_progress_counts_a_copy_once_however_late(spark, warehouse, tmp_path):
     assert rows_of(predictions.progress_table(warehouse).read()) == expected
 
 
+def test_a_batch_of_progress_reads_only_its_own_days(spark, warehouse, tmp_path):
+    def catch_up(name, minute):
+        write_table(tmp_path, "prediction_log", [("m", 1, date(2025, 6, 2), 1, name, 1.0, at(minute))], name)
+        predictions.watch_progress(Dataset(spark, tmp_path).stream("prediction_log"), warehouse).awaitTermination()
+
+    catch_up("monday", 0)
+    # The first day's file is deliberately corrupted, so a batch that opened it would fail.
+    (stored,) = Path(warehouse.folder_of("scoring_progress_rows")).rglob("*.parquet")
+    stored.write_bytes(b"not Parquet")
+    catch_up("tuesday", 24 * 60)
+    assert rows_of(predictions.progress_table(warehouse).read().select("n_rows")) == [(1,), (1,)]
+
+
 def test_quality(spark, feed_in_pieces, warehouse, small_tables):
     outcomes = Dataset(spark, small_tables)["passenger_outcomes"]
     feed_in_pieces("prediction_log", lambda log: predictions.watch_quality(log, outcomes, warehouse))
