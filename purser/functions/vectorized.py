@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ def tree_margins(forests: Sequence[Forest], inputs: Column, running: bool = Fals
 
     @F.arrow_udf("array<double>")
     def margins(batch: pa.Array) -> pa.Array:
-        passes, columns = _tests_of(batch), []
+        passes, columns = tests_of(batch), []
         for trees, fills in forests:
             margin = np.zeros(len(batch))
             for tree in trees:
@@ -48,7 +48,9 @@ def tree_margins(forests: Sequence[Forest], inputs: Column, running: bool = Fals
     return margins(inputs)
 
 
-def _tests_of(batch: pa.StructArray) -> Callable[..., np.ndarray]:
+def tests_of(batch: pa.StructArray) -> Callable[..., np.ndarray]:
+    """A function that tells which rows of a batch of inputs pass a node's test, and remembers the answer."""
+
     @cache
     def numbers(feature: str) -> np.ndarray:
         return batch.field(feature).to_numpy(zero_copy_only=False)
@@ -106,6 +108,21 @@ def load_priority_rule() -> PythonModel:
     return rule
 
 
+def lookup_model(columns: Sequence[str], answers: pa.Table, default: float = 0.0) -> PythonModel:
+    """A model that looks the values of some columns up in a table of those and an ``answer``; null is a value."""
+    known = answers.to_pandas(types_mapper=pd.ArrowDtype)
+
+    def answer(rows: pd.DataFrame) -> pd.Series:
+        keys = rows[list(columns)].astype(known.dtypes[list(columns)].to_dict())
+        return keys.merge(known, "left", list(columns))["answer"].fillna(default)
+
+    return answer
+
+
+def unpickling_loader(pickled: Broadcast) -> Callable[[], PythonModel]:
+    return lambda: cloudpickle.loads(pickled.value)
+
+
 def bootstrap_deviation(confusion: Column, n_resamples: int) -> Column:
     """The standard deviation of the weighted F1 over resamples of an array of confusion counts.
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from purser.functions.scores import class_counts, confusion_counts, log_loss
+from purser.functions.shapley import base_margin, node_covers, shapley_effects
 from purser.functions.values import is_class
 from purser.operators.features import count_cells, labelled
 from purser.operators.metrics import add_weighted_scores
-from purser.operators.model import TreeModel, class_of, margins
+from purser.operators.model import TreeModel, class_of, margins, tested_inputs
 from purser.operators.preprocessing import by_category, count_values, impute_constant, impute_numbers
 from purser.operators.scoring import in_model_passes, label_positions, score, score_stored_models, with_artifacts
 from purser.operators.skew import lookup
@@ -25,13 +26,17 @@ _UNSHUFFLED = ""
 def segment_metrics(model: TreeModel, features: DataFrame, roles: Roles = PASSENGER_ROLES) -> DataFrame:
     """The model's weighted scores in every category of each categorical input, and over 'all' rows."""
     scored = score(model, labelled(features, roles), roles).withColumn("all", F.lit("all"))
+    # A row without a class counts nowhere, and keeps 'all' in the report of an empty table.
+    overall = {"feature": "all", "category": "all"}
+    placeholder = small_frame(features.sparkSession, [overall], "feature string, category string")
     counts = (
         by_category(scored, [*roles.categorical, "all"], keep=[roles.label, "predictions"])
+        .unionByName(placeholder, allowMissingColumns=True)
         .groupBy("feature", "category")
         .agg(*confusion_counts(F.col(roles.label), F.col("predictions")))
     )
     n_true, n_predicted, _ = class_counts(1)
-    return add_weighted_scores(counts).select(
+    return add_weighted_scores(counts).fillna(0.0).select(
         "feature",
         "category",
         "n_rows",
@@ -222,3 +227,20 @@ def _shares(values: Sequence[Row]) -> list[dict]:
             for row, low, high in zip(rows, ends, ends[1:])
         ]
     return shares
+
+
+def explain_predictions(model: TreeModel, features: DataFrame, roles: Roles = PASSENGER_ROLES) -> DataFrame:
+    """Each row's ``margin``, split into the ``base_margin`` of all rows and each input's Shapley value.
+
+    One pass counts the rows in every node, and a second one explains each row without a shuffle.
+    """
+    rows, inputs = materialize(features.select(roles.key, *roles.inputs)), tested_inputs([model])
+    covers = node_covers(model.forest, rows, inputs)
+    explained = rows.select(
+        roles.key,
+        margins([model])[0].alias("margin"),
+        F.lit(float(base_margin(model.forest, covers))).alias("base_margin"),
+        shapley_effects(model.forest, covers, inputs, roles.inputs).alias("effects"),
+    )
+    effects = {f"effect_{name}": F.col("effects")[position] for position, name in enumerate(roles.inputs)}
+    return explained.withColumns(effects).drop("effects")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.values import as_category, as_number
-from purser.functions.vectorized import tree_margins
+from purser.functions.vectorized import Forest, tree_margins
 from purser.schemas import NODES, PASSENGER_ROLES, Roles
 from purser.sources.datasets import small_frame
 
@@ -76,6 +76,11 @@ class TreeModel:
         """The feature columns that some node tests."""
         return [*self.categories, *self.thresholds]
 
+    @property
+    def forest(self) -> Forest:
+        """The model in plain tuples and dicts, as Python workers receive it."""
+        return [{no: tuple(node) for no, node in tree.items()} for tree in self.trees.values()], dict(self.fills)
+
     def predict(self) -> Column:
         """The class, 0.0 or 1.0, of a row of unprocessed feature columns."""
         return class_of(margins([self])[0])
@@ -91,14 +96,14 @@ class TreeModel:
 
 def margins(models: Sequence[TreeModel], running: bool = False) -> Column:
     """An array of each model's margin or, with ``running``, of its margin after every tree."""
+    return tree_margins([model.forest for model in models], tested_inputs(models), running)
+
+
+def tested_inputs(models: Sequence[TreeModel]) -> Column:
+    """A struct of the feature columns that these models test, as categories and numbers."""
     inputs = {name: as_category(F.col(name)) for model in models for name in model.categories}
     inputs |= {name: as_number(F.col(name)) for model in models for name in model.thresholds}
-    forests = [
-        ([{no: tuple(node) for no, node in tree.items()} for tree in model.trees.values()], dict(model.fills))
-        for model in models
-    ]
-    columns = [column.alias(feature) for feature, column in inputs.items()] or [F.lit(0).alias("unused")]
-    return tree_margins(forests, F.struct(*columns), running)
+    return F.struct(*[column.alias(feature) for feature, column in inputs.items()] or [F.lit(0).alias("unused")])
 
 
 def class_of(margin: Column) -> Column:

@@ -1,14 +1,16 @@
 """Applying models to feature rows: one model, many stored ones, or any Python code."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from purser.functions.vectorized import PythonModel, python_prediction
-from purser.operators.features import feature_columns
+from purser.functions.vectorized import PythonModel, lookup_model, python_prediction, unpickling_loader
+from purser.operators.features import feature_columns, labelled
 from purser.operators.model import TreeModel, class_of, margins
 from purser.schemas import PASSENGER_ROLES, Roles
 from purser.sources.datasets import small_frame
@@ -17,10 +19,35 @@ from purser.sources.scratch import materialize
 MODELS_PER_PASS = 32
 
 
+@dataclass(frozen=True)
+class PickledModel:
+    """A Python model with its fitted state. Only the tasks that score with it unpickle it, which runs its code."""
+
+    pickled: bytes
+
+    @classmethod
+    def of(cls, model: PythonModel) -> "PickledModel":
+        return cls(cloudpickle.dumps(model))
+
+
+def fit_majority_model(
+    features: DataFrame, columns: Sequence[str], roles: Roles = PASSENGER_ROLES, max_groups: int = 100_000
+) -> PythonModel:
+    """A baseline that answers the more frequent label of each combination of values; ties and unseen ones give 0."""
+    answer = (2 * F.sum(roles.label) > F.count("*")).cast("double").alias("answer")
+    answers = labelled(features, roles).groupBy(*columns).agg(answer).limit(max_groups + 1).toArrow()
+    if len(answers) > max_groups:
+        raise ValueError(f"{', '.join(columns)} have more than {max_groups} combinations of values")
+    return lookup_model(columns, answers)
+
+
 def score(
-    model: TreeModel, features: DataFrame, roles: Roles = PASSENGER_ROLES, output: str = "predictions"
+    model: TreeModel | PickledModel, features: DataFrame, roles: Roles = PASSENGER_ROLES, output: str = "predictions"
 ) -> DataFrame:
     """Every row unchanged, plus its class. The model may use any column but the key and the label."""
+    if isinstance(model, PickledModel):
+        pickled = features.sparkSession.sparkContext.broadcast(model.pickled)
+        return score_with_udf(features, unpickling_loader(pickled), roles, output)
     if unavailable := set(model.inputs) - set(feature_columns(features, roles.key, roles.label)):
         raise ValueError(f"The model tests {sorted(unavailable)}, which are not feature columns of this table")
     return features.withColumn(output, model.predict())

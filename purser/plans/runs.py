@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from purser.operators.boosting import TreeSettings
 from purser.operators.model import TreeModel
+from purser.operators.scoring import PickledModel
 from purser.schemas import PASSENGER_ROLES, TABLES, Roles
 from purser.session import concurrently
-from purser.sources.datasets import small_frame
+from purser.sources.datasets import Dataset, small_frame
 from purser.sources.registry import Registry
 
 DEFAULT_EXPERIMENT = "/survival/training"
@@ -28,27 +29,37 @@ class Run:
     """A finished fit. Without a ``model_name`` it is a trial, which is never registered."""
 
     started_at: datetime
-    settings: TreeSettings
+    settings: TreeSettings | None
     metrics: Mapping[str, float] = field(default_factory=dict)
-    model: TreeModel | None = None
+    model: TreeModel | PickledModel | None = None
     model_name: str | None = None
     compare_versions: bool = True
     run_id: str = field(default_factory=lambda: uuid4().hex)
 
 
-def save_models(registry: Registry, models: Mapping[str, TreeModel], roles: Roles = PASSENGER_ROLES) -> None:
-    """Store each model, preprocessing and trees together, as one artifact row under its run id."""
-    if models:
-        rows = [model.to_artifact(registry.spark, run_id, roles) for run_id, model in models.items()]
-        registry.append("model_artifacts", reduce(DataFrame.unionByName, rows))
-
-
-def load_model(artifacts: DataFrame, run_id: str | None, roles: Roles = PASSENGER_ROLES) -> TreeModel:
-    """The model that was saved under a run."""
-    artifact = artifacts.filter(F.col("run_id") == run_id).first()
-    if artifact is None:
-        raise LookupError(f"Run {run_id} has no saved model")
-    return TreeModel.from_artifact(artifact, roles)
+def save_models(
+    registry: Registry, models: Mapping[str, TreeModel | PickledModel], roles: Roles = PASSENGER_ROLES
+) -> None:
+    """Store each model, with its preprocessing, as one artifact row under its run id."""
+    spark = registry.spark
+    trees = [model.to_artifact(spark, run, roles) for run, model in models.items() if isinstance(model, TreeModel)]
+    pickles = [{"run_id": run, **asdict(model)} for run, model in models.items() if isinstance(model, PickledModel)]
+    if trees:
+        registry.append("model_artifacts", reduce(DataFrame.unionByName, trees))
+    if pickles:
+        registry.append("python_artifacts", small_frame(spark, pickles, TABLES["python_artifacts"]))
+
+
+def load_model(
+    registry: Registry | Dataset, run_id: str | None, roles: Roles = PASSENGER_ROLES
+) -> TreeModel | PickledModel:
+    """The model that was saved under a run, of either kind."""
+    of_run = F.col("run_id") == run_id
+    if trees := registry["model_artifacts"].filter(of_run).first():
+        return TreeModel.from_artifact(trees, roles)
+    if isinstance(registry, Registry) and (python := registry["python_artifacts"].filter(of_run).first()):
+        return PickledModel(bytes(python.pickled))
+    raise LookupError(f"Run {run_id} has no saved model")
 
 
 def create_entries(registry: Registry, experiment: str, model_names: Sequence[str]) -> None:
@@ -97,8 +108,8 @@ def record_runs(
             "ended_at": ended_at,
             "artifact_uri": f"registry:/runs/{run.run_id}",
             "compare_versions": run.compare_versions,
-            "params": asdict(run.settings),
-            "learning_rate": run.settings.learning_rate,
+            "params": run.settings and asdict(run.settings),
+            "learning_rate": run.settings and run.settings.learning_rate,
         }
         for run in runs
     ]

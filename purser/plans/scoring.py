@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from purser.operators.metrics import check_row_count
 from purser.operators.model import TreeModel
-from purser.operators.scoring import score, score_stored_models, with_artifacts
+from purser.operators.scoring import PickledModel, score, score_stored_models, with_artifacts
 from purser.operators.versions import PRODUCTION, resolve_stage, version_stages
 from purser.plans.runs import load_model
 from purser.schemas import FEATURE_TABLE, MAIN_MODEL, PASSENGER_ROLES, PREDICTIONS_TABLE, Roles
@@ -22,7 +22,7 @@ class LiveModel:
     model_name: str
     version_no: int
     run_id: str
-    model: TreeModel
+    model: TreeModel | PickledModel
 
 
 def model_records(registry: Registry | Dataset, model_name: str) -> tuple[DataFrame, DataFrame]:
@@ -40,7 +40,7 @@ def load_production(
     if live is None:
         raise LookupError(f"Model {model_name!r} has no version in {stage}")
     try:
-        model = load_model(registry["model_artifacts"], live.run_id, roles)
+        model = load_model(registry, live.run_id, roles)
     except LookupError as error:
         raise LookupError(f"Version {live.version_no} of model {model_name!r} has no saved artifact") from error
     return LiveModel(model_name, live.version_no, live.run_id, model)

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.scores import SIDES, STATISTICS
+from purser.functions.vectorized import PythonModel
 from purser.operators.boosting import TreeSettings, fit_classifier
 from purser.operators.experiments import check_statistic
+from purser.operators.scoring import PickledModel
 from purser.operators.validation import Holdout, learning_rows
 from purser.plans.release import DEFAULT_METRIC, register_versions, release_versions
 from purser.plans.runs import DEFAULT_EXPERIMENT, Run, now, record_runs
@@ -92,6 +94,23 @@ def train_and_promote(
     return _train_once_and_release(own, lambda: [train(registry.warehouse.read(table), job)], job, run_key)
 
 
+def release_python_model(
+    registry: Registry, run_key: str, model: PythonModel, job: TrainingJob = TrainingJob()
+) -> DataFrame:
+    """Save a fitted Python model under a new run, register it and put it live without comparing.
+
+    The model is a function from a pandas frame of feature columns to one number per row, such as an
+    estimator's ``predict``. Returns the decision; all retries under one ``run_key`` make one version.
+    """
+    own, key = registry.only([job.model_name]), f"{job.model_name}/{run_key}"
+    if not own.has_commit("training_runs", key):
+        run = Run(now(), None, {}, PickledModel.of(model), job.model_name, compare_versions=False)
+        record_runs(own, [run], job.experiment, job.roles, key)
+    runs = own.read_commit("training_runs", key)
+    register_versions(own, runs)
+    return release_versions(own, own["model_versions"].join(runs, "run_id", "semi"), job.metric, force=True)
+
+
 def train_per_segment(
     registry: Registry, run_key: str, features: DataFrame, column: str, values: Sequence[str], job: TrainingJob
 ) -> DataFrame:

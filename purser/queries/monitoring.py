@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from purser.operators import monitoring
+from purser.operators.point_in_time import features_as_of
 from purser.plans.history import compact_log, update_latest
+from purser.queries.inputs import passenger_sources
 from purser.sources.datasets import Dataset
 from purser.sources.warehouse import Warehouse
 
@@ -17,6 +19,13 @@ def compact_prediction_log(spark: SparkSession, folder: str) -> DataFrame:
     return compact_log(Warehouse.scratch(spark), _log(spark, folder))
 
 
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every final row of the log with the passenger's feature row as it stood when it was scored."""
+    columns = ["model_name", "version_no", "batch_date", "scored_at", "prediction", "passenger_id"]
+    final = monitoring.final_rows(_log(spark, folder)).select(*columns)
+    return features_as_of(final, "scored_at", passenger_sources(spark, folder), Dataset(spark, folder)["csv_lines"])
+
+
 def latest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The table that consumers read: each passenger's newest class under each model."""
     latest = update_latest(Warehouse.scratch(spark), _log(spark, folder))

@@ -1,5 +1,6 @@
 """The results of ``monitoring`` stated in DuckDB SQL."""
 
+from purser.queries.features_sql import WITH_RECORDS, joined_features
 from purser.queries.runs_sql import weighted_report
 
 _WITH_FINAL = """
@@ -68,3 +69,33 @@ SELECT model_name, batch_date, max(attempt_no) AS n_attempts, count(*) AS n_rows
         WHERE e.model_name = f.model_name AND e.prediction IN (0, 1)
           AND e.batch_date BETWEEN f.batch_date - 7 AND f.batch_date - 1) AS prior_rate
 FROM final f GROUP BY model_name, batch_date"""
+
+# Every pair of passenger and instant becomes a passenger of its own, with the source rows in force then.
+_SOURCE_AT_INSTANTS = """
+landed_{feed} AS (
+  SELECT moment, n.* FROM moments m JOIN new_{feed} n ON m.passenger_id = n.passenger_id AND landed_at <= scored_at
+  QUALIFY row_number() OVER (PARTITION BY moment ORDER BY landed_at DESC, file_id DESC, line_no DESC) = 1
+),
+past_{feed} AS (
+  SELECT s.* REPLACE (moment AS passenger_id)
+  FROM (FROM moments ANTI JOIN landed_{feed} USING (moment)) m
+  JOIN passenger_{feed} s ON m.passenger_id = s.passenger_id
+  UNION ALL BY NAME SELECT * EXCLUDE (moment) REPLACE (moment AS passenger_id) FROM landed_{feed}
+)"""
+_FEEDS = ("tickets", "demographics", "outcomes")
+FEATURES_AS_SCORED = f"""
+WITH {WITH_RECORDS}, {_WITH_FINAL},
+moments AS MATERIALIZED (
+  SELECT row_number() OVER () AS moment, * FROM (SELECT DISTINCT passenger_id, scored_at FROM final)
+),
+{", ".join(_SOURCE_AT_INSTANTS.format(feed=feed) for feed in _FEEDS)},
+updates AS (
+  SELECT moment, max(landed_at) AS updated_at
+  FROM ({" UNION ALL ".join(f"SELECT moment, landed_at FROM landed_{feed}" for feed in _FEEDS)}) GROUP BY moment
+)
+SELECT model_name, version_no, batch_date, l.scored_at, prediction, l.passenger_id, f.* EXCLUDE (passenger_id),
+       f.passenger_id NOTNULL AS found, updated_at
+FROM final l
+LEFT JOIN moments m ON l.passenger_id = m.passenger_id AND l.scored_at = m.scored_at
+LEFT JOIN ({joined_features("past_tickets", "past_demographics", "past_outcomes")}) f ON f.passenger_id = m.moment
+LEFT JOIN updates u ON u.moment = f.passenger_id"""

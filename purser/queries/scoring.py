@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from purser.functions.vectorized import load_priority_rule
 from purser.operators import diagnostics
 from purser.operators.features import count_cells, labelled
-from purser.operators.scoring import score_with_udf, with_artifacts
+from purser.operators.scoring import fit_majority_model, score_with_udf, with_artifacts
 from purser.operators.versions import VERSION, highest, in_production
 from purser.plans.features import build_features
 from purser.plans.history import ScoringHistory, days_between
 from purser.plans.scoring import load_production, release_check, score_all_models, score_production
+from purser.plans.training import release_python_model
 from purser.queries.inputs import loaded_features, passenger_sources, scored_versions, scratch_registry, staged_versions
 from purser.schemas import PREDICTIONS_TABLE
 from purser.sources.datasets import Dataset
@@ -70,6 +71,21 @@ def score_with_python_model(spark: SparkSession, folder: str) -> DataFrame:
     return score_with_udf(loaded_features(spark, folder), load_priority_rule)
 
 
+def score_registered_python_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The predictions table after a Python model, the majority label per sex and class, was saved and put live."""
+    registry = scratch_registry(spark, folder)
+    features = build_features(registry.warehouse, *passenger_sources(spark, folder))
+    release_python_model(registry, "majority", fit_majority_model(features, ["sex", "pclass"]))
+    version_no = F.lit(score_production(registry).version_no).cast("bigint").alias("version_no")
+    return registry.warehouse.read(PREDICTIONS_TABLE).select(*features.columns, version_no, "predictions")
+
+
+def explain_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each input pushed every feature row's margin under the Production model."""
+    model = load_production(Dataset(spark, folder)).model
+    return diagnostics.explain_predictions(model, loaded_features(spark, folder))
+
+
 def shadow_score_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Where each model's newest version agrees and disagrees with Production, and who is right."""
     tables = Dataset(spark, folder)

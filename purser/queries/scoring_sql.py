@@ -81,6 +81,12 @@ PRIORITY_RULE_PREDICTIONS = f"""
 SELECT *, coalesce(age < 13 OR (sex = 'female' AND pclass IN ('1', '2')), false)::DOUBLE AS predictions
 FROM ({FEATURE_ROWS})"""
 
+MAJORITY_MODEL_PREDICTIONS = f"""
+SELECT *,
+       (SELECT coalesce(max(version_no), 0) + 1 FROM model_versions WHERE model_name = 'survival_main') AS version_no,
+       (count(*) FILTER (survived = 1) OVER pair > count(*) FILTER (survived = 0) OVER pair)::DOUBLE AS predictions
+FROM ({FEATURE_ROWS}) WINDOW pair AS (PARTITION BY sex, pclass)"""
+
 _LIVE_AND_NEWEST = """
 SELECT model_name, version_no, run_id, true AS is_live FROM live
 UNION ALL SELECT model_name, version_no, run_id, false FROM model_versions
@@ -110,7 +116,8 @@ FROM ({weighted_report("segments", "feature, category")})
 JOIN (
   SELECT feature, category, sum(survived)::BIGINT AS n_survived, sum(prediction)::BIGINT AS n_predicted
   FROM segments WHERE survived IN (0, 1) GROUP BY ALL
-) USING (feature, category)"""
+) USING (feature, category)
+UNION ALL SELECT 'all', 'all', 0, 0, 0, 0, 0, 0 WHERE NOT EXISTS (FROM scored WHERE survived IN (0, 1))"""
 
 STAGED_METRICS = f"""
 {_WITH_MAIN}

@@ -10,11 +10,12 @@ from purser.operators.scoring import score
 from purser.operators.validation import Holdout, boost_until_no_gain, cross_validate, predict_holdout
 from purser.plans.end_to_end import train_then_score
 from purser.plans.features import build_features
+from purser.plans.retraining import retrain_on_drift
 from purser.plans.runs import load_model
 from purser.plans.training import TrainingJob, refit_full, train_and_promote, train_per_segment
 from purser.plans.tuning import adaptive_search, grid_search
 from purser.queries.inputs import loaded_features, passenger_sources, scratch_registry
-from purser.sources.datasets import small_frame
+from purser.sources.datasets import Dataset, small_frame
 from purser.sources.registry import Registry
 from purser.sources.warehouse import Warehouse
 
@@ -43,6 +44,13 @@ def train_then_score_job(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("passenger_id", "survived", "version_no", "outcome", "predictions")
 
 
+def retrain_on_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the deliveries, retrain if an input has drifted by 0.2, and rescore with the version then live."""
+    registry, loaded = scratch_registry(spark, folder), passenger_sources(spark, folder)
+    build_features(registry.warehouse, *loaded)
+    return retrain_on_drift(registry, uuid4().hex, loaded, Dataset(spark, folder)["csv_lines"])
+
+
 def train_model_per_class(spark: SparkSession, folder: str) -> DataFrame:
     """Train and put live one model for each of the three passenger classes."""
     job = TrainingJob(model_name="survival_class_", compare=False)
@@ -67,7 +75,7 @@ def refit_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every row's class from the final model, both as fitted and as loaded back from storage."""
     registry, features = Registry(Warehouse.scratch(spark)), loaded_features(spark, folder)
     run = refit_full(registry, features)
-    reloaded = load_model(registry["model_artifacts"], run.run_id)
+    reloaded = load_model(registry, run.run_id)
     scored = score(reloaded, score(run.model, features), output="reloaded_predictions")
     return scored.select("passenger_id", "survived", "predictions", "reloaded_predictions")
 

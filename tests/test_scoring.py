@@ -1,22 +1,36 @@
 import math
 import random
 from datetime import date
-from itertools import product
+from itertools import combinations, product
 
 import pandas as pd
 import pytest
 
 from purser.operators import scoring
-from purser.operators.diagnostics import permutation_importance
+from purser.operators.diagnostics import explain_predictions, permutation_importance
 from purser.operators.model import Node, TreeModel, margins
 from purser.operators.scoring import score, score_with_udf
 from purser.plans.history import ScoringHistory, compact_log, days_between, update_latest
 from purser.plans.scoring import load_production, score_all_models, score_production
+from purser.plans.training import TrainingJob, release_python_model
 from purser.queries import scoring as scoring_queries
 from purser.queries.features_sql import FEATURE_ROWS
 from purser.schemas import FEATURE_TABLE, MAIN_MODEL, PREDICTIONS_TABLE, Roles
 from purser.sources.datasets import Dataset
-from tests.support import NAN, assert_same_rows, at, constant_model, frame, rows_of, run_sql, snapshot_registry, walk
+from purser.sources.registry import Registry
+from purser.sources.warehouse import Warehouse
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    at,
+    constant_model,
+    frame,
+    rows_of,
+    run_sql,
+    snapshot_registry,
+    stop_at,
+    walk,
+)
 
 ROLES = Roles("id", "label", categorical=("port", "idle"), numeric=("age",), binary=("flag",))
 SCHEMA = "id int, port string, idle string, age double, flag string, label int"
@@ -187,3 +201,60 @@ def test_compaction_in_place_and_merging_days_in_any_order(spark, warehouse):
         latest = update_latest(warehouse, log.filter(log.batch_date == day))
     expected = [("1", second, 2, 0.0, 2), ("2", first, 1, 1.0, 1)]
     assert rows_of(latest.select("passenger_id", "batch_date", "version_no", "prediction", "n_days")) == expected
+
+
+def test_a_registered_python_model_is_loaded_from_storage_alone(spark, registry):
+    job, oldest = TrainingJob("ports", roles=ROLES), 12.0
+    registry.warehouse.overwrite(frame(spark, SCHEMA, ODD_ROWS), "rows")
+    release_python_model(registry, "monday", lambda rows: [0.0] * len(rows), job)
+
+    def is_child(rows: pd.DataFrame) -> pd.Series:
+        assert list(rows.columns) == ["port", "idle", "age", "flag"]
+        return (rows["age"] <= oldest).fillna(False)
+
+    with stop_at(registry, "stage_events"):
+        release_python_model(registry, "tuesday", is_child, job)
+    for _ in range(2):
+        decision = release_python_model(registry, "tuesday", is_child, job)
+        assert rows_of(decision.select("version_no", "outcome", "champion_version")) == [(2, "forced", 1)]
+
+    elsewhere = Registry(Warehouse(spark.newSession(), registry.warehouse.root))
+    assert score_production(elsewhere, "ports", "rows", "children", roles=ROLES).version_no == 2
+    expected = [(row["id"], float(row["age"] is not None and row["age"] <= oldest)) for row in ODD_ROWS]
+    assert_same_rows(registry.warehouse.read("children").select("id", "predictions"), expected)
+
+
+def test_explanations_are_the_shapley_values_of_their_definition(spark):
+    model, rows = random_model(3, fill=13.0), ODD_ROWS[:40] + ODD_ROWS[::7]
+    model.trees[6] = {1: Node(leaf_value=0.5)}
+
+    def child(node, no, row):
+        stump = {1: node, 2: Node(leaf_value=0), 3: Node(leaf_value=1)}
+        return 2 * no + int(walk(TreeModel({1: stump}, model.fills), row))
+
+    def worth(tree, no, reaching, row, known):
+        node = tree[no]
+        if node.feature is None:
+            return node.leaf_value
+        sides = {side: [other for other in reaching if child(node, no, other) == side] for side in (2 * no, 2 * no + 1)}
+        if node.feature in known:
+            return worth(tree, child(node, no, row), sides[child(node, no, row)], row, known)
+        shares = {side: len(own) / len(reaching) if reaching else 0.5 for side, own in sides.items()}
+        return sum(share * worth(tree, side, sides[side], row, known) for side, share in shares.items())
+
+    explained = {row.id: row for row in explain_predictions(model, frame(spark, SCHEMA, rows), ROLES).collect()}
+    for row in rows[::4]:
+        sets = [frozenset(known) for size in range(5) for known in combinations(ROLES.inputs, size)]
+        value = {known: sum(worth(tree, 1, rows, row, known) for tree in model.trees.values()) for known in sets}
+        effects = [
+            sum((value[known | {name}] - value[known]) / (4 * math.comb(3, len(known))) for known in sets[:-1])
+            for name in ROLES.inputs
+        ]
+        assert explained[row["id"]][1:] == pytest.approx((walk(model, row), value[frozenset()], *effects), abs=1e-12)
+
+
+def test_the_explanations_of_the_production_model_add_up(spark, small_tables):
+    explained = scoring_queries.explain_predictions(spark, small_tables).toPandas()
+    assert explained["base_margin"][0] == pytest.approx(explained["margin"].mean())
+    total = explained.filter(like="effect_").sum(axis=1) + explained["base_margin"]
+    assert (total - explained["margin"]).abs().max() < 1e-9
