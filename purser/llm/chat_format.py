@@ -60,7 +60,8 @@ class ChatTemplate:
     def parse(self, formatted: str) -> Iterator[tuple[str, str]]:
         """The role and text of each turn in formatted text."""
         holes = {ROLE: "(?P<role>.*?)", TEXT: "(?P<text>.*?)"}
-        for turn in re.finditer("".join(holes.get(piece) or re.escape(piece) for piece in self.layout), formatted, re.S):
+        pattern = "".join(holes.get(piece) or re.escape(piece) for piece in self.layout)
+        for turn in re.finditer(pattern, formatted, re.DOTALL):
             yield unquote_plus(turn["role"]), self.unescape(turn["text"])
 
     def _inside_controls(self, consumed: str) -> str:
@@ -81,7 +82,7 @@ CHATML = ChatTemplate(
 
 
 def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
-    """For each row of ``conv_id``, ``turn``, ``role`` and ``text``: its ``position``, ``role``, ``fault`` and ``segments``.
+    """Per row (``conv_id``, ``turn``, ``role``, ``text``): its ``position``, ``role``, ``fault`` and ``segments``.
 
     A segment is a ``text`` with a ``loss`` flag; a conversation is its segments in order of position. ``fault``
     is 'unknown_role', 'out_of_order' or null, and faulty turns are formatted like the others. Turns are ordered
@@ -117,7 +118,7 @@ def _by_role(template: ChatTemplate, role: Column, value: Callable[[Role], Colum
 
 
 def validate_conversations(formatted: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
-    """Per ``conv_id`` of ``format_turns``, the first ``fault``: a turn's, 'unfinished', or null if the machine accepts."""
+    """Per ``conv_id`` of ``format_turns``, the first ``fault``: a turn's, 'unfinished', or null if there is none."""
     last_role = F.max_by("role", "position")
     unfinished = F.when(~_by_role(template, last_role, lambda rules: F.lit(rules.may_end)), "unfinished")
     first_fault = F.min(F.when(F.isnotnull("fault"), F.struct("position", "fault")))["fault"]
@@ -132,7 +133,8 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate = CHATML)
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for start in range(0, len(batch), 256) for row in batch.slice(start, 256).to_pylist())
+        parts = (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256))
+        rows = (row for part in parts for row in part.to_pylist())
         done = []
         for conv_id, turns in groupby(rows, key=lambda row: row["conv_id"]):
             done.append({"conv_id": conv_id, **_digest(template, (turn["segments"] for turn in turns))})

@@ -56,7 +56,7 @@ def find_contamination(
     block_bytes: int = 16 * 2**20,
     text: str = "text",
 ) -> DataFrame:
-    """Add ``n_words``, the ``spans`` and number (``n_hit``) of words that quote the benchmark, and the ``items`` quoted.
+    """Add ``n_words``, the ``spans`` and number (``n_hit``) of words that quote the benchmark, and those ``items``.
 
     Words are runs of letters and digits, with A-Z folded. A window is ``window`` consecutive words of an
     item (``item_id``, ``text``), or a whole shorter item; every word of every occurrence is hit. ``items``

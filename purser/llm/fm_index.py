@@ -59,7 +59,7 @@ class WaveletTree:
             symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
 
     def sorted_position(self, at: np.ndarray, symbols: np.ndarray | None = None) -> np.ndarray:
-        """The count of smaller symbols plus the symbol's rank at each position; by default, of the one standing there."""
+        """The number of smaller symbols plus a symbol's rank at each position; by default, of the one that is there."""
         for level, bits in enumerate(self._levels):
             is_one = bits.get(at) if symbols is None else symbols >> level & 1 == 1
             ones = bits.rank(at)

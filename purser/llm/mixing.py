@@ -105,7 +105,8 @@ def _round_copies(units: DataFrame, group_size: int, seed: int) -> DataFrame:
         rounded = materialize(waiting.groupBy("source", "group").applyInArrow(_round_group(level), waiting.schema))
         settled.append(rounded.filter("chance = 0"))
         waiting, level = rounded.filter("chance > 0"), level + 1
-    return reduce(lambda rows, more: rows.unionByName(more), settled).select("key", "key.size", "source_size", "target", "copies")
+    all_levels = reduce(lambda rows, more: rows.unionByName(more), settled)
+    return all_levels.select("key", "key.size", "source_size", "target", "copies")
 
 
 def _round_group(level: int) -> Callable[[pa.Table], pa.Table]:

@@ -89,7 +89,8 @@ def fit_quality_model(
             if size <= room:
                 fitting.append(doc_id)
                 room -= size
-        table = encoded.filter(F.expr(f"doc_id IN ({', '.join(map(str, fitting)) or 'NULL'})")).toArrow().sort_by("doc_id")
+        # As one SQL string, the ids cost a single call to the JVM instead of one each.
+        table = encoded.filter(f"doc_id IN ({', '.join(map(str, fitting)) or 'NULL'})").toArrow().sort_by("doc_id")
     if not len(table):
         return AttentionModel.untrained(np.zeros(N_FEATURES), training)
     parts = [np.frombuffer(part, np.float16).reshape(-1, N_FEATURES) for part in table["passages"].to_pylist()]

@@ -34,7 +34,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, text: str = "
     Null ids come last, different texts under one id are ordered by a hash, and rows equal in id and text are
     one document. No rows give no rows.
     """
-    place = [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc_id"), F.hash(text).alias("text_hash")]
+    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
+    place = [doc_id.alias("doc_id"), F.hash(text).alias("text_hash")]
     texts = docs.select(*place, F.col(text).alias("text"))
     repeats = materialize_steps(docs.sparkSession, partial(_repeats, texts, min_words))
     marked = attach(docs, F.struct(*place), repeats, lambda found: {"spans": found["ranges"]})
@@ -124,7 +125,8 @@ def _extend(texts: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame
     windows = materialize(sources.mapInArrow(slide, f"phrase bigint, window bigint, {_RANGE}"))
     place = F.struct(*_DOCUMENT, "first_word")
     occurrences = windows.groupBy("phrase", "window").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-    later = windows.join(materialize(occurrences.filter("n > 1")), ["phrase", "window"]).filter(place > F.col("earliest"))
+    repeated = materialize(occurrences.filter("n > 1"))
+    later = windows.join(repeated, ["phrase", "window"]).filter(place > F.col("earliest"))
     return later.select(*_DOCUMENT, "first_word", "n_words")
 
 

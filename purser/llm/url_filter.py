@@ -91,7 +91,8 @@ def judge_urls(
     def fields(found: Column) -> dict[str, Column]:
         learned = F.when(found["purity"] >= settings.reject_purity, "block").otherwise("allow")
         judged = {"template": found["template"], "purity": found["purity"]}
-        return {"host": host, "path": path, "rule": rule["name"], **judged, "verdict": F.coalesce(rule["verdict"], learned)}
+        verdict = F.coalesce(rule["verdict"], learned)
+        return {"host": host, "path": path, "rule": rule["name"], **judged, "verdict": verdict}
 
     return attach(pages, key, templates, fields)
 

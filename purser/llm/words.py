@@ -146,7 +146,9 @@ def shards(*texts: pa.Array, max_bytes: int = SHARD_BYTES) -> Iterator[slice]:
         first = last
 
 
-def text_udf(function: Callable[..., pa.Array], result_type: str, max_bytes: int = SHARD_BYTES) -> Callable[..., Column]:
+def text_udf(
+    function: Callable[..., pa.Array], result_type: str, max_bytes: int = SHARD_BYTES
+) -> Callable[..., Column]:
     """An Arrow UDF that gives the function one shard of rows at a time, so its memory does not follow the batch."""
 
     def by_shard(*columns: pa.Array) -> pa.Array:
