@@ -45,14 +45,15 @@ class Threshold:
     at_most: float = float("inf")
 
 
-# After the filters of Rae et al. (2021), with stop words as a share so that they count at any length.
+# After the filters of Rae et al. (2021). Stop words are a share, so that they count at any length, and up to
+# half the lines may be repeats, so that one footer does not cost a page of three lines its place.
 THRESHOLDS = (
     Threshold("n_words", at_least=50),
     Threshold("mean_word_length", at_least=3, at_most=10),
     Threshold("symbols_per_word", at_most=0.1),
     Threshold("stop_word_share", at_least=0.05),
     Threshold("repeated_word_share", at_most=0.5),
-    Threshold("duplicate_line_share", at_most=0.3),
+    Threshold("duplicate_line_share", at_most=0.5),
     Threshold("bullet_line_share", at_most=0.9),
     Threshold("ellipsis_line_share", at_most=0.3),
 )
