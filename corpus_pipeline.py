@@ -6,6 +6,8 @@ are treated as each operator describes: a null text is scored as empty, is no co
 has no words for the mix to take.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from purser.llm.near_duplicates import group_near_duplicates
 from purser.llm.personal_data import sanitize
 from purser.llm.quality_classifier import score_quality
 from purser.llm.queries import MIN_QUALITY_SCORE, quality_model, read_table
+from purser.session import start_session
 from purser.sources.scratch import materialize_steps
 
 
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize_steps(spark, lambda: stage(spark, through(n_stages - 1), sf_dir))
 
     return through(len(STAGES))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    options = parser.parse_args()
+    run(start_session(), options.folder).write.parquet(options.output)
