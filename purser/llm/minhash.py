@@ -1,15 +1,17 @@
-"""Shingle sets, their MinHash signatures, and the branching of chosen-path trees, on Arrow batches."""
+"""What tasks do in a chosen-path join: sketch shingle sets, branch on their tokens, and compare small nodes."""
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from purser.llm.words import Words, expand, mix, offsets_of, seen_before
+from purser.llm.words import Words, expand, mix, offsets_of, seen_before, shards
 
 N_TOKENS = 128
+DOCUMENT_WEIGHT = 250
 SKETCH = "struct<n_shingles: bigint, digest: binary, signature: binary>"
 
 
@@ -18,14 +20,14 @@ class Similarity:
     """Texts are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of ``percent``.
 
     ``recall`` is the chance of finding a link of just that similarity in a crowded part of the trees;
-    closer and less crowded pairs fare better. A node is small if it has at most ``leaf_size`` documents
-    outside its largest component.
+    closer and less crowded pairs fare better. A node is small if its documents weigh at most ``leaf_weight``,
+    a document weighing its shingles and ``DOCUMENT_WEIGHT`` more. That bounds a task's memory and time.
     """
 
     percent: int = 80
     shingle_words: int = 5
     recall: float = 0.9999
-    leaf_size: int = 16
+    leaf_weight: int = 1_000_000
     seed: int = 0
 
     def __post_init__(self):
@@ -65,18 +67,27 @@ class Similarity:
         fields = [pa.array(sizes), _packed(digests), _packed(tokens)]
         return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "signature"])
 
-    def may_link(self, left: pa.Array, right: pa.Array) -> pa.Array:
-        """Whether signatures agree often enough, allowing five standard deviations for bad luck."""
-        share = self.percent / 100
-        needed = N_TOKENS * share - 5 * math.sqrt(N_TOKENS * share * (1 - share))
-        return pa.array((_tokens(left) == _tokens(right)).sum(axis=1) >= needed)
+    def compare_all(self, docs: pa.Table) -> pa.Table:
+        """Compare a bounded group exhaustively, and name the smallest ``component`` id that each ``member`` reaches.
 
-    def links(self, left: pa.Array, right: pa.Array) -> pa.Array:
-        """Whether pairs of texts are linked, judged on their full sets."""
-        rows, hashes = (np.concatenate(both) for both in zip(self.shingles(left), self.shingles(right)))
-        shared = np.bincount(rows[seen_before(rows, hashes)], minlength=len(left))
-        union = np.bincount(rows, minlength=len(left)) - shared
-        return pa.array((union > 0) & (100 * shared >= self.percent * union))
+        Signatures rule out the pairs that are five standard deviations from the threshold. The others are
+        judged on their full sets, unless they are connected already.
+        """
+        docs, share = docs.sort_by("doc_id"), self.percent / 100
+        needed = N_TOKENS * share - 5 * math.sqrt(N_TOKENS * share * (1 - share))
+        tokens, sets, component = _tokens(docs["signature"]), None, np.arange(len(docs))
+        for new in range(1, len(docs)):
+            agreement = (tokens[:new] == tokens[new]).sum(axis=1, dtype=np.uint8)
+            likely = np.flatnonzero(agreement >= needed)
+            # Among near copies the closest one usually links, which settles all the others of its component.
+            for others in (agreement.argmax(keepdims=True), likely) if len(likely) else ():
+                others = others[component[others] != component[new]]
+                if len(others):
+                    sets = sets or _ShingleSets(self, docs["text"].combine_chunks())
+                    joined = np.append(component[sets.linked(new, others)], component[new])
+                    component[np.isin(component, joined)] = joined.min()
+        ids, moved = docs["doc_id"].to_numpy(), component != np.arange(len(docs))
+        return pa.table({"member": ids[moved], "component": ids[component[moved]]})
 
     def descend(self, levels: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send documents down from their ``nodes``, and yield a row for each ``node`` that one arrives in.
@@ -93,7 +104,27 @@ class Similarity:
                     parents, numbers = expand(np.ones_like(n_selected), n_selected)
                     rows, selection = rows[parents], mix(nodes[parents] + numbers.astype(np.uint64))
                     nodes = mix(selection ^ tokens[rows, selection % N_TOKENS])
-                yield batch.select(["doc_id", "n_shingles"]).take(rows).append_column("node", pa.array(nodes.view(np.int64)))
+                arrived = batch.select(["doc_id", "n_shingles"]).take(rows)
+                yield arrived.append_column("node", pa.array(nodes.view(np.int64)))
+
+
+class _ShingleSets:
+    """The full sets of some texts, with the shingles numbered so that one set can be held against many."""
+
+    def __init__(self, similarity: Similarity, texts: pa.Array):
+        parts = [(len(texts[part]), *similarity.shingles(texts[part])) for part in shards(texts)]
+        self._percent = similarity.percent
+        self._sizes = np.concatenate([np.bincount(rows, minlength=n_texts) for n_texts, rows, _ in parts])
+        self._starts = offsets_of(self._sizes)
+        self._shingles, distinct = pd.factorize(np.concatenate([hashes for *_, hashes in parts]))
+        self._marked_by = np.full(len(distinct), -1, np.int32)
+
+    def linked(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of the others whose similarity to the one reaches the threshold."""
+        self._marked_by[self._shingles[self._starts[one] : self._starts[one + 1]]] = one
+        owners, at = expand(self._starts[others], self._sizes[others])
+        shared = np.bincount(owners[self._marked_by[self._shingles[at]] == one], minlength=len(others))
+        return others[100 * shared >= self._percent * (self._sizes[one] + self._sizes[others] - shared)]
 
 
 def _packed(matrix: np.ndarray) -> pa.Array:

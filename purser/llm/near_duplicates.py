@@ -1,21 +1,22 @@
 """Groups of near-duplicate documents, by a chosen-path similarity join (Christiani, Pagh and Sivertsen, 2018).
 
 Documents with equal shingle sets are merged first. The others descend independent random trees that
-branch on their minwise tokens. A small node is compared exhaustively. In a large one, the shortest
-document is compared with all others and leaves, and the rest branch again. Every link is confirmed on
-the full sets. Documents that are already connected are never compared, and a node within one component
-is finished, so a large group of near copies costs about one comparison per member.
+branch on their minwise tokens. A small node is compared exhaustively in one task, which confirms links on
+the full sets and returns only which documents are connected. A large node is dealt into small blocks, each
+with its shortest document as the pivot. If that connects the whole node, it is finished, so a huge group
+of near copies costs little more than its size; otherwise the pivot leaves and the rest branch again.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from purser.llm.components import connected_components
 from purser.llm.frames import attach, having_ids
-from purser.llm.minhash import SKETCH, Similarity
+from purser.llm.minhash import DOCUMENT_WEIGHT, SKETCH, Similarity
 from purser.llm.words import text_udf
 from purser.sources.scratch import materialize, materialize_steps
 
@@ -57,48 +58,63 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``connected_components`` of the documents that stand for distinct sets."""
+
+    def compare_all(bundle: pa.Table) -> pa.Table:
+        return similarity.compare_all(bundle)
+
     n_trees = similarity.n_trees(_ROOT_LEVELS + _LEVELS_PER_PASS)
     roots = F.array(*[F.xxhash64(F.lit(similarity.seed), F.lit(tree)) for tree in range(n_trees)])
-    members = _shared_nodes(sets.withColumn("nodes", roots), _ROOT_LEVELS, similarity)
-    active = _active_documents(sets, texts, members)
-
-    # Most near copies are settled by one comparison, with the pivot that they share the most nodes with.
-    pivots = materialize(members.groupBy("node").agg(F.min(F.struct("n_shingles", "doc_id"))["doc_id"].alias("right")))
-    met = members.withColumnRenamed("doc_id", "left").join(pivots, "node").filter(F.col("left") != F.col("right"))
-    guesses = met.groupBy("left").agg(F.mode("right", deterministic=True).alias("right"))
-    components = connected_components(_confirmed(guesses, active, similarity))
-
-    while not (members := _open_nodes(members, components, similarity.leaf_size)).isEmpty():
-        links = _confirmed(_candidates(members), active, similarity)
-        if not links.isEmpty():
-            components = connected_components(links.union(components))
-        going_on = members.filter("NOT small AND NOT probe")
-        if going_on.isEmpty():
-            break
-        paths = going_on.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
-        members = _shared_nodes(materialize(paths.join(active.drop("text"), "doc_id")), _LEVELS_PER_PASS, similarity)
-    return components
+    docs, levels, components = sets.drop("digest").withColumn("nodes", roots), _ROOT_LEVELS, None
+    while True:
+        members = materialize_steps(sets.sparkSession, partial(_shared_nodes, docs, levels, similarity))
+        # Only documents that share a node are read from here on, and fewer with every pass.
+        texts = _with_bundles(docs.drop("nodes"), texts, members)
+        bundles = texts.select(F.explode("bundles").alias("bundle"), "doc_id", "signature", "text").groupBy("bundle")
+        links = bundles.applyInArrow(compare_all, "member bigint, component bigint")
+        components = connected_components(links if components is None else links.union(components))
+
+        crowded = members.filter("n_blocks > 1 AND doc_id != pivot")
+        if crowded.isEmpty():
+            return components
+        docs = materialize(texts.drop("bundles", "text").join(_open_paths(crowded, components), "doc_id"))
+        if docs.isEmpty():
+            return components
+        levels = _LEVELS_PER_PASS
 
 
 def _shared_nodes(docs: DataFrame, levels: int, similarity: Similarity) -> DataFrame:
-    """The members of all nodes that hold two documents or more, some levels below the documents' ``nodes``."""
+    """The members of all nodes with two documents or more, some levels below the documents' ``nodes``.
 
-    def descend(batches):
-        return similarity.descend(levels, batches)
+    A node has a ``pivot`` and takes ``n_blocks`` tasks. Near copies meet in many trees, so the small nodes of
+    one pivot share a ``part`` for as long as they fit, and their texts travel once.
+    """
 
-    def members() -> DataFrame:
-        starts = docs.select("doc_id", "n_shingles", "signature", "nodes")
-        arrived = starts.mapInArrow(descend, "doc_id bigint, n_shingles bigint, node bigint")
-        return arrived.join(materialize(arrived.groupBy("node").count().filter("count > 1").drop("count")), "node")
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return similarity.descend(levels, batches)
 
-    return materialize_steps(docs.sparkSession, members)
+    starts = docs.select("doc_id", "n_shingles", "signature", "nodes")
+    arrived = starts.mapInArrow(descend, "doc_id bigint, n_shingles bigint, node bigint")
+    shortest_first = F.col("n_shingles") * 2**32 + F.hash("doc_id")
+    nodes = arrived.groupBy("node").agg(
+        F.count("*").alias("size"),
+        F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"),
+        F.min_by("doc_id", shortest_first).alias("pivot"),
+    )
+    n_blocks = F.least(F.ceil(F.col("weight") / similarity.leaf_weight), F.col("size") - 1)
+    part = F.floor(F.sum("weight").over(Window.partitionBy("pivot").orderBy("node")) / similarity.leaf_weight)
+    nodes = nodes.filter("size > 1").select("node", "pivot", n_blocks.alias("n_blocks"), part.alias("part"))
+    return arrived.drop("n_shingles").join(materialize(nodes), "node")
 
 
-def _active_documents(sets: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Signature and text of the documents that share a node, so that the corpus is not read again."""
-    sharing = materialize(sets.drop("digest").join(members.select("doc_id").distinct(), "doc_id"))
-    own_texts = having_ids(texts, sharing).withColumn("text_hash", F.xxhash64("text"))
-    return materialize(sharing.join(own_texts, ["doc_id", "text_hash"]).drop("text_hash").dropDuplicates(["doc_id"]))
+def _with_bundles(docs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents that are members, with their texts and the ``bundles`` that they are compared in."""
+    own_block = F.array(F.pmod(F.xxhash64("node", "doc_id"), "n_blocks"))
+    blocks = F.when(F.col("doc_id") == F.col("pivot"), F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(own_block)
+    bundle = F.xxhash64("pivot", "part", "block")
+    seats = members.withColumn("block", F.explode(blocks)).groupBy("doc_id").agg(F.collect_set(bundle).alias("bundles"))
+    seated, identity = materialize(docs.join(seats, "doc_id")), ["doc_id", "text_hash"]
+    own_texts = having_ids(texts.select("doc_id", "text"), seated).withColumn("text_hash", F.xxhash64("text"))
+    return materialize(seated.join(own_texts, identity).dropDuplicates(identity))
 
 
 def _with_component(docs: DataFrame, components: DataFrame) -> DataFrame:
@@ -106,58 +122,8 @@ def _with_component(docs: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _open_nodes(members: DataFrame, components: DataFrame, leaf_size: int) -> DataFrame:
-    """The members of nodes that span several components, of which ``main`` is the largest.
-
-    A ``probe`` is to be compared with all others: in a ``small`` node everyone outside the main component,
-    in a large one only the shortest document.
-    """
-    placed = materialize(_with_component(members, components))
-    shortest = F.min(F.struct("n_shingles", "doc_id")).alias("shortest")
-    parts = placed.groupBy("node", "component").agg(F.count("*").alias("size"), shortest)
-    nodes = parts.groupBy("node").agg(
-        F.max(F.struct("size", "component"))["component"].alias("main"),
-        F.min("shortest")["doc_id"].alias("pivot"),
-        (F.sum("size") - F.max("size")).alias("n_outside"),
-    )
-    small = F.col("n_outside") <= leaf_size
-    probe = F.when(small, F.col("component") != F.col("main")).otherwise(F.col("doc_id") == F.col("pivot"))
-    joined = placed.join(materialize(nodes.filter("n_outside > 0")), "node")
-    return materialize(joined.select("node", "doc_id", "component", "main", small.alias("small"), probe.alias("probe")))
-
-
-def _candidates(members: DataFrame) -> DataFrame:
-    """Each probe with the other components' members of its nodes: at most ``leaf_size`` pairs per member and node."""
-    in_main = F.col("small") & ~F.col("probe")
-    probes = members.filter("probe").select("node", F.col("doc_id").alias("probe_id"), F.col("component").alias("own"))
-    within = members.filter(~in_main).join(probes, "node").filter("component != own")
-    # A probe meets the same main component in many trees, and is paired with its members once.
-    facing = members.filter("small AND probe").select("main", F.col("doc_id").alias("probe_id")).distinct()
-    against = materialize(members.filter(in_main).select("main", "doc_id").distinct()).join(materialize(facing), "main")
-    pair = [F.greatest("doc_id", "probe_id").alias("left"), F.least("doc_id", "probe_id").alias("right")]
-    return within.select(*pair).union(against.select(*pair)).distinct()
-
-
-def _confirmed(pairs: DataFrame, active: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (``left``, ``right``) that are linked. Sizes and signatures spare most others the look at their texts."""
-
-    def with_both(rows: DataFrame, *names: str) -> DataFrame:
-        for side in ("left", "right"):
-            columns = [F.col(name).alias(f"{side}_{name}") for name in names]
-            rows = rows.join(active.select(F.col("doc_id").alias(side), *columns), side)
-        return rows
-
-    @F.arrow_udf("boolean")
-    def may_link(left: pa.Array, right: pa.Array) -> pa.Array:
-        return similarity.may_link(left, right)
-
-    def links() -> DataFrame:
-        sizes = ("left_n_shingles", "right_n_shingles")
-        sized = with_both(pairs, "n_shingles", "signature").filter(
-            100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes)
-        )
-        likely = materialize(sized.filter(may_link("left_signature", "right_signature")).select("left", "right"))
-        linked = text_udf(similarity.links, "boolean")("left_text", "right_text")
-        return with_both(likely, "text").filter(linked).select("left", "right")
-
-    return materialize_steps(pairs.sparkSession, links)
+def _open_paths(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Per document, those of its ``nodes`` that still span several components."""
+    spread = F.min("component") != F.max("component")
+    nodes = _with_component(members, components).groupBy("node").agg(spread.alias("is_open")).filter("is_open")
+    return members.join(materialize(nodes), "node").groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
