@@ -1,12 +1,12 @@
 """Running totals over ordered groups, where one group may be far too large for a single task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from purser.operators.skew import fits_one_task
+from purser.operators.skew import fits_one_task, hot_values
 from purser.session import shuffle_partitions
 from purser.sources.scratch import materialize
 
@@ -30,6 +30,15 @@ def sum_of(value: Column) -> Total:
     return Total(value, F.sum, lambda first, second: F.coalesce(first + second, first, second))
 
 
+def _earlier(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _windowed(rows: DataFrame, by: Sequence[str], order: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
+    window = _earlier(by, order)
+    return rows.withColumns({name: total.aggregate(total.value).over(window) for name, total in totals.items()})
+
+
 def over_earlier_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], **totals: Total) -> DataFrame:
     """Add each total, taken over the rows of the same group that come earlier in ``order``.
 
@@ -37,20 +46,12 @@ def over_earlier_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str],
     ranges of (group, order): each range is windowed by itself, and then merged with what the
     ranges before it add up to.
     """
-
-    def earlier(partition: Sequence[str], sequence: Sequence[str]):
-        return Window.partitionBy(*partition).orderBy(*sequence).rowsBetween(Window.unboundedPreceding, -1)
-
-    def windowed(frame: DataFrame, partition: Sequence[str]) -> DataFrame:
-        window = earlier(partition, order)
-        return frame.withColumns({name: total.aggregate(total.value).over(window) for name, total in totals.items()})
-
     if fits_one_task(rows):
-        return windowed(rows, by)
+        return _windowed(rows, by, order, totals)
 
     # Range bounds are sampled anew on every execution, so the blocks must be fixed before reuse.
     blocks = materialize(rows.repartitionByRange(*by, *order).withColumn(_BLOCK, F.spark_partition_id()))
-    before = earlier(by, [_BLOCK])
+    before = _earlier(by, [_BLOCK])
     carries = [total.aggregate(F.col(name)).over(before).alias(name) for name, total in totals.items()]
     # Only the first group of a block can have begun in an earlier one: at most one row per block.
     carried = (
@@ -63,7 +64,7 @@ def over_earlier_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str],
     )
     one_block_each = blocks.repartitionById(shuffle_partitions(rows.sparkSession), _BLOCK)
     return (
-        windowed(one_block_each, [*by, _BLOCK])
+        _windowed(one_block_each, [*by, _BLOCK], order, totals)
         .withColumn("_place", F.struct(*by, _BLOCK))
         .join(F.broadcast(carried), "_place", "left")
         .withColumns({name: total.merge(F.col(name), F.col("_carried")[name]) for name, total in totals.items()})
@@ -71,6 +72,17 @@ def over_earlier_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str],
     )
 
 
+def over_earlier_stored_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], **totals: Total) -> DataFrame:
+    """``over_earlier_rows`` for rows that are cheaper to read again than to move.
+
+    A sketch looks for hot groups, and only those are cut into ranges; all others are shuffled once.
+    """
+    group = F.xxhash64(*by)
+    hot = [] if fits_one_task(rows) else list(hot_values(rows, group))
+    ordinary = _windowed(rows.filter(~group.isin(hot)), by, order, totals)
+    return ordinary.union(over_earlier_rows(rows.filter(group.isin(hot)), by, order, **totals)) if hot else ordinary
+
+
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1, as a bigint."""
     counted = over_earlier_rows(rows, by, order, **{name: sum_of(F.lit(1))})

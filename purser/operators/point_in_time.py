@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from purser.operators.csv_records import tagged_records
 from purser.operators.features import joined_row_features
-from purser.operators.ordered import greatest_of, over_earlier_rows
+from purser.operators.ordered import greatest_of, over_earlier_stored_rows
 from purser.operators.skew import lookup
 from purser.schemas import DEMOGRAPHICS, FEATURE_COLUMNS, PASSENGER_FEEDS, PASSENGER_ROLES, TICKETS
 from purser.sources.scratch import materialize
@@ -29,7 +29,7 @@ def features_as_of(events: DataFrame, at: str, loaded: Sequence[DataFrame], line
     asked = asked.withColumn("is_event", F.lit(True))
     timeline = materialize(arrivals.unionByName(asked, allowMissingColumns=True))
     newest = {f"newest_{feed.name}": greatest_of(F.col(feed.name)) for feed in PASSENGER_FEEDS}
-    rows = materialize(over_earlier_rows(timeline, [_KEY], ["instant", "is_event"], **newest).filter("is_event"))
+    rows = materialize(over_earlier_stored_rows(timeline, [_KEY], ["instant", "is_event"], **newest).filter("is_event"))
 
     like, found = rows, F.col(f"newest_{TICKETS.name}").isNotNull() | F.col(f"loaded_{TICKETS.name}").isNotNull()
     for feed, source in zip(PASSENGER_FEEDS, loaded):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from purser.operators.ordered import greatest_of, over_earlier_rows, sum_of
+from purser.operators.ordered import greatest_of, over_earlier_rows, over_earlier_stored_rows, sum_of
 from purser.operators.skew import hot_values, left_join_all, lookup
 from purser.session import session_settings
 from tests.support import assert_same_rows, frame
@@ -71,12 +71,13 @@ def test_a_key_may_be_hot_in_any_table_of_the_feature_join(spark, hot):
     assert busiest_share(joined) < 0.5
 
 
-def test_running_totals_carry_over_the_blocks_of_a_huge_group(spark):
+@pytest.mark.parametrize("running", [over_earlier_rows, over_earlier_stored_rows])
+def test_running_totals_carry_over_the_blocks_of_a_huge_group(spark, running):
     draw = random.Random(5)
     groups = ["huge"] * 6 + ["a", "z", None]
     values = [(draw.choice(groups), place, draw.choice([None, draw.randrange(1000)])) for place in range(400)]
     rows = frame(spark, "grp string, place int, value int", values)
     earlier = Window.partitionBy("grp").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    totals = over_earlier_rows(rows, ["grp"], ["place"], top=greatest_of(F.col("value")), total=sum_of(F.col("value")))
+    totals = running(rows, ["grp"], ["place"], top=greatest_of(F.col("value")), total=sum_of(F.col("value")))
     assert_same_rows(totals, rows.select("*", F.max("value").over(earlier), F.sum("value").over(earlier)))
     assert busiest_share(totals) < 0.25
