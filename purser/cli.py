@@ -16,11 +16,13 @@ from purser.plans import release
 from purser.plans.end_to_end import train_then_score
 from purser.plans.features import create_features_from_folders, quarantine_lines
 from purser.plans.history import HISTORY_TABLE, ScoringHistory, days_between
+from purser.plans.retraining import retrain_on_drift
 from purser.plans.runs import DEFAULT_EXPERIMENT
 from purser.plans.scoring import score_production
 from purser.plans.training import TrainingJob, train_and_promote
 from purser.plans.tuning import adaptive_search, grid_search
 from purser.queries import features, monitoring, preprocessing, registry, runs, scoring, streams, training
+from purser.queries.inputs import passenger_sources
 from purser.schemas import FEATURE_TABLE, MAIN_MODEL, PASSENGER_FEEDS, PREDICTIONS_TABLE
 from purser.session import start_session
 from purser.sources.csv_files import read_delivered_lines
@@ -66,6 +68,13 @@ def train_and_score(store: Registry, options: argparse.Namespace) -> None:
     train_then_score(store, options.run_key, feed_tables(lines), job, options.table, options.predictions_table)
 
 
+def refresh(store: Registry, options: argparse.Namespace) -> DataFrame:
+    """Merge new CSV files into the feature table, retrain if they have drifted, and score again."""
+    lines, job = read_delivered_lines(store.spark, _folders(options)), _training_job(options, compare=True)
+    loaded, tables = passenger_sources(store.spark, options.loaded), (options.table, options.predictions_table)
+    return retrain_on_drift(store, options.run_key, loaded, lines, options.threshold, job, *tables)
+
+
 def score_day(store: Registry, options: argparse.Namespace) -> None:
     """Add one day's predictions to the history, replacing any earlier attempt at that day."""
     history = ScoringHistory(store, options.model, options.history_table)
@@ -180,6 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(score, table, model, output)
     sub.add_argument("--check", action="store_true", help="fail unless the written table holds rows")
     command(train_and_score, feeds, table, model, metric, run_key, fit, output)
+    sub = command(refresh, feeds, table, model, metric, run_key, fit, output)
+    sub.add_argument("--loaded", required=True, help="the folder of the source tables that the table was built from")
+    sub.add_argument("--threshold", type=float, default=0.2, help="the stability index at which to retrain")
     sub = command(score_day, table, model, history)
     sub.add_argument("--date", type=date.fromisoformat, required=True)
     sub.add_argument("--only-unscored", action="store_true", help="add only passengers who never had a class")

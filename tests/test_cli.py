@@ -51,6 +51,13 @@ def test_following_folders_picks_up_only_new_files(deliver, run, warehouse):
     assert rows_of(features.filter("passenger_id = '0'").select("fare", "sex")) == [(99.0, "male")]
 
 
+def test_refreshing_merges_and_rescores(deliver, run, warehouse, small_tables):
+    run(f"query build_feature_table {small_tables} --into {FEATURE_TABLE}")
+    deliver(TICKETS, "second.csv", ["newcomer,RB 1,99,,V,1,0"])
+    run(f"--snapshot {small_tables} refresh {{feeds}} --loaded {small_tables} --run-key monday --threshold 1000")
+    assert warehouse.read(PREDICTIONS_TABLE).filter("passenger_id = 'newcomer'").count() == 1
+
+
 def test_a_query_can_be_stored(run, warehouse, small_tables):
     run(f"query source_key_audit {small_tables} --into audit")
     assert warehouse.read("audit").count() == 3
