@@ -28,7 +28,8 @@ REMOVED = "[REDACTED]"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, replacement: string>>"
 _HITS = "array<struct<term: bigint, general: bigint, general_text: string, start: bigint, end: bigint>>"
-_MAX_FILTER_BITS = 2**27
+_MAX_FILTER_BYTES = 2**24
+_PROBE_SHIFTS = (0, 16, 32)
 
 
 @dataclass(frozen=True)
@@ -145,18 +146,23 @@ def _term_spans(texts: DataFrame, unsafe: DataFrame, disclosure: Disclosure) ->
 
 
 def _term_filter(terms: DataFrame) -> Broadcast:
-    """A bit per hashed ``term``, in 16 MB at most. It only spares work: what passes is joined with the real terms."""
-    n_bytes = min(4 * terms.count() + 1, _MAX_FILTER_BITS // 8)
-    bit = F.pmod("term", F.lit(8 * n_bytes))
-    cells = terms.groupBy(F.shiftright(bit, 3).alias("at")).agg(F.bit_or(F.pow(2, bit % 8).cast("smallint")).alias("bits"))
-    bitmap, filled = np.zeros(n_bytes, np.uint8), cells.select(F.col("at").cast("int"), "bits").toArrow()
-    bitmap[filled["at"].to_numpy()] = filled["bits"].to_numpy()
+    """A Bloom filter of each ``term``, in 16 MB at most. It only spares work: what passes is joined with the terms."""
+    n_bytes = min(64 * terms.count() + 1, _MAX_FILTER_BYTES)
+    probes = F.array(*[F.pmod(F.shiftright("term", shift), F.lit(8 * n_bytes)) for shift in _PROBE_SHIFTS])
+    bit = F.col("bit")
+    cells = terms.select(F.explode(probes).alias("bit")).groupBy(F.shiftright(bit, 3).cast("int").alias("at"))
+    bitmap, filled = np.zeros(n_bytes, np.uint8), cells.agg(F.bit_or(F.pow(2, bit % 8).cast("smallint"))).toArrow()
+    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
     return terms.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def _may_hold(term_filter: Broadcast, terms: np.ndarray) -> np.ndarray:
-    bit = terms % (8 * len(term_filter.value))
-    return term_filter.value[bit >> 3] >> (bit & 7) & 1 == 1
+    """The positions of the terms that pass the filter."""
+    passing = np.arange(len(terms))
+    for shift in _PROBE_SHIFTS:
+        bit = (terms[passing] >> shift) % (8 * len(term_filter.value))
+        passing = passing[term_filter.value[bit >> 3] >> (bit & 7) & 1 == 1]
+    return passing
 
 
 def _mention_spans(detectors: Sequence[Detector], texts: pa.Array) -> pa.Array:
@@ -205,7 +211,7 @@ def _contexts(disclosure: Disclosure, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _term_counts(wanted: Broadcast, detectors: Sequence[Detector], batch: pa.RecordBatch) -> pa.RecordBatch:
     terms = _Terms(batch["text"], detectors)
-    chosen = np.flatnonzero(_may_hold(wanted, terms.exact) | (terms.general != terms.exact))
+    chosen = np.append(_may_hold(wanted, terms.exact), np.flatnonzero(terms.general != terms.exact))
     _, found = terms.both_forms(terms.words.rows[chosen], chosen)
     distinct, counts = np.unique(found[_may_hold(wanted, found)], return_counts=True)
     return pa.record_batch({"term": distinct, "n_with_term": counts})
@@ -213,7 +219,8 @@ def _term_counts(wanted: Broadcast, detectors: Sequence[Detector], batch: pa.Rec
 
 def _term_hits(wanted: Broadcast, detectors: Sequence[Detector], texts: pa.Array) -> pa.Array:
     terms = _Terms(texts, detectors)
-    words, chosen = terms.words, np.flatnonzero(_may_hold(wanted, terms.exact) & terms.free)
+    words, chosen = terms.words, _may_hold(wanted, terms.exact)
+    chosen = chosen[terms.free[chosen]]
     rows, starts, ends = words.rows[chosen], words.starts[chosen], words.ends[chosen]
     general = [terms.general_data[start:end].decode(errors="replace") for start, end in zip(starts, ends)]
     fields = {
