@@ -4,7 +4,7 @@ A source that is to give 1.4 times its size takes each document once, and once m
 0.4. Drawing those extra copies independently would miss the target. Instead, two undecided documents
 at a time trade probability, at random and keeping their expected words, until one is in or out
 (Deville and Tillé, 1998). A bounded group is left with one undecided document, which meets those of
-other groups on the next level of a tree.
+other groups on the next level of a tree. The last one is rounded off, and others make up for it.
 """
 
 from collections.abc import Callable, Sequence
@@ -113,10 +113,12 @@ def _round_group(level: int) -> Callable[[pa.Table], pa.Table]:
     def rounded(group: pa.Table) -> pa.Table:
         # Large documents meet first, while small ones are still there to make up for them.
         group = group.sort_by([("words", "descending"), ("draw", "ascending")])
+        before, sizes = group["chance"].to_numpy(), group["words"].to_numpy()
         coins = mix(group["draw"].to_numpy() ^ level) / 2.0**64
-        chances = np.array(pivotal_rounding(group["chance"].to_pylist(), group["words"].to_pylist(), coins.tolist()))
+        chances = np.array(pivotal_rounding(before.tolist(), sizes.tolist(), coins.tolist()))
         if group["n_groups"][0].as_py() == 1:
-            chances = np.rint(chances)
+            undecided = np.flatnonzero(before > 0)
+            chances = round_off(chances, sizes, undecided[np.argsort(group["draw"].to_numpy()[undecided])])
         changed = {"copies": group["copies"].to_numpy() + (chances == 1), "chance": chances % 1}
         return pa.table({name: changed.get(name, group[name]) for name in group.column_names}, group.schema)
 
@@ -138,3 +140,17 @@ def pivotal_rounding(chances: Sequence[float], sizes: Sequence[int], coins: Sequ
             chances[giver] = min(max(total - sizes[gainer], 0) / sizes[giver], 1.0)
         held = next((unit for unit in (held, new) if unit is not None and 0 < chances[unit] < 1), None)
     return chances
+
+
+def round_off(chances: np.ndarray, sizes: np.ndarray, switchable: np.ndarray) -> np.ndarray:
+    """Round what is left to the nearer end, then switch units in or out, in the given order, where that misses by less.
+
+    The one left undecided is often a very long document. Only these switches depart from the exact chances.
+    """
+    taken = np.rint(chances)
+    miss = (taken - chances) @ sizes
+    for unit in switchable:
+        change = sizes[unit] * (1 - 2 * taken[unit])
+        if abs(miss + change) < abs(miss):
+            taken[unit], miss = 1 - taken[unit], miss + change
+    return taken

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from purser.llm import queries
-from purser.llm.mixing import pivotal_rounding, plan_mix, rotating_weights, take_copies
+from purser.llm.mixing import pivotal_rounding, plan_mix, rotating_weights, round_off, take_copies
 from tests.llm.texts import ODD_TEXTS, stored, words_of
 from tests.support import frame, rows_of
 
@@ -46,6 +46,12 @@ def test_pivotal_rounding_keeps_every_mean_and_the_total():
     assert outcomes.mean(axis=0) == pytest.approx(chances, abs=0.015)
 
 
+def test_small_documents_make_up_for_a_long_one_left_undecided():
+    chances, sizes = np.array([0.4, *[0.0] * 50, 1.0]), np.array([1000, *[10] * 51])
+    taken = round_off(chances, sizes, np.arange(1, 52))
+    assert set(taken) == {0, 1} and taken @ sizes == chances @ sizes
+
+
 def test_a_deep_tree_meets_the_targets_whatever_the_partitions(spark, as_if_large):
     draw, sources = random.Random(0), ["hot"] * 12 + ["a", "B", "\uffff", "😀", None] * 2 + ["rare"]
     rows = [(doc_id, draw.choice(sources), "w " * draw.randint(0, 30)) for doc_id in range(1500)]
