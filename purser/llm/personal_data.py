@@ -78,7 +78,7 @@ class _Terms:
 
 
 def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure(), text: str = "text") -> DataFrame:
-    """Add each whole text's ``spans``: ``kind``, ``start``, ``end`` (code points, the end excluded) and ``replacement``.
+    """Add each whole text's ``spans``: ``kind``, ``start``, ``end`` (code points, end excluded) and ``replacement``.
 
     They are ordered by detector and then by start, with the revealing terms (kind 'term') last. Null and empty
     texts have none. Ids play no part, so null ids and repeated rows need no care; no rows give no rows.
@@ -122,13 +122,11 @@ def revealing_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
     n_elsewhere = F.col("n_with_term") - F.col("n_docs") + 1
     entity_given_term = F.col("n_families") / (F.col("n_families") + n_elsewhere)
     mutual_information = F.log(entity_given_term) + F.col("information")
-    return (
-        pairs.join(entities, "entity")
-        .join(frequencies, "term")
-        .groupBy("term")
-        .agg(F.max(F.try_divide(mutual_information, "information")).alias("share"))
-        .filter(F.col("share") >= disclosure.max_share)
-    )
+    share = F.try_divide(mutual_information, "information").alias("share")
+    shares = pairs.join(entities, "entity").join(frequencies, "term").select("term", share)
+    # Stored before it is grouped by term, the join may split a word that stands near countless entities.
+    unsafe = materialize(shares.filter(F.col("share") >= disclosure.max_share))
+    return unsafe.groupBy("term").agg(F.max("share").alias("share"))
 
 
 def _text_key(text: Column) -> Column:
@@ -138,10 +136,12 @@ def _text_key(text: Column) -> Column:
 def _term_spans(texts: DataFrame, unsafe: DataFrame, disclosure: Disclosure) -> DataFrame:
     """The ``spans`` of the unsafe terms in each distinct text that has any."""
     find = text_udf(partial(_term_hits, _term_filter(unsafe), disclosure.detectors), _HITS)
-    hits = texts.select(_text_key(F.col("text")).alias("key"), find("text").alias("hits")).select("key", F.inline("hits"))
+    found = texts.select(_text_key(F.col("text")).alias("key"), find("text").alias("hits"))
+    hits = found.select("key", F.inline("hits")).distinct()
     also_unsafe = unsafe.select(F.col("term").alias("general"), F.lit(REMOVED).alias("removed"))
-    judged = hits.distinct().join(unsafe.select("term"), "term").join(also_unsafe, "general", "left")
-    span = F.struct(F.lit("term").alias("kind"), "start", "end", F.coalesce("removed", "general_text").alias("replacement"))
+    judged = hits.join(unsafe.select("term"), "term").join(also_unsafe, "general", "left")
+    replacement = F.coalesce("removed", "general_text").alias("replacement")
+    span = F.struct(F.lit("term").alias("kind"), "start", "end", replacement)
     return judged.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
@@ -186,12 +186,10 @@ def _contexts(disclosure: Disclosure, batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = batch["text"].take(suspect_rows(batch["text"], disclosure.detectors))
     terms = _Terms(texts, disclosure.detectors)
     words, known = terms.words, {}
-    for mention in terms.mentions:
-        known.setdefault((mention.row, mention.detector.placeholder.encode() + mention.identity), len(known))
+    names = [(mention.row, mention.detector.placeholder.encode() + mention.identity) for mention in terms.mentions]
+    numbers = np.array([known.setdefault(name, len(known)) for name in names], np.int64)
     rows = np.array([row for row, _ in known], np.int64)
     entities = np.frombuffer(b"".join(blake2b(name, digest_size=8).digest() for _, name in known), np.int64)
-    numbers = [known[mention.row, mention.detector.placeholder.encode() + mention.identity] for mention in terms.mentions]
-    numbers = np.array(numbers, np.int64)
 
     firsts = np.maximum(terms.firsts - disclosure.window, words.bounds[rows[numbers]])
     limits = np.minimum(terms.limits + disclosure.window, words.bounds[rows[numbers] + 1])
