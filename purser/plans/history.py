@@ -82,8 +82,11 @@ class ScoringHistory:
         """
         done = self._classes().filter(F.col("batch_date").isin(list(schedule))).select("batch_date").distinct()
         missed = sorted(set(schedule) - {row.batch_date for row in done.collect()})
-        stored = with_artifacts(self._live_on(missed), self.registry["model_artifacts"]).drop("run_id")
+        # A version walks its trees once, however many of the days it was live on.
+        live = self._live_on(missed).groupBy("version_no", "run_id").agg(F.collect_list("batch_date").alias("days"))
+        stored = with_artifacts(live, self.registry["model_artifacts"]).drop("run_id")
         scored = score_stored_models(features, stored, [self.roles.key], self.roles)
+        scored = scored.withColumn("batch_date", F.explode("days"))
         self.warehouse.replace_partitions(scored.select(*self._columns), self.table, "batch_date")
         return self._classes().filter(F.col("batch_date").isin(missed))
 

@@ -10,6 +10,7 @@ from purser.operators.preprocessing import Preprocessor, binary_feature, impute_
 from purser.operators.validation import learning_rows
 from purser.queries.inputs import delivered_features, loaded_features
 from purser.schemas import PASSENGER_ROLES as ROLES
+from purser.sources.scratch import materialize
 from purser.sources.warehouse import Warehouse
 
 
@@ -44,7 +45,8 @@ def one_hot_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The input vector of every feature row, in sparse form."""
-    return _fit(spark, folder).encode(loaded_features(spark, folder), [ROLES.key]).drop("n_unseen")
+    features = materialize(loaded_features(spark, folder).select(ROLES.key, *ROLES.inputs, ROLES.label))
+    return Preprocessor.fit(labelled(features), ROLES).encode(features, [ROLES.key]).drop("n_unseen")
 
 
 def encode_new_arrivals(spark: SparkSession, folder: str) -> DataFrame:

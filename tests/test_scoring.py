@@ -160,6 +160,14 @@ def test_models_beyond_one_pass_are_all_scored(spark, released, monkeypatch):
     assert rows_of(score_all_models(released, passengers(spark, "1"))) == expected
 
 
+def test_catching_up_replaces_the_unusable_rows_of_a_missed_day(spark, released):
+    days, history = [date(2025, 6, 4), date(2025, 6, 5)], ScoringHistory(released)
+    leftovers = [(MAIN_MODEL, 1, days[0], 1, "1", NAN), (MAIN_MODEL, 1, days[0], 1, "2", None)]
+    history.start_from_log(frame(spark, "prediction_log", leftovers))
+    history.score_missed_days(passengers(spark, "1"), days)
+    assert rows_of(history.read()) == [(day, 2, "1", 1.0) for day in days]
+
+
 def test_history_jobs_can_all_be_repeated(spark, released):
     june = [date(2025, 6, day) for day in range(1, 6)]
     history = ScoringHistory(released)
