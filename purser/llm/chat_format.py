@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from purser.operators.ordered import greatest_of, over_earlier_rows, sum_of
+from purser.operators.ordered import greatest_of, over_earlier_stored_rows, sum_of
 
 START = "(start)"
 ROLE, TEXT = "{role}", "{text}"
@@ -97,7 +97,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
     )
     order = ["unnumbered", "turn", "role"]
     totals = {"previous": greatest_of(F.struct(*order)), "position": sum_of(F.lit(1))}
-    rows = over_earlier_rows(rows, ["conv_id"], [*order, "text"], **totals)
+    rows = over_earlier_stored_rows(rows, ["conv_id"], [*order, "text"], **totals)
 
     role, state = F.col("role"), F.coalesce("previous.role", F.lit(START))
     allowed = _by_role(template, role, lambda rules: state.isin(*rules.follows))
