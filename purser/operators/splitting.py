@@ -59,23 +59,26 @@ def _draw_tickets(rows: DataFrame, seed: int) -> tuple[DataFrame, int]:
 
 
 def _part_number(drawn: DataFrame, n_rows: int, ends: Sequence[int]) -> Column:
-    """The number, from 1, of the part that a row falls into when parts end at these ranks."""
-    tickets = drawn.select(_TICKET)
-    passed = [
-        (F.col(_TICKET) > _ticket_at(tickets, n_rows, rank)).cast("int") if rank else F.lit(1) for rank in ends
-    ]
-    return sum(passed, F.lit(1))
+    """The number, from 1, of the part that a row falls into when parts end at these ascending ranks."""
+    ranks = [rank for rank in ends if rank]
+    last_tickets = _tickets_at(drawn.select(_TICKET), n_rows, ranks) if ranks else []
+    n_empty = len(ends) - len(ranks)
+    return sum(((F.col(_TICKET) > ticket).cast("int") for ticket in last_tickets), F.lit(1 + n_empty))
 
 
-def _ticket_at(tickets: DataFrame, n_rows: int, rank: int) -> int:
-    """The ticket at a rank from 1. Each pass narrows the search to one of 4,096 buckets."""
+def _tickets_at(tickets: DataFrame, n_rows: int, ranks: Sequence[int]) -> list[int]:
+    """The tickets at ascending ranks from 1. One scan narrows the search for each to one of 4,096 buckets."""
     for shift in range(64 - _HISTOGRAM_BITS, 0, -_HISTOGRAM_BITS):
-        if n_rows <= 2**_HISTOGRAM_BITS:
+        if n_rows <= len(ranks) * 2**_HISTOGRAM_BITS:
             break
         prefix = F.shiftright(_TICKET, shift)
-        for bucket, n_rows in sorted(tickets.groupBy(prefix).count().collect()):
-            if rank <= n_rows:
-                tickets = tickets.filter(prefix == bucket)
-                break
-            rank -= n_rows
-    return tickets.orderBy(_TICKET).take(rank)[-1][0]
+        buckets, ranks_left, n_passed, n_rows = [], [], 0, 0
+        for bucket, size in sorted(tickets.groupBy(prefix).count().collect()):
+            if inside := [rank - n_passed for rank in ranks if n_passed < rank <= n_passed + size]:
+                buckets.append(bucket)
+                ranks_left += [n_rows + rank for rank in inside]
+                n_rows += size
+            n_passed += size
+        tickets, ranks = tickets.filter(prefix.isin(buckets)), ranks_left
+    lowest = tickets.orderBy(_TICKET).take(ranks[-1])
+    return [lowest[rank - 1][0] for rank in ranks]

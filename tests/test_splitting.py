@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from purser.operators import splitting
 from purser.operators.splitting import deal_folds, holdout_split
 from purser.queries import preprocessing
 from purser.queries.features_sql import FEATURE_ROWS
@@ -44,6 +45,18 @@ def test_folds_differ_by_at_most_one_row(spark, n_rows, expected):
     assert sorted(sizes(deal_folds(spark.range(n_rows)), "fold_no").values()) == expected
 
 
+def test_all_fold_boundaries_are_found_by_the_same_scans(spark, monkeypatch):
+    monkeypatch.setattr(splitting, "_HISTOGRAM_BITS", 3)
+    rows, context, n_jobs = spark.range(1_003), spark.sparkContext, {}
+    for n_folds in (2, 10):
+        context.setLocalProperty("spark.jobGroup.id", f"{n_folds} folds")
+        folds = deal_folds(rows, n_folds)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        n_jobs[n_folds] = len(context.statusTracker().getJobIdsForGroup(f"{n_folds} folds"))
+    assert sorted(sizes(folds, "fold_no").values()) == [100] * 7 + [101] * 3
+    assert 0 < n_jobs[10] < 2 * n_jobs[2]
+
+
 def test_the_passenger_split_keeps_all_labelled_rows_and_looks_random(spark, dirty_tables):
     split = preprocessing.holdout_split(spark, dirty_tables).toArrow()
     labelled = f"SELECT passenger_id, pclass, survived FROM ({FEATURE_ROWS}) WHERE survived IN (0, 1)"
