@@ -48,6 +48,21 @@ def tree_margins(forests: Sequence[Forest], inputs: Column, running: bool = Fals
     return margins(inputs)
 
 
+def chosen_tree_margin(forests: Sequence[Forest], position: Column, inputs: Column) -> Column:
+    """The margin of the forest at each row's ``position``, from 0. No row walks the trees of another."""
+
+    @F.arrow_udf("double")
+    def margin(positions: pa.Array, batch: pa.Array) -> pa.Array:
+        result = np.zeros(len(batch))
+        for at, (trees, fills) in enumerate(forests):
+            own = positions.to_numpy() == at
+            passes = tests_of(batch.filter(own))
+            result[own] = sum(_leaf_values(tree, fills, passes) for tree in trees)
+        return pa.array(result)
+
+    return margin(position, inputs)
+
+
 def tests_of(batch: pa.StructArray) -> Callable[..., np.ndarray]:
     """A function that tells which rows of a batch of inputs pass a node's test, and remembers the answer."""
 

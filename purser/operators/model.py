@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.values import as_category, as_number
-from purser.functions.vectorized import Forest, tree_margins
+from purser.functions.vectorized import Forest, chosen_tree_margin, tree_margins
 from purser.schemas import NODES, PASSENGER_ROLES, Roles
 from purser.sources.datasets import small_frame
 
@@ -99,6 +99,11 @@ def margins(models: Sequence[TreeModel], running: bool = False) -> Column:
     return tree_margins([model.forest for model in models], tested_inputs(models), running)
 
 
+def chosen_margin(models: Sequence[TreeModel], position: Column) -> Column:
+    """The margin of just the model at each row's ``position``, from 0."""
+    return chosen_tree_margin([model.forest for model in models], position, tested_inputs(models))
+
+
 def tested_inputs(models: Sequence[TreeModel]) -> Column:
     """A struct of the feature columns that these models test, as categories and numbers."""
     inputs = {name: as_category(F.col(name)) for model in models for name in model.categories}

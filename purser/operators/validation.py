@@ -13,7 +13,7 @@ from purser.operators.boosting import TrainingSet, TreeSettings
 from purser.operators.diagnostics import staged_metrics
 from purser.operators.features import count_cells, labelled
 from purser.operators.metrics import add_weighted_scores
-from purser.operators.model import TreeModel, class_of, margins
+from purser.operators.model import TreeModel, chosen_margin, class_of, margins
 from purser.operators.scoring import score
 from purser.operators.splitting import deal_folds, holdout_split
 from purser.schemas import PASSENGER_ROLES, Roles
@@ -101,7 +101,7 @@ def cross_validate(
         return TrainingSet(cells.filter(F.col("fold_no") != fold_no), roles).fit(settings)
 
     models = concurrently(rows.sparkSession, [partial(fit_without, fold_no) for fold_no in range(1, n_folds + 1)])
-    return rows.withColumn("predictions", class_of(F.element_at(margins(models), F.col("fold_no"))))
+    return rows.withColumn("predictions", class_of(chosen_margin(models, F.col("fold_no") - 1)))
 
 
 def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, int]:

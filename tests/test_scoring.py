@@ -5,10 +5,11 @@ from itertools import combinations, product
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from purser.operators import scoring
 from purser.operators.diagnostics import explain_predictions, permutation_importance
-from purser.operators.model import Node, TreeModel, margins
+from purser.operators.model import Node, TreeModel, chosen_margin, margins
 from purser.operators.scoring import score, score_with_udf
 from purser.plans.history import ScoringHistory, compact_log, days_between, update_latest
 from purser.plans.scoring import load_production, score_all_models, score_production
@@ -56,6 +57,14 @@ def random_model(seed: int, fill: float) -> TreeModel:
     return TreeModel({no: tree(1) for no in range(1, 6)}, {"age": fill})
 
 
+def test_a_chosen_margin_is_that_of_the_rows_own_model(spark):
+    unused = random_model(3, fill=0.0)
+    models = [random_model(1, fill=5.0), TreeModel({1: {1: Node(leaf_value=0.5)}}, {}), random_model(2, 13.0), unused]
+    position = F.col("id") % 3
+    both = frame(spark, SCHEMA, ODD_ROWS).select(chosen_margin(models, position), margins(models)[position]).collect()
+    assert all(chosen == expected for chosen, expected in both) and len(set(both)) > 3
+
+
 def test_margins_equal_a_walk_node_by_node(spark):
     models = [random_model(1, fill=5.0), random_model(2, fill=13.0), TreeModel({1: {1: Node(leaf_value=0.0)}}, {})]
     rows = frame(spark, SCHEMA, ODD_ROWS)
