@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from purser.sources.scratch import materialize
+
 # About 100 MB as a hash table on each executor.
 MAX_BROADCAST_IDS = 4_000_000
 
@@ -41,6 +43,22 @@ def having_ids(rows: DataFrame, table: DataFrame, column: str = "doc_id") -> Dat
     return rows.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, column, "semi")
 
 
+def once_each(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """One of each set of rows that are equal in ``doc_id`` and ``text``, the same on every run.
+
+    ``ids`` is a cheap source of all the rows' ids, repeats included. Only rows with a repeated id are
+    regrouped, and each task merges its copies before they are shuffled.
+    """
+    repeated = materialize(ids.groupBy(F.struct("doc_id").alias("key")).count().filter("count > 1"))
+    if repeated.isEmpty():
+        return docs
+    is_single, row = spare_name(docs, "_is_single"), F.struct(*docs.columns)
+    marked = attach(docs, F.struct("doc_id"), repeated, lambda found: {is_single: found.isNull()})
+    copies = marked.filter(~F.col(is_single)).groupBy("doc_id", F.sha2("text", 256))
+    chosen = copies.agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")).select("row.*")
+    return marked.filter(is_single).drop(is_single).unionByName(chosen)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` as one expression in which the value is evaluated once, even inside lambdas."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from purser.llm.components import connected_components
-from purser.llm.frames import attach, having_ids
+from purser.llm.frames import attach, having_ids, keeping_columns, once_each
 from purser.llm.minhash import DOCUMENT_WEIGHT, SKETCH, Similarity
 from purser.llm.words import text_udf
 from purser.sources.scratch import materialize, materialize_steps
@@ -42,6 +42,19 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     return attach(docs, F.col("doc_id"), groups, fields)
 
 
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows that ``group_near_duplicates`` keeps, with just their own columns, whatever those are called.
+
+    Of rows that are equal in id and text, nulls included, one stays, the same on every run.
+    """
+
+    def kept_once(rows: DataFrame) -> DataFrame:
+        kept = group_near_duplicates(rows, similarity).filter("kept").select(*rows.columns)
+        return once_each(kept, rows.select("doc_id"))
+
+    return keeping_columns(docs, kept_once)
+
+
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketch = text_udf(similarity.sketches, SKETCH)("text")
     sketched = texts.withColumns({"text_hash": F.xxhash64("text"), "sketch": sketch})

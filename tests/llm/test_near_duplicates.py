@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from purser.llm import queries
+from purser.llm import frames, queries
 from purser.llm.components import connected_components
 from purser.llm.minhash import Similarity
-from purser.llm.near_duplicates import group_near_duplicates
+from purser.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.texts import (
     ODD_TEXTS,
     by_id,
@@ -55,6 +55,20 @@ def test_groups_equal_those_of_all_pairs_in_a_crowded_corpus(spark, as_if_large)
     assert all(row["n_shingles"] == len(shingles_of(texts[doc_id])) for doc_id, row in grouped.items())
 
 
+def test_a_row_that_is_stored_twice_stays_once(spark, monkeypatch):
+    # As on a large corpus, the ids of the documents to compare are joined without a broadcast hint.
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 0)
+    texts = [" ".join(prose(seed, 30)) for seed in range(4)]
+    once = [(1, texts[0]), (3, texts[1]), (3, texts[2]), (4, None), (None, texts[3]), (5, "")]
+    rows = [(*pair, note) for pair in [*once, (2, texts[0])] for note in ("a", "b", None)] + [(6, "alone", "a")]
+    docs = frame(spark, "doc_id bigint, text string, kept string", rows)
+    kept = drop_near_duplicates(docs.repartition(3)).collect()
+    assert len(kept) == 7 and {row[:2] for row in kept} == {*once, (6, "alone")}
+    assert set(kept) <= set(rows)
+    again = frames.once_each(docs.toDF("doc_id", "text", "_column_2").orderBy("_column_2"), docs.select("doc_id"))
+    assert set(kept) < set(again.collect())
+
+
 def test_the_trees_reach_their_recall_at_the_threshold():
     similarity, depth, n_pairs = Similarity(percent=80, recall=0.9), 12, 400
     texts = [" ".join(prose(seed, 104)[:length]) for seed in range(n_pairs) for length in (104, 84)]
