@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from purser.llm.decontamination import find_contamination
 from purser.llm.frames import keeping_columns
 from purser.llm.mixing import plan_mix, rotating_weights, take_copies
-from purser.llm.near_duplicates import group_near_duplicates
+from purser.llm.near_duplicates import drop_near_duplicates
 from purser.llm.personal_data import sanitize
 from purser.llm.quality_classifier import score_quality
 from purser.llm.queries import MIN_QUALITY_SCORE, quality_model, read_table
@@ -29,8 +29,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates (five-word shingles, 80%), keep the document with the smallest id."""
-    return keeping_columns(docs, lambda rows: group_near_duplicates(rows).filter("kept"))
+    """Of each group of near duplicates (five-word shingles, 80%), keep the document with the smallest id, once."""
+    return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
