@@ -42,6 +42,7 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, folder):
         assert docs.dtypes == before.dtypes
         gone.append(by_id(before).keys() - by_id(docs).keys())
     assert gone == [{1, *range(100, 160, 2)}, {3, 4}, {5}, set()]
+    assert docs.count() == len(by_id(docs))
     expected = texts | {6: f"{clean(6)} [EMAIL]"}
     for doc_id, row in by_id(docs).items():
         assert tuple(row.values())[1:] == (expected[doc_id], row["source"], len(expected[doc_id]), "x", "y", "z")
