@@ -3,16 +3,19 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from purser.llm.words import Words, expand, mix, offsets_of, seen_before, shards
+from purser.llm.words import Words, as_lists, expand, mix, offsets_of, seen_before, shards
 
 N_TOKENS = 128
 DOCUMENT_WEIGHT = 250
 SKETCH = "struct<n_shingles: bigint, digest: binary, signature: binary>"
+_MAX_TREES = 200
+_FEW_SETS = 32
 
 
 @dataclass(frozen=True)
@@ -34,15 +37,28 @@ class Similarity:
         if not (0 < self.percent <= 100 and 0 < self.recall < 1):
             raise ValueError("percent must be from 1 to 100, and recall between 0 and 1")
 
-    def n_trees(self, depth: int) -> int:
-        """How many independent trees keep a pair at the threshold together down to a depth, at the wanted recall."""
+    @property
+    def min_agreement(self) -> float:
+        """Signatures that agree in fewer tokens are five standard deviations from the threshold."""
         share = self.percent / 100
+        return N_TOKENS * share - 5 * math.sqrt(N_TOKENS * share * (1 - share))
+
+    def n_trees(self, depth: int) -> int:
+        """How many trees keep a pair at the threshold together down to a depth, at the wanted recall.
+
+        All trees read one signature, so they are independent only given the number of tokens in which the pair
+        agrees, and the loss is averaged over that number. 0 means that trees cannot reach the recall at a fair cost.
+        """
+        share, agreeing = self.percent / 100, np.arange(N_TOKENS + 1)
+        ways = np.array([math.comb(N_TOKENS, n) for n in range(N_TOKENS + 1)], float)
+        chances = ways * share**agreeing * (1 - share) ** (N_TOKENS - agreeing)
         n_children, extra = divmod(1 / share, 1)
-        lost = 0.0
+        lost = np.zeros(len(agreeing))
         for _ in range(depth):
-            child_lost = 1 - share * (1 - lost)
+            child_lost = 1 - agreeing / N_TOKENS * (1 - lost)
             lost = child_lost**n_children * (1 - extra + extra * child_lost)
-        return math.ceil(math.log(1 - self.recall) / math.log(lost)) if lost else 1
+        lost[agreeing < self.min_agreement] = 1
+        return next((n for n in range(1, _MAX_TREES + 1) if chances @ lost**n <= 1 - self.recall), 0)
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles of each text, as its row and a 64-bit hash. A short text is one shingle."""
@@ -52,6 +68,11 @@ class Similarity:
         distinct = ~seen_before(rows, hashes)
         return rows[distinct], hashes[distinct]
 
+    def shingle_sets(self, texts: pa.Array) -> pa.Array:
+        """The ``shingles`` as a list per text."""
+        rows, hashes = self.shingles(texts)
+        return as_lists(rows, len(texts), pa.array(hashes.view(np.int64)))
+
     def sketches(self, texts: pa.Array) -> pa.Array:
         """A ``SKETCH`` per text: its set's size and 128-bit digest, and 16 bits of each minwise token."""
         rows, hashes = self.shingles(texts)
@@ -67,14 +88,13 @@ class Similarity:
         fields = [pa.array(sizes), _packed(digests), _packed(tokens)]
         return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "signature"])
 
-    def compare_all(self, docs: pa.Table) -> pa.Table:
+    def compare_all(self, docs: pa.Table, exactly: bool = False) -> pa.Table:
         """Compare a bounded group exhaustively, and name the smallest ``component`` id that each ``member`` reaches.
 
-        Signatures rule out the pairs that are five standard deviations from the threshold. The others are
-        judged on their full sets, unless they are connected already.
+        Unless asked to compare ``exactly``, signatures rule out the pairs below ``min_agreement``. The others
+        are judged on their full sets, unless they are connected already.
         """
-        docs, share = docs.sort_by("doc_id"), self.percent / 100
-        needed = N_TOKENS * share - 5 * math.sqrt(N_TOKENS * share * (1 - share))
+        docs, needed = docs.sort_by("doc_id"), 0 if exactly else self.min_agreement
         tokens, sets, component = _tokens(docs["signature"]), None, np.arange(len(docs))
         for new in range(1, len(docs)):
             agreement = (tokens[:new] == tokens[new]).sum(axis=1, dtype=np.uint8)
@@ -121,10 +141,33 @@ class _ShingleSets:
 
     def linked(self, one: int, others: np.ndarray) -> np.ndarray:
         """Those of the others whose similarity to the one reaches the threshold."""
+        shared = self._shared_by_index(one, others) if len(others) > _FEW_SETS else self._shared_by_scan(one, others)
+        return others[100 * shared >= self._percent * (self._sizes[one] + self._sizes[others] - shared)]
+
+    def _shared_by_scan(self, one: int, others: np.ndarray) -> np.ndarray:
         self._marked_by[self._shingles[self._starts[one] : self._starts[one + 1]]] = one
         owners, at = expand(self._starts[others], self._sizes[others])
-        shared = np.bincount(owners[self._marked_by[self._shingles[at]] == one], minlength=len(others))
-        return others[100 * shared >= self._percent * (self._sizes[one] + self._sizes[others] - shared)]
+        return np.bincount(owners[self._marked_by[self._shingles[at]] == one], minlength=len(others))
+
+    def _shared_by_index(self, one: int, others: np.ndarray) -> np.ndarray:
+        bits, starts, holders = self._index
+        own = self._shingles[self._starts[one] : self._starts[one + 1]]
+        _, at = expand(starts[own], starts[own + 1] - starts[own])
+        rare = np.bincount(holders[at], minlength=len(self._sizes))[others]
+        return rare + np.bitwise_count(bits[others] & bits[one]).sum(axis=1, dtype=np.int64)
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A row of bits per set for the common shingles, and for each other shingle a run of the sets that hold it."""
+        owners, counts = np.repeat(np.arange(len(self._sizes)), self._sizes), np.bincount(self._shingles)
+        is_common = counts > _FEW_SETS
+        common = is_common[self._shingles]
+        columns = (np.cumsum(is_common) - 1)[self._shingles[common]]
+        bits = np.zeros((len(self._sizes), is_common.sum() // 64 + 1), np.uint64)
+        cells = owners[common] * bits.shape[1] + columns // 64
+        np.add.at(bits.reshape(-1), cells, 1 << (columns % 64).astype(np.uint64))
+        holders = owners[~common][np.argsort(self._shingles[~common])]
+        return bits, offsets_of(np.where(is_common, 0, counts)), holders
 
 
 def _packed(matrix: np.ndarray) -> pa.Array:

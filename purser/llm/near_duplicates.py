@@ -1,10 +1,12 @@
 """Groups of near-duplicate documents, by a chosen-path similarity join (Christiani, Pagh and Sivertsen, 2018).
 
-Documents with equal shingle sets are merged first. The others descend independent random trees that
+Documents with equal shingle sets are merged first. The others descend random trees that
 branch on their minwise tokens. A small node is compared exhaustively in one task, which confirms links on
 the full sets and returns only which documents are connected. A large node is dealt into small blocks, each
 with its shortest document as the pivot. If that connects the whole node, it is finished, so a huge group
 of near copies costs little more than its size; otherwise the pivot leaves and the rest branch again.
+The trees end at the depth that their number is planned for. The documents of nodes that are still open there
+are joined exactly, by a prefix filter.
 """
 
 from collections.abc import Iterator
@@ -17,11 +19,12 @@ from pyspark.sql import functions as F
 from purser.llm.components import connected_components
 from purser.llm.frames import attach, having_ids, keeping_columns, once_each
 from purser.llm.minhash import DOCUMENT_WEIGHT, SKETCH, Similarity
+from purser.llm.prefix_filter import across_components, around_pivots, open_groups, prefixes
 from purser.llm.words import text_udf
 from purser.sources.scratch import materialize, materialize_steps
 
-_ROOT_LEVELS = 4
-_LEVELS_PER_PASS = 8
+_LEVELS_BY_PASS = (4, 8)
+_LINKS = "member bigint, component bigint"
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -71,19 +74,17 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``connected_components`` of the documents that stand for distinct sets."""
+    n_trees = similarity.n_trees(sum(_LEVELS_BY_PASS))
+    if not n_trees:
+        return _link_exactly(sets.drop("digest"), texts, sets.sparkSession.createDataFrame([], _LINKS), similarity)
 
-    def compare_all(bundle: pa.Table) -> pa.Table:
-        return similarity.compare_all(bundle)
-
-    n_trees = similarity.n_trees(_ROOT_LEVELS + _LEVELS_PER_PASS)
     roots = F.array(*[F.xxhash64(F.lit(similarity.seed), F.lit(tree)) for tree in range(n_trees)])
-    docs, levels, components = sets.drop("digest").withColumn("nodes", roots), _ROOT_LEVELS, None
-    while True:
+    docs, components = sets.drop("digest").withColumn("nodes", roots), None
+    for levels in _LEVELS_BY_PASS:
         members = materialize_steps(sets.sparkSession, partial(_shared_nodes, docs, levels, similarity))
         # Only documents that share a node are read from here on, and fewer with every pass.
         texts = _with_bundles(docs.drop("nodes"), texts, members)
-        bundles = texts.select(F.explode("bundles").alias("bundle"), "doc_id", "signature", "text").groupBy("bundle")
-        links = bundles.applyInArrow(compare_all, "member bigint, component bigint")
+        links = _links(texts, similarity, exactly=False)
         components = connected_components(links if components is None else links.union(components))
 
         crowded = members.filter("n_blocks > 1 AND doc_id != pivot")
@@ -92,7 +93,31 @@ def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         docs = materialize(texts.drop("bundles", "text").join(_open_paths(crowded, components), "doc_id"))
         if docs.isEmpty():
             return components
-        levels = _LEVELS_PER_PASS
+    return _link_exactly(docs.drop("nodes"), texts, components, similarity)
+
+
+def _link_exactly(docs: DataFrame, texts: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components after adding every link between these documents."""
+    spark, docs = docs.sparkSession, _with_texts(docs, texts)
+    entries = materialize_steps(spark, partial(prefixes, docs, similarity))
+    for deal in (around_pivots, across_components):
+        members = materialize_steps(spark, partial(open_groups, _with_component(entries, components), similarity))
+        if members.isEmpty():
+            break
+        seats = deal(members, similarity).groupBy("doc_id").agg(F.collect_set("bundle").alias("bundles"))
+        links = _links(docs.join(seats, "doc_id"), similarity, exactly=True)
+        components = connected_components(links.union(components))
+    return components
+
+
+def _links(docs: DataFrame, similarity: Similarity, exactly: bool) -> DataFrame:
+    """What connects the documents within each of their ``bundles``."""
+
+    def compare_all(bundle: pa.Table) -> pa.Table:
+        return similarity.compare_all(bundle, exactly)
+
+    bundles = docs.select(F.explode("bundles").alias("bundle"), "doc_id", "signature", "text").groupBy("bundle")
+    return bundles.applyInArrow(compare_all, _LINKS)
 
 
 def _shared_nodes(docs: DataFrame, levels: int, similarity: Similarity) -> DataFrame:
@@ -125,9 +150,14 @@ def _with_bundles(docs: DataFrame, texts: DataFrame, members: DataFrame) -> Data
     blocks = F.when(F.col("doc_id") == F.col("pivot"), F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(own_block)
     bundle = F.xxhash64("pivot", "part", "block")
     seats = members.withColumn("block", F.explode(blocks)).groupBy("doc_id").agg(F.collect_set(bundle).alias("bundles"))
-    seated, identity = materialize(docs.join(seats, "doc_id")), ["doc_id", "text_hash"]
-    own_texts = having_ids(texts.select("doc_id", "text"), seated).withColumn("text_hash", F.xxhash64("text"))
-    return materialize(seated.join(own_texts, identity).dropDuplicates(identity))
+    return _with_texts(materialize(docs.join(seats, "doc_id")), texts)
+
+
+def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Stored documents, each with the text that stands for it."""
+    identity = ["doc_id", "text_hash"]
+    own_texts = having_ids(texts.select("doc_id", "text"), docs).withColumn("text_hash", F.xxhash64("text"))
+    return materialize(docs.join(own_texts, identity).dropDuplicates(identity))
 
 
 def _with_component(docs: DataFrame, components: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from purser.llm import frames, queries
 from purser.llm.components import connected_components
-from purser.llm.minhash import Similarity
+from purser.llm.minhash import N_TOKENS, Similarity
 from purser.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.texts import (
     ODD_TEXTS,
@@ -55,6 +55,34 @@ def test_groups_equal_those_of_all_pairs_in_a_crowded_corpus(spark, as_if_large)
     assert all(row["n_shingles"] == len(shingles_of(texts[doc_id])) for doc_id, row in grouped.items())
 
 
+def test_copies_that_are_linked_only_with_their_original_all_join_it(spark):
+    # A copy has three words replaced and lacks the last, so that the original is never the shortest of a node.
+    words, draw = prose("original", 201), random.Random(0)
+    places = [set(draw.sample(range(4, 196, 5), 3)) for _ in range(300)]
+    copies = [
+        " ".join(f"edit{seed}" if at in own else word for at, word in enumerate(words[:-1]))
+        for seed, own in enumerate(places)
+    ]
+    texts = [*copies, " ".join(words)]
+    assert set(near_duplicate_components(dict(enumerate(texts)), 85).values()) == {0}
+    grouped = by_id(group_near_duplicates(documents(spark, texts), Similarity(percent=85, leaf_weight=1_500)))
+    assert [doc_id for doc_id, row in grouped.items() if row["component_id"]] == []
+
+
+@pytest.mark.parametrize("leaf_weight", [1_500, 1_000_000])
+def test_a_recall_beyond_the_trees_gives_the_groups_of_all_pairs(spark, leaf_weight):
+    # Texts of many lengths from a few interchangeable parts: links and near misses abound, and there is no centre.
+    draw, edge = random.Random(0), prose("edge", 104)
+    parts = [[prose(f"{slot}/{variant}", 6 + slot) for variant in range(2)] for slot in range(9)]
+    texts = [" ".join(word for slot in parts[draw.randrange(2) :] for word in draw.choice(slot)) for _ in range(150)]
+    texts += [*ODD_TEXTS, " ".join(edge), " ".join(edge[:89]), " ".join(edge[16:])]
+    similarity = Similarity(percent=85, recall=1 - 1e-12, leaf_weight=leaf_weight)
+    assert similarity.n_trees(12) == 0
+    grouped = by_id(group_near_duplicates(documents(spark, texts), similarity))
+    expected = near_duplicate_components(dict(enumerate(texts)), 85)
+    assert {doc_id: row["component_id"] for doc_id, row in grouped.items()} == expected
+
+
 def test_a_row_that_is_stored_twice_stays_once(spark, monkeypatch):
     # As on a large corpus, the ids of the documents to compare are joined without a broadcast hint.
     monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 0)
@@ -81,6 +109,19 @@ def test_the_trees_reach_their_recall_at_the_threshold():
     assert met.nunique() / n_pairs > 0.85
 
 
+def test_the_trees_reach_their_recall_although_they_share_one_signature():
+    similarity, depth, n_pairs = Similarity(percent=80, recall=0.999), 12, 10_000
+    draw = np.random.default_rng(0)
+    tokens = draw.integers(2**16, size=(n_pairs, 1, N_TOKENS), dtype=np.uint16).repeat(2, axis=1)
+    tokens[:, 1] += draw.random((n_pairs, N_TOKENS)) >= 0.8
+    ids, roots = np.arange(2 * n_pairs), list(range(0, 1000 * similarity.n_trees(depth), 1000))
+    signatures = [row.tobytes() for row in tokens.reshape(-1, N_TOKENS)]
+    batch = pa.record_batch({"doc_id": ids, "n_shingles": ids, "signature": signatures, "nodes": [roots] * len(ids)})
+    arrivals = (part.to_pandas() for part in similarity.descend(depth, [batch]))
+    n_met = sum((arrived[arrived.duplicated("node")]["doc_id"] // 2).nunique() for arrived in arrivals)
+    assert n_pairs - n_met <= 20
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     ids = random.Random(0).sample(range(1000), 40)
     links = [*zip(ids[:20], ids[1:20]), *[(ids[20], one) for one in ids[20:]], (ids[1], ids[0])]
