@@ -1,6 +1,6 @@
 """Running totals over ordered groups, where one group may be far too large for a single task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -34,7 +34,10 @@ def _earlier(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _windowed(rows: DataFrame, by: Sequence[str], order: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
+def over_earlier_rows_of_small_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], **totals: Total
+) -> DataFrame:
+    """``over_earlier_rows`` as a plain window, for groups that are known to fit one task."""
     window = _earlier(by, order)
     return rows.withColumns({name: total.aggregate(total.value).over(window) for name, total in totals.items()})
 
@@ -47,7 +50,7 @@ def over_earlier_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str],
     ranges before it add up to.
     """
     if fits_one_task(rows):
-        return _windowed(rows, by, order, totals)
+        return over_earlier_rows_of_small_groups(rows, by, order, **totals)
 
     # Range bounds are sampled anew on every execution, so the blocks must be fixed before reuse.
     blocks = materialize(rows.repartitionByRange(*by, *order).withColumn(_BLOCK, F.spark_partition_id()))
@@ -64,7 +67,7 @@ def over_earlier_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str],
     )
     one_block_each = blocks.repartitionById(shuffle_partitions(rows.sparkSession), _BLOCK)
     return (
-        _windowed(one_block_each, [*by, _BLOCK], order, totals)
+        over_earlier_rows_of_small_groups(one_block_each, [*by, _BLOCK], order, **totals)
         .withColumn("_place", F.struct(*by, _BLOCK))
         .join(F.broadcast(carried), "_place", "left")
         .withColumns({name: total.merge(F.col(name), F.col("_carried")[name]) for name, total in totals.items()})
@@ -79,7 +82,7 @@ def over_earlier_stored_rows(rows: DataFrame, by: Sequence[str], order: Sequence
     """
     group = F.xxhash64(*by)
     hot = [] if fits_one_task(rows) else list(hot_values(rows, group))
-    ordinary = _windowed(rows.filter(~group.isin(hot)), by, order, totals)
+    ordinary = over_earlier_rows_of_small_groups(rows.filter(~group.isin(hot)), by, order, **totals)
     return ordinary.union(over_earlier_rows(rows.filter(group.isin(hot)), by, order, **totals)) if hot else ordinary
 
 
