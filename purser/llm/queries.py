@@ -4,29 +4,36 @@ Each returns a compact report on its whole table. The tables are ``documents`` (
 n_chars), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 """
 
+import os
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.llm.attention import AttentionModel
 from purser.llm.chat_format import digest_conversations, format_turns
+from purser.llm.conversation_repair import FAULTS, plan_repairs
 from purser.llm.decontamination import find_contamination
+from purser.llm.digests import EMPTY_DIGEST, digest_groups
 from purser.llm.identifiers import BASE_DETECTORS
 from purser.llm.minhash import Similarity
 from purser.llm.mixing import plan_mix, rotating_weights, word_count
 from purser.llm.near_duplicates import group_near_duplicates
 from purser.llm.personal_data import find_personal_data
+from purser.llm.prefix_trie import build_trie
 from purser.llm.quality_classifier import fit_quality_model, score_quality
 from purser.llm.quality_rules import apply_quality_rules
 from purser.llm.repeated_passages import remove_repeated_passages
 from purser.llm.secret_scan import BASE_RULES, scan_history
 from purser.llm.spans import describe_spans
+from purser.llm.tokenization import Vocabulary, decode_ids, encode_texts
 from purser.llm.url_filter import UrlRule, judge_urls, junk_page
 from purser.sources.scratch import materialize
 from purser.sources.warehouse import Warehouse
 
 MIN_QUALITY_SCORE = 0.3
+TOKENIZER_FILE = "word_bpe_49k.json"
 URL_RULES = (
     UrlRule("block", "net", "/"),
     UrlRule("allow", "example.net", "/en/"),
@@ -133,3 +140,46 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = remove_repeated_passages(read_table(spark, folder, "documents"))
     ranges = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
     return cut.select("doc_id", "text", "n_removed", F.array_join(ranges, ",").alias("spans"))
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per listed ``conv_id``: its faults, the cost and ``audit`` of its cheapest repair, and a digest of the result.
+
+    The digest covers the repaired turns as 'role:text', one to a line. A conversation without rows needs no repair.
+    """
+    counts = {
+        "gaps": F.col("gap"),
+        **{fault: F.col("fault").eqNullSafe(fault) for fault in FAULTS},
+        **{name: F.col(name) for name in ("illegal", "cost")},
+    }
+    totals = {name: count.cast("bigint") for name, count in counts.items()} | {"audit": F.col("edit")}
+    line = F.when(F.col("edit") != "D", F.concat_ws(":", "role", "text"))
+    found = digest_groups(plan_repairs(turns), "conv_id", ["edit_no"], line, "\n", totals)
+    listed = conversations.select(F.col("conv_id").alias("listed")).distinct()
+    report = listed.join(found, F.col("listed").eqNullSafe(F.col("conv_id")), "left")
+    report = report.fillna(dict.fromkeys(counts, 0) | {"audit": "", "sha256": EMPTY_DIGEST})
+    return report.select(F.col("listed").alias("conv_id"), *totals, F.col("sha256").alias("repaired_sha256"))
+
+
+def shared_prefix_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct opening of the conversations, what sharing it saves, and a digest of the ids that end there."""
+    trie = build_trie(turns, conversations)
+    ends = digest_groups(trie.ends, "node_id", ["conv_id"], F.col("conv_id").cast("string"), ",")
+    digest = F.coalesce("sha256", F.lit(EMPTY_DIGEST)).alias("ends_sha256")
+    counts = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return trie.nodes.join(ends, "node_id", "left").select("conv_id", "depth", "parent_conv_id", *counts, digest)
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of what they decode to.
+
+    The vocabulary is ``TOKENIZER_FILE`` in ``tokenizer_folder``, which defaults to the variable TOKENIZER_DIR.
+    """
+    vocabulary = Vocabulary.from_file(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    encoded = encode_texts(read_table(spark, folder, "documents"), vocabulary)
+    return decode_ids(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
