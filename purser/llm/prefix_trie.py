@@ -136,11 +136,9 @@ def _in_shards(bands: DataFrame, band_turns: int, shard_turns: int) -> DataFrame
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32
         for batch in batches:
-            filled = np.cumsum(pc.list_value_length(batch["path"]).to_numpy() + 1) // shard_turns
-            firsts = np.flatnonzero(np.diff(filled, prepend=-1))
-            for first, size in zip(firsts, np.diff(firsts, append=len(batch))):
+            for run in bounded_runs(pc.list_value_length(batch["path"]).to_numpy() + 1, shard_turns):
                 shard += 1
-                yield _shard_nodes(batch.slice(first, size), shard, band_turns)
+                yield _shard_nodes(batch[run], shard, band_turns)
 
     id_type = bands.schema["conv_id"].dataType.simpleString()
     members = f"conv_id {id_type}, parent_conv_id {id_type}, ends array<{id_type}>"

@@ -27,7 +27,7 @@ from purser.llm.quality_rules import apply_quality_rules
 from purser.llm.repeated_passages import remove_repeated_passages
 from purser.llm.secret_scan import BASE_RULES, scan_history
 from purser.llm.spans import describe_spans
-from purser.llm.tokenization import Vocabulary, decode_ids, encode_texts
+from purser.llm.tokenization import Vocabulary, encode_and_decode
 from purser.llm.url_filter import UrlRule, judge_urls, junk_page
 from purser.sources.scratch import materialize
 from purser.sources.warehouse import Warehouse
@@ -176,8 +176,7 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None
     The vocabulary is ``TOKENIZER_FILE`` in ``tokenizer_folder``, which defaults to the variable TOKENIZER_DIR.
     """
     vocabulary = Vocabulary.from_file(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    encoded = encode_texts(read_table(spark, folder, "documents"), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
+    return encode_and_decode(read_table(spark, folder, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -8,21 +8,20 @@ encoded by ``bpe.BacktrackingEncoder``, each distinct one once. Executors need t
 import json
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from purser.llm.bpe import BacktrackingEncoder
-from purser.llm.words import Words, offsets_of, text_udf
+from purser.llm.frames import with_fields
+from purser.llm.words import Words, bounded_runs, offsets_of
 
 MAX_FILE_BYTES = 64 * 2**20
 # The bytes that a byte-level vocabulary writes as themselves; the others take the code points from 256 on.
@@ -138,25 +137,16 @@ class _TextEncoder:
         return b"".join(pieces)
 
 
-def _encode(shared: Broadcast, match_special: bool, texts: pa.Array) -> pa.Array:
-    # A worker keeps a broadcast's value between tasks, and with it the encoder that is left there.
-    if "encoder" not in shared.value:
-        shared.value["encoder"] = _TextEncoder(Vocabulary(json.loads(shared.value["description"])), match_special)
-    return shared.value["encoder"].encode(texts)
+def _encoder(docs: DataFrame, vocabulary: Vocabulary, match_special: bool) -> Callable[[pa.Array], pa.Array]:
+    shared = docs.sparkSession.sparkContext.broadcast({"description": json.dumps(vocabulary.description)})
 
+    def encode(texts: pa.Array) -> pa.Array:
+        # A worker keeps a broadcast's value between tasks, and with it the encoder that is left there.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _TextEncoder(Vocabulary(json.loads(shared.value["description"])), match_special)
+        return shared.value["encoder"].encode(texts)
 
-def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "token_ids", match_special: bool = True
-) -> DataFrame:
-    """Add the ids of each whole text, as the tokenizers library gives them without truncation, padding or template.
-
-    A special token spelled in a text gets its own id; pass ``match_special=False`` for texts that must not be
-    able to do that. Null and empty texts have no ids, and bytes that are not UTF-8 read as U+FFFD. Time is linear
-    in a text's length, even for one endless word. Rows are encoded one by one without a shuffle, so repeated rows
-    agree and no rows give no rows. A column that is called like the output is replaced.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast({"description": json.dumps(vocabulary.description)})
-    return docs.withColumn(output, text_udf(partial(_encode, shared, match_special), "array<int>")(F.col(text)))
+    return encode
 
 
 def _offset_table(vocabulary: Vocabulary) -> tuple[np.ndarray, bytes]:
@@ -170,18 +160,50 @@ def _offset_table(vocabulary: Vocabulary) -> tuple[np.ndarray, bytes]:
     return offsets_of(np.fromiter(map(len, pieces), np.int64)), b"".join(pieces)
 
 
-def _decode(table: Broadcast, separator: bytes, id_lists: pa.Array) -> pa.Array:
-    offsets, data = table.value
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, data))])
-    ids = id_lists.flatten().fill_null(-1).to_numpy()
-    is_known = (ids >= 0) & (ids < len(pieces)) & (np.diff(offsets) > 0).take(ids, mode="clip")
-    bounds = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-    found = pa.ListArray.from_arrays(offsets_of(is_known.astype(np.int32))[bounds], pieces.take(ids[is_known]))
-    texts = pc.binary_join(found, pa.scalar(separator, pa.large_binary()))
-    try:
-        return texts.cast(pa.string())
-    except pa.ArrowInvalid:
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+def _decoder(rows: DataFrame, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    table = rows.sparkSession.sparkContext.broadcast(_offset_table(vocabulary))
+    separator = b"" if vocabulary.description["decoder"] else b" "
+
+    def decode(id_lists: pa.Array) -> pa.Array:
+        offsets, data = table.value
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, data))])
+        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        is_known = (ids >= 0) & (ids < len(pieces)) & (np.diff(offsets) > 0).take(ids, mode="clip")
+        bounds = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
+        found = pa.ListArray.from_arrays(offsets_of(is_known.astype(np.int32))[bounds], pieces.take(ids[is_known]))
+        texts = pc.binary_join(found, pa.scalar(separator, pa.large_binary()))
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+    return decode
+
+
+def _piecewise(function: Callable[[pa.Array], pa.Array], column: str, length_of: Callable, result_type: str) -> Column:
+    """Apply a function to about a million bytes or ids at a time, and hand each result on before making the next."""
+
+    def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for piece in bounded_runs(length_of(batch).fill_null(0).to_numpy() + 1):
+                yield function(batch[piece])
+
+    # Spark would otherwise copy the call into every filter on its result and run it twice.
+    return F.arrow_udf(in_pieces, result_type).asNondeterministic()(F.col(column))
+
+
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "token_ids", match_special: bool = True
+) -> DataFrame:
+    """Add the ids of each whole text, as the tokenizers library gives them without truncation, padding or template.
+
+    A special token spelled in a text gets its own id; pass ``match_special=False`` for texts that must not be
+    able to do that. Null and empty texts have no ids, and bytes that are not UTF-8 read as U+FFFD. Time is linear
+    in a text's length, even for one endless word. Rows are encoded one by one without a shuffle, so repeated rows
+    agree and no rows give no rows. A column that is called like the output is replaced.
+    """
+    encode = _encoder(docs, vocabulary, match_special)
+    return docs.withColumn(output, _piecewise(encode, text, pc.binary_length, "array<int>"))
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
@@ -191,7 +213,17 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids",
     ids are passed over, a null list is empty, and ids that end inside a character give U+FFFD for it. As with
     ``encode_texts``, rows of any length are taken one by one, and a column called like the output is replaced.
     """
-    table = rows.sparkSession.sparkContext.broadcast(_offset_table(vocabulary))
-    separator = b"" if vocabulary.description["decoder"] else b" "
-    decode = F.arrow_udf(lambda id_lists: _decode(table, separator, id_lists), "string")
-    return rows.withColumn(output, decode(F.col(ids)))
+    return rows.withColumn(output, _piecewise(_decoder(rows, vocabulary), ids, pc.list_value_length, "string"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, to see what a tokenizer loses, with one Python worker for both."""
+    encode, decode = _encoder(docs, vocabulary, match_special=True), _decoder(docs, vocabulary)
+    names = ["token_ids", "decoded"]
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], names)
+
+    result = _piecewise(both, text, pc.binary_length, "struct<token_ids: array<int>, decoded: string>")
+    return with_fields(docs, result, lambda found: {name: found[name] for name in names})

@@ -137,10 +137,15 @@ class Words:
 
 def shards(*texts: pa.Array, max_bytes: int = SHARD_BYTES) -> Iterator[slice]:
     """Runs of rows with at most ``max_bytes`` of text; a longer row is a run by itself."""
-    ends = np.cumsum(sum(pc.binary_length(column).fill_null(0).to_numpy() + 1 for column in texts), dtype=np.int64)
+    return bounded_runs(sum(pc.binary_length(column).fill_null(0).to_numpy() + 1 for column in texts), max_bytes)
+
+
+def bounded_runs(sizes: np.ndarray, max_size: int = SHARD_BYTES) -> Iterator[slice]:
+    """Runs of rows whose sizes add up to ``max_size`` at most; a larger row is a run by itself."""
+    ends = np.cumsum(sizes, dtype=np.int64)
     first = 0
     while first < len(ends):
-        limit = max_bytes + (ends[first - 1] if first else 0)
+        limit = max_size + (ends[first - 1] if first else 0)
         last = max(int(np.searchsorted(ends, limit, "right")), first + 1)
         yield slice(first, last)
         first = last
