@@ -17,7 +17,8 @@ from purser.schemas import PASSENGER_FEEDS, Feed
 from purser.sources.scratch import materialize
 
 # A field is either wholly quoted, with inner quotes doubled, or free of quotes and commas.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _NUMBERS = {
     "double": r"NaN|-?[0-9]++(?:\.[0-9]++)?",
     "int": r"-?[0-9]{1,9}",
@@ -25,12 +26,14 @@ _NUMBERS = {
 }
 
 
-def _field_pattern(kind: str) -> str:
-    if kind == "string":
-        return _FIELD
+def _number_pattern(kind: str) -> str:
     if kind not in _NUMBERS:
         raise ValueError(f"A CSV column is of type string, {', '.join(_NUMBERS)}; got {kind!r}")
-    return f'(?:{_NUMBERS[kind]}|"(?:{_NUMBERS[kind]})?"|)'
+    return _NUMBERS[kind]
+
+
+def _field_pattern(kind: str) -> str:
+    return _FIELD if kind == "string" else f'(?:{_number_pattern(kind)}|"(?:{_number_pattern(kind)})?"|)'
 
 
 def _line_matches(pattern: str) -> Column:
@@ -110,6 +113,43 @@ class ParsedLines:
         return self._rows.dropna(subset="reason").select(*self._line_columns, "reason")
 
 
+def check_records(records: DataFrame, feeds: Sequence[Feed] = PASSENGER_FEEDS) -> DataFrame:
+    """Replace the ``text`` of records that may span lines by its ``fields``, a ``reason`` and the typed columns.
+
+    Quoting is as lenient as in Python's ``csv``: only a field's first character can open it, and text after the
+    closing quote joins the field. The reason is 'quoting' for an ``unclosed`` record, else 'field_count' or
+    'number'. It is null for a good record, and only those have typed columns.
+    """
+    text, fields = F.col("text"), F.col("fields")
+    ended = F.concat(text, F.when(F.col("unclosed"), '",').otherwise(","))
+    pieces = F.regexp_extract_all(ended, F.lit(f'((?:"{_QUOTED_TEXT}")?+[^,]*+),'))
+
+    def unquoted(piece: Column) -> Column:
+        inside, after = (F.regexp_extract(piece, f'(?s)"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
+        joined = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(piece.startswith('"'), joined).otherwise(piece)
+
+    def fault(feed: Feed) -> Column:
+        found = F.when(F.size(fields) != len(feed.columns), "field_count")
+        for position, (_, kind) in enumerate(feed.columns):
+            if kind != "string":
+                found = found.when(~F.get(fields, position).rlike(rf"\A(?:{_number_pattern(kind)})?\z"), "number")
+        return found
+
+    typed: dict[str, list[Column]] = defaultdict(list)
+    for feed in feeds:
+        is_good = (F.col("feed") == feed.name) & F.isnull("reason")
+        for position, (column, kind) in enumerate(feed.columns):
+            typed[column].append(F.when(is_good, F.nullif(F.get(fields, position), F.lit("")).try_cast(kind)))
+    split = F.when(text.contains('"'), F.transform(pieces, unquoted)).otherwise(F.split(text, ","))
+    return (
+        records.withColumn("fields", F.explode(F.array(split)))
+        .withColumn("reason", F.when(F.col("unclosed"), "quoting").otherwise(_per_feed(feeds, fault)))
+        .drop("text", "unclosed")
+        .withColumns({column: F.coalesce(*choices) for column, choices in typed.items()})
+    )
+
+
 def newest_records(lines: DataFrame, key: str, feeds: Sequence[Feed] = PASSENGER_FEEDS) -> DataFrame:
     """One row per non-null key with a struct per feed: its newest record there, or null if it has none.
 

@@ -1,21 +1,37 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import io
+import shutil
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
+_BYTES_PER_CALL = 2**22
 
-def first_bytes(spark: SparkSession, path: str, n_bytes: int) -> bytes:
-    file = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    stream = file.getFileSystem(spark._jsc.hadoopConfiguration()).open(file)
-    try:
-        return bytes(stream.readNBytes(n_bytes))
-    finally:
-        stream.close()
+
+class _Output(io.RawIOBase):
+    def __init__(self, stream):
+        self._stream = stream
+
+    def writable(self) -> bool:
+        return True
+
+    def write(self, data) -> int:
+        part = bytes(data[:_BYTES_PER_CALL])
+        self._stream.write(part)
+        return len(part)
+
+    def close(self) -> None:
+        self._stream.close()
+        super().close()
 
 
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -26,6 +42,9 @@ class Folder:
     def uri(self) -> str:
         return self._files.makeQualified(self._path).toString()
 
+    def escaped_uri(self) -> str:
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists():
@@ -39,6 +58,25 @@ class Folder:
         finally:
             stream.close()
 
+    def create(self, name: str) -> io.BufferedWriter:
+        """A new file, open for writing."""
+        return io.BufferedWriter(_Output(self._files.create(self._to_path(self._path, name), False)))
+
+    def copy(self, name: str, target: "Folder", new_name: str) -> None:
+        source, destination = self._to_path(self._path, name), self._to_path(target._path, new_name)
+        utilities = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        utilities.copy(self._files, source, target._files, destination, False, self._files.getConf())
+
+    def distribute(self, name: str) -> None:
+        """Have Spark bring a file to every executor, present and future, where ``SparkFiles.get`` finds it."""
+        uri, own_copy = f"{self.escaped_uri()}/{name}", Path(SparkFiles.get(name))
+        if own_copy.exists():
+            return
+        # A file that went missing would fail every later task, so Spark serves one from a mounted folder as a copy.
+        parts = urlparse(uri)
+        source = shutil.copyfile(unquote(parts.path), own_copy) if parts.scheme == "file" else uri
+        self._spark.sparkContext.addFile(str(source))
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = self._to_path(self._path, f"_draft-{uuid4().hex}")

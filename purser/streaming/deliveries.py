@@ -12,7 +12,7 @@ from purser.operators.features import joined_row_features
 from purser.operators.scoring import score
 from purser.plans.scoring import load_production
 from purser.schemas import DEMOGRAPHICS, FEATURE_COLUMNS, MAIN_MODEL, PASSENGER_FEEDS, TICKETS, Feed
-from purser.sources.csv_files import LINES_SCHEMA, number_lines, raw_lines
+from purser.sources.csv_files import LINES_SCHEMA, list_files, number_lines
 from purser.sources.datasets import file_stream, small_frame
 from purser.sources.keyed_table import KeyedTable
 from purser.sources.registry import Registry
@@ -38,7 +38,8 @@ def land_files(warehouse: Warehouse, folders: Mapping[str, str], every: str | No
 
     if not warehouse.exists(LINES_TABLE):
         warehouse.append(small_frame(warehouse.spark, [], LINES_SCHEMA), LINES_TABLE)
-    return start_stream(raw_lines(file_stream(warehouse.spark), folders), warehouse, LINES_TABLE, store, every)
+    files = list_files(warehouse.spark, folders, file_stream(warehouse.spark))
+    return start_stream(files, warehouse, LINES_TABLE, store, every)
 
 
 def ingest_lines(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

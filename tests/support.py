@@ -103,6 +103,10 @@ def assert_matches_sql(result: DataFrame, sql: str, folder) -> None:
     assert_same_rows(result, expected)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def snapshot_registry(spark, folder: Path, tables: dict[str, list]) -> Registry:
     """A registry in a new warehouse whose earlier history is these rows."""
     for table, rows in tables.items():

@@ -83,11 +83,11 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 def test_lines_keep_byte_order_marks_and_end_only_at_line_ends(spark, tmp_path):
     (tmp_path / "a b%").mkdir()
-    contents = {7: "\ufeffa\r\nb\u2028\x0b\rc\n\n\ufeffd", 8: "", 9: "\nplain\n", 10: "\ufeff\n"}
+    contents = {7: "\ufeffa\r\nb\u2028\x0b\rc\n\n\ufeffd", 8: "", 9: "\nplain\n", 10: "\ufeff\n", 11: "\ufeff"}
     for file_id, content in contents.items():
         (tmp_path / "a b%" / f"{file_id}.csv").write_bytes(content.encode())
     lines = read_delivered_lines(spark, {"outcomes": tmp_path / "a b%"}).select("file_id", "line_text", "line_no")
-    expected = {7: ["\ufeffa", "b\u2028\x0b", "c", "", "\ufeffd"], 9: ["", "plain"], 10: ["\ufeff"]}
+    expected = {7: ["\ufeffa", "b\u2028\x0b", "c", "", "\ufeffd"], 9: ["", "plain"], 10: ["\ufeff"], 11: ["\ufeff"]}
     assert_same_rows(lines, [(file, text, no) for file, texts in expected.items() for no, text in enumerate(texts, 1)])
 
 
