@@ -13,6 +13,7 @@ from purser.operators.features import count_cells, labelled
 from purser.operators.metrics import add_weighted_scores
 from purser.operators.model import TreeModel, class_of, margins, tested_inputs
 from purser.operators.preprocessing import by_category, count_values, impute_constant, impute_numbers
+from purser.operators.ranking import compare_auc, roc_auc
 from purser.operators.scoring import in_model_passes, label_positions, score, score_stored_models, with_artifacts
 from purser.operators.skew import lookup
 from purser.operators.splitting import SEED
@@ -148,6 +149,33 @@ def compare_classes(pairs: DataFrame, features: DataFrame, roles: Roles = PASSEN
     return in_model_passes(pairs, apply)
 
 
+def compare_rankings(pairs: DataFrame, features: DataFrame, roles: Roles = PASSENGER_ROLES) -> DataFrame:
+    """For each ``model_name`` with artifacts ``champion`` and ``candidate``, ``compare_auc`` on the labelled rows.
+
+    The candidate ``would_promote`` if its area is at least as large, which takes rows of both classes.
+    """
+    sides = ["candidate", "champion"]
+    pairs, cells = materialize(pairs), materialize(count_cells(labelled(features, roles), roles))
+
+    def apply(group: Sequence[Row]) -> DataFrame:
+        models = [TreeModel.from_artifact(row[side], roles) for side in sides for row in group]
+        candidates = F.posexplode(F.slice("margins", 1, len(group))).alias("position", "candidate")
+        scored = cells.select(roles.label, "weight", margins(models).alias("margins")).select("*", candidates)
+        paired = scored.withColumn("champion", F.col("margins")[F.col("position") + len(group)]).drop("margins")
+        return label_positions(paired, pairs, group, ["model_name"])
+
+    areas = compare_auc(in_model_passes(pairs, apply), roles.label, *sides, ["model_name"], "weight")
+    report = pairs.drop(*sides).join(areas, "model_name", "left").fillna(0, ["n_positive", "n_negative"])
+    return report.withColumn("would_promote", (F.col("candidate_auc") >= F.col("champion_auc")).eqNullSafe(True))
+
+
+def segment_auc(model: TreeModel, features: DataFrame, roles: Roles = PASSENGER_ROLES) -> DataFrame:
+    """The model's ``roc_auc`` within every category of each categorical input."""
+    cells = count_cells(labelled(features, roles), roles).withColumn("margin", margins([model])[0])
+    segments = by_category(cells, roles.categorical, [roles.label, "margin", "weight"])
+    return roc_auc(segments, roles.label, "margin", ["feature", "category"], "weight")
+
+
 def permutation_importance(model: TreeModel, features: DataFrame, roles: Roles = PASSENGER_ROLES) -> DataFrame:
     """Per input, the accuracy on the labelled rows as they are and with that input shuffled.
 
