@@ -1,5 +1,7 @@
 """Quality measures of a binary classifier, all derived from the four counts of its confusion matrix."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,3 +70,10 @@ def log_loss(label: Column, margin: Column) -> Column:
     """Minus the log of the probability that a margin in log-odds gives the label; never overflows."""
     against = F.when(label == 1, -margin).otherwise(margin)
     return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+
+
+def softmax(margins: Sequence[Column]) -> list[Column]:
+    """The probabilities that the margins of two or more classes stand for; never overflows."""
+    odds = [F.exp(margin - F.greatest(*margins)) for margin in margins]
+    total = sum(odds[1:], odds[0])
+    return [own / total for own in odds]

@@ -1,18 +1,17 @@
-"""The code that runs in Python workers, on Arrow batches: tree walks, resampling and foreign models.
+"""The code that runs in Python workers, on Arrow batches: tree walks and resampling.
 
 It is sent to the workers by value and imports nothing from this package, so executors need NumPy,
 pandas and PyArrow but no copy of Purser.
 """
 
 import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +20,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A tree maps each node number to (feature, category, threshold, leaf_value).
 Tree = Mapping[int, tuple]
 Forest = tuple[Sequence[Tree], Mapping[str, float]]
-PythonModel = Callable[[pd.DataFrame], Sequence[float]]
 
 
 def tree_margins(forests: Sequence[Forest], inputs: Column, running: bool = False) -> Column:
@@ -96,48 +94,6 @@ def _leaf_values(tree: Tree, fills: Mapping[str, float], passes: Callable[..., n
     return np.array(leaves)[reached]
 
 
-def python_prediction(load_model: Callable[[], PythonModel], inputs: Column) -> Column:
-    """The number that a Python model gives a struct of inputs; the model is loaded once per task.
-
-    The model receives Arrow-backed pandas frames, in which null and NaN remain different values.
-    """
-
-    @F.arrow_udf("double")
-    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load_model()
-        for batch in batches:
-            frame = pa.RecordBatch.from_struct_array(batch).to_pandas(types_mapper=pd.ArrowDtype)
-            yield pa.array(np.asarray(model(frame), dtype=float).reshape(len(batch)))
-
-    return predict(inputs)
-
-
-def load_priority_rule() -> PythonModel:
-    """A baseline without training: children survive, and so do women in first and second class."""
-
-    def rule(passengers: pd.DataFrame) -> pd.Series:
-        child = (passengers["age"] < 13).fillna(False)
-        woman = (passengers["sex"] == "female").fillna(False)
-        return child | (woman & passengers["pclass"].isin(["1", "2"]))
-
-    return rule
-
-
-def lookup_model(columns: Sequence[str], answers: pa.Table, default: float = 0.0) -> PythonModel:
-    """A model that looks the values of some columns up in a table of those and an ``answer``; null is a value."""
-    known = answers.to_pandas(types_mapper=pd.ArrowDtype)
-
-    def answer(rows: pd.DataFrame) -> pd.Series:
-        keys = rows[list(columns)].astype(known.dtypes[list(columns)].to_dict())
-        return keys.merge(known, "left", list(columns))["answer"].fillna(default)
-
-    return answer
-
-
-def unpickling_loader(pickled: Broadcast) -> Callable[[], PythonModel]:
-    return lambda: cloudpickle.loads(pickled.value)
-
-
 def bootstrap_deviation(confusion: Column, n_resamples: int) -> Column:
     """The standard deviation of the weighted F1 over resamples of an array of confusion counts.
 

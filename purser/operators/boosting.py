@@ -19,6 +19,7 @@ from purser.sources.scratch import checkpoint, materialize, scratch_folder, scra
 LEAF_STEPS = 4096
 # MLlib stores every slot of every cell, and statistics on every slot for every node that it splits.
 MAX_SLOTS = 1_000_000
+MAX_BINS = 256
 _MIN_CELLS_PER_TASK = 20_000
 _MAX_VALUES_PER_TASK = 50_000_000
 _SAVED_NODES = (
@@ -36,22 +37,42 @@ class TreeSettings:
     learning_rate: float = 0.3
 
 
+def boosted_trees(settings: TreeSettings) -> GBTClassifier:
+    return GBTClassifier(
+        maxIter=settings.n_estimators,
+        maxDepth=settings.max_depth,
+        stepSize=settings.learning_rate,
+        maxBins=MAX_BINS,
+        seed=SEED,
+    )
+
+
+def check_width(preprocessor: Preprocessor) -> None:
+    """Fail, naming the widest input, if the vector has more slots than MLlib can work with."""
+    if preprocessor.n_slots > MAX_SLOTS:
+        widest, size = preprocessor.vocabulary.groupBy("feature").count().orderBy(F.desc("count")).first()
+        raise ValueError(
+            f"Input {widest} has {size} categories; all inputs together may have {MAX_SLOTS}. Target-encode it instead"
+        )
+
+
+def n_fitting_tasks(cells: DataFrame, roles: Roles, n_slots: int) -> int:
+    """Every level of every tree is a Spark job, so needless tasks are paid for a hundred times over."""
+    n_cells = cells.count()
+    if not n_cells:
+        raise ValueError(f"There are no rows with {roles.label} 0 or 1 to learn from")
+    useful = min(cells.sparkSession.sparkContext.defaultParallelism, n_cells // _MIN_CELLS_PER_TASK)
+    return max(useful, math.ceil(n_cells * n_slots / _MAX_VALUES_PER_TASK))
+
+
 class TrainingSet:
     """Labelled cells (``count_cells``) with the preprocessing learned from them, ready for any number of fits."""
 
     def __init__(self, cells: DataFrame, roles: Roles = PASSENGER_ROLES):
-        n_cells = cells.count()
-        if not n_cells:
-            raise ValueError(f"There are no rows with {roles.label} 0 or 1 to learn from")
         self.roles = roles
         self.preprocessor = Preprocessor.fit(cells, roles, "weight")
-        if self.preprocessor.n_slots > MAX_SLOTS:
-            sizes = self.preprocessor.vocabulary.groupBy("feature").count()
-            widest, size = sizes.orderBy(F.desc("count")).first()
-            raise ValueError(f"Input {widest} has {size} categories; all inputs together may have {MAX_SLOTS}")
-        # Every level of every tree is a Spark job, so needless tasks are paid for a hundred times over.
-        useful = min(cells.sparkSession.sparkContext.defaultParallelism, n_cells // _MIN_CELLS_PER_TASK)
-        n_tasks = max(useful, math.ceil(n_cells * self.preprocessor.n_slots / _MAX_VALUES_PER_TASK))
+        check_width(self.preprocessor)
+        n_tasks = n_fitting_tasks(cells, roles, self.preprocessor.n_slots)
         self.vectors = checkpoint(self.preprocessor.vectors(cells, [roles.label, "weight"]).repartition(n_tasks))
 
     def fit(self, settings: TreeSettings = TreeSettings()) -> TreeModel:
@@ -59,16 +80,7 @@ class TrainingSet:
 
     def boost(self, settings: TreeSettings) -> GBTClassificationModel:
         """Fit the MLlib model, whose trees test positions of the vector."""
-        classifier = GBTClassifier(
-            labelCol=self.roles.label,
-            weightCol="weight",
-            maxIter=settings.n_estimators,
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate,
-            maxBins=256,
-            seed=SEED,
-        )
-        return classifier.fit(self.vectors)
+        return boosted_trees(settings).setLabelCol(self.roles.label).setWeightCol("weight").fit(self.vectors)
 
     def export(self, fitted: GBTClassificationModel) -> TreeModel:
         """Restate an MLlib model in terms of feature columns, from the node rows of its saved form."""
@@ -82,11 +94,11 @@ class TrainingSet:
         for tree_id, weight in enumerate(fitted.treeWeights):
             nodes = {node.id: node for owner, node in rows if owner == tree_id}
             # MLlib's margin is half the log-odds.
-            trees[tree_id + 1] = _read_tree(nodes, slots, 2 * weight, nodes[0])
+            trees[tree_id + 1] = read_tree(nodes, slots, 2 * weight, nodes[0])
         return TreeModel(trees, self.preprocessor.fills)
 
 
-def _read_tree(
+def read_tree(
     nodes: Mapping[int, Row], slots: Mapping[int, Row], scale: float, saved: Row, node_no: int = 1
 ) -> dict[int, Node]:
     """Read the subtree under a saved node, whose left child takes the listed value or those up to the threshold."""
@@ -101,7 +113,7 @@ def _read_tree(
         failing, passing = (passing, failing) if value == 1 else (failing, passing)
     tree = {node_no: node}
     for child_no, child in enumerate([failing, passing], 2 * node_no):
-        tree |= _read_tree(nodes, slots, scale, nodes[child], child_no)
+        tree |= read_tree(nodes, slots, scale, nodes[child], child_no)
     return tree
 
 

@@ -57,6 +57,16 @@ class TreeModel:
         schema = ", ".join(["run_id string", *[f"{column} double" for column in fills], f"nodes {NODES}"])
         return small_frame(spark, [{"run_id": run_id, **fills, "nodes": nodes}], schema)
 
+    def to_plain(self) -> dict:
+        """The model in lists and dicts that JSON can hold."""
+        trees = [[tree_no, [[no, *node] for no, node in tree.items()]] for tree_no, tree in self.trees.items()]
+        return {"fills": dict(self.fills), "trees": trees}
+
+    @classmethod
+    def from_plain(cls, plain: Mapping) -> "TreeModel":
+        trees = {tree_no: {node_no: Node(*node) for node_no, *node in nodes} for tree_no, nodes in plain["trees"]}
+        return cls(trees, plain["fills"])
+
     def first_trees(self, n_trees: int) -> "TreeModel":
         """The model as it stood after that many trees."""
         return TreeModel(dict(list(self.trees.items())[:n_trees]), self.fills)

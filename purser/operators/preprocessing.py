@@ -18,7 +18,7 @@ from purser.sources.scratch import materialize
 # Up to this many, an input's categories travel inside the query plan; beyond it, they are joined.
 MAX_INLINE_CATEGORIES = 500
 # MLlib refuses infinities. Trees only compare, so the largest stand-in does the same work.
-_LARGEST_INPUT = 1e300
+LARGEST_INPUT = 1e300
 
 
 def impute_constant(rows: DataFrame, columns: Sequence[str], value: str = MISSING) -> DataFrame:
@@ -94,10 +94,13 @@ class Preprocessor:
         self.slots = slots
 
     @classmethod
-    def fit(cls, rows: DataFrame, roles: Roles, weight: str | None = None) -> "Preprocessor":
-        """Learn every category, however rare, and the fills; a number without values gets 0."""
+    def fit(
+        cls, rows: DataFrame, roles: Roles, weight: str | None = None, fills: Mapping[str, float] | None = None
+    ) -> "Preprocessor":
+        """Learn every category, however rare, and the fills unless they are given; a number without values gets 0."""
         counts = materialize(count_values(rows, roles.categorical, roles.numeric, weight))
         summary = _summarize(counts)
+        fills = fills or {name: summary[name].mode for name in roles.numeric if name in summary}
         sizes = [summary[name].n_values if name in summary else 0 for name in roles.categorical]
         *starts, n_categories = accumulate(sizes, initial=0)
         choices = [F.when(F.col("feature") == name, at) for name, at in zip(roles.categorical, starts)]
@@ -108,7 +111,7 @@ class Preprocessor:
         numbers = small_frame(
             rows.sparkSession,
             [
-                {"slot": slot, "feature": name, "fill": summary[name].mode if name in summary else 0.0}
+                {"slot": slot, "feature": name, "fill": fills.get(name, 0.0)}
                 for slot, name in enumerate(roles.numeric + roles.binary, n_categories)
             ],
             "slot int, feature string, fill double",
@@ -160,7 +163,7 @@ class Preprocessor:
             return F.coalesce(F.col(f"{name}_slot") - block.start, F.lit(block.size)).alias(name, metadata=nominal)
 
         def finite(name: str) -> Column:
-            return F.least(F.greatest(name, F.lit(-_LARGEST_INPUT)), F.lit(_LARGEST_INPUT)).alias(name)
+            return F.least(F.greatest(name, F.lit(-LARGEST_INPUT)), F.lit(LARGEST_INPUT)).alias(name)
 
         categorical = [name for name in self.roles.categorical if self._blocks[name].size]
         numbers = self.roles.numeric + self.roles.binary

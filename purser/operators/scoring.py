@@ -1,16 +1,15 @@
 """Applying models to feature rows: one model, many stored ones, or any Python code."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
+from typing import ClassVar, Protocol, Self, runtime_checkable
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.vectorized import PythonModel, lookup_model, python_prediction, unpickling_loader
-from purser.operators.features import feature_columns, labelled
+from purser.functions.python_models import PythonModel, python_prediction
+from purser.operators.features import feature_columns
 from purser.operators.model import TreeModel, class_of, margins
 from purser.schemas import PASSENGER_ROLES, Roles
 from purser.sources.datasets import small_frame
@@ -19,35 +18,27 @@ from purser.sources.scratch import materialize
 MODELS_PER_PASS = 32
 
 
-@dataclass(frozen=True)
-class PickledModel:
-    """A Python model with its fitted state. Only the tasks that score with it unpickle it, which runs its code."""
+@runtime_checkable
+class FolderModel(Protocol):
+    """A model that is saved as a folder of files. Its ``flavor`` tells the registry which class can load it."""
 
-    pickled: bytes
+    flavor: ClassVar[str]
+
+    def save(self, spark: SparkSession, folder: str) -> None: ...
 
     @classmethod
-    def of(cls, model: PythonModel) -> "PickledModel":
-        return cls(cloudpickle.dumps(model))
+    def load(cls, spark: SparkSession, folder: str) -> Self: ...
 
+    def score(self, features: DataFrame, roles: Roles, output: str) -> DataFrame: ...
 
-def fit_majority_model(
-    features: DataFrame, columns: Sequence[str], roles: Roles = PASSENGER_ROLES, max_groups: int = 100_000
-) -> PythonModel:
-    """A baseline that answers the more frequent label of each combination of values; ties and unseen ones give 0."""
-    answer = (2 * F.sum(roles.label) > F.count("*")).cast("double").alias("answer")
-    answers = labelled(features, roles).groupBy(*columns).agg(answer).limit(max_groups + 1).toArrow()
-    if len(answers) > max_groups:
-        raise ValueError(f"{', '.join(columns)} have more than {max_groups} combinations of values")
-    return lookup_model(columns, answers)
 
+Model = TreeModel | FolderModel
 
-def score(
-    model: TreeModel | PickledModel, features: DataFrame, roles: Roles = PASSENGER_ROLES, output: str = "predictions"
-) -> DataFrame:
+
+def score(model: Model, features: DataFrame, roles: Roles = PASSENGER_ROLES, output: str = "predictions") -> DataFrame:
     """Every row unchanged, plus its class. The model may use any column but the key and the label."""
-    if isinstance(model, PickledModel):
-        pickled = features.sparkSession.sparkContext.broadcast(model.pickled)
-        return score_with_udf(features, unpickling_loader(pickled), roles, output)
+    if isinstance(model, FolderModel):
+        return model.score(features, roles, output)
     if unavailable := set(model.inputs) - set(feature_columns(features, roles.key, roles.label)):
         raise ValueError(f"The model tests {sorted(unavailable)}, which are not feature columns of this table")
     return features.withColumn(output, model.predict())
@@ -58,15 +49,16 @@ def score_with_udf(
     load_model: Callable[[], PythonModel],
     roles: Roles = PASSENGER_ROLES,
     output: str = "predictions",
+    result_type: str = "double",
 ) -> DataFrame:
-    """Every row unchanged, plus the number that a Python model gives it.
+    """Every row unchanged, plus the answer that a Python model gives it.
 
-    ``load_model`` runs once per task and returns a function from a pandas frame to one number per
-    row, such as the ``predict`` of an unpickled estimator. The frame holds every column but the key
-    and the label, with nothing imputed.
+    ``load_model`` runs once per task and returns a function of a pandas frame, such as the ``predict``
+    of an unpickled estimator. The frame holds every column but the key and the label, with nothing
+    imputed. ``result_type`` may also be an array or a struct; see ``python_prediction``.
     """
     inputs = F.struct(*feature_columns(features, roles.key, roles.label))
-    return features.withColumn(output, python_prediction(load_model, inputs))
+    return features.withColumn(output, python_prediction(load_model, inputs, result_type))
 
 
 def with_artifacts(wanted: DataFrame, artifacts: DataFrame, name: str = "artifact", run: str = "run_id") -> DataFrame:

@@ -11,40 +11,51 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from purser.operators.ordered import over_earlier_stored_rows, sum_of
 from purser.session import shuffle_partitions
 from purser.sources.scratch import materialize
 
 SEED = 123
-_TICKET = "_ticket"
+TICKET = "_ticket"
 _COPIES_PER_TASK = 100_000
 _HISTOGRAM_BITS = 12
 
 
-def holdout_split(rows: DataFrame, test_fraction: float = 0.25, seed: int = SEED) -> DataFrame:
-    """Add ``split_name``: 'testing' on exactly ``ceil(test_fraction * n)`` rows, 'training' on the rest."""
+def holdout_split(
+    rows: DataFrame, test_fraction: float = 0.25, seed: int = SEED, drawn_on: Sequence[str] | None = None
+) -> DataFrame:
+    """Add ``split_name``: 'testing' on exactly ``ceil(test_fraction * n)`` rows, 'training' on the rest.
+
+    With ``drawn_on``, the split is the one that just those columns would get, and the others are carried along.
+    """
     if not 0 < test_fraction < 1:
         raise ValueError(f"The test fraction must lie between 0 and 1; got {test_fraction}")
-    drawn, n_rows = _draw_tickets(rows, seed)
+    drawn, n_rows = draw_tickets(rows, seed, drawn_on)
     part = _part_number(drawn, n_rows, [math.ceil(Fraction(str(test_fraction)) * n_rows)])
-    return drawn.withColumn("split_name", F.when(part == 1, "testing").otherwise("training")).drop(_TICKET)
+    return drawn.withColumn("split_name", F.when(part == 1, "testing").otherwise("training")).drop(TICKET)
 
 
 def deal_folds(rows: DataFrame, n_folds: int = 4, seed: int = SEED) -> DataFrame:
     """Add ``fold_no`` from 1 to ``n_folds``; the folds' sizes differ by at most one."""
     if n_folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds; got {n_folds}")
-    drawn, n_rows = _draw_tickets(rows, seed)
+    drawn, n_rows = draw_tickets(rows, seed)
     ends = [n_rows * fold // n_folds for fold in range(1, n_folds)]
-    return drawn.withColumn("fold_no", _part_number(drawn, n_rows, ends)).drop(_TICKET)
+    return drawn.withColumn("fold_no", _part_number(drawn, n_rows, ends)).drop(TICKET)
 
 
-def _draw_tickets(rows: DataFrame, seed: int) -> tuple[DataFrame, int]:
-    columns = rows.columns
-    groups = materialize(rows.groupBy(*columns).agg(F.count("*").alias("_last")))
+def draw_tickets(rows: DataFrame, seed: int, drawn_on: Sequence[str] | None = None) -> tuple[DataFrame, int]:
+    """The rows with their ``TICKET``, and how many they are."""
+    columns = list(drawn_on or rows.columns)
+    groups = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_last")))
     n_rows, largest = groups.agg(F.sum("_last"), F.max("_last")).first()
     runs = groups.withColumn("_first", F.lit(1).cast("bigint"))
+    if carried := [column for column in rows.columns if column not in columns]:
+        # Rows that differ only in what they carry are numbered on from each other, as copies would be.
+        placed = over_earlier_stored_rows(runs, columns, carried, _before=sum_of(F.col("_last"))).fillna({"_before": 0})
+        runs = materialize(placed.withColumns({end: F.col(end) + F.col("_before") for end in ("_first", "_last")}))
     if (largest or 0) > _COPIES_PER_TASK:
-        huge = F.col("_last") > _COPIES_PER_TASK
+        huge = F.col("_last") - F.col("_first") >= _COPIES_PER_TASK
         pieces = (
             runs.filter(huge)
             .withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(_COPIES_PER_TASK).cast("bigint"))))
@@ -55,15 +66,15 @@ def _draw_tickets(rows: DataFrame, seed: int) -> tuple[DataFrame, int]:
     # The hash passes over nulls, so it is also told where they are.
     ticket = F.xxhash64(F.lit(seed), *columns, *[F.isnull(column) for column in columns], "_copy")
     copies = runs.withColumn("_copy", F.explode(F.sequence("_first", "_last")))
-    return copies.select(*columns, ticket.alias(_TICKET)), n_rows or 0
+    return copies.select(*rows.columns, ticket.alias(TICKET)), n_rows or 0
 
 
 def _part_number(drawn: DataFrame, n_rows: int, ends: Sequence[int]) -> Column:
     """The number, from 1, of the part that a row falls into when parts end at these ascending ranks."""
     ranks = [rank for rank in ends if rank]
-    last_tickets = _tickets_at(drawn.select(_TICKET), n_rows, ranks) if ranks else []
+    last_tickets = _tickets_at(drawn.select(TICKET), n_rows, ranks) if ranks else []
     n_empty = len(ends) - len(ranks)
-    return sum(((F.col(_TICKET) > ticket).cast("int") for ticket in last_tickets), F.lit(1 + n_empty))
+    return sum(((F.col(TICKET) > ticket).cast("int") for ticket in last_tickets), F.lit(1 + n_empty))
 
 
 def _tickets_at(tickets: DataFrame, n_rows: int, ranks: Sequence[int]) -> list[int]:
@@ -71,7 +82,7 @@ def _tickets_at(tickets: DataFrame, n_rows: int, ranks: Sequence[int]) -> list[i
     for shift in range(64 - _HISTOGRAM_BITS, 0, -_HISTOGRAM_BITS):
         if n_rows <= len(ranks) * 2**_HISTOGRAM_BITS:
             break
-        prefix = F.shiftright(_TICKET, shift)
+        prefix = F.shiftright(TICKET, shift)
         buckets, ranks_left, n_passed, n_rows = [], [], 0, 0
         for bucket, size in sorted(tickets.groupBy(prefix).count().collect()):
             if inside := [rank - n_passed for rank in ranks if n_passed < rank <= n_passed + size]:
@@ -80,5 +91,5 @@ def _tickets_at(tickets: DataFrame, n_rows: int, ranks: Sequence[int]) -> list[i
                 n_rows += size
             n_passed += size
         tickets, ranks = tickets.filter(prefix.isin(buckets)), ranks_left
-    lowest = tickets.orderBy(_TICKET).take(ranks[-1])
+    lowest = tickets.orderBy(TICKET).take(ranks[-1])
     return [lowest[rank - 1][0] for rank in ranks]

@@ -1,7 +1,7 @@
 """Estimating how well a classifier will do on rows that it has not learned from."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -14,6 +14,7 @@ from purser.operators.diagnostics import staged_metrics
 from purser.operators.features import count_cells, labelled
 from purser.operators.metrics import add_weighted_scores
 from purser.operators.model import TreeModel, chosen_margin, class_of, margins
+from purser.operators.resumable_boosting import Boosting
 from purser.operators.scoring import score
 from purser.operators.splitting import deal_folds, holdout_split
 from purser.schemas import PASSENGER_ROLES, Roles
@@ -41,6 +42,15 @@ class Evaluation:
 
         return cls({side.split_name: side.n_rows for side in sides}, named("score"), named("rounded"))
 
+    @classmethod
+    def of_metrics(cls, metrics: DataFrame) -> "Evaluation":
+        """From the weighted scores per ``split_name``."""
+        return cls.of_sides(_with_rounded(metrics).collect())
+
+
+def _with_rounded(metrics: DataFrame) -> DataFrame:
+    return metrics.withColumns({f"{name}_rounded": round_statistic(F.col(f"{name}_score")) for name in MEASURES})
+
 
 class Holdout:
     """Rows with a ``split_name``, as weighted cells from which models are fitted and evaluated."""
@@ -55,8 +65,11 @@ class Holdout:
         """Hold out a quarter of the labelled rows for testing."""
         return cls(holdout_split(learning_rows(features, roles)), roles)
 
+    def cells_of(self, side: str) -> DataFrame:
+        return self.cells.filter(F.col("split_name") == side)
+
     def training_side(self) -> TrainingSet:
-        return TrainingSet(self.cells.filter(F.col("split_name") == "training"), self.roles)
+        return TrainingSet(self.cells_of("training"), self.roles)
 
     def all_sides(self) -> TrainingSet:
         return TrainingSet(self.cells, self.roles)
@@ -69,8 +82,7 @@ class Holdout:
             .groupBy("position", "split_name")
             .agg(*confusion_counts(label, class_of(F.col("margin")), F.col("weight")))
         )
-        rounded = {f"{name}_rounded": round_statistic(F.col(f"{name}_score")) for name in MEASURES}
-        sides = add_weighted_scores(counts).withColumns(rounded).collect()
+        sides = _with_rounded(add_weighted_scores(counts)).collect()
         return [Evaluation.of_sides([side for side in sides if side.position == at]) for at in range(len(models))]
 
     def loss_curves(self, model: TreeModel) -> dict[str, list[float]]:
@@ -120,16 +132,15 @@ def boost_until_no_gain(
 ) -> list[dict]:
     """Both sides' loss per tree, up to ``patience`` trees past the lowest testing loss or the settings' limit.
 
-    MLlib's own stopping rule has no patience and a fit cannot be resumed. A shorter fit is the
-    start of a longer one, though, so half the trees are fitted first, and all only if that settles nothing.
+    Trees are added one at a time to stored margins, so none is fitted twice and none after the last reported.
     """
-    training = holdout.training_side()
-    for n_trees in sorted({(settings.n_estimators + 1) // 2, settings.n_estimators}):
-        curves = holdout.loss_curves(training.fit(replace(settings, n_estimators=n_trees)))
-        best, last = stopping_point(curves["testing"], patience)
-        if last - best == patience:
-            break
+    boosting = Boosting(holdout.cells_of("training"), holdout.roles, held_out=holdout.cells_of("testing"))
+    losses, best, last = [], 0, 0
+    while last < settings.n_estimators and last - best < patience:
+        boosting.add_round(settings)
+        losses.append(boosting.losses())
+        best, last = stopping_point([testing_loss for _, testing_loss in losses], patience)
     return [
         {"round_no": no, "training_loss": training_loss, "testing_loss": testing_loss, "is_best": no == best}
-        for no, (training_loss, testing_loss) in enumerate(zip(curves["training"], curves["testing"][:last]), 1)
+        for no, (training_loss, testing_loss) in enumerate(losses, 1)
     ]

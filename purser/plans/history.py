@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from purser.functions.values import is_class
 from purser.operators.monitoring import PAIR, final_rows, merge_newest, newest_predictions
-from purser.operators.scoring import score, score_stored_models, with_artifacts
+from purser.operators.scoring import score
 from purser.operators.skew import lookup
 from purser.operators.versions import PRODUCTION, VERSION, event_at_instant, highest
-from purser.plans.scoring import load_production, model_records
+from purser.plans.scoring import load_production, model_records, score_versions
 from purser.schemas import MAIN_MODEL, PASSENGER_ROLES, Roles
 from purser.sources.datasets import small_frame
 from purser.sources.keyed_table import KeyedTable
@@ -82,11 +82,9 @@ class ScoringHistory:
         """
         done = self._classes().filter(F.col("batch_date").isin(list(schedule))).select("batch_date").distinct()
         missed = sorted(set(schedule) - {row.batch_date for row in done.collect()})
-        # A version walks its trees once, however many of the days it was live on.
+        # A version scores the rows once, however many of the days it was live on.
         live = self._live_on(missed).groupBy("version_no", "run_id").agg(F.collect_list("batch_date").alias("days"))
-        stored = with_artifacts(live, self.registry["model_artifacts"]).drop("run_id")
-        scored = score_stored_models(features, stored, [self.roles.key], self.roles)
-        scored = scored.withColumn("batch_date", F.explode("days"))
+        scored = score_versions(self.registry, live, features, self.roles).withColumn("batch_date", F.explode("days"))
         self.warehouse.replace_partitions(scored.select(*self._columns), self.table, "batch_date")
         return self._classes().filter(F.col("batch_date").isin(missed))
 

@@ -6,18 +6,24 @@ from datetime import UTC, datetime
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from purser.operators.boosting import TreeSettings
+from purser.operators.ml_pipeline import SparkPipeline
 from purser.operators.model import TreeModel
-from purser.operators.scoring import PickledModel
+from purser.operators.multiclass import MulticlassModel
+from purser.operators.python_models import ModelFile
+from purser.operators.scoring import FolderModel, Model
+from purser.operators.target_encoding import EncodedModel
 from purser.schemas import PASSENGER_ROLES, TABLES, Roles
 from purser.session import concurrently
 from purser.sources.datasets import Dataset, small_frame
+from purser.sources.folders import Folder
 from purser.sources.registry import Registry
 
 DEFAULT_EXPERIMENT = "/survival/training"
+_FLAVORS = {kind.flavor: kind for kind in (SparkPipeline, ModelFile, EncodedModel, MulticlassModel)}
 
 
 def now() -> datetime:
@@ -31,37 +37,44 @@ class Run:
     started_at: datetime
     settings: TreeSettings | None
     metrics: Mapping[str, float] = field(default_factory=dict)
-    model: TreeModel | PickledModel | None = None
+    model: Model | None = None
     model_name: str | None = None
     compare_versions: bool = True
     run_id: str = field(default_factory=lambda: uuid4().hex)
 
 
-def save_models(
-    registry: Registry, models: Mapping[str, TreeModel | PickledModel], roles: Roles = PASSENGER_ROLES
-) -> None:
-    """Store each model, with its preprocessing, as one artifact row under its run id."""
-    spark = registry.spark
+def save_models(registry: Registry, models: Mapping[str, Model], roles: Roles = PASSENGER_ROLES) -> None:
+    """Store each model, with its preprocessing, under its run id: trees as one artifact row, others as one folder."""
+    spark, folders = registry.spark, []
     trees = [model.to_artifact(spark, run, roles) for run, model in models.items() if isinstance(model, TreeModel)]
-    pickles = [{"run_id": run, **asdict(model)} for run, model in models.items() if isinstance(model, PickledModel)]
+    for run_id, model in models.items():
+        if not isinstance(model, TreeModel):
+            folder = Folder(spark, f"{registry.warehouse.root}/_models/{uuid4().hex}").uri()
+            model.save(spark, folder)
+            folders.append({"run_id": run_id, "flavor": model.flavor, "folder": folder})
     if trees:
         registry.append("model_artifacts", reduce(DataFrame.unionByName, trees))
-    if pickles:
-        registry.append("python_artifacts", small_frame(spark, pickles, TABLES["python_artifacts"]))
+    if folders:
+        registry.append("model_folders", small_frame(spark, folders, TABLES["model_folders"]))
 
 
-def load_model(
-    registry: Registry | Dataset, run_id: str | None, roles: Roles = PASSENGER_ROLES
-) -> TreeModel | PickledModel:
-    """The model that was saved under a run, of either kind."""
+def load_model(registry: Registry | Dataset, run_id: str | None, roles: Roles = PASSENGER_ROLES) -> Model:
+    """The model that was saved under a run, of any kind."""
     of_run = F.col("run_id") == run_id
     if trees := registry["model_artifacts"].filter(of_run).first():
         return TreeModel.from_artifact(trees, roles)
-    if isinstance(registry, Registry) and (python := registry["python_artifacts"].filter(of_run).first()):
-        return PickledModel(bytes(python.pickled))
+    if isinstance(registry, Registry) and (saved := registry["model_folders"].filter(of_run).first()):
+        return load_folder(registry.spark, saved)
     raise LookupError(f"Run {run_id} has no saved model")
 
 
+def load_folder(spark: SparkSession, saved: Row) -> FolderModel:
+    """The model that a row of ``model_folders`` points to."""
+    if not Folder(spark, saved.folder).exists():
+        raise LookupError(f"The model of run {saved.run_id} is no longer at {saved.folder}")
+    return _FLAVORS[saved.flavor].load(spark, saved.folder)
+
+
 def create_entries(registry: Registry, experiment: str, model_names: Sequence[str]) -> None:
     """Enter the experiment and the models in the registry unless they are there already."""
     entries = registry["registry_entries"]

@@ -1,15 +1,18 @@
 """Jobs that score the feature table with what the registry says is live."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from purser.operators.metrics import check_row_count
+from purser.operators.ml_pipeline import SparkPipeline, trees_as_pipeline
 from purser.operators.model import TreeModel
-from purser.operators.scoring import PickledModel, score, score_stored_models, with_artifacts
+from purser.operators.scoring import Model, in_model_passes, label_positions, score, score_stored_models, with_artifacts
 from purser.operators.versions import PRODUCTION, resolve_stage, version_stages
-from purser.plans.runs import load_model
+from purser.plans.runs import load_folder, load_model
 from purser.schemas import FEATURE_TABLE, MAIN_MODEL, PASSENGER_ROLES, PREDICTIONS_TABLE, Roles
 from purser.sources.datasets import Dataset
 from purser.sources.registry import Registry
@@ -22,7 +25,7 @@ class LiveModel:
     model_name: str
     version_no: int
     run_id: str
-    model: TreeModel | PickledModel
+    model: Model
 
 
 def model_records(registry: Registry | Dataset, model_name: str) -> tuple[DataFrame, DataFrame]:
@@ -85,13 +88,44 @@ def release_check(
     )
 
 
+def export_pipeline(
+    registry: Registry, folder: str, model_name: str = MAIN_MODEL, roles: Roles = PASSENGER_ROLES
+) -> LiveModel:
+    """Write the Production version to a new folder as a ``PipelineModel``, which needs nothing but Spark to score."""
+    live = load_production(registry, model_name, roles)
+    if not isinstance(live.model, TreeModel | SparkPipeline):
+        raise TypeError(f"Version {live.version_no} of model {model_name!r} is neither trees nor an MLlib pipeline")
+    portable = SparkPipeline(trees_as_pipeline(live.model)) if isinstance(live.model, TreeModel) else live.model
+    portable.save(registry.spark, folder)
+    return live
+
+
+def score_versions(
+    registry: Registry, versions: DataFrame, features: DataFrame, roles: Roles = PASSENGER_ROLES
+) -> DataFrame:
+    """Every feature row's key and ``prediction``, once per row of ``versions`` whose ``run_id`` has a saved model.
+
+    The other columns of ``versions`` label the result. Tree models share their scans; any other takes its own.
+    """
+    labels = versions.drop("run_id").columns
+    trees = with_artifacts(versions, registry["model_artifacts"]).drop("run_id")
+    by_trees = score_stored_models(features, trees, [roles.key], roles)
+    others = versions.join(registry["model_folders"].select("run_id", "flavor", "folder"), "run_id")
+
+    def apply(group: Sequence[Row]) -> DataFrame:
+        scored = [score(load_folder(registry.spark, saved), features, roles, "prediction") for saved in group]
+        numbered = [rows.select(roles.key, "prediction", F.lit(at).alias("position")) for at, rows in enumerate(scored)]
+        return label_positions(reduce(DataFrame.union, numbered), others, group, labels)
+
+    return by_trees if others.isEmpty() else by_trees.unionByName(in_model_passes(others, apply))
+
+
 def score_all_models(
     registry: Registry, features: DataFrame, table: str = ALL_PREDICTIONS_TABLE, roles: Roles = PASSENGER_ROLES
 ) -> DataFrame:
     """Replace one table by the classes of every Production version that has a saved model."""
     live = resolve_stage(version_stages(registry["model_versions"], registry["stage_events"]))
-    stored = with_artifacts(live, registry["model_artifacts"]).select("model_name", "version_no", "artifact")
-    scored = score_stored_models(features, stored, [roles.key], roles)
+    scored = score_versions(registry, live.select("model_name", "version_no", "run_id"), features, roles)
     rows = scored.select("model_name", "version_no", roles.key, F.col("prediction").alias("predictions"))
     registry.warehouse.overwrite(rows, table)
     return registry.warehouse.read(table)

@@ -3,29 +3,54 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Any, Protocol
 
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.scores import SIDES, STATISTICS
-from purser.functions.vectorized import PythonModel
-from purser.operators.boosting import TreeSettings, fit_classifier
+from purser.functions.values import is_class
+from purser.operators.boosting import TrainingSet, TreeSettings, fit_classifier
 from purser.operators.experiments import check_statistic
-from purser.operators.scoring import PickledModel
-from purser.operators.validation import Holdout, learning_rows
+from purser.operators.features import labelled
+from purser.operators.metrics import weighted_metrics
+from purser.operators.ml_pipeline import SparkPipeline
+from purser.operators.model import TreeModel
+from purser.operators.python_models import ModelFile
+from purser.operators.resumable_boosting import add_trees
+from purser.operators.scoring import Model, score
+from purser.operators.splitting import holdout_split
+from purser.operators.validation import Evaluation, Holdout, learning_rows
 from purser.plans.release import DEFAULT_METRIC, register_versions, release_versions
-from purser.plans.runs import DEFAULT_EXPERIMENT, Run, now, record_runs
+from purser.plans.runs import DEFAULT_EXPERIMENT, Run, load_model, now, record_runs
+from purser.plans.scoring import load_production
 from purser.schemas import FEATURE_TABLE, MAIN_MODEL, PASSENGER_ROLES, Roles
 from purser.session import concurrently
+from purser.sources.datasets import small_frame
 from purser.sources.registry import Registry
 from purser.sources.scratch import materialize
 
+CONTINUED_TABLE = "continued_versions"
 _SIDE_SIZES = [f"n_{side}" for side in SIDES]
 
 
+class Estimator(Protocol):
+    """Anything that learns from a DataFrame of labelled rows, MLlib's estimators included.
+
+    The rows have the label and all feature columns, and the key only if the estimator has a true ``needs_key``.
+    The result is a fitted MLlib pipeline, one of this package's models, or any Python model (see ``ModelFile``).
+    """
+
+    def fit(self, rows: DataFrame, /) -> Any: ...
+
+
 @dataclass(frozen=True)
 class TrainingJob:
-    """What to train and how to evaluate it. With ``compare`` off the new version goes live whatever its score."""
+    """What to train and how to evaluate it. With ``compare`` off the new version goes live whatever its score.
+
+    An ``estimator`` takes the place of the built-in preprocessing and trees, and of their ``settings``.
+    """
 
     model_name: str = MAIN_MODEL
     experiment: str = DEFAULT_EXPERIMENT
@@ -33,24 +58,56 @@ class TrainingJob:
     compare: bool = True
     settings: TreeSettings = TreeSettings()
     roles: Roles = PASSENGER_ROLES
+    estimator: Estimator | None = None
 
     def __post_init__(self):
         check_statistic(self.metric)
 
 
-def train(features: DataFrame, job: TrainingJob) -> Run:
-    """Evaluate a model fitted without the testing rows, and keep one refitted on all labelled rows."""
+def train(features: DataFrame, job: TrainingJob, start: TreeModel | None = None) -> Run:
+    """Evaluate a model fitted without the testing rows, and keep one refitted on all labelled rows.
+
+    The built-in trees are added to those of ``start``, if there is one. Every estimator gets the same split.
+    """
     started_at = now()
-    holdout = Holdout.draw(features, job.roles)
-    (evaluation,), refitted = concurrently(
-        features.sparkSession,
-        [
-            lambda: holdout.evaluate([holdout.training_side().fit(job.settings)]),
-            lambda: holdout.all_sides().fit(job.settings),
-        ],
-    )
+    fits = _tree_fits(features, job, start) if job.estimator is None else _estimator_fits(features, job)
+    evaluation, refitted = concurrently(features.sparkSession, fits)
     metrics = evaluation.statistics | {f"n_{side}": float(n_rows) for side, n_rows in evaluation.n_rows.items()}
-    return Run(started_at, job.settings, metrics, refitted, job.model_name, job.compare)
+    settings = job.settings if job.estimator is None else None
+    return Run(started_at, settings, metrics, refitted, job.model_name, job.compare)
+
+
+def _tree_fits(features: DataFrame, job: TrainingJob, start: TreeModel | None) -> list[Callable]:
+    holdout = Holdout.draw(features, job.roles)
+
+    def fit(cells: DataFrame) -> TreeModel:
+        if start is None:
+            return TrainingSet(cells, job.roles).fit(job.settings)
+        return add_trees(start, cells, job.roles, job.settings)
+
+    return [lambda: holdout.evaluate([fit(holdout.cells_of("training"))])[0], lambda: fit(holdout.cells)]
+
+
+def _estimator_fits(features: DataFrame, job: TrainingJob) -> list[Callable]:
+    spark, roles = features.sparkSession, job.roles
+    rows = holdout_split(labelled(features, roles), drawn_on=learning_rows(features, roles).columns)
+    sides = {side: rows.filter(F.col("split_name") == side).drop("split_name") for side in SIDES}
+
+    def fit(taught: DataFrame) -> Model:
+        fitted = job.estimator.fit(taught if getattr(job.estimator, "needs_key", False) else taught.drop(roles.key))
+        if isinstance(fitted, Transformer):
+            return SparkPipeline(fitted if isinstance(fitted, PipelineModel) else PipelineModel([fitted]))
+        return fitted if isinstance(fitted, Model) else ModelFile.of(spark, fitted)
+
+    def evaluate() -> Evaluation:
+        model, answer = fit(sides["training"]), F.col("predictions")
+        training, testing = (score(model, sides[side], roles).withColumn("split_name", F.lit(side)) for side in SIDES)
+        # Leaving such rows out would let a model choose the rows that it is judged on.
+        checked = F.when(is_class(answer), answer).otherwise(F.raise_error("The model answered neither 0 nor 1"))
+        scored = training.union(testing).withColumn("predictions", checked)
+        return Evaluation.of_metrics(weighted_metrics(scored, roles.label, "predictions", ["split_name"]))
+
+    return [evaluate, lambda: fit(labelled(features, roles))]
 
 
 def refit_full(registry: Registry, features: DataFrame, job: TrainingJob = TrainingJob()) -> Run:
@@ -94,17 +151,40 @@ def train_and_promote(
     return _train_once_and_release(own, lambda: [train(registry.warehouse.read(table), job)], job, run_key)
 
 
-def release_python_model(
-    registry: Registry, run_key: str, model: PythonModel, job: TrainingJob = TrainingJob()
+def continue_training(
+    registry: Registry, run_key: str, job: TrainingJob = TrainingJob(), table: str = FEATURE_TABLE
 ) -> DataFrame:
+    """``train_and_promote``, but both fits add ``job.settings.n_estimators`` trees to those of the Production version.
+
+    That version is noted in ``CONTINUED_TABLE`` first, so a retry starts from it whatever has gone live since. Its
+    trees may have learned from some of today's testing rows, which flatters the testing scores.
+    """
+    own, key = registry.only([job.model_name]), f"{job.model_name}/{run_key}"
+    if job.estimator is not None:
+        raise ValueError("Only the built-in trees can be continued; give no estimator")
+    if not own.has_commit(CONTINUED_TABLE, key):
+        live = load_production(own, job.model_name, job.roles)
+        if not isinstance(live.model, TreeModel):
+            raise LookupError(f"Version {live.version_no} of model {job.model_name!r} has no trees to continue")
+        noted = small_frame(own.spark, [vars(live)], "model_name string, version_no bigint, run_id string")
+        own.append(CONTINUED_TABLE, noted, key)
+
+    def train_runs() -> list[Run]:
+        start = load_model(own, own.read_commit(CONTINUED_TABLE, key).first().run_id, job.roles)
+        return [train(registry.warehouse.read(table), job, start)]
+
+    return _train_once_and_release(own, train_runs, job, run_key)
+
+
+def release_python_model(registry: Registry, run_key: str, model: Any, job: TrainingJob = TrainingJob()) -> DataFrame:
     """Save a fitted Python model under a new run, register it and put it live without comparing.
 
-    The model is a function from a pandas frame of feature columns to one number per row, such as an
-    estimator's ``predict``. Returns the decision; all retries under one ``run_key`` make one version.
+    The model is a function from a pandas frame of feature columns to one number per row, or an object
+    with such a ``predict``. Returns the decision; all retries under one ``run_key`` make one version.
     """
     own, key = registry.only([job.model_name]), f"{job.model_name}/{run_key}"
     if not own.has_commit("training_runs", key):
-        run = Run(now(), None, {}, PickledModel.of(model), job.model_name, compare_versions=False)
+        run = Run(now(), None, {}, ModelFile.of(registry.spark, model), job.model_name, compare_versions=False)
         record_runs(own, [run], job.experiment, job.roles, key)
     runs = own.read_commit("training_runs", key)
     register_versions(own, runs)

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.vectorized import load_priority_rule
+from purser.functions.python_models import load_priority_rule
 from purser.operators import diagnostics
 from purser.operators.features import count_cells, labelled
-from purser.operators.scoring import fit_majority_model, score_with_udf, with_artifacts
+from purser.operators.python_models import MajorityEstimator
+from purser.operators.scoring import score_with_udf, with_artifacts
 from purser.operators.versions import VERSION, highest, in_production
 from purser.plans.features import build_features
 from purser.plans.history import ScoringHistory, days_between
@@ -75,7 +76,7 @@ def score_registered_python_model(spark: SparkSession, folder: str) -> DataFrame
     """The predictions table after a Python model, the majority label per sex and class, was saved and put live."""
     registry = scratch_registry(spark, folder)
     features = build_features(registry.warehouse, *passenger_sources(spark, folder))
-    release_python_model(registry, "majority", fit_majority_model(features, ["sex", "pclass"]))
+    release_python_model(registry, "majority", MajorityEstimator(["sex", "pclass"]).fit(features))
     version_no = F.lit(score_production(registry).version_no).cast("bigint").alias("version_no")
     return registry.warehouse.read(PREDICTIONS_TABLE).select(*features.columns, version_no, "predictions")
 
@@ -86,9 +87,8 @@ def explain_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.explain_predictions(model, loaded_features(spark, folder))
 
 
-def shadow_score_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each model's newest version agrees and disagrees with Production, and who is right."""
-    tables = Dataset(spark, folder)
+def _challenged(tables: Dataset) -> DataFrame:
+    """The models whose newest version is not the live one, with both versions' artifacts."""
     pairs = (
         staged_versions(tables)
         .groupBy("model_name")
@@ -104,7 +104,12 @@ def shadow_score_candidates(spark: SparkSession, folder: str) -> DataFrame:
     )
     for side in ("champion", "candidate"):
         pairs = with_artifacts(pairs, tables["model_artifacts"], side, f"{side}_run").drop(f"{side}_run")
-    return diagnostics.compare_classes(pairs, loaded_features(spark, folder)).select(
+    return pairs
+
+
+def shadow_score_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each model's newest version agrees and disagrees with Production, and who is right."""
+    return diagnostics.compare_classes(_challenged(Dataset(spark, folder)), loaded_features(spark, folder)).select(
         "model_name",
         "champion_class",
         "candidate_class",
@@ -116,6 +121,27 @@ def shadow_score_candidates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def compare_versions_by_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each model's newest and live versions rank the same rows, and the standard error of the difference."""
+    report = diagnostics.compare_rankings(_challenged(Dataset(spark, folder)), loaded_features(spark, folder))
+    return report.select(
+        "model_name",
+        "candidate_version",
+        "champion_version",
+        "n_positive",
+        "n_negative",
+        "candidate_auc",
+        "champion_auc",
+        "standard_error",
+        "would_promote",
+    )
+
+
+def segment_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the Production model ranks within each group of passengers, whatever the group's survival rate."""
+    return diagnostics.segment_auc(load_production(Dataset(spark, folder)).model, loaded_features(spark, folder))
+
+
 def rescore_stored_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved version's F1 on today's labelled rows, beside the score it was promoted or rejected on."""
     tables = Dataset(spark, folder)

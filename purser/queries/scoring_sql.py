@@ -99,6 +99,53 @@ SELECT model_name, a.prediction::INT AS champion_class, b.prediction::INT AS can
 FROM scored a JOIN scored b USING (model_name, row_no)
 WHERE a.is_live AND NOT b.is_live AND a.version_no <> b.version_no GROUP BY ALL"""
 
+_LABELLED_MARGINS = """
+margins AS (
+  FROM (SELECT row_no, run_id, sum(leaf_value) AS margin FROM leaves GROUP BY ALL)
+  JOIN wanted USING (run_id) JOIN numbered USING (row_no) WHERE survived IN (0, 1)
+)"""
+VERSION_AUCS = f"""
+WITH RECURSIVE {with_scores(_LIVE_AND_NEWEST)}, {_LABELLED_MARGINS},
+challenged AS (
+  SELECT model_name, b.version_no AS candidate_version, a.version_no AS champion_version
+  FROM wanted a JOIN wanted b USING (model_name)
+  WHERE a.is_live AND NOT b.is_live AND a.version_no <> b.version_no
+    AND a.run_id IN (SELECT run_id FROM nodes) AND b.run_id IN (SELECT run_id FROM nodes)
+),
+worths AS (
+  -- The rank among all rows, less that within the own class, is the number of the other class below.
+  SELECT model_name, row_no, survived, is_live,
+         (rank() OVER everyone + count(*) OVER everyone - rank() OVER own - count(*) OVER own) / 2
+         / nullif(count(*) OVER (PARTITION BY model_name, is_live)
+                  - count(*) OVER (PARTITION BY model_name, is_live, survived), 0) AS share_below
+  FROM margins
+  WINDOW everyone AS (PARTITION BY model_name, is_live ORDER BY margin),
+         own AS (PARTITION BY model_name, is_live, survived ORDER BY margin)
+),
+paired AS (
+  SELECT model_name, survived, max(share_below) FILTER (NOT is_live) AS candidate,
+         max(share_below) FILTER (is_live) AS champion
+  FROM worths GROUP BY model_name, row_no, survived
+)
+SELECT model_name, candidate_version, champion_version,
+       count(*) FILTER (survived = 1) AS n_positive, count(*) FILTER (survived = 0) AS n_negative,
+       avg(candidate) FILTER (survived = 1) AS candidate_auc, avg(champion) FILTER (survived = 1) AS champion_auc,
+       sqrt(var_samp(candidate - champion) FILTER (survived = 1) / n_positive
+            + var_samp(candidate - champion) FILTER (survived = 0) / n_negative) AS standard_error,
+       coalesce(candidate_auc >= champion_auc - 1e-12, false) AS would_promote
+FROM challenged LEFT JOIN paired USING (model_name) GROUP BY model_name, candidate_version, champion_version"""
+
+_SEGMENT_MARGINS = """
+SELECT '{column}' AS feature, coalesce({column}, 'missing') AS category, survived, margin FROM margins"""
+SEGMENT_AUCS = f"""
+{_WITH_MAIN}, {_LABELLED_MARGINS}
+SELECT feature, category, count(*) FILTER (survived = 1) AS n_positive, count(*) FILTER (survived = 0) AS n_negative,
+       (sum(survived * mid_rank) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
+FROM (
+  SELECT *, (rank() OVER segment + count(*) OVER segment) / 2 AS mid_rank
+  FROM ({per_column(_SEGMENT_MARGINS, CATEGORICAL)}) WINDOW segment AS (PARTITION BY feature, category ORDER BY margin)
+) GROUP BY feature, category"""
+
 RESCORED_VERSIONS = f"""
 WITH RECURSIVE {with_scores("FROM staged SEMI JOIN model_artifacts USING (run_id)")}, {WITH_METRICS}
 SELECT model_name, version_no, stage, score AS stored_f1, coalesce(r.n_rows, 0) AS n_rows,

@@ -26,7 +26,7 @@ TABLES = {
         "model_name string, version_no bigint, seq bigint, stage string, description string, event_at timestamp"
     ),
     "model_artifacts": f"run_id string, age_fill double, fare_fill double, nodes {NODES}",
-    "python_artifacts": "run_id string, pickled binary",
+    "model_folders": "run_id string, flavor string, folder string",
     "registry_entries": "kind string, name string, created_at timestamp",
     "prediction_log": (
         "model_name string, version_no bigint, batch_date date, attempt_no int, passenger_id string, "

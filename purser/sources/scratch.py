@@ -6,7 +6,7 @@ import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """A new folder under the shared one that lasts as long as the application, also if made inside a scope."""
+    return Context().run(scratch_folder, spark)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, as a long-running stream must."""

@@ -6,12 +6,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from purser.operators import boosting
 from purser.operators.boosting import LEAF_STEPS, TrainingSet, TreeSettings, fit_classifier
 from purser.operators.features import count_cells, labelled
 from purser.operators.model import margins
+from purser.operators.resumable_boosting import add_trees
 from purser.operators.scoring import score
 from purser.operators.search import SearchSpace, propose
 from purser.operators.validation import Holdout, boost_until_no_gain, cross_validate, stopping_point
@@ -87,17 +89,23 @@ def test_a_vocabulary_too_wide_to_fit_is_named(spark, monkeypatch):
         TrainingSet(wide_cells(spark), Roles("customer", "churned", categorical=("plan", "account")))
 
 
-def test_early_stopping_fits_no_further_than_it_must(spark, monkeypatch):
-    holdout, fit, lengths = Holdout.draw(customers(spark, noise=0.45), ROLES), TrainingSet.fit, []
+def test_early_stopping_fits_no_tree_twice_and_none_in_vain(spark, monkeypatch):
+    holdout, fit, fitted = Holdout.draw(customers(spark, noise=0.45), ROLES), DecisionTreeRegressor.fit, []
     settings = TreeSettings(n_estimators=12, max_depth=4, learning_rate=1.0)
-    _, last = stopping_point(holdout.loss_curves(holdout.training_side().fit(settings))["testing"], 2)
 
-    def counted_fit(training, settings):
-        lengths.append(settings.n_estimators)
-        return fit(training, settings)
+    def counted_fit(regressor, rows):
+        fitted.append(regressor)
+        return fit(regressor, rows)
 
-    monkeypatch.setattr(TrainingSet, "fit", counted_fit)
-    assert (len(boost_until_no_gain(holdout, settings, patience=2)), lengths) == (last, [6])
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", counted_fit)
+    report = boost_until_no_gain(holdout, settings, patience=2)
+    assert len(fitted) == len(report) < settings.n_estimators
+
+    model = add_trees(None, holdout.cells_of("training"), ROLES, replace(settings, n_estimators=len(report)))
+    curves = holdout.loss_curves(model)
+    assert stopping_point(curves["testing"], 2) == (len(report) - 2, len(report))
+    for side, curve in curves.items():
+        assert [row[f"{side}_loss"] for row in report] == pytest.approx(curve, abs=1e-12)
 
 
 def test_fitting_without_labels_says_so(spark):
