@@ -8,7 +8,7 @@ result is always that of the plain join.
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -120,15 +120,44 @@ def left_join_all(base: DataFrame, others: Sequence[DataFrame], key: str) -> Dat
     table is shuffled once.
     """
     tables = [base, *[other.filter(F.col(key).isNotNull()) for other in others]]
+    owners = _hot_key_owners(tables, key)
+    if not owners:
+        return reduce(lambda joined, other: joined.join(other, key, "left"), others, base)
+    return _left_join_salted(tables, key, owners)
+
+
+def left_join_in_place(base: DataFrame, others: Sequence[DataFrame], key: str) -> DataFrame:
+    """``left_join_all`` for tables stored in the same buckets of the key. Only the rows of hot keys are shuffled."""
+    tables = [base, *[other.filter(F.col(key).isNotNull()) for other in others]]
+    owners = _hot_key_owners(tables, key)
+    is_hot = is_among(F.col(key), owners)
+    ordinary = [table.filter(~is_hot) for table in tables]
+    merged = reduce(lambda joined, other: joined.join(other.hint("merge"), key, "left"), ordinary)
+    if not owners:
+        return merged
+    # A key's rows all lie in one bucket, so they are spread before they are salted by partition.
+    hot = [table.filter(is_hot).repartition(shuffle_partitions(base.sparkSession)) for table in tables]
+    return merged.unionByName(_left_join_salted(hot, key, owners))
+
+
+def is_among(value: Column, items: Collection) -> Column:
+    """``isin`` for items that may include None; never null, and in a form that reaches a file scan."""
+    named = value.isNotNull() & value.isin([item for item in items if item is not None])
+    return named | value.isNull() if None in items else named
+
+
+def _hot_key_owners(tables: Sequence[DataFrame], key: str) -> dict[object, tuple[int, int]]:
+    """Per hot key, the tasks that it deserves and the position of the table where it is hottest."""
     large = {position: table for position, table in enumerate(tables) if not fits_one_task(table)}
-    found = concurrently(base.sparkSession, [partial(hot_values, table, F.col(key)) for table in large.values()])
+    found = concurrently(tables[0].sparkSession, [partial(hot_values, table, F.col(key)) for table in large.values()])
     owners: dict[object, tuple[int, int]] = {}
     for position, hot in zip(large, found):
         for item, n_salts in hot.items():
             owners[item] = max(owners.get(item, (0, 0)), (n_salts, position))
-    if not owners:
-        return reduce(lambda joined, other: joined.join(other, key, "left"), others, base)
+    return owners
+
 
+def _left_join_salted(tables: Sequence[DataFrame], key: str, owners: Mapping[object, tuple[int, int]]) -> DataFrame:
     def salted(position: int) -> tuple[DataFrame, dict[object, int]]:
         dealt = {item: n for item, (n, owner) in owners.items() if owner == position}
         copied = {item: n for item, (n, owner) in owners.items() if owner != position}

@@ -1,18 +1,21 @@
 """Jobs that write the feature table."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.operators.csv_records import ParsedLines, fields_of, newest_records, rejected_lines
-from purser.operators.features import feature_rows
-from purser.operators.skew import lookup
-from purser.schemas import FEATURE_TABLE, PASSENGER_FEEDS, PASSENGER_ROLES, Feed
+from purser.operators.features import demographic_features, feature_rows, ticket_features
+from purser.operators.skew import left_join_in_place, lookup
+from purser.operators.target_encoding import TargetEncoder
+from purser.schemas import FEATURE_TABLE, PASSENGER_FEEDS, PASSENGER_ROLES, Feed, Roles
 from purser.session import concurrently
+from purser.sources.catalog import BucketedTables
 from purser.sources.csv_files import read_delivered_lines
 from purser.sources.scratch import materialize, scratch_scope
-from purser.sources.warehouse import BUCKET_COLUMN, Warehouse
+from purser.sources.warehouse import Warehouse
 
 _KEY = PASSENGER_ROLES.key
 
@@ -20,8 +23,10 @@ _KEY = PASSENGER_ROLES.key
 def build_features(
     warehouse: Warehouse, tickets: DataFrame, demographics: DataFrame, outcomes: DataFrame, table: str = FEATURE_TABLE
 ) -> DataFrame:
-    """Replace the feature table by the features of these sources, and return it as stored."""
+    """Replace the feature table by the features of these sources, and return it as stored. Earlier merges are void."""
     warehouse.overwrite(feature_rows(tickets, demographics, outcomes), table)
+    if warehouse.exists(deliveries := _deliveries_table(table)):
+        warehouse.overwrite(warehouse.read(deliveries).limit(0), deliveries)
     return warehouse.read(table)
 
 
@@ -54,43 +59,70 @@ def create_features_from_folders(
 
 
 def upsert_features(
-    warehouse: Warehouse, loaded: Sequence[DataFrame], lines: DataFrame, table: str = FEATURE_TABLE, n_buckets: int = 16
+    warehouse: Warehouse, loaded: Sequence[DataFrame], lines: DataFrame, table: str = FEATURE_TABLE
 ) -> DataFrame:
     """Merge new deliveries into the stored feature table, and return it with a flag on the rows they ``touched``.
 
     ``loaded`` are the ticket, demographic and outcome tables that it was built from. A feed's newest line
     for a passenger replaces their loaded rows of that feed. Those lines are kept in ``<table>_deliveries``,
-    so a merge needs only the lines since the last, in any order. The first merge after a build divides the
-    table into ``n_buckets`` by id; later ones keep that number and rewrite only the buckets that they touch.
-    A merge that was stopped is finished by running it again.
+    so a merge needs only the lines since the last, in any order. It writes just the touched passengers' rows,
+    as a revision of each table. A merge that was stopped is finished by running it again.
     """
-    deliveries = f"{table}_deliveries"
-    stored_buckets = warehouse.partitions(table)
-    n_buckets = int(stored_buckets[0].split("-of-")[1]) if stored_buckets else n_buckets
-    bucket = F.format_string(f"%d-of-{n_buckets}", F.pmod(F.xxhash64(_KEY), n_buckets))
+    deliveries = _deliveries_table(table)
     new = materialize(newest_records(lines, _KEY))
     touched = new.select(_KEY, F.lit(True).alias("touched"))
-    buckets = [name for (name,) in new.select(bucket).distinct().collect()] if stored_buckets else None
-
-    def store(rows: DataFrame, name: str) -> None:
-        placed = rows.withColumn(BUCKET_COLUMN, bucket).hint("rebalance", BUCKET_COLUMN)
-        if stored_buckets:
-            warehouse.replace_partitions(materialize(placed), name, BUCKET_COLUMN)
-        else:
-            warehouse.overwrite(placed, name, [BUCKET_COLUMN])
 
     def updated(feed: Feed, source: DataFrame) -> DataFrame:
         delivered = F.col(feed.name).isNotNull()
         still_valid = lookup(source, newest.filter(~delivered).select(_KEY), [_KEY], "semi")
-        return still_valid.unionByName(newest.filter(delivered).select(_KEY, *fields_of(feed, _KEY)))
+        return materialize(still_valid.unionByName(newest.filter(delivered).select(_KEY, *fields_of(feed, _KEY))))
 
     with scratch_scope():
-        known = newest = new
-        if stored_buckets:
-            both = warehouse.read(deliveries, buckets).unionByName(new).groupBy(_KEY)
-            known = materialize(both.agg(*[F.max(feed.name).alias(feed.name) for feed in PASSENGER_FEEDS]))
-            newest = known.join(touched, _KEY, "semi")
-        store(known, deliveries)
-        derived = feature_rows(*[materialize(updated(feed, source)) for feed, source in zip(PASSENGER_FEEDS, loaded)])
-        store(lookup(warehouse.read(table, buckets), touched, [_KEY], "anti").unionByName(derived), table)
+        newest = new
+        if warehouse.exists(deliveries):
+            both = warehouse.read(deliveries).join(touched, _KEY, "semi").unionByName(new).groupBy(_KEY)
+            newest = materialize(both.agg(*[F.max(feed.name).alias(feed.name) for feed in PASSENGER_FEEDS]))
+        warehouse.revise(newest, deliveries, _KEY)
+        sources = concurrently(warehouse.spark, [partial(updated, *pair) for pair in zip(PASSENGER_FEEDS, loaded)])
+        warehouse.revise(feature_rows(*sources), table, _KEY)
     return lookup(warehouse.read(table), touched, [_KEY]).fillna({"touched": False})
+
+
+def _deliveries_table(table: str) -> str:
+    return f"{table}_deliveries"
+
+
+def store_bucketed_sources(tables: BucketedTables, sources: Sequence[DataFrame]) -> None:
+    """Replace the ticket, demographic and outcome tables of the catalog, each named after its feed."""
+    writes = [partial(tables.overwrite, rows, feed.name) for feed, rows in zip(PASSENGER_FEEDS, sources)]
+    concurrently(tables.spark, writes)
+
+
+def bucketed_feature_rows(tables: BucketedTables) -> DataFrame:
+    """The feature rows of ``store_bucketed_sources``, joined bucket by bucket."""
+    tickets, demographics, outcomes = (tables.read(feed.name) for feed in PASSENGER_FEEDS)
+    return left_join_in_place(ticket_features(tickets), [demographic_features(demographics), outcomes], tables.key)
+
+
+def build_bucketed_features(tables: BucketedTables, table: str = FEATURE_TABLE) -> DataFrame:
+    """Replace the catalog's feature table from its sources, in the same buckets, and return it as stored.
+
+    The sources were shuffled when they were stored. However often features are built from them, only the rows
+    of hot keys move again.
+    """
+    tables.overwrite_as_placed(bucketed_feature_rows(tables), table)
+    return tables.read(table)
+
+
+def store_target_codes(
+    warehouse: Warehouse,
+    features: DataFrame,
+    columns: Sequence[str],
+    smoothing: float = 10.0,
+    table: str = "target_codes",
+    roles: Roles = PASSENGER_ROLES,
+) -> DataFrame:
+    """Replace the table of codes that ``apply_codes`` gives later rows, and return these rows encoded out of fold."""
+    encoder = TargetEncoder(features, columns, roles, smoothing)
+    warehouse.overwrite(encoder.codes(), table)
+    return encoder.encode_out_of_fold(features)

@@ -16,9 +16,15 @@ from purser.sources.folders import Folder
 from purser.sources.scratch import scratch_folder
 
 COMMIT_COLUMN = "commit_id"
-# A partition column of this name only places rows in folders, and is not read with the table.
-BUCKET_COLUMN = "_bucket"
 _MARKER = re.compile(r"_generation-(\d+)\.json")
+_OWN_VIEW = "The current rows of a warehouse table with revisions"
+_CURRENT_ROWS = """
+SELECT {columns} FROM {base} AS old LEFT ANTI JOIN {revised} AS new ON old.`{key}` = new.`{key}`
+UNION ALL
+SELECT {columns} FROM {revised} AS new
+LEFT SEMI JOIN (SELECT `{key}` AS _key, max(_revision) AS _last FROM {revised} GROUP BY 1) AS latest
+ON `{key}` = _key AND _revision = _last
+"""
 
 
 @dataclass(frozen=True)
@@ -41,7 +47,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None, file_format: str = "parquet"):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.database = database and _checked_name(database)
+        self.database = database and checked_name(database)
         self.file_format = file_format
 
     @classmethod
@@ -50,18 +56,22 @@ class Warehouse:
         return cls(spark, scratch_folder(spark))
 
     def folder_of(self, name: str) -> str:
-        return f"{self.root}/{_checked_name(name)}"
+        return f"{self.root}/{checked_name(name)}"
 
     def exists(self, name: str) -> bool:
         return self._layout(name) is not None
 
-    def read(self, name: str, buckets: Sequence[str] | None = None) -> DataFrame:
-        """The table as it is now, or some of its buckets. A name that is not held here is looked up in the catalog."""
+    def read(self, name: str) -> DataFrame:
+        """The table as it is now. A name that is not held here is looked up in the catalog."""
         layout = self._layout(name) if name.isidentifier() else None
         if layout is None:
-            return self.spark.table(name).drop(BUCKET_COLUMN)
-        rows = self.spark.read.format(self.file_format).schema(layout.schema).load(layout.location)
-        return (rows if buckets is None else rows.filter(F.col(BUCKET_COLUMN).isin(list(buckets)))).drop(BUCKET_COLUMN)
+            return self.spark.table(name)
+        base = self.spark.read.load(layout.location, self.file_format, layout.schema)
+        key, folder, n_revisions = self._revisions(layout)
+        if not n_revisions:
+            return base
+        revised = self.spark.read.load(folder, self.file_format, layout.schema)
+        return self.spark.sql(_current_rows(layout, key, "{base}", "{revised}"), base=base, revised=revised)
 
     def stream(self, name: str) -> DataFrame:
         """The commits of a table that is only ever appended to, present and future, as a stream."""
@@ -81,6 +91,30 @@ class Warehouse:
         Folder(self.spark, self.folder_of(name)).publish_text(f"_generation-{generation}.json", json.dumps(marker))
         self._register(name, moved=True)
 
+    def revise(self, rows: DataFrame, name: str, key: str, max_share: float = 0.5, max_revisions: int = 64) -> None:
+        """Let these rows replace all that have their keys, all or nothing. No key is null, and one column is always it.
+
+        Only the rows are written, as a revision that readers prefer. Once the revisions are too many, or have more
+        than ``max_share`` of the table's rows, they are folded into it; each row thus pays for a few rewritten ones.
+        """
+        layout = self._layout(name)
+        if layout is None:
+            self.overwrite(rows, name)
+            return
+        known_key, _, n_revisions = self._revisions(layout)
+        if layout.partition_by or known_key not in (None, key) or _types(rows.schema) != _types(layout.schema):
+            raise ValueError(f"Table {name} cannot be revised by {key} with rows of {rows.schema.simpleString()}")
+        folder = f"{layout.location}/_revisions/{checked_name(key)}"
+        writer = rows.withColumn("_revision", F.lit(n_revisions + 1)).write.option("partitionOverwriteMode", "dynamic")
+        writer.save(folder, self.file_format, "overwrite", "_revision")
+        n_revised, n_base = (
+            self.spark.read.load(path, self.file_format, layout.schema).count() for path in (folder, layout.location)
+        )
+        if n_revisions >= max_revisions or n_revised > max_share * n_base:
+            self.overwrite(self.read(name), name)
+        else:
+            self._register(name, moved=True)
+
     def replace_partitions(self, rows: DataFrame, name: str, column: str) -> None:
         """Replace the partitions that the rows fall into, each by one rename, and keep all others."""
         self._write_partitions(rows, name, column, "overwrite")
@@ -142,26 +176,43 @@ class Warehouse:
         schema = StructType.fromJson(marker["schema"])
         return _Layout(generation, self._location(name, generation), schema, tuple(marker["partition_by"]))
 
+    def _revisions(self, layout: _Layout) -> tuple[str | None, str, int]:
+        """The key column of a table's revisions, their folder and their number."""
+        key = min(Folder(self.spark, f"{layout.location}/_revisions").names(), default=None)
+        folder = f"{layout.location}/_revisions/{key}"
+        return key, folder, sum("=" in entry for entry in Folder(self.spark, folder).names()) if key else 0
+
     def _register(self, name: str, moved: bool) -> None:
         if not self.database:
             return
         catalog, table, layout = self.spark.catalog, f"{self.database}.{name}", self._layout(name)
-        known = catalog.tableExists(table)
-        if known and catalog.getTable(table).tableType != "EXTERNAL":
+        known = catalog.getTable(table) if catalog.tableExists(table) else None
+        if known and known.tableType != "EXTERNAL" and known.description != _OWN_VIEW:
             raise ValueError(f"The catalog manages a table or view {table} of its own; choose another name")
         if moved or not known:
-            columns = ", ".join(f"`{column}` {kind}" for column, kind in _types(layout.schema).items())
-            partitioning = f"PARTITIONED BY ({', '.join(layout.partition_by)})" if layout.partition_by else ""
-            location = Folder(self.spark, layout.location).uri().replace("'", r"\'")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.sql(
-                f"CREATE TABLE {table} ({columns}) USING {self.file_format} {partitioning} LOCATION '{location}'"
-            )
+            if known:
+                self.spark.sql(f"DROP {'VIEW' if known.tableType == 'VIEW' else 'TABLE'} {table}")
+            self.spark.sql(self._definition(table, layout))
         if layout.partition_by:
             catalog.recoverPartitions(table)
         catalog.refreshTable(table)
 
+    def _definition(self, table: str, layout: _Layout) -> str:
+        key, folder, n_revisions = self._revisions(layout)
+        if n_revisions:
+            files = (f"{self.file_format}.`{Folder(self.spark, path).uri()}`" for path in (layout.location, folder))
+            return f"CREATE VIEW {table} COMMENT '{_OWN_VIEW}' AS {_current_rows(layout, key, *files)}"
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in _types(layout.schema).items())
+        partitioning = f"PARTITIONED BY ({', '.join(layout.partition_by)})" if layout.partition_by else ""
+        location = Folder(self.spark, layout.location).uri().replace("'", r"\'")
+        return f"CREATE TABLE {table} ({columns}) USING {self.file_format} {partitioning} LOCATION '{location}'"
+
+
+def _current_rows(layout: _Layout, key: str, base: str, revised: str) -> str:
+    columns = ", ".join(f"`{column}`" for column in layout.schema.names)
+    return _CURRENT_ROWS.format(columns=columns, key=key, base=base, revised=revised)
+
 
 def commit_id(key: str) -> str:
     """The value of ``commit_id`` on the rows appended under a key."""
@@ -172,7 +223,7 @@ def _types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
 
-def _checked_name(name: str) -> str:
+def checked_name(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
         raise ValueError(f"A table or database name is a letter followed by letters, digits and '_'; got {name!r}")
     return name

@@ -89,7 +89,7 @@ def test_upsert_replaces_only_delivered_feeds_and_can_be_repeated(spark, warehou
         )
 
 
-def test_merges_of_separate_deliveries_add_up_and_leave_other_buckets_alone(spark, warehouse):
+def test_merges_of_separate_deliveries_add_up_and_write_only_the_touched_rows(spark, warehouse):
     loaded = [
         frame(spark, "passenger_tickets", [(str(no), None, 1.0) for no in range(40)]),
         frame(spark, "passenger_demographics", [("1", "Loaded")]),
@@ -100,14 +100,18 @@ def test_merges_of_separate_deliveries_add_up_and_leave_other_buckets_alone(spar
     for table in ("stepwise", "at_once"):
         build_features(warehouse, *loaded, table)
     upsert_features(warehouse, loaded, frame(spark, "csv_lines", first + second), "at_once")
-    upsert_features(warehouse, loaded, frame(spark, "csv_lines", first), "stepwise", n_buckets=4)
+    upsert_features(warehouse, loaded, frame(spark, "csv_lines", first), "stepwise")
     files = set(warehouse.read("stepwise").inputFiles())
 
     upsert_features(warehouse, loaded, frame(spark, "csv_lines", second), "stepwise")
     merged = warehouse.read("stepwise")
     assert_same_rows(merged, warehouse.read("at_once"))
     assert_same_rows(merged.filter("passenger_id = '1'").select("fare", "full_name"), [(3.0, "Corrected")])
-    assert (len(files), len(files & set(merged.inputFiles()))) == (4, 3)
+    assert files < set(merged.inputFiles()) and spark.read.parquet(*set(merged.inputFiles()) - files).count() == 1
+
+    build_features(warehouse, *loaded, "stepwise")
+    rebuilt = upsert_features(warehouse, loaded, frame(spark, "csv_lines", second[:1]), "stepwise")
+    assert_same_rows(rebuilt.filter("fare != 1").select("passenger_id", "full_name"), [("1", "Loaded")])
 
 
 def test_creating_features_scans_the_lines_once(spark, as_if_large, warehouse, small_tables):

@@ -87,3 +87,20 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
         passing = scratch_folder(spark)
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in [lasting, *files])
     assert Path(lasting).exists() and not Path(passing).exists()
+
+
+def test_revisions_replace_rows_by_key_until_they_are_folded_in(spark, tmp_path):
+    warehouse, schema = Warehouse(spark, tmp_path, "revised"), "id int, value string"
+    rows = [(no, "old") for no in (None, 1, 1, *range(2, 9))]
+    warehouse.overwrite(frame(spark, schema, rows), "things")
+    for revision, kind in [
+        ([(1, "a"), (20, "a"), (20, "a")], "VIEW"),
+        ([], "VIEW"),
+        ([(20, "b")], "VIEW"),
+        ([(2, "c"), (3, "c")], "EXTERNAL"),
+        ([(no, "d") for no in range(2, 9)], "EXTERNAL"),
+    ]:
+        warehouse.revise(frame(spark, schema, revision), "things", "id")
+        rows = [row for row in rows if row[0] not in dict(revision)] + revision
+        assert rows_of(warehouse.read("things")) == rows_of(spark.table("revised.things")) == rows_of(rows)
+        assert spark.catalog.getTable("revised.things").tableType == kind
