@@ -3,28 +3,39 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.scores import STATISTICS
-from purser.operators.boosting import TreeSettings
+from purser.operators.boosting import TreeSettings, boosted_trees
 from purser.operators.csv_records import feed_tables
-from purser.plans import release
+from purser.operators.ml_pipeline import TabularClassifier
+from purser.operators.target_encoding import EncodedTrees
+from purser.plans import multiclass, release
 from purser.plans.end_to_end import train_then_score
-from purser.plans.features import create_features_from_folders, quarantine_lines
+from purser.plans.features import (
+    build_bucketed_features,
+    create_features_from_folders,
+    quarantine_lines,
+    store_bucketed_sources,
+)
 from purser.plans.history import HISTORY_TABLE, ScoringHistory, days_between
+from purser.plans.loading import load_csv_folders
 from purser.plans.retraining import retrain_on_drift
 from purser.plans.runs import DEFAULT_EXPERIMENT
-from purser.plans.scoring import score_production
-from purser.plans.training import TrainingJob, train_and_promote
+from purser.plans.scoring import export_pipeline, score_production
+from purser.plans.training import TrainingJob, continue_training, train_and_promote
 from purser.plans.tuning import adaptive_search, grid_search
-from purser.queries import features, monitoring, preprocessing, registry, runs, scoring, streams, training
+from purser.queries import features, models, monitoring, preprocessing, registry, runs, scoring, streams, training
 from purser.queries.inputs import passenger_sources
-from purser.schemas import FEATURE_TABLE, MAIN_MODEL, PASSENGER_FEEDS, PREDICTIONS_TABLE
+from purser.schemas import FEATURE_TABLE, MAIN_MODEL, PASSENGER_FEEDS, PASSENGER_ROLES, PREDICTIONS_TABLE, Roles
 from purser.session import start_session
+from purser.sources.catalog import BucketedTables
 from purser.sources.csv_files import read_delivered_lines
 from purser.sources.datasets import Dataset
 from purser.sources.registry import Registry
@@ -49,9 +60,50 @@ def build_features(store: Registry, options: argparse.Namespace) -> None:
     create_features_from_folders(store.warehouse, _folders(options), options.table)
 
 
+def load_csv(store: Registry, options: argparse.Namespace) -> DataFrame:
+    """Replace the typed source tables from CSV files whose quoted fields may span lines."""
+    return load_csv_folders(store.warehouse, _folders(options)).groupBy("feed", "reason").count()
+
+
+def build_bucketed(store: Registry, options: argparse.Namespace) -> None:
+    """Replace the feature table of a catalog database from its bucketed sources, without a shuffle."""
+    tables = BucketedTables(store.spark, options.catalog_database, PASSENGER_ROLES.key, options.buckets)
+    if options.loaded:
+        store_bucketed_sources(tables, passenger_sources(store.spark, options.loaded))
+    build_bucketed_features(tables, options.table)
+
+
 def train(store: Registry, options: argparse.Namespace) -> DataFrame:
     """Train on the feature table, register the model and promote it if it is at least as good."""
-    return train_and_promote(store, options.run_key, _training_job(options, options.compare), options.table)
+    job = _training_job(options, options.compare)
+    if options.pipeline:
+        job = replace(job, estimator=TabularClassifier(boosted_trees(job.settings)).setRoles(job.roles))
+    elif options.target_encode:
+        job = replace(job, estimator=EncodedTrees(options.target_encode, job.roles, job.settings))
+    elif options.estimator:
+        job = replace(job, estimator=resolve_name(options.estimator))
+    return train_and_promote(store, options.run_key, job, options.table)
+
+
+def add_trees(store: Registry, options: argparse.Namespace) -> DataFrame:
+    """Give the Production model further trees, register the result and promote it if it is at least as good."""
+    return continue_training(store, options.run_key, _training_job(options, options.compare), options.table)
+
+
+def train_multiclass(store: Registry, options: argparse.Namespace) -> None:
+    """Train and evaluate a classifier for a label with any number of classes, and save it under a new run."""
+    roles = Roles(options.key, options.label, *map(tuple, (options.categorical, options.numeric, options.binary)))
+    settings = TreeSettings(options.trees, options.depth, options.learning_rate)
+    is_text = dict(store.warehouse.read(options.table).dtypes)[options.label] == "string"
+    classes = options.classes if is_text else list(map(int, options.classes))
+    run, _ = multiclass.train_multiclass(store, roles, classes, options.table, settings, options.experiment)
+    print(f"Run {run.run_id}: {dict(run.metrics)}")
+
+
+def export(store: Registry, options: argparse.Namespace) -> None:
+    """Write the Production model as an MLlib pipeline, which any Spark application can load."""
+    live = export_pipeline(store, options.folder, options.model)
+    print(f"Exported version {live.version_no} of {live.model_name}")
 
 
 def score(store: Registry, options: argparse.Namespace) -> None:
@@ -144,7 +196,7 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """The queries by name; each takes a session and a folder."""
     return {
         name: function
-        for module in (features, preprocessing, training, runs, registry, scoring, monitoring, streams)
+        for module in (features, preprocessing, training, models, runs, registry, scoring, monitoring, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -163,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     model = group(("--model", {"default": MAIN_MODEL, "help": "the model's name in the registry"}))
     metric = group(("--metric", {"default": release.DEFAULT_METRIC, "choices": STATISTICS}))
     run_key = group(("--run-key", {"required": True, "help": "names this launch; retries pass the same key"}))
+    compare = group(("--compare", {"action": argparse.BooleanOptionalAction, "default": True}))
     output = group(("--predictions-table", {"default": PREDICTIONS_TABLE}))
     history = group(("--history-table", {"default": HISTORY_TABLE}))
     fit = group(
@@ -184,8 +237,23 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command(build_features, feeds, table)
-    sub = command(train, table, model, metric, run_key, fit)
-    sub.add_argument("--compare", action=argparse.BooleanOptionalAction, default=True)
+    command(load_csv, feeds)
+    sub = command(build_bucketed, table)
+    sub.add_argument("catalog_database")
+    sub.add_argument("--buckets", type=int, required=True, help="the same number for all tables of the database")
+    sub.add_argument("--loaded", help="first replace the bucketed sources by the tables of this folder")
+    kinds = command(train, table, model, metric, run_key, fit, compare).add_mutually_exclusive_group()
+    kinds.add_argument("--pipeline", action="store_true", help="save the model as an MLlib pipeline")
+    kinds.add_argument("--target-encode", nargs="+", metavar="COLUMN", help="inputs with very many categories")
+    kinds.add_argument("--estimator", metavar="MODULE:NAME", help="fit this object instead of the trees")
+    command(add_trees, table, model, metric, run_key, fit, compare)
+    sub = command(train_multiclass, table, fit)
+    sub.add_argument("--key", default=PASSENGER_ROLES.key)
+    sub.add_argument("--label", required=True)
+    sub.add_argument("--classes", nargs="+", required=True)
+    for role in ("categorical", "numeric", "binary"):
+        sub.add_argument(f"--{role}", nargs="+", default=[], metavar="COLUMN")
+    command(export, model).add_argument("folder", help="a new folder")
     sub = command(score, table, model, output)
     sub.add_argument("--check", action="store_true", help="fail unless the written table holds rows")
     command(train_and_score, feeds, table, model, metric, run_key, fit, output)

@@ -42,6 +42,25 @@ def test_from_files_to_daily_predictions(deliver, run, warehouse, capsys):
     assert rows_of(warehouse.read("prediction_history").groupBy("version_no").count()) == [(2, 40)]
 
 
+def test_other_kinds_of_model_from_the_command_line(deliver, run, warehouse, tmp_path, capsys):
+    run("build-features {feeds}")
+    small = "--trees 1 --depth 1"
+    for no, command in enumerate(["train --pipeline", "train --target-encode ticket_chars", "train", "add-trees"]):
+        run(f"{command} --run-key {no} {small}")
+    run(f"export {tmp_path / 'exported'}")
+    run(f"train-multiclass --label pclass --classes 1 2 3 --numeric fare {small}")
+    printed = capsys.readouterr().out
+    assert "Exported version 4 of survival_main" in printed and "f1_testing':" in printed
+
+
+def test_loading_records_and_building_in_buckets(spark, deliver, run, warehouse, small_tables):
+    deliver(DEMOGRAPHICS, "second.csv", ['40,"Vor,', 'Zel",male,3,0'])
+    run("load-csv {feeds}")
+    assert warehouse.read("loaded_demographics").filter("passenger_id = '40'").first().full_name == "Vor,\nZel"
+    run(f"build-bucketed in_buckets --buckets 3 --loaded {small_tables}")
+    assert spark.table(f"in_buckets.{FEATURE_TABLE}").count() >= spark.table("in_buckets.tickets").count() > 0
+
+
 def test_following_folders_picks_up_only_new_files(deliver, run, warehouse):
     run("follow {feeds}")
     deliver(TICKETS, "second.csv", ["0,RB 1,99,,V,1,0", "40,,1,,,,"])
