@@ -6,7 +6,7 @@ result has a row per turn, so no conversation has to fit in one task.
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from hashlib import sha256
 from itertools import groupby
@@ -88,6 +88,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
     is 'unknown_role', 'out_of_order' or null, and faulty turns are formatted like the others. Turns are ordered
     by ``turn`` with null last, then by role and text; repeated rows are separate turns. A null role or text is
     empty, a role is percent-encoded, and a null ``conv_id`` is one conversation. Other columns are not returned.
+    Texts of any length are kept whole, and no rows give no rows.
     """
     rows = turns.select(
         "conv_id",
@@ -117,10 +118,13 @@ def _by_role(template: ChatTemplate, role: Column, value: Callable[[Role], Colum
     return F.coalesce(*[F.when(role == name, value(rules)) for name, rules in template.roles.items()])
 
 
+def _fault_if_last(template: ChatTemplate, role: Column) -> Column:
+    return F.when(~_by_role(template, role, lambda rules: F.lit(rules.may_end)), "unfinished")
+
+
 def validate_conversations(formatted: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
     """Per ``conv_id`` of ``format_turns``, the first ``fault``: a turn's, 'unfinished', or null if there is none."""
-    last_role = F.max_by("role", "position")
-    unfinished = F.when(~_by_role(template, last_role, lambda rules: F.lit(rules.may_end)), "unfinished")
+    unfinished = _fault_if_last(template, F.max_by("role", "position"))
     first_fault = F.min(F.when(F.isnotnull("fault"), F.struct("position", "fault")))["fault"]
     return formatted.groupBy("conv_id").agg(F.coalesce(first_fault, unfinished).alias("fault"))
 
@@ -130,6 +134,7 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate = CHATML)
 
     ``turns_sha256`` covers role, line feed, text, line feed of each turn parsed from the text; ``loss_sha256``
     covers the unescaped text under the mask. A digest is sequential, so turns stream through it one at a time.
+    The same pass gives the ``fault`` of ``validate_conversations``.
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,23 +142,27 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate = CHATML)
         rows = (row for part in parts for row in part.to_pylist())
         done = []
         for conv_id, turns in groupby(rows, key=lambda row: row["conv_id"]):
-            done.append({"conv_id": conv_id, **_digest(template, (turn["segments"] for turn in turns))})
+            done.append({"conv_id": conv_id, **_digest(template, turns)})
             if len(done) == 1024:
                 yield pa.RecordBatch.from_pylist(done, schema)
                 done = []
         yield pa.RecordBatch.from_pylist(done, schema)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position").select("conv_id", "segments")
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    ordered = ordered.select("conv_id", "segments", "fault", _fault_if_last(template, F.col("role")).alias("if_last"))
     fields = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+    fields += ", fault string"
     result = StructType([StructField("conv_id", formatted.schema["conv_id"].dataType), *StructType.fromDDL(fields)])
     schema = to_arrow_schema(result)
     return ordered.mapInArrow(digests, result)
 
 
-def _digest(template: ChatTemplate, turns: Iterator[Sequence[dict]]) -> dict:
+def _digest(template: ChatTemplate, turns: Iterator[dict]) -> dict:
     spoken, learned = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for segments in turns:
+    fault = ending = None
+    for turn in turns:
+        segments, fault, ending = turn["segments"], fault or turn["fault"], turn["if_last"]
         formatted = "".join(segment["text"] for segment in segments)
         formatted_chars += len(formatted)
         for role, text in template.parse(formatted):
@@ -162,5 +171,5 @@ def _digest(template: ChatTemplate, turns: Iterator[Sequence[dict]]) -> dict:
         for text in (template.unescape(segment["text"]) for segment in segments if segment["loss"]):
             learned.update(text.encode())
             loss_chars += len(text)
-    digests = {"turns_sha256": spoken.hexdigest(), "loss_sha256": learned.hexdigest()}
+    digests = {"turns_sha256": spoken.hexdigest(), "loss_sha256": learned.hexdigest(), "fault": fault or ending}
     return {"n_turns": n_turns, "loss_chars": loss_chars, "formatted_chars": formatted_chars, **digests}
