@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from purser.llm.attention import AttentionModel, Bags, Training
 from purser.llm.frames import having_ids, with_fields
 from purser.llm.words import Words, expand, offsets_of, seen_before, text_udf
+from purser.sources.datasets import small_frame
 from purser.sources.scratch import materialize, scratch_scope
 
 PASSAGE_WORDS = 64
@@ -87,10 +88,10 @@ def fit_quality_model(
         fitting, room = [], max_passages
         for doc_id, size in encoded.orderBy(draw, "doc_id").select("doc_id", n_passages).collect():
             if size <= room:
-                fitting.append(doc_id)
+                fitting.append({"doc_id": doc_id})
                 room -= size
-        # As one SQL string, the ids cost a single call to the JVM instead of one each.
-        table = encoded.filter(f"doc_id IN ({', '.join(map(str, fitting)) or 'NULL'})").toArrow().sort_by("doc_id")
+        chosen = small_frame(docs.sparkSession, fitting, encoded.select("doc_id").schema)
+        table = encoded.join(F.broadcast(chosen), "doc_id", "semi").toArrow().sort_by("doc_id")
     if not len(table):
         return AttentionModel.untrained(np.zeros(N_FEATURES), training)
     parts = [np.frombuffer(part, np.float16).reshape(-1, N_FEATURES) for part in table["passages"].to_pylist()]
@@ -111,7 +112,7 @@ def score_quality(docs: DataFrame, model: AttentionModel, text: str = "text") ->
     """Add each whole text's ``score`` from 0 to 1, its ``n_passages``, and the ``top_passage`` by attention (from 0).
 
     A null or empty text is scored as one empty passage. Rows are scored one by one without a shuffle, so
-    repeated rows agree; a long text only has more passages.
+    repeated rows agree; a long text only has more passages, and no rows give no rows.
     """
     scored = text_udf(partial(_scores, model), "struct<score: double, n_passages: bigint, top_passage: bigint>")
     names = ("score", "n_passages", "top_passage")

@@ -82,6 +82,20 @@ def test_the_gradients_are_those_of_the_loss():
             model.weights[name][at] -= 1e-6
 
 
+def test_scores_equal_a_forward_pass_over_one_passage_at_a_time():
+    random, sizes = np.random.default_rng(1), [1, 4, 2]
+    model = AttentionModel.untrained(random.normal(size=4), Training(width=3))
+    for value in model.weights.values():
+        value += random.normal(size=value.shape)
+    passages, w = [random.normal(size=(size, 4)) for size in sizes], model.weights
+    scores, _ = model.predict(Bags(np.concatenate(passages), np.array(sizes)))
+    for own, score in zip(passages, scores):
+        embedded = [np.tanh((passage - model.centre) @ w["embed"] + w["shift"]) for passage in own]
+        shares = [np.exp(np.tanh(one @ w["value"]) / (1 + np.exp(-one @ w["gate"])) @ w["attend"]) for one in embedded]
+        pooled = sum(share * one for share, one in zip(shares, embedded)) / sum(shares)
+        assert score == pytest.approx(1 / (1 + np.exp(-pooled @ w["score"] - w["bias"][0])))
+
+
 def test_attention_finds_one_bad_passage_anywhere_in_a_long_text(spark):
     def text(seed, n_passages, bad_passage):
         words = prose(seed, 64 * n_passages)
@@ -105,6 +119,20 @@ def test_without_labels_every_text_scores_a_half(spark):
     assert score_quality(documents(spark, []), model).count() == 0
 
 
+def test_ids_may_be_text_and_held_out_labels_teach_nothing(spark, tmp_path):
+    ids = [f"it's {no}" for no in range(40)]
+    rows = [(doc_id, ("$$$ " if no % 2 else " ").join(prose(no, 30))) for no, doc_id in enumerate(ids)]
+    docs, scores = frame(spark, "doc_id string, text string", rows * 2), []
+    for flipped in (False, True):
+        held_out = [flipped and zlib.crc32(doc_id.encode()) % 5 == 0 for doc_id in ids]
+        labels = [(doc_id, int(no % 2 == flip)) for no, (doc_id, flip) in enumerate(zip(ids, held_out))]
+        frame(spark, "doc_id string, quality int", labels).write.parquet(f"{tmp_path}/{flipped}/labels.parquet")
+        model = queries.quality_model(docs, f"{tmp_path}/{flipped}")
+        scores.append([row.score for row in score_quality(docs, model).collect()])
+    assert any(held_out) and scores[0] == scores[1] and scores[0][:40] == pytest.approx(scores[0][40:])
+    assert all((scores[0][no] < 0.5) == no % 2 for no in range(40) if not held_out[no])
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, dirty_tables):
     scored = by_id(queries.quality_scores(spark, dirty_tables))
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in scored.items())
