@@ -20,8 +20,8 @@ from purser.llm.spans import WORD_SPANS, merged_spans, replace_spans, word_range
 from purser.llm.words import Words, expand, map_shards, text_udf
 from purser.sources.scratch import materialize, materialize_steps
 
-_DOCUMENT = ("doc_id", "text_hash")
-_RANGE = "doc_id bigint, text_hash int, first_word int, n_words int"
+_DOCUMENT = ("doc_id", "text_high", "text_low")
+_RANGE = "doc_id bigint, text_high bigint, text_low bigint, first_word int, n_words int"
 _LAST_ID = 2**63 - 1
 
 
@@ -31,11 +31,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, text: str = "
     Earlier is in a document with a smaller ``doc_id``, or further up in the same one, so the first occurrence
     stays. Words are cut at ASCII white space and compared by 64-bit hashes, case included. Adds ``n_removed``
     and the removed ``spans``, with offsets in the original text. Null, empty and short texts are unchanged.
-    Null ids come last, different texts under one id are ordered by a hash, and rows equal in id and text are
-    one document. No rows give no rows.
+    Null ids come last, different texts under one id are ordered by a 128-bit hash, and rows equal in id and
+    text are one document. Texts of any length are searched whole. No rows give no rows.
     """
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
-    place = [doc_id.alias("doc_id"), F.hash(text).alias("text_hash")]
+    place = [doc_id.alias("doc_id"), *[F.xxhash64(F.lit(half), text).alias(half) for half in _DOCUMENT[1:]]]
     texts = docs.select(*place, F.col(text).alias("text"))
     repeats = materialize_steps(docs.sparkSession, partial(_repeats, texts, min_words))
     marked = attach(docs, F.struct(*place), repeats, lambda found: {"spans": found["ranges"]})
