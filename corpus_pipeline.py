@@ -1,9 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, sanitise and mix.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder that
-holds the ``labels`` and ``benchmark`` tables. All but the last return the columns they were given. Odd rows
-are treated as each operator describes: a null text is scored as empty, is no copy and quotes nothing, and
-has no words for the mix to take.
+holds the ``labels`` and ``benchmark`` tables. All but the last return the columns they were given. Every stage
+uses whole texts of any length, gives no rows for no rows, and leaves further columns alone, whatever their names.
 """
 
 import argparse
@@ -12,42 +11,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.llm.decontamination import find_contamination
-from purser.llm.frames import keeping_columns
+from purser.llm.frames import keeping_columns, spare_name
 from purser.llm.mixing import plan_mix, rotating_weights, take_copies
 from purser.llm.near_duplicates import drop_near_duplicates
 from purser.llm.personal_data import sanitize
 from purser.llm.quality_classifier import score_quality
 from purser.llm.queries import MIN_QUALITY_SCORE, quality_model, read_table
+from purser.llm.secret_scan import redact_secrets
 from purser.session import start_session
 from purser.sources.scratch import materialize_steps
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is scored as empty, repeated rows stay or go together, and without any label all rows stay.
+    """
     model = quality_model(docs, sf_dir)
     return keeping_columns(docs, lambda rows: score_quality(rows, model).filter(F.col("score") >= MIN_QUALITY_SCORE))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates (five-word shingles, 80%), keep the document with the smallest id, once."""
+    """Of each group of near duplicates (five-word shingles, 80%), keep the document with the smallest id, once.
+
+    A text without words is a copy of nothing, and a row without an id only of the rows that repeat it.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark; what surrounds a test question often holds its answer."""
+    """Drop the documents that quote the benchmark; what surrounds a test question often holds its answer.
+
+    Null and empty texts quote nothing, and repeated rows stay or go together.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return keeping_columns(docs, lambda rows: find_contamination(rows, benchmark).filter("n_hit = 0"))
 
 
 def sanitize_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that give them away, and bring ``n_chars`` up to date."""
-    clean = keeping_columns(docs, sanitize)
+    """Replace identifiers, the terms that give them away and credentials, and bring ``n_chars`` up to date.
+
+    No row goes, and a null text stays null.
+    """
+    clean = keeping_columns(docs, sanitize).withColumn("text", redact_secrets(F.col("text")))
     return clean.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else clean
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, numbered in ``copy_no``, so that sources weigh 1, 2, 3 in turn."""
-    return take_copies(plan_mix(docs, rotating_weights))
+    """Take each document up to three times, numbered in ``copy_no``, so that sources weigh 1, 2, 3 in turn.
+
+    Null is a source, a text without words is not taken, and repeated rows are taken alike. An added column
+    whose name the documents already use gets an underscore at its end.
+    """
+    used = ("doc_id", "source", "text")
+    hidden = [name if name in used else f"_column_{at}" for at, name in enumerate(docs.columns)]
+    mixed = take_copies(plan_mix(docs.toDF(*hidden), rotating_weights))
+    return mixed.toDF(*docs.columns, *[spare_name(docs, name) for name in mixed.columns[len(hidden) :]])
 
 
 STAGES = [

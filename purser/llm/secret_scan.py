@@ -8,12 +8,13 @@ a rule changes its version, so that rule alone runs again. Everything is Spark S
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from purser.llm.frames import attach
+from purser.llm.frames import attach, bind
 from purser.sources.scratch import materialize, materialize_steps
 from purser.sources.warehouse import Warehouse
 
@@ -66,7 +67,7 @@ def scan_history(
     ``findings`` holds ``kind``, ``start`` and ``end`` (code points of the whole match, the end
     excluded), ordered by start and then as the rules are. A null or empty text has none. Null paths
     and repeated rows are returned like any other, and no rows give no rows. The ledger grows by one
-    atomic commit, so a scan that was stopped is simply run again.
+    atomic commit, so a scan that was stopped is simply run again. Texts of any length are scanned whole.
     """
     spark = versions.sparkSession
     located = versions.select(
@@ -103,15 +104,36 @@ def _pending(addresses: DataFrame, warehouse: Warehouse, rules: Sequence[Rule])
     return blobs.join(done, "blob_id", "left").select("blob_id", "place", missing).filter("size(rule_versions) > 0")
 
 
-def _matches(rule: Rule) -> Column:
-    """The rule's matches in order, each with its length and that of the text since the match before."""
-    text, pattern = F.col("text"), F.lit(rule.pattern)
-    pieces = F.arrays_zip(
+def redact_secrets(text: Column, rules: Sequence[Rule] = RULES, replacement: str = "[SECRET]") -> Column:
+    """The text with the findings of each rule in turn replaced; null stays null."""
+
+    def written(rule: Rule, piece: Column) -> Column:
+        is_finding = F.length(piece["secret"]) >= rule.min_length
+        return F.concat_ws("", piece["gap"], F.when(is_finding, replacement).otherwise(piece["match"]))
+
+    def redacted(rule: Rule, so_far: Column) -> Column:
+        joined = F.array_join(F.transform(_pieces(rule, so_far), lambda piece: written(rule, piece)), "")
+        return F.when(so_far.rlike(rule.pattern), joined).otherwise(so_far)
+
+    # The later rules know whole formats, which a general one would cut into pieces that no longer match.
+    for rule in reversed(rules):
+        text = bind(text, partial(redacted, rule))
+    return text
+
+
+def _pieces(rule: Rule, text: Column) -> Column:
+    pattern = F.lit(rule.pattern)
+    return F.arrays_zip(
         F.split(text, pattern).alias("gap"),
         F.regexp_extract_all(text, pattern, 0).alias("match"),
         F.regexp_extract_all(text, pattern, rule.group).alias("secret"),
     )
 
+
+def _matches(rule: Rule) -> Column:
+    """The rule's matches in order, each with its length and that of the text since the match before."""
+    text = F.col("text")
+
     def measured(piece: Column, number: Column) -> Column:
         return F.struct(
             F.lit(rule.version).alias("rule_version"),
@@ -121,8 +143,8 @@ def _matches(rule: Rule) -> Column:
             (F.length(piece["secret"]) >= rule.min_length).alias("passes"),
         )
 
-    due = F.array_contains("rule_versions", rule.version) & F.rlike(text, pattern)
-    return F.when(due, F.transform(pieces, measured)).otherwise(F.array())
+    due = F.array_contains("rule_versions", rule.version) & text.rlike(rule.pattern)
+    return F.when(due, F.transform(_pieces(rule, text), measured)).otherwise(F.array())
 
 
 def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:

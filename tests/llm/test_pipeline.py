@@ -1,4 +1,4 @@
-"""The documents, addresses and benchmark items here are made up for the tests."""
+"""The documents, addresses, credentials and benchmark items here are made up for the tests."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -34,6 +34,7 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, folder):
     texts = {doc_id: (clean if doc_id % 2 else junk)(doc_id) for doc_id in range(100, 160)}
     texts |= {1: junk(1), 2: clean(2), 3: clean(2), 4: clean(2) + " more", 5: f"{clean(5)} {QUESTION}"}
     texts |= {6: f"{clean(6)} jo@mail.example.com", None: clean("no id")}
+    texts[7] = f"{clean(7)} token=short API_KEY: 'not-a-real-key' {'ab' * 16}"
     pairs = [*texts.items(), (2, clean(2))]
     rows = [(doc_id, text, "a" if doc_id else None, None, "x", "y", "z") for doc_id, text in pairs]
     docs, gone = frame(spark, DOCUMENTS, rows), []
@@ -43,11 +44,18 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, folder):
         gone.append(by_id(before).keys() - by_id(docs).keys())
     assert gone == [{1, *range(100, 160, 2)}, {3, 4}, {5}, set()]
     assert docs.count() == len(by_id(docs))
-    expected = texts | {6: f"{clean(6)} [EMAIL]"}
+    expected = texts | {6: f"{clean(6)} [EMAIL]", 7: f"{clean(7)} token=short [SECRET]' [SECRET]"}
     for doc_id, row in by_id(docs).items():
         assert tuple(row.values())[1:] == (expected[doc_id], row["source"], len(expected[doc_id]), "x", "y", "z")
 
 
+def test_mixing_keeps_columns_that_are_called_like_its_own(spark, folder):
+    schema = "doc_id bigint, text string, source string, size string, target string, copies string, copy_no string"
+    docs = frame(spark, schema, [(1, "two words", "a", *"wxyz")])
+    (mixed,) = corpus_pipeline.mix_sources(spark, docs, folder).collect()
+    assert mixed[:7] == docs.first() and (mixed.size_, mixed.source_size, mixed.copy_no_) == (2, 2, 1)
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS * 2], ids=["no rows", "odd rows"])
 def test_the_whole_run_on_tables_without_labelled_documents(spark, folder, texts):
     rows = [(doc_id, text, None) for doc_id, text in enumerate(texts)]
