@@ -4,7 +4,7 @@ A source that is to give 1.4 times its size takes each document once, and once m
 0.4. Drawing those extra copies independently would miss the target. Instead, two undecided documents
 at a time trade probability, at random and keeping their expected words, until one is in or out
 (Deville and Tillé, 1998). A bounded group is left with one undecided document, which meets those of
-other groups on the next level of a tree. The last one is rounded off, and others make up for it.
+other groups on the next level of a tree. The last one is settled by a coin, so all chances are exact.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,6 +20,9 @@ from purser.llm.words import WORD_PATTERN, mix
 from purser.operators.ordered import number_rows
 from purser.sources.scratch import materialize, materialize_steps
 
+# A document of this many times the median size would outlast all its trades with single ones.
+_OUTSIZED = 4
+
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
@@ -61,8 +64,9 @@ def plan_mix(
     """Add each document's ``size``, its source's ``source_size`` and ``target``, and how many ``copies`` to take.
 
     ``weigh`` adds a ``weight`` to a table of ``source`` and ``source_size``; a null or negative one is 0.
-    ``size`` defaults to the words of ``text``. A source's copies miss its target by at most half the size
-    of one document, and depend on ``seed`` and the rows, not on their order or partitions. Null is a source
+    ``size`` defaults to the words of ``text``. A source's copies miss its target by less than the size
+    of one document, and depend on ``seed`` and the rows, not on their order or partitions. A very long text
+    is taken whole or not at all, and short ones make way for it as far as they can. Null is a source
     and an id like any other. Null and empty texts have size 0 and are not taken. Rows equal in ``doc_id``,
     ``source`` and size are rounded together, as one large document. No rows give no rows.
     """
@@ -113,18 +117,29 @@ def _round_group(level: int) -> Callable[[pa.Table], pa.Table]:
     def rounded(group: pa.Table) -> pa.Table:
         # Large documents meet first, while small ones are still there to make up for them.
         group = group.sort_by([("words", "descending"), ("draw", "ascending")])
-        before, sizes = group["chance"].to_numpy(), group["words"].to_numpy()
-        coins = mix(group["draw"].to_numpy() ^ level) / 2.0**64
-        chances = np.array(pivotal_rounding(before.tolist(), sizes.tolist(), coins.tolist()))
+        sizes, draws = group["words"].to_numpy(), mix(group["draw"].to_numpy() ^ level)
+        coins = draws / 2.0**64
+        chances = settle_outsized(group["chance"].to_numpy(), sizes, coins)
+        chances = np.array(pivotal_rounding(chances.tolist(), sizes.tolist(), coins.tolist()))
         if group["n_groups"][0].as_py() == 1:
-            undecided = np.flatnonzero(before > 0)
-            chances = round_off(chances, sizes, undecided[np.argsort(group["draw"].to_numpy()[undecided])])
+            chances = (mix(draws) / 2.0**64 < chances).astype(float)
         changed = {"copies": group["copies"].to_numpy() + (chances == 1), "chance": chances % 1}
         return pa.table({name: changed.get(name, group[name]) for name in group.column_names}, group.schema)
 
     return rounded
 
 
+def trade(chances: tuple[float, float], sizes: tuple[float, float], coin: float) -> tuple[float, float]:
+    """Move probability between two units until one is in or out, keeping their means and their expected words."""
+    mass = chances[0] * sizes[0]
+    total = mass + chances[1] * sizes[1]
+    most, least = min(total, sizes[0]), max(total - sizes[1], 0)
+    first_gains = coin * (most - least) < mass - least
+    gainer, giver = sizes if first_gains else sizes[::-1]
+    traded = min(total / gainer, 1.0), min(max(total - gainer, 0) / giver, 1.0)
+    return traded if first_gains else traded[::-1]
+
+
 def pivotal_rounding(chances: Sequence[float], sizes: Sequence[int], coins: Sequence[float]) -> list[float]:
     """Round all chances but one at most to 0 or 1, keeping each one's mean and the sum of chance times size."""
     chances, held = list(chances), None
@@ -132,25 +147,26 @@ def pivotal_rounding(chances: Sequence[float], sizes: Sequence[int], coins: Sequ
         if not 0 < chances[new] < 1:
             continue
         if held is not None:
-            mass = chances[held] * sizes[held]
-            total = mass + chances[new] * sizes[new]
-            most, least = min(total, sizes[held]), max(total - sizes[new], 0)
-            gainer, giver = (held, new) if coin * (most - least) < mass - least else (new, held)
-            chances[gainer] = min(total / sizes[gainer], 1.0)
-            chances[giver] = min(max(total - sizes[gainer], 0) / sizes[giver], 1.0)
+            chances[held], chances[new] = trade((chances[held], chances[new]), (sizes[held], sizes[new]), coin)
         held = next((unit for unit in (held, new) if unit is not None and 0 < chances[unit] < 1), None)
     return chances
 
 
-def round_off(chances: np.ndarray, sizes: np.ndarray, switchable: np.ndarray) -> np.ndarray:
-    """Round what is left to the nearer end, then switch units in or out, in the given order, where that misses by less.
+def settle_outsized(chances: np.ndarray, sizes: np.ndarray, coins: np.ndarray) -> np.ndarray:
+    """Let each very large unit ``trade`` with all the undecided ones after it, taken as one. Sizes descend.
 
-    The one left undecided is often a very long document. Only these switches depart from the exact chances.
+    Otherwise it would be the one left to the last coin, and its source would miss the target by most of it.
     """
-    taken = np.rint(chances)
-    miss = (taken - chances) @ sizes
-    for unit in switchable:
-        change = sizes[unit] * (1 - 2 * taken[unit])
-        if abs(miss + change) < abs(miss):
-            taken[unit], miss = 1 - taken[unit], miss + change
-    return taken
+    chances = chances.copy()
+    for unit in np.flatnonzero(sizes > _OUTSIZED * np.median(sizes)):
+        undecided = (chances > 0) & (chances < 1)
+        rest = unit + 1 + np.flatnonzero(undecided[unit + 1 :])
+        if undecided[unit] and len(rest):
+            before, size = np.average(chances[rest], weights=sizes[rest]), sizes[rest].sum()
+            chances[unit], after = trade((chances[unit], before), (sizes[unit], size), coins[unit])
+            # They lose in proportion to what they have, and gain in proportion to what they lack.
+            if after <= before:
+                chances[rest] *= after / before
+            else:
+                chances[rest] = 1 - (1 - chances[rest]) * (1 - after) / (1 - before)
+    return chances

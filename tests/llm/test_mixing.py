@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from purser.llm import queries
-from purser.llm.mixing import pivotal_rounding, plan_mix, rotating_weights, round_off, take_copies
+from purser.llm.mixing import pivotal_rounding, plan_mix, rotating_weights, take_copies
 from tests.llm.texts import ODD_TEXTS, stored, words_of
 from tests.support import frame, rows_of
 
@@ -34,7 +34,7 @@ def assert_mixed(rows):
         size = sum(row["size"] for row in own)
         assert all((row["source_size"], row["target"]) == (size, pytest.approx(targets[source])) for row in own)
         taken = sum(row["copies"] * row["size"] for row in own)
-        assert abs(taken - targets[source]) <= max(row["size"] for row in own) / 2 + 1e-6
+        assert abs(taken - targets[source]) <= max(row["size"] for row in own) + 1e-6
         assert all(row["copies"] <= 3 and abs(row["copies"] - row["target"] / size) < 1 for row in own if row["size"])
 
 
@@ -46,10 +46,15 @@ def test_pivotal_rounding_keeps_every_mean_and_the_total():
     assert outcomes.mean(axis=0) == pytest.approx(chances, abs=0.015)
 
 
-def test_small_documents_make_up_for_a_long_one_left_undecided():
-    chances, sizes = np.array([0.4, *[0.0] * 50, 1.0]), np.array([1000, *[10] * 51])
-    taken = round_off(chances, sizes, np.arange(1, 52))
-    assert set(taken) == {0, 1} and taken @ sizes == chances @ sizes
+@pytest.mark.parametrize("long_size, largest_miss", [(20_000, 20_000), (3_000, 200)])
+def test_long_and_short_documents_are_taken_at_their_chances(spark, long_size, largest_miss):
+    docs = spark.range(400 * 50).selectExpr("id AS doc_id", "id DIV 50 AS source", "id % 50 = 0 AS is_long")
+    size = F.when(F.col("is_long"), long_size).otherwise(200)
+    planned = plan_mix(docs, lambda sources: sources.withColumn("weight", F.lit(1.0)), size, total_share=0.3)
+    shares = dict(planned.groupBy("is_long").avg("copies").collect())
+    assert shares == pytest.approx({True: 0.3, False: 0.3}, abs=0.07)
+    misses = planned.groupBy("source").agg(F.abs(F.sum(F.col("copies") * F.col("size")) - F.max("target")))
+    assert max(miss for _, miss in misses.collect()) < largest_miss
 
 
 def test_a_deep_tree_meets_the_targets_whatever_the_partitions(spark, as_if_large):
