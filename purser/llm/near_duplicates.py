@@ -2,11 +2,10 @@
 
 Documents with equal shingle sets are merged first. The others descend random trees that
 branch on their minwise tokens. A small node is compared exhaustively in one task, which confirms links on
-the full sets and returns only which documents are connected. A large node is dealt into small blocks, each
-with its shortest document as the pivot. If that connects the whole node, it is finished, so a huge group
-of near copies costs little more than its size; otherwise the pivot leaves and the rest branch again.
-The trees end at the depth that their number is planned for. The documents of nodes that are still open there
-are joined exactly, by a prefix filter.
+the full sets and returns only which documents are connected; a crowded one branches again. Near copies meet in
+most trees, though. So each member of a large node is first sent to just one pivot, the shortest document that
+it has met, and only the nodes that this leaves unconnected are worked on. The trees end at the depth that their
+number is planned for. The documents of nodes that are still open there are joined exactly, by a prefix filter.
 """
 
 from collections.abc import Iterator
@@ -21,9 +20,12 @@ from purser.llm.frames import attach, having_ids, keeping_columns, once_each
 from purser.llm.minhash import DOCUMENT_WEIGHT, SKETCH, Similarity
 from purser.llm.prefix_filter import across_components, around_pivots, open_groups, prefixes
 from purser.llm.words import text_udf
+from purser.sources.datasets import small_frame
 from purser.sources.scratch import materialize, materialize_steps
 
 _LEVELS_BY_PASS = (4, 8)
+_FEW_MEMBERS = 64
+_IDENTITY = ["doc_id", "text_hash"]
 _LINKS = "member bigint, component bigint"
 
 
@@ -74,57 +76,66 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``connected_components`` of the documents that stand for distinct sets."""
-    n_trees = similarity.n_trees(sum(_LEVELS_BY_PASS))
+    spark, n_trees = sets.sparkSession, similarity.n_trees(sum(_LEVELS_BY_PASS))
+    docs, components = sets.drop("digest"), small_frame(spark, [], _LINKS)
     if not n_trees:
-        return _link_exactly(sets.drop("digest"), texts, sets.sparkSession.createDataFrame([], _LINKS), similarity)
+        return _link_exactly(docs, texts, components, similarity)
 
     roots = F.array(*[F.xxhash64(F.lit(similarity.seed), F.lit(tree)) for tree in range(n_trees)])
-    docs, components = sets.drop("digest").withColumn("nodes", roots), None
+    docs = docs.withColumn("nodes", roots)
     for levels in _LEVELS_BY_PASS:
-        members = materialize_steps(sets.sparkSession, partial(_shared_nodes, docs, levels, similarity))
-        # Only documents that share a node are read from here on, and fewer with every pass.
-        texts = _with_bundles(docs.drop("nodes"), texts, members)
-        links = _links(texts, similarity, exactly=False)
-        components = connected_components(links if components is None else links.union(components))
-
-        crowded = members.filter("n_blocks > 1 AND doc_id != pivot")
-        if crowded.isEmpty():
+        members = materialize_steps(spark, partial(_shared_nodes, docs, levels, similarity))
+        connect = partial(_connect, docs.drop("nodes"), texts, similarity, False)
+        gathered = members.filter(f"crowded OR size > {_FEW_MEMBERS}")
+        if not gathered.isEmpty():
+            components = connect(_around_best_pivots(gathered, similarity), components)
+            members = materialize(_in_open_nodes(members, components))
+        small = members.filter("NOT crowded").select("doc_id", F.xxhash64("pivot", "part").alias("bundle"))
+        components = connect(small, components)
+
+        if members.filter("crowded").isEmpty():
             return components
-        docs = materialize(texts.drop("bundles", "text").join(_open_paths(crowded, components), "doc_id"))
+        paths = _in_open_nodes(members.filter("crowded"), components).groupBy("doc_id")
+        docs = materialize(docs.drop("nodes").join(paths.agg(F.collect_list("node").alias("nodes")), "doc_id"))
         if docs.isEmpty():
             return components
+        texts = materialize(_own_texts(docs, texts))
     return _link_exactly(docs.drop("nodes"), texts, components, similarity)
 
 
 def _link_exactly(docs: DataFrame, texts: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
     """The components after adding every link between these documents."""
-    spark, docs = docs.sparkSession, _with_texts(docs, texts)
-    entries = materialize_steps(spark, partial(prefixes, docs, similarity))
+    spark, texts = docs.sparkSession, materialize(docs.join(_own_texts(docs, texts), _IDENTITY))
+    entries = materialize_steps(spark, partial(prefixes, texts, similarity))
     for deal in (around_pivots, across_components):
         members = materialize_steps(spark, partial(open_groups, _with_component(entries, components), similarity))
         if members.isEmpty():
             break
-        seats = deal(members, similarity).groupBy("doc_id").agg(F.collect_set("bundle").alias("bundles"))
-        links = _links(docs.join(seats, "doc_id"), similarity, exactly=True)
-        components = connected_components(links.union(components))
+        components = _connect(docs, texts, similarity, True, deal(members, similarity), components)
     return components
 
 
-def _links(docs: DataFrame, similarity: Similarity, exactly: bool) -> DataFrame:
-    """What connects the documents within each of their ``bundles``."""
+def _connect(
+    docs: DataFrame, texts: DataFrame, similarity: Similarity, exactly: bool, seats: DataFrame, components: DataFrame
+) -> DataFrame:
+    """The components after comparing the documents that have seats in the same ``bundle``."""
 
     def compare_all(bundle: pa.Table) -> pa.Table:
         return similarity.compare_all(bundle, exactly)
 
-    bundles = docs.select(F.explode("bundles").alias("bundle"), "doc_id", "signature", "text").groupBy("bundle")
-    return bundles.applyInArrow(compare_all, _LINKS)
+    seats = materialize(seats.distinct())
+    if seats.isEmpty():
+        return components
+    seated = docs.join(seats, "doc_id").join(_own_texts(seats, texts), _IDENTITY)
+    links = seated.select("bundle", "doc_id", "signature", "text").groupBy("bundle").applyInArrow(compare_all, _LINKS)
+    return connected_components(links.union(components))
 
 
 def _shared_nodes(docs: DataFrame, levels: int, similarity: Similarity) -> DataFrame:
     """The members of all nodes with two documents or more, some levels below the documents' ``nodes``.
 
-    A node has a ``pivot`` and takes ``n_blocks`` tasks. Near copies meet in many trees, so the small nodes of
-    one pivot share a ``part`` for as long as they fit, and their texts travel once.
+    A node has a ``size`` and a ``pivot``, and is ``crowded`` if it is too much for one task. The other nodes of
+    one pivot share a ``part`` for as long as they fit, so that their texts travel once.
     """
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,27 +148,28 @@ def _shared_nodes(docs: DataFrame, levels: int, similarity: Similarity) -> DataF
         F.count("*").alias("size"),
         F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"),
         F.min_by("doc_id", shortest_first).alias("pivot"),
+        F.min(shortest_first).alias("rank"),
     )
-    n_blocks = F.least(F.ceil(F.col("weight") / similarity.leaf_weight), F.col("size") - 1)
+    crowded = ((F.col("weight") > similarity.leaf_weight) & (F.col("size") > 2)).alias("crowded")
     part = F.floor(F.sum("weight").over(Window.partitionBy("pivot").orderBy("node")) / similarity.leaf_weight)
-    nodes = nodes.filter("size > 1").select("node", "pivot", n_blocks.alias("n_blocks"), part.alias("part"))
-    return arrived.drop("n_shingles").join(materialize(nodes), "node")
+    nodes = nodes.filter("size > 1").select("node", "size", "pivot", "rank", crowded, part.alias("part"))
+    return arrived.join(materialize(nodes), "node")
 
 
-def _with_bundles(docs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The documents that are members, with their texts and the ``bundles`` that they are compared in."""
-    own_block = F.array(F.pmod(F.xxhash64("node", "doc_id"), "n_blocks"))
-    blocks = F.when(F.col("doc_id") == F.col("pivot"), F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(own_block)
-    bundle = F.xxhash64("pivot", "part", "block")
-    seats = members.withColumn("block", F.explode(blocks)).groupBy("doc_id").agg(F.collect_set(bundle).alias("bundles"))
-    return _with_texts(materialize(docs.join(seats, "doc_id")), texts)
+def _around_best_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """One seat per document, in a block with the shortest of its nodes' pivots. That one sits in all its blocks."""
+    others = members.filter("doc_id != pivot").groupBy("doc_id", "n_shingles")
+    chosen = materialize(others.agg(F.min_by("pivot", "rank").alias("pivot")))
+    n_blocks = F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT) / similarity.leaf_weight).alias("n_blocks")
+    bundle = F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "n_blocks")).alias("bundle")
+    dealt = chosen.join(materialize(chosen.groupBy("pivot").agg(n_blocks)), "pivot")
+    return dealt.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id"), bundle)
 
 
-def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Stored documents, each with the text that stands for it."""
-    identity = ["doc_id", "text_hash"]
-    own_texts = having_ids(texts.select("doc_id", "text"), docs).withColumn("text_hash", F.xxhash64("text"))
-    return materialize(docs.join(own_texts, identity).dropDuplicates(identity))
+def _own_texts(stored: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct texts of the ids in a stored table."""
+    wanted = having_ids(texts.select("doc_id", "text"), stored.select("doc_id").distinct())
+    return wanted.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(_IDENTITY)
 
 
 def _with_component(docs: DataFrame, components: DataFrame) -> DataFrame:
@@ -165,8 +177,8 @@ def _with_component(docs: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _open_paths(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Per document, those of its ``nodes`` that still span several components."""
+def _in_open_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the nodes that still span several components."""
     spread = F.min("component") != F.max("component")
     nodes = _with_component(members, components).groupBy("node").agg(spread.alias("is_open")).filter("is_open")
-    return members.join(materialize(nodes), "node").groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+    return members.join(materialize(nodes), "node", "semi")

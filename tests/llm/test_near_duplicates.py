@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from purser.llm import frames, queries
+from purser.llm import frames, near_duplicates, queries
 from purser.llm.components import connected_components
 from purser.llm.minhash import N_TOKENS, Similarity
 from purser.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -69,6 +69,19 @@ def test_copies_that_are_linked_only_with_their_original_all_join_it(spark):
     assert [doc_id for doc_id, row in grouped.items() if row["component_id"]] == []
 
 
+def test_a_large_group_of_near_copies_ships_each_text_about_once(spark, monkeypatch):
+    words, connect, n_seats = prose("original", 300), near_duplicates._connect, []
+
+    def counted(*given):
+        n_seats.append(given[-2].distinct().count())
+        return connect(*given)
+
+    monkeypatch.setattr(near_duplicates, "_connect", counted)
+    docs = documents(spark, [edited(words, seed, 1) for seed in range(16_000)])
+    assert group_near_duplicates(docs).select("component_id").distinct().collect() == [(0,)]
+    assert sum(n_seats) < 1.1 * 16_000
+
+
 @pytest.mark.parametrize("leaf_weight", [1_500, 1_000_000])
 def test_a_recall_beyond_the_trees_gives_the_groups_of_all_pairs(spark, leaf_weight):
     # Texts of many lengths from a few interchangeable parts: links and near misses abound, and there is no centre.
