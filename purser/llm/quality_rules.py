@@ -94,8 +94,8 @@ def _repeated_words(words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(bind(F.sort_array(windows), twinned), positions))))
 
 
-def text_counts(text: Column) -> Column:
-    """A struct of the ``COUNTS`` of a text. Words are cut at ASCII white space; only lines with a word count."""
+def text_counts(text: Column, names: Sequence[str] = COUNTS) -> Column:
+    """A struct of some ``COUNTS`` of a text. Words are cut at ASCII white space; only lines with a word count."""
     text = F.coalesce(text, F.lit(""))
 
     def counts(words: Column, lines: Column) -> Column:
@@ -110,7 +110,7 @@ def text_counts(text: Column) -> Column:
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*+[-*•‣◦]\s"))),
             "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))),
         }
-        return F.struct(*[values[name].cast("bigint").alias(name) for name in COUNTS])
+        return F.struct(*[values[name].cast("bigint").alias(name) for name in names])
 
     all_words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
@@ -133,6 +133,7 @@ def apply_quality_rules(docs: DataFrame, thresholds: Sequence[Threshold] = THRES
 
     A null or empty text has counts and shares of 0, so it fails any lower bound. Rows are judged one
     by one, repeated ones alike, without a shuffle; the work on a long text is that of sorting its words.
+    No rows give no rows.
     """
 
     def fields(counts: Column) -> dict[str, Column]:

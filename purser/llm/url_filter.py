@@ -9,7 +9,7 @@ rejected if, after smoothing, nearly all its labelled URLs are bad. Everything i
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +56,8 @@ class TemplateSettings:
 
 def junk_page(html: Column) -> Column:
     """A label from a fetched page: whether its visible text is full of symbols or repeats. Null without a page."""
-    visible = F.regexp_replace(html, _MARKUP, " ")
-    return F.when(html.isNotNull(), bind(text_counts(visible), lambda counts: F.size(failed_rules(counts, _JUNK)) > 0))
+    visible = text_counts(F.regexp_replace(html, _MARKUP, " "), ("n_words", "n_symbols", "n_repeat_words"))
+    return F.when(html.isNotNull(), bind(visible, lambda counts: F.size(failed_rules(counts, _JUNK)) > 0))
 
 
 def judge_urls(
@@ -110,17 +110,16 @@ def _longest_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Colum
 
 def learn_templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The ``template`` and ``purity`` of each ``key`` (host and shape), from its counts of URLs and labels."""
-    paths = materialize(shapes.withColumn("segments", F.split("key.shape", "/")))
+    paths, settled = materialize(shapes.withColumn("segments", F.split("key.shape", "/"))), []
     while True:
-        steps = paths.select("*", F.posexplode("segments").alias("depth", "segment"))
-        steps = steps.withColumn("parent", F.xxhash64("key.host", F.slice("segments", 1, F.col("depth"))))
-        renames = materialize(_merges(materialize(_totals(steps, "parent", "segment")), settings))
-        if renames.isEmpty():
+        paths = materialize_steps(shapes.sparkSession, partial(_merge_once, paths, settings))
+        # A host whose tree did not change is finished, so one deep site costs the others no further pass.
+        settled.append(paths.filter("NOT changed"))
+        paths = paths.filter("changed").drop("changed")
+        if paths.isEmpty():
             break
-        step = F.struct("depth", F.coalesce("merged", "segment").alias("segment"))
-        renamed = steps.drop("segments").join(renames, ["parent", "segment"], "left").groupBy("key", *_COUNTS)
-        paths = materialize(renamed.agg(F.sort_array(F.collect_list(step))["segment"].alias("segments")))
 
+    paths = reduce(DataFrame.unionByName, settled)
     leaves = paths.withColumns({"host": F.col("key.host"), "template": F.array_join("segments", "/")})
     prior_bad = settings.prior_labels * settings.prior_purity
     purity = ((F.col("n_bad") + prior_bad) / (F.col("n_labelled") + settings.prior_labels)).alias("purity")
@@ -128,6 +127,20 @@ def learn_templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     return leaves.join(purities, ["host", "template"]).select("key", "template", "purity")
 
 
+def _merge_once(paths: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The paths after all merges among present siblings, and whether anything ``changed`` in each one's host."""
+    steps = paths.select("*", "key.host", F.posexplode("segments").alias("depth", "segment"))
+    steps = steps.withColumn("parent", F.struct("host", F.xxhash64(F.slice("segments", 1, F.col("depth"))).alias("at")))
+    renames = materialize(_merges(materialize(_totals(steps, "parent", "segment")), settings))
+    if renames.isEmpty():
+        return paths.withColumn("changed", F.lit(False))
+    hosts = materialize(renames.select(F.col("parent.host").alias("key"), F.lit(True).alias("changed")).distinct())
+    step = F.struct("depth", F.coalesce("merged", "segment").alias("segment"))
+    renamed = steps.drop("segments").join(renames, ["parent", "segment"], "left").groupBy("key", *_COUNTS)
+    renamed = renamed.agg(F.sort_array(F.collect_list(step))["segment"].alias("segments"))
+    return attach(renamed, F.col("key.host"), hosts, lambda found: {"changed": found.isNotNull()})
+
+
 def _totals(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(*[F.sum(name).alias(name) for name in _COUNTS])
 

@@ -1,9 +1,13 @@
 """All hosts and paths here are made up for the tests."""
 
+import random
+import string
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
-from purser.llm import queries
+from purser.llm import queries, url_filter
 from purser.llm.url_filter import judge_urls, junk_page
 from tests.llm.texts import by_id, prose, stored
 from tests.support import frame
@@ -61,6 +65,59 @@ def test_templates_are_generalised_merged_and_rejected_by_purity(spark, as_if_la
     assert judged["http://c.com/once"]["purity"] == pytest.approx((1 + 0.4) / (1 + 2))
 
 
+def plain_templates(labelled: list[tuple[str, bool | None]]) -> dict[str, tuple[str, float]]:
+    """One host's template and purity per path, from a tree of lists."""
+
+    def counts(labels):
+        return sum(label is not None for label in labels), labels.count(True)
+
+    def alike(first, second):
+        (n_1, bad_1), (n_2, bad_2) = first, second
+        pooled, gap = (bad_1 + bad_2) / (n_1 + n_2), bad_1 / n_1 - bad_2 / n_2
+        return not gap or gap**2 < 1.96**2 * pooled * (1 - pooled) * (1 / n_1 + 1 / n_2)
+
+    def merges(children):
+        rare = [name for name, labels in children.items() if len(labels) < 3]
+        known = {name: counts(labels) for name, labels in children.items() if counts(labels)[0]}
+        leans_bad = {name: n_bad >= 0.8 * n for name, (n, n_bad) in known.items()}
+        proposed = {}
+        for name in known:
+            best, leader = max((known[other], other) for other in known if leans_bad[other] == leans_bad[name])
+            proposed |= {name: f"~{leader.lstrip('~')}"} if alike(known[name], best) else {}
+        proposed |= dict.fromkeys(rare if len(rare) >= 8 else [], "*")
+        return {name: merged for name, merged in proposed.items() if list(proposed.values()).count(merged) > 1}
+
+    segments, renames = {path: tuple(path.split("/")) for path, _ in labelled}, None
+    while renames is None or any(renames.values()):
+        tree = defaultdict(lambda: defaultdict(list))
+        for path, label in labelled:
+            for depth, name in enumerate(segments[path]):
+                tree[segments[path][:depth]][name].append(label)
+        renames = {parent: merges(children) for parent, children in tree.items()}
+        for path, names in segments.items():
+            segments[path] = tuple(renames[names[:depth]].get(name, name) for depth, name in enumerate(names))
+    totals = {own: counts([label for path, label in labelled if segments[path] == own]) for own in segments.values()}
+    return {path: ("/".join(own), (totals[own][1] + 0.4) / (totals[own][0] + 2)) for path, own in segments.items()}
+
+
+def test_random_hosts_get_the_templates_of_a_plain_tree_and_leave_once_settled(spark, monkeypatch):
+    draw, hosts = random.Random(1), {"deep.com": [("/x" * 9, False), ("/y" * 9, False)]}
+    for no in range(20):
+        names = string.ascii_uppercase[: draw.choice([2, 4, 14])]
+        paths = ["/" + "/".join(draw.choices(names, k=draw.randint(1, 2))) for _ in range(draw.choice([5, 30, 90]))]
+        hosts[f"site-{no}.com"] = [(path, draw.choice([None, True, *[path[1] in "AD"] * 6])) for path in paths]
+    sizes, merge_once = [], url_filter._merge_once
+    monkeypatch.setattr(url_filter, "_merge_once", lambda *given: sizes.append(given[0].count()) or merge_once(*given))
+
+    pages = frame(spark, PAGES, [(f"http://{host}{path}", bad) for host, own in hosts.items() for path, bad in own])
+    expected = {host: plain_templates(own) for host, own in hosts.items()}
+    rows = judge_urls(pages, [], F.col("bad")).collect()
+    for row in rows:
+        template, purity = expected[row.host][row.path]
+        assert (row.template, row.purity, row.verdict) == (template, purity, "block" if purity >= 0.8 else "allow")
+    assert {row.verdict for row in rows} == {"allow", "block"} and sizes[-3:] == [2, 2, 2]
+
+
 def test_a_page_is_junk_by_its_visible_text(spark):
     body = " ".join(prose("body", 30))
     pages = [None, "", f"<p>{body}</p><script>a && b || c; $$$$ ####</script>", "<p>" + "buy now " * 20, "$$$ <b"]
