@@ -64,6 +64,7 @@ def find_contamination(
     side, and an empty benchmark hits nothing. Rows are searched one by one, so repeated rows agree, and a
     text longer than ``shard_bytes`` gets an index of its own. Each further ``block_bytes`` of benchmark
     costs another pass over the documents.
+    No documents give no rows.
     """
     name = spare_name(docs, "_hits")
     nothing = F.struct(F.lit(0), F.array(), F.array()).cast(_HITS)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from purser.llm.frames import attach
 from purser.llm.parentheses import Parentheses
-from purser.llm.words import WORD_PATTERN, as_lists, expand, offsets_of
+from purser.llm.words import WORD_PATTERN, as_lists, bounded_runs, expand, offsets_of
 from purser.operators.ordered import Total, over_earlier_rows, over_earlier_stored_rows, sum_of
 from purser.operators.skew import lookup
 from purser.sources.scratch import materialize, materialize_steps
