@@ -5,6 +5,7 @@ import math
 import pytest
 
 from purser.operators.features import demographic_features, feature_columns, feature_rows, ticket_features
+from purser.operators.point_in_time import features_as_of
 from purser.plans.features import build_features, create_features, upsert_features
 from purser.session import session_settings
 from purser.sources.datasets import Dataset
@@ -125,3 +126,24 @@ def test_creating_features_scans_the_lines_once(spark, as_if_large, warehouse, s
     lines = Dataset(spark, small_tables)["csv_lines"]
     create_features(warehouse, lines.mapInArrow(counted, lines.schema))
     assert n_read.value == lines.count()
+
+
+def test_features_as_of_an_instant_know_the_lines_landed_until_then(spark):
+    loaded = [
+        frame(spark, "passenger_tickets", [("1", None, 1.0)]),
+        frame(spark, "passenger_demographics", [("2", "Waiting")]),
+        frame(spark, "passenger_outcomes", []),
+    ]
+    tickets = {at(5): "1,,2,,,,", at(5 + 1 / 60e6): "1,,3,,,,", at(6): "2,,4,,,,"}
+    lines = frame(spark, "csv_lines", [(no, 2, "tickets", *line) for no, line in enumerate(tickets.items())])
+    asked = [(key, minute, at(minute)) for key in "12" for minute in (4, 5, 6)]
+    probes = frame(spark, "passenger_id string, minute int, scored_at timestamp", asked)
+    found = features_as_of(probes, "scored_at", loaded, lines)
+    assert_same_rows(
+        found.select("passenger_id", "minute", "found", "fare", "full_name"),
+        [
+            *[("1", minute, True, fare, None) for minute, fare in ((4, 1.0), (5, 2.0), (6, 3.0))],
+            *[("2", minute, False, None, None) for minute in (4, 5)],
+            ("2", 6, True, 4.0, "Waiting"),
+        ],
+    )
