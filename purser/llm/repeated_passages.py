@@ -2,9 +2,10 @@
 
 Every window of ``min_words`` words picks one position in it, its minimiser: the start of the phrase with
 the smallest hash. Equal windows pick the same spot, so only the suffixes at minimisers are kept, about one
-in sixteen, each with the stretch of windows that picked it. These suffixes are sorted across the cluster
-and compared with their neighbours. An equal stretch is a repeat at once. Where only the phrase is equal,
-the match is extended to the left and right, window by window, which finds its exact ends.
+in sixteen, each with the stretch of windows that picked it. They are sorted across the cluster in two steps.
+The first buckets them by hashes and moves no text: a suffix alone with its phrase can match nothing, and the
+copies of a whole stretch are folded into the earliest. The second sorts the rest by their words, takes the
+neighbours' common prefixes, and extends each match to the left and right, which finds its exact ends.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from purser.llm.frames import attach, having_ids, with_fields
 from purser.llm.spans import WORD_SPANS, merged_spans, replace_spans, word_ranges, words_covered
+from purser.llm.suffix_matches import matches, readings
 from purser.llm.words import Words, expand, map_shards, text_udf
 from purser.sources.scratch import materialize, materialize_steps
 
@@ -50,23 +52,27 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, text: str = "
 def _repeats(texts: DataFrame, min_words: int) -> DataFrame:
     """Per document (``key``), the ``ranges`` of words that have occurred earlier."""
 
-    def compared() -> DataFrame:
+    def bucketed() -> DataFrame:
         retain = map_shards(partial(_sparse_suffixes, min_words))
-        suffixes = materialize(texts.mapInArrow(retain, f"phrase bigint, stretch bigint, {_RANGE}"))
-        order = ["phrase", "stretch", *_DOCUMENT, "first_word"]
-        # Ranges of the whole sort key also divide the suffixes of a passage that a third of the corpus holds.
-        suffix_array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-        return suffix_array.mapInArrow(_compare_neighbours, f"phrase bigint, {_RANGE}, repeated boolean")
-
-    matches = materialize_steps(texts.sparkSession, compared)
-    extended = materialize_steps(texts.sparkSession, partial(_extend, texts, matches.filter("NOT repeated"), min_words))
-    ranges = matches.filter("repeated").select(*extended.columns).union(extended)
+        suffixes = materialize(texts.mapInArrow(retain, f"phrase bigint, stretch bigint, n_before int, {_RANGE}"))
+        buckets = _sorted(suffixes, "phrase", "stretch")
+        return buckets.mapInArrow(_thin_buckets, f"n_before int, {_RANGE}, repeated boolean")
+
+    shared = materialize_steps(texts.sparkSession, bucketed)
+    extended = materialize_steps(texts.sparkSession, partial(_extend, texts, shared.filter("NOT repeated"), min_words))
+    ranges = shared.filter("repeated").select(*extended.columns).union(extended)
     listed = F.collect_list(F.struct("first_word", "n_words")).alias("ranges")
     return ranges.groupBy(F.struct(*_DOCUMENT).alias("key")).agg(listed)
 
 
+def _sorted(suffixes: DataFrame, *content: str) -> DataFrame:
+    """Ranges of content and place together also divide the suffixes of a passage that a third of the corpus holds."""
+    order = [*content, *_DOCUMENT, "first_word"]
+    return suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _sparse_suffixes(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """A row per minimiser: hashes of the ``phrase`` that starts there and of the ``stretch`` around it."""
+    """A row per minimiser: hashes of its ``phrase`` and of the ``stretch`` that begins ``n_before`` words earlier."""
     words, phrase_words = Words(batch["text"]), max(2 * min_words // 5, 1)
     rows, windows = expand(words.bounds[:-1], np.maximum(words.counts - min_words + 1, 0))
     starts = np.arange(max(len(words) - phrase_words + 1, 0))
@@ -81,23 +87,25 @@ def _sparse_suffixes(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
 
     leads = np.flatnonzero(np.diff(minimisers, prepend=-1))
     rows, firsts, lengths = rows[leads], windows[leads], np.diff(leads, append=len(windows)) + min_words - 1
-    hashes = {"phrase": phrases[minimisers[leads]], "stretch": words.phrase_hashes(firsts, lengths)}
-    return _ranges(batch, words, hashes, rows, firsts, lengths)
+    columns = {
+        "phrase": phrases[minimisers[leads]].view(np.int64),
+        "stretch": words.phrase_hashes(firsts, lengths).view(np.int64),
+        "n_before": (minimisers[leads] - firsts).astype(np.int32),
+    }
+    return _ranges(batch, columns, rows, firsts - words.bounds[rows], lengths)
 
 
 def _ranges(
-    batch: pa.RecordBatch, words: Words, hashes: dict, rows: np.ndarray, firsts: np.ndarray, lengths: np.ndarray
+    batch: pa.RecordBatch, columns: dict, rows: np.ndarray, firsts: np.ndarray, lengths: np.ndarray
 ) -> pa.RecordBatch:
-    columns = {name: values.view(np.int64) for name, values in hashes.items()}
-    columns |= {name: batch[name].take(rows) for name in _DOCUMENT}
-    places = {"first_word": firsts - words.bounds[rows], "n_words": lengths}
-    return pa.record_batch(columns | {name: values.astype(np.int32) for name, values in places.items()})
+    places = {"first_word": firsts.astype(np.int32), "n_words": lengths.astype(np.int32)}
+    return pa.record_batch(columns | {name: batch[name].take(rows) for name in _DOCUMENT} | places)
 
 
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the sorted suffixes that are ``repeated`` in their whole stretch, and those whose match must be extended.
+def _thin_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the suffixes that are ``repeated`` in their whole stretch, and those that share only their phrase.
 
-    The first and last phrase of a batch may go on in another task. They are extended in any case, which gives
+    The first and last phrase of a batch may go on in another task. They are kept in any case, which gives
     the right answer without a look across the boundary.
     """
     for batch in batches:
@@ -113,30 +121,54 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         varied = np.bincount(groups, new_stretch)[groups] > 1
         to_extend = new_stretch & (varied | (phrase == phrase[0]) | (phrase == phrase[-1]))
         repeated = distinct & ~new_stretch
-        yield batch.drop_columns("stretch").append_column("repeated", pa.array(repeated)).filter(repeated | to_extend)
+        marked = batch.drop_columns(["phrase", "stretch"]).append_column("repeated", pa.array(repeated))
+        yield marked.filter(repeated | to_extend)
 
 
 def _extend(texts: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
-    """The windows of these stretches that equal an earlier window around the same phrase."""
-    listed = F.collect_set(F.struct("phrase", "first_word", "n_words")).alias("stretches")
+    """The parts of these stretches that match earlier text in ``min_words`` words or more."""
+    listed = F.collect_set(F.struct("n_before", "first_word", "n_words")).alias("stretches")
     wanted = materialize(stretches.groupBy(*_DOCUMENT).agg(listed))
     sources = having_ids(texts, wanted).join(wanted, list(_DOCUMENT))
-    slide = map_shards(partial(_windows, min_words))
-    windows = materialize(sources.mapInArrow(slide, f"phrase bigint, window bigint, {_RANGE}"))
-    place = F.struct(*_DOCUMENT, "first_word")
-    occurrences = windows.groupBy("phrase", "window").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-    repeated = materialize(occurrences.filter("n > 1"))
-    later = windows.join(repeated, ["phrase", "window"]).filter(place > F.col("earliest"))
-    return later.select(*_DOCUMENT, "first_word", "n_words")
+    spelled = sources.mapInArrow(map_shards(_spell), f"forward binary, backward binary, n_before int, {_RANGE}")
+    suffix_array = _sorted(materialize(spelled), "forward", "backward")
+    compare = map_shards(partial(_compare_neighbours, min_words), "forward")
+    found = materialize(suffix_array.mapInArrow(compare, f"window bigint, {_RANGE}"))
+    across_pieces = _later_windows(found.filter("window IS NOT NULL"))
+    return found.filter("window IS NULL").select(*across_pieces.columns).union(across_pieces)
 
 
-def _windows(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _spell(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A row per stretch, with its words as read from the minimiser in both directions."""
     words, stretches = Words(batch["text"]), batch["stretches"]
     firsts, lengths = word_ranges(words, stretches)
-    owners, windows = expand(firsts, lengths.astype(np.int64) - min_words + 1)
-    phrases = stretches.flatten().field("phrase").to_numpy()[owners]
-    hashes = {"phrase": phrases, "window": words.phrase_hashes(windows, min_words)}
-    return _ranges(batch, words, hashes, words.rows[windows], windows, np.full(len(windows), min_words))
+    n_before, rows = stretches.flatten().field("n_before").to_numpy(), words.rows[firsts]
+    columns = readings(words, firsts + n_before, lengths - n_before, n_before + 1) | {"n_before": n_before}
+    return _ranges(batch, columns, rows, firsts - words.bounds[rows], lengths)
+
+
+def _compare_neighbours(min_words: int, piece: pa.RecordBatch) -> pa.RecordBatch:
+    """How far each suffix's matches with earlier text reach, and each ``window`` that other pieces may hold too."""
+    starts = piece["first_word"].to_numpy() + piece["n_before"].to_numpy()
+    places = np.column_stack([*[piece[name].to_numpy() for name in _DOCUMENT], starts])
+    ranks = np.unique(places, axis=0, return_inverse=True)[1].ravel()
+    to_left, to_right, parts = np.zeros_like(starts), np.zeros_like(starts), []
+    for n_before, repeated, unsettled, names in matches(piece["forward"], piece["backward"], ranks, min_words):
+        to_left[repeated] = n_before
+        to_right[repeated] = np.maximum(to_right[repeated], min_words - n_before)
+        firsts, lengths = starts[unsettled] - n_before, np.full(len(names), min_words)
+        parts.append(_ranges(piece, {"window": names.view(np.int64)}, unsettled, firsts, lengths))
+    rows = np.flatnonzero(to_right)
+    settled = {"window": pa.nulls(len(rows), pa.int64())}
+    parts.append(_ranges(piece, settled, rows, (starts - to_left)[rows], (to_left + to_right)[rows]))
+    return pa.concat_batches(parts)
+
+
+def _later_windows(windows: DataFrame) -> DataFrame:
+    place = F.struct(*_DOCUMENT, "first_word")
+    occurrences = windows.groupBy("window").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+    later = windows.join(materialize(occurrences.filter("n > 1")), "window").filter(place > F.col("earliest"))
+    return later.select(*_DOCUMENT, "first_word", "n_words")
 
 
 def _merge_ranges(texts: pa.Array, ranges: pa.Array) -> pa.Array:
