@@ -1,6 +1,9 @@
 """All addresses, numbers and names here are made up for the tests."""
 
+import math
+import random
 import re
+from collections import Counter
 from hashlib import sha256
 
 import pyarrow as pa
@@ -9,7 +12,7 @@ from hypothesis import strategies as st
 
 from purser.llm import queries
 from purser.llm.identifiers import BASE_DETECTORS, mentions
-from purser.llm.personal_data import sanitize
+from purser.llm.personal_data import Disclosure, find_personal_data, sanitize
 from purser.llm.words import Words
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, stored
 
@@ -83,6 +86,35 @@ def test_terms_that_give_an_identifier_away_are_generalised_or_removed(spark, as
     assert (clean[len(texts)]["text"], clean[len(texts)]["spans"]) == (None, [])
 
 
+def plain_unsafe_terms(texts, disclosure):
+    """By counting, for independent lists of words that hold one address at most."""
+    with_term, together = Counter(word for words in texts for word in set(words)), Counter()
+    for words in texts:
+        for at in (at for at, word in enumerate(words) if "@" in word):
+            near = set(words[max(at - disclosure.window, 0) : at + disclosure.window + 1]) - {words[at]}
+            together.update((words[at], term) for term in near)
+    for (entity, term), n_both in together.items():
+        information = -math.log(with_term[entity] / len(texts))
+        share = 1 + math.log(n_both / (with_term[term] + 1)) / information
+        if n_both >= disclosure.min_documents and share >= disclosure.max_share:
+            yield term
+
+
+def test_the_revealing_terms_are_those_of_plain_counts(spark):
+    draw, disclosure, hints, texts = random.Random(3), Disclosure(max_share=0.8, window=3), prose("hints", 24), []
+    for no in range(240):
+        person, filler = no % 8, prose(f"filler {no}", 20)
+        said = [draw.choice(hints if draw.random() < 0.15 else hints[person::8]) for _ in range(5)]
+        said.insert(draw.randrange(6), f"p{person}@mail.example.com" if draw.random() < 0.9 else "nobody")
+        texts.append([*filler[:10], *said, *filler[10:]])
+    unsafe = set(plain_unsafe_terms(texts, disclosure))
+    assert 3 < len(unsafe) < len(hints) - 3
+    found = by_id(find_personal_data(documents(spark, [" ".join(words) for words in texts]), disclosure))
+    for words, (_, row) in zip(texts, sorted(found.items()), strict=True):
+        marked = [row["text"][span["start"] : span["end"]] for span in row["spans"] if span["kind"] == "term"]
+        assert marked == [word for word in words if word in unsafe]
+
+
 def test_the_report_on_the_sample_corpus(spark, dirty_tables):
     report = by_id(queries.personal_data_spans(spark, dirty_tables))
     assert all(sum(row[f"n_{kind}"] for row in report.values()) for kind in ("email", "ip", "phone"))
