@@ -16,7 +16,7 @@ from purser.operators.boosting import TreeSettings, boosted_trees
 from purser.operators.csv_records import feed_tables
 from purser.operators.ml_pipeline import TabularClassifier
 from purser.operators.target_encoding import EncodedTrees
-from purser.plans import multiclass, release
+from purser.plans import challenges, multiclass, release
 from purser.plans.end_to_end import train_then_score
 from purser.plans.features import (
     build_bucketed_features,
@@ -29,7 +29,7 @@ from purser.plans.loading import load_csv_folders
 from purser.plans.retraining import retrain_on_drift
 from purser.plans.runs import DEFAULT_EXPERIMENT
 from purser.plans.scoring import export_pipeline, score_production
-from purser.plans.training import TrainingJob, continue_training, train_and_promote
+from purser.plans.training import TrainingJob, continue_training, train_and_promote, train_candidate
 from purser.plans.tuning import adaptive_search, grid_search
 from purser.queries import features, models, monitoring, preprocessing, registry, runs, scoring, streams, training
 from purser.queries.inputs import passenger_sources
@@ -82,7 +82,7 @@ def train(store: Registry, options: argparse.Namespace) -> DataFrame:
         job = replace(job, estimator=EncodedTrees(options.target_encode, job.roles, job.settings))
     elif options.estimator:
         job = replace(job, estimator=resolve_name(options.estimator))
-    return train_and_promote(store, options.run_key, job, options.table)
+    return (train_candidate if options.hold else train_and_promote)(store, options.run_key, job, options.table)
 
 
 def add_trees(store: Registry, options: argparse.Namespace) -> DataFrame:
@@ -149,6 +149,13 @@ def promote(store: Registry, options: argparse.Namespace) -> DataFrame:
     return decide(store, metric=options.metric).groupBy("outcome").count()
 
 
+def challenge(store: Registry, options: argparse.Namespace) -> DataFrame:
+    """Register a model's finished runs, and decide the newest by its AUC against Production on a labelled table."""
+    own, rows = store.only([options.model]), store.warehouse.read(options.table)
+    release.register_versions(own, own["training_runs"])
+    return challenges.promote_by_auc(own, rows, f"{options.model}/{options.run_key}", options.min_lead)
+
+
 def roll_back(store: Registry, options: argparse.Namespace) -> DataFrame:
     """Put a model's previous Production version back, if it has one."""
     return release.roll_back(store, F.col("model_name") == options.model, f"{options.model}/{options.run_key}")
@@ -242,7 +249,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("catalog_database")
     sub.add_argument("--buckets", type=int, required=True, help="the same number for all tables of the database")
     sub.add_argument("--loaded", help="first replace the bucketed sources by the tables of this folder")
-    kinds = command(train, table, model, metric, run_key, fit, compare).add_mutually_exclusive_group()
+    sub = command(train, table, model, metric, run_key, fit, compare)
+    sub.add_argument("--hold", action="store_true", help="register the version but leave it undecided")
+    kinds = sub.add_mutually_exclusive_group()
     kinds.add_argument("--pipeline", action="store_true", help="save the model as an MLlib pipeline")
     kinds.add_argument("--target-encode", nargs="+", metavar="COLUMN", help="inputs with very many categories")
     kinds.add_argument("--estimator", metavar="MODULE:NAME", help="fit this object instead of the trees")
@@ -269,6 +278,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(promote, metric)
     sub.add_argument("--backlog", action="store_true")
     sub.add_argument("--run-key", help="with --backlog: names this launch; retries pass the same key")
+    sub = command(challenge, table, model, run_key)
+    sub.add_argument("--min-lead", type=float, default=0.0, help="the lead that it needs, in standard errors")
     command(roll_back, model, run_key)
     command(release_runs, metric, run_key).add_argument("--scored-table", required=True)
     command(tune, table).add_argument("--adaptive", action="store_true")

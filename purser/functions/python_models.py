@@ -63,13 +63,29 @@ def file_loader(name: str, method: str) -> Callable[[], PythonModel]:
     """Loads the pickle that Spark has distributed under a name. A plain function stands for its own ``predict``."""
 
     def load() -> PythonModel:
-        with open(SparkFiles.get(name), "rb") as file:
-            model = cloudpickle.load(file)
+        model = _distributed(name)
         return getattr(model, method, model) if method == "predict" else getattr(model, method)
 
     return load
 
 
+def ranking_loader(name: str) -> Callable[[], PythonModel]:
+    """A ``file_loader`` that answers with the chance of class 1 or, if the model has no chances, with its class."""
+
+    def load() -> PythonModel:
+        model = _distributed(name)
+        if hasattr(model, "predict_proba"):
+            return lambda rows: np.asarray(model.predict_proba(rows), float)[:, 1]
+        return getattr(model, "predict", model)
+
+    return load
+
+
+def _distributed(name: str) -> Any:
+    with open(SparkFiles.get(name), "rb") as file:
+        return cloudpickle.load(file)
+
+
 def load_priority_rule() -> PythonModel:
     """A baseline without training: children survive, and so do women in first and second class."""
 
@@ -103,8 +119,11 @@ class Committee:
     def __init__(self, members: Sequence):
         self.members = members
 
-    def predict_proba(self, rows: pd.DataFrame) -> np.ndarray:
-        return np.mean([np.asarray(member.predict_proba(rows), float) for member in self.members], axis=0)
+    @property
+    def predict_proba(self) -> PythonModel:
+        """Present only if the members have it."""
+        methods = [member.predict_proba for member in self.members]
+        return lambda rows: np.mean([np.asarray(method(rows), float) for method in methods], axis=0)
 
     def predict(self, rows: pd.DataFrame) -> np.ndarray:
         return np.mean([np.asarray(member.predict(rows), float) for member in self.members], axis=0) > 0.5

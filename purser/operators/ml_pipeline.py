@@ -4,16 +4,17 @@ Such a model is loaded by ``PipelineModel.load`` in any Spark application, in an
 this package, and scores batches and streams inside the JVM.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasOutputCol, HasWeightCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.values import MISSING
@@ -161,6 +162,17 @@ class SparkPipeline:
         return cls(PipelineModel.read().session(spark).load(folder))
 
     def score(self, features: DataFrame, roles: Roles, output: str) -> DataFrame:
+        return self._answer(features, roles, output, lambda _: F.col("prediction"))
+
+    def rank(self, features: DataFrame, roles: Roles, output: str) -> DataFrame:
+        def finest(added: set[str]) -> Column:
+            vectors = [vector_to_array(F.col(name))[1] for name in ("probability", "rawPrediction") if name in added]
+            return vectors[0] if vectors else F.col("margin" if "margin" in added else "prediction")
+
+        return self._answer(features, roles, output, finest)
+
+    def _answer(self, features: DataFrame, roles: Roles, output: str, pick: Callable[[set[str]], Column]) -> DataFrame:
         inputs = features.withColumn("_row", F.struct(*features.columns)).drop(roles.key, roles.label, "prediction")
-        scored = self.pipeline.transform(inputs).select("_row.*", F.col("prediction").alias("_class"))
-        return scored.withColumn(output, F.col("_class")).drop("_class")
+        transformed = self.pipeline.transform(inputs)
+        scored = transformed.select("_row.*", pick(set(transformed.columns) - set(inputs.columns)).alias("_answer"))
+        return scored.withColumn(output, F.col("_answer")).drop("_answer")

@@ -38,6 +38,11 @@ class MulticlassModel:
     def score(self, features: DataFrame, roles: Roles, output: str) -> DataFrame:
         return self.classify(features, output).drop("probabilities")
 
+    def rank(self, features: DataFrame, roles: Roles, output: str) -> DataFrame:
+        """The probability of class 1, or null if the model has no such class."""
+        chance = F.col("probabilities")[self.classes.index(1)] if 1 in self.classes else F.lit(None).cast("double")
+        return self.classify(features, output).withColumn(output, chance).drop("probabilities")
+
     def save(self, spark: SparkSession, folder: str) -> None:
         content = {"classes": list(self.classes), "per_class": [model.to_plain() for model in self.per_class]}
         Folder(spark, folder).publish_text("model.json", json.dumps(content))

@@ -188,12 +188,14 @@ def replay_history(versions: DataFrame, run_metrics: DataFrame, runs: DataFrame,
     )
 
 
-def decision_events(decisions: DataFrame, versions: DataFrame, events: DataFrame, metric: str) -> DataFrame:
+def decision_events(
+    decisions: DataFrame, versions: DataFrame, events: DataFrame, metric: str, note: Column | None = None
+) -> DataFrame:
     """The stage events that carry out the decisions, numbered on from each model's last ``seq``.
 
     A winner goes to Production and archives its champion under the same ``seq``; a model's first
     winner also archives any other version that was left in Production. Anything else is recorded
-    under stage 'None'.
+    under stage 'None'. A ``note`` takes the place of ``describe_decision``.
     """
     last = events.groupBy("model_name").agg(F.max("seq").alias("last_seq"))
     numbered = lookup(decisions, last, ["model_name"]).withColumn("seq", F.expr("coalesce(last_seq, 0) + turn"))
@@ -201,7 +203,7 @@ def decision_events(decisions: DataFrame, versions: DataFrame, events: DataFrame
         *VERSION,
         "seq",
         F.when(won(), PRODUCTION).otherwise(NO_STAGE).alias("stage"),
-        describe_decision(metric).alias("description"),
+        (describe_decision(metric) if note is None else note).alias("description"),
         *DECISION,
     )
     winners = numbered.filter(won())

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.python_models import Committee, PythonModel, RateTable, file_loader, fitting_task
+from purser.functions.python_models import Committee, PythonModel, RateTable, file_loader, fitting_task, ranking_loader
 from purser.functions.values import is_class
 from purser.operators.scoring import score_with_udf
 from purser.operators.splitting import SEED, TICKET, draw_tickets
@@ -54,6 +54,10 @@ class ModelFile:
     def score(self, features: DataFrame, roles: Roles, output: str) -> DataFrame:
         return score_with_udf(features, self.loader(features.sparkSession), roles, output)
 
+    def rank(self, features: DataFrame, roles: Roles, output: str) -> DataFrame:
+        Folder(features.sparkSession, self.folder).distribute(self.name)
+        return score_with_udf(features, ranking_loader(self.name), roles, output)
+
     def probabilities(
         self, features: DataFrame, roles: Roles = PASSENGER_ROLES, output: str = "probabilities"
     ) -> DataFrame:

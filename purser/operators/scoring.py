@@ -31,6 +31,8 @@ class FolderModel(Protocol):
 
     def score(self, features: DataFrame, roles: Roles, output: str) -> DataFrame: ...
 
+    def rank(self, features: DataFrame, roles: Roles, output: str) -> DataFrame: ...
+
 
 Model = TreeModel | FolderModel
 
@@ -39,9 +41,24 @@ def score(model: Model, features: DataFrame, roles: Roles = PASSENGER_ROLES, out
     """Every row unchanged, plus its class. The model may use any column but the key and the label."""
     if isinstance(model, FolderModel):
         return model.score(features, roles, output)
+    _check_inputs(model, features, roles)
+    return features.withColumn(output, model.predict())
+
+
+def rank(model: Model, features: DataFrame, roles: Roles = PASSENGER_ROLES, output: str = "rank_score") -> DataFrame:
+    """Every row unchanged, plus a number that rises with the model's belief in label 1.
+
+    It is the finest that the model offers: a margin, a probability, or else the class itself.
+    """
+    if isinstance(model, FolderModel):
+        return model.rank(features, roles, output)
+    _check_inputs(model, features, roles)
+    return features.withColumn(output, margins([model])[0])
+
+
+def _check_inputs(model: TreeModel, features: DataFrame, roles: Roles) -> None:
     if unavailable := set(model.inputs) - set(feature_columns(features, roles.key, roles.label)):
         raise ValueError(f"The model tests {sorted(unavailable)}, which are not feature columns of this table")
-    return features.withColumn(output, model.predict())
 
 
 def score_with_udf(

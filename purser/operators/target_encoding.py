@@ -18,7 +18,7 @@ from purser.operators.boosting import TreeSettings, fit_classifier
 from purser.operators.features import labelled
 from purser.operators.model import TreeModel
 from purser.operators.preprocessing import by_category
-from purser.operators.scoring import score
+from purser.operators.scoring import rank, score
 from purser.operators.skew import lookup
 from purser.schemas import PASSENGER_ROLES, Roles
 from purser.sources.datasets import small_frame
@@ -116,6 +116,10 @@ class EncodedModel:
         scored = score(self.trees, apply_codes(features, self.codes), roles, output)
         return scored.select(*dict.fromkeys([*features.columns, output]))
 
+    def rank(self, features: DataFrame, roles: Roles, output: str) -> DataFrame:
+        ranked = rank(self.trees, apply_codes(features, self.codes), roles, output)
+        return ranked.select(*dict.fromkeys([*features.columns, output]))
+
     def save(self, spark: SparkSession, folder: str) -> None:
         self.codes.write.parquet(f"{folder}/codes")
         Folder(spark, folder).publish_text("trees.json", json.dumps(self.trees.to_plain()))

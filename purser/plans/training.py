@@ -118,15 +118,22 @@ def refit_full(registry: Registry, features: DataFrame, job: TrainingJob = Train
     return run
 
 
-def _train_once_and_release(
+def _train_once(
     registry: Registry, train_runs: Callable[[], Sequence[Run]], job: TrainingJob, run_key: str
 ) -> DataFrame:
-    """Train unless an attempt under this key got that far, then finish registering and deciding."""
+    """Train unless an attempt under this key got that far, finish registering, and return the runs."""
     key = f"{job.model_name}/{run_key}"
     if not registry.has_commit("training_runs", key):
         record_runs(registry, train_runs(), job.experiment, job.roles, key)
     runs = registry.read_commit("training_runs", key)
     register_versions(registry, runs)
+    return runs
+
+
+def _train_once_and_release(
+    registry: Registry, train_runs: Callable[[], Sequence[Run]], job: TrainingJob, run_key: str
+) -> DataFrame:
+    runs = _train_once(registry, train_runs, job, run_key)
     decisions = release_versions(registry, registry["model_versions"].join(runs, "run_id", "semi"), job.metric)
     metrics = (
         registry["run_metrics"]
@@ -151,6 +158,15 @@ def train_and_promote(
     return _train_once_and_release(own, lambda: [train(registry.warehouse.read(table), job)], job, run_key)
 
 
+def train_candidate(
+    registry: Registry, run_key: str, job: TrainingJob = TrainingJob(), table: str = FEATURE_TABLE
+) -> DataFrame:
+    """``train_and_promote`` up to the decision. Returns the new version, which waits for a later job to judge it."""
+    own = registry.only([job.model_name])
+    runs = _train_once(own, lambda: [train(registry.warehouse.read(table), job)], job, run_key)
+    return own["model_versions"].join(runs, "run_id", "semi").select("model_name", "version_no", "run_id")
+
+
 def continue_training(
     registry: Registry, run_key: str, job: TrainingJob = TrainingJob(), table: str = FEATURE_TABLE
 ) -> DataFrame:

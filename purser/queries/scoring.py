@@ -1,6 +1,7 @@
 """Scoring the feature rows with stored models, and examining those models on them."""
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from purser.operators.features import count_cells, labelled
 from purser.operators.python_models import MajorityEstimator
 from purser.operators.scoring import score_with_udf, with_artifacts
 from purser.operators.versions import VERSION, highest, in_production
+from purser.plans import challenges
 from purser.plans.features import build_features
 from purser.plans.history import ScoringHistory, days_between
 from purser.plans.scoring import load_production, release_check, score_all_models, score_production
@@ -137,6 +139,13 @@ def compare_versions_by_auc(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def promote_by_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """The recorded decisions when each waiting version must outrank Production by 1.64 standard errors."""
+    registry, scores = scratch_registry(spark, folder), ("candidate_score", "champion_score", "standard_error")
+    decided = challenges.promote_by_auc(registry, loaded_features(spark, folder), uuid4().hex, min_lead=1.64)
+    return decided.select(*VERSION, "champion_version", *scores, "outcome")
+
+
 def segment_auc(spark: SparkSession, folder: str) -> DataFrame:
     """How well the Production model ranks within each group of passengers, whatever the group's survival rate."""
     return diagnostics.segment_auc(load_production(Dataset(spark, folder)).model, loaded_features(spark, folder))

@@ -104,14 +104,7 @@ margins AS (
   FROM (SELECT row_no, run_id, sum(leaf_value) AS margin FROM leaves GROUP BY ALL)
   JOIN wanted USING (run_id) JOIN numbered USING (row_no) WHERE survived IN (0, 1)
 )"""
-VERSION_AUCS = f"""
-WITH RECURSIVE {with_scores(_LIVE_AND_NEWEST)}, {_LABELLED_MARGINS},
-challenged AS (
-  SELECT model_name, b.version_no AS candidate_version, a.version_no AS champion_version
-  FROM wanted a JOIN wanted b USING (model_name)
-  WHERE a.is_live AND NOT b.is_live AND a.version_no <> b.version_no
-    AND a.run_id IN (SELECT run_id FROM nodes) AND b.run_id IN (SELECT run_id FROM nodes)
-),
+_PAIRED_SHARES = """
 worths AS (
   -- The rank among all rows, less that within the own class, is the number of the other class below.
   SELECT model_name, row_no, survived, is_live,
@@ -126,7 +119,16 @@ paired AS (
   SELECT model_name, survived, max(share_below) FILTER (NOT is_live) AS candidate,
          max(share_below) FILTER (is_live) AS champion
   FROM worths GROUP BY model_name, row_no, survived
-)
+)"""
+VERSION_AUCS = f"""
+WITH RECURSIVE {with_scores(_LIVE_AND_NEWEST)}, {_LABELLED_MARGINS},
+challenged AS (
+  SELECT model_name, b.version_no AS candidate_version, a.version_no AS champion_version
+  FROM wanted a JOIN wanted b USING (model_name)
+  WHERE a.is_live AND NOT b.is_live AND a.version_no <> b.version_no
+    AND a.run_id IN (SELECT run_id FROM nodes) AND b.run_id IN (SELECT run_id FROM nodes)
+),
+{_PAIRED_SHARES}
 SELECT model_name, candidate_version, champion_version,
        count(*) FILTER (survived = 1) AS n_positive, count(*) FILTER (survived = 0) AS n_negative,
        avg(candidate) FILTER (survived = 1) AS candidate_auc, avg(champion) FILTER (survived = 1) AS champion_auc,
@@ -135,6 +137,30 @@ SELECT model_name, candidate_version, champion_version,
        coalesce(candidate_auc >= champion_auc - 1e-12, false) AS would_promote
 FROM challenged LEFT JOIN paired USING (model_name) GROUP BY model_name, candidate_version, champion_version"""
 
+AUC_DECISIONS = f"""
+WITH RECURSIVE {with_scores(_LIVE_AND_NEWEST)}, {_LABELLED_MARGINS}, {_PAIRED_SHARES},
+areas AS (
+  SELECT model_name, avg(candidate) FILTER (survived = 1) AS candidate_score,
+         avg(champion) FILTER (survived = 1) AS champion_score,
+         sqrt(var_samp(candidate - champion) FILTER (survived = 1) / count(*) FILTER (survived = 1)
+              + var_samp(candidate - champion) FILTER (survived = 0) / count(*) FILTER (survived = 0)) AS standard_error
+  FROM paired WHERE candidate NOTNULL GROUP BY model_name
+),
+pending AS (
+  FROM staged QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY version_no DESC) = 1 AND NOT decided
+)
+SELECT model_name, version_no, champion_version, candidate_score, champion_score, standard_error,
+       CASE WHEN candidate_score ISNULL THEN 'undecided'
+            WHEN NOT compare_versions THEN 'forced'
+            WHEN champion_version ISNULL THEN 'first'
+            WHEN standard_error ISNULL THEN 'undecided'
+            WHEN candidate_score - champion_score >= 1.64 * standard_error - 1e-12 THEN 'promoted'
+            ELSE 'rejected' END AS outcome
+FROM pending
+LEFT JOIN (SELECT run_id, compare_versions FROM training_runs) USING (run_id)
+LEFT JOIN (SELECT model_name, version_no AS champion_version FROM live) USING (model_name)
+LEFT JOIN areas USING (model_name)"""
+
 _SEGMENT_MARGINS = """
 SELECT '{column}' AS feature, coalesce({column}, 'missing') AS category, survived, margin FROM margins"""
 SEGMENT_AUCS = f"""

@@ -27,6 +27,15 @@ def run(warehouse, tmp_path):
     return lambda command: main(["--warehouse", warehouse.root, *command.format(feeds=feeds).split()])
 
 
+def test_a_held_version_goes_live_only_after_its_challenge(deliver, run, warehouse):
+    run("build-features {feeds}")
+    run("train --run-key monday --trees 1 --depth 1 --pipeline --hold")
+    assert not warehouse.exists("stage_events")
+    run("challenge --run-key tuesday --min-lead 1.64")
+    events = warehouse.read("stage_events").select("version_no", "stage", "outcome", "candidate_score")
+    assert rows_of(events) == [(1, "Production", "first", 1.0)]
+
+
 def test_from_files_to_daily_predictions(deliver, run, warehouse, capsys):
     run("build-features {feeds}")
     quarantine = warehouse.read(f"{FEATURE_TABLE}_rejected_lines")
