@@ -4,6 +4,9 @@ A path is a branch of its host's tree. Numbers and ids in it become ``*`` at onc
 changes, rare segments among many siblings become ``*`` as well, and a branch whose labels cannot be
 told from those of its best-labelled sibling is merged into it as ``~sibling``. A template is
 rejected if, after smoothing, nearly all its labelled URLs are bad. Everything is Spark SQL.
+
+A merge can only lead to others beside or below it. So each round reads just the subtrees that the last one
+changed, and a small one is finished at once, however deep it is.
 """
 
 import string
@@ -16,13 +19,14 @@ from pyspark.sql import functions as F
 
 from purser.llm.frames import attach, bind
 from purser.llm.quality_rules import Threshold, failed_rules, text_counts
+from purser.llm.template_merges import COUNTS, TemplateSettings, merged_branches, settled_paths
 from purser.sources.scratch import materialize, materialize_steps
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _ID_OR_NUMBER = r"(?<![0-9A-Za-z])[0-9A-Fa-f][0-9A-Fa-f-]{15,}+|[0-9]++"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^>]*+>?|&#?\w++;"
 _JUNK = (Threshold("symbols_per_word", at_most=0.1), Threshold("repeated_word_share", at_most=0.5))
-_COUNTS = ("n_urls", "n_labelled", "n_bad")
+_PATH = ("key", *COUNTS, "segments")
 
 
 @dataclass(frozen=True)
@@ -38,22 +42,6 @@ class UrlRule:
         return self.host + self.path
 
 
-@dataclass(frozen=True)
-class TemplateSettings:
-    """A segment is variable if it has under ``min_urls`` URLs, like ``min_variants`` of its siblings.
-
-    Siblings merge if their shares of bad labels differ by under ``max_z`` standard errors. Purity is
-    the share of bad labels after adding ``prior_labels`` of which ``prior_purity`` are bad.
-    """
-
-    min_urls: int = 3
-    min_variants: int = 8
-    max_z: float = 1.96
-    prior_labels: float = 2.0
-    prior_purity: float = 0.2
-    reject_purity: float = 0.8
-
-
 def junk_page(html: Column) -> Column:
     """A label from a fetched page: whether its visible text is full of symbols or repeats. Null without a page."""
     visible = text_counts(F.regexp_replace(html, _MARKUP, " "), ("n_words", "n_symbols", "n_repeat_words"))
@@ -110,12 +98,11 @@ def _longest_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Colum
 
 def learn_templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The ``template`` and ``purity`` of each ``key`` (host and shape), from its counts of URLs and labels."""
-    paths, settled = materialize(shapes.withColumn("segments", F.split("key.shape", "/"))), []
+    paths, settled = materialize(shapes.withColumns({"segments": F.split("key.shape", "/"), "open_from": F.lit(0)})), []
     while True:
         paths = materialize_steps(shapes.sparkSession, partial(_merge_once, paths, settings))
-        # A host whose tree did not change is finished, so one deep site costs the others no further pass.
-        settled.append(paths.filter("NOT changed"))
-        paths = paths.filter("changed").drop("changed")
+        settled.append(paths.filter("open_from IS NULL"))
+        paths = paths.filter("open_from IS NOT NULL")
         if paths.isEmpty():
             break
 
@@ -128,47 +115,34 @@ def learn_templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
 
 
 def _merge_once(paths: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The paths after all merges among present siblings, and whether anything ``changed`` in each one's host."""
+    """The paths after all merges among present siblings. Each is ``open_from`` the depth where it may yet change."""
     steps = paths.select("*", "key.host", F.posexplode("segments").alias("depth", "segment"))
     steps = steps.withColumn("parent", F.struct("host", F.xxhash64(F.slice("segments", 1, F.col("depth"))).alias("at")))
-    renames = materialize(_merges(materialize(_totals(steps, "parent", "segment")), settings))
+    branches = materialize(_totals(steps.filter("depth >= open_from"), "parent", "segment"))
+    renames = materialize(merged_branches(branches, settings))
     if renames.isEmpty():
-        return paths.withColumn("changed", F.lit(False))
-    hosts = materialize(renames.select(F.col("parent.host").alias("key"), F.lit(True).alias("changed")).distinct())
+        return paths.withColumn("open_from", F.lit(None).cast("int"))
     step = F.struct("depth", F.coalesce("merged", "segment").alias("segment"))
-    renamed = steps.drop("segments").join(renames, ["parent", "segment"], "left").groupBy("key", *_COUNTS)
-    renamed = renamed.agg(F.sort_array(F.collect_list(step))["segment"].alias("segments"))
-    return attach(renamed, F.col("key.host"), hosts, lambda found: {"changed": found.isNotNull()})
+    highest_merge = F.min(F.when(F.col("merged").isNotNull(), F.struct("depth", "parent")))
+    renamed = (
+        steps.drop("segments")
+        .join(renames, ["parent", "segment"], "left")
+        .groupBy("key", *COUNTS)
+        .agg(F.sort_array(F.collect_list(step))["segment"].alias("segments"), highest_merge.alias("subtree"))
+    )
+    return _finish_small_subtrees(materialize(renamed), settings)
+
+
+def _finish_small_subtrees(paths: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The paths after each small changed ``subtree`` was finished in one row. Only the large ones stay open."""
+    changed, is_small = paths.filter("subtree IS NOT NULL"), F.col("count") <= settings.small_subtree
+    sized = changed.join(materialize(changed.groupBy("subtree").count()), "subtree")
+    gathered = sized.filter(is_small).groupBy("subtree").agg(F.collect_list(F.struct(*_PATH)).alias("paths"))
+    finished = gathered.select(F.inline(settled_paths(F.col("paths"), settings)))
+    settled = paths.filter("subtree IS NULL").select(*_PATH).unionByName(finished)
+    still_open = sized.filter(~is_small).select(*_PATH, F.col("subtree.depth").alias("open_from"))
+    return still_open.unionByName(settled, allowMissingColumns=True)
 
 
 def _totals(rows: DataFrame, *by: str) -> DataFrame:
-    return rows.groupBy(*by).agg(*[F.sum(name).alias(name) for name in _COUNTS])
-
-
-def _merges(branches: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The ``merged`` name of each branch that joins a sibling. Every merge makes the tree smaller."""
-    rare = F.col("n_urls") < settings.min_urls
-    leans_bad = F.col("n_bad") >= settings.reject_purity * F.col("n_labelled")
-    evidence = F.when(F.col("n_labelled") > 0, F.struct("n_labelled", "n_bad", "segment"))
-    siblings = branches.groupBy("parent").agg(
-        F.count_if(rare).alias("n_rare"),
-        F.max(F.when(leans_bad, evidence)).alias("bad_leader"),
-        F.max(F.when(~leans_bad, evidence)).alias("good_leader"),
-    )
-    # A branch only meets the leader on its own side of the threshold, so a merge never hides a bad one.
-    leader = F.when(leans_bad, F.col("bad_leader")).otherwise(F.col("good_leader"))
-    similar = _z_squared(evidence, leader) < settings.max_z**2
-    variable = rare & (F.col("n_rare") >= settings.min_variants)
-    merged = F.when(variable, "*").when(similar, F.concat(F.lit("~"), F.ltrim(leader["segment"], F.lit("~"))))
-
-    proposed = branches.join(materialize(siblings), "parent").select("parent", "segment", merged.alias("merged"))
-    proposed = materialize(proposed.dropna(subset="merged"))
-    shared = materialize(proposed.groupBy("parent", "merged").count().filter("count > 1").drop("count"))
-    return proposed.join(shared, ["parent", "merged"])
-
-
-def _z_squared(first: Column, second: Column) -> Column:
-    """The two-proportion test statistic: 0 for equal shares, null if either side has no labels."""
-    (bad_1, n_1), (bad_2, n_2) = ((side["n_bad"], side["n_labelled"]) for side in (first, second))
-    pooled, gap = (bad_1 + bad_2) / (n_1 + n_2), bad_1 / n_1 - bad_2 / n_2
-    return F.when(gap == 0, 0.0).otherwise(gap * gap / (pooled * (1 - pooled) * (1 / n_1 + 1 / n_2)))
+    return rows.groupBy(*by).agg(*[F.sum(name).alias(name) for name in COUNTS])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from purser.llm import queries, url_filter
+from purser.llm.template_merges import TemplateSettings
 from purser.llm.url_filter import judge_urls, junk_page
 from tests.llm.texts import by_id, prose, stored
 from tests.support import frame
@@ -100,22 +101,48 @@ def plain_templates(labelled: list[tuple[str, bool | None]]) -> dict[str, tuple[
     return {path: ("/".join(own), (totals[own][1] + 0.4) / (totals[own][0] + 2)) for path, own in segments.items()}
 
 
-def test_random_hosts_get_the_templates_of_a_plain_tree_and_leave_once_settled(spark, monkeypatch):
-    draw, hosts = random.Random(1), {"deep.com": [("/x" * 9, False), ("/y" * 9, False)]}
-    for no in range(20):
-        names = string.ascii_uppercase[: draw.choice([2, 4, 14])]
-        paths = ["/" + "/".join(draw.choices(names, k=draw.randint(1, 2))) for _ in range(draw.choice([5, 30, 90]))]
-        hosts[f"site-{no}.com"] = [(path, draw.choice([None, True, *[path[1] in "AD"] * 6])) for path in paths]
+@pytest.fixture
+def paths_per_round(monkeypatch) -> list[int]:
     sizes, merge_once = [], url_filter._merge_once
     monkeypatch.setattr(url_filter, "_merge_once", lambda *given: sizes.append(given[0].count()) or merge_once(*given))
+    return sizes
+
+
+def random_hosts(n_hosts: int, max_depth: int) -> dict[str, list[tuple[str, bool | None]]]:
+    draw, hosts = random.Random(1), {}
+    for no in range(n_hosts):
+        names, n_urls = string.ascii_uppercase[: draw.choice([2, 4, 14])], draw.choice([5, 30, 90])
+        paths = ["/" + "/".join(draw.choices(names, k=draw.randint(1, max_depth))) for _ in range(n_urls)]
+        hosts[f"site-{no}.com"] = [(path, draw.choice([None, True, *[path[1] in "AD"] * 6])) for path in paths]
+    return hosts
+
 
+def assert_plain_templates(spark, hosts: dict[str, list], settings: TemplateSettings = TemplateSettings()) -> None:
     pages = frame(spark, PAGES, [(f"http://{host}{path}", bad) for host, own in hosts.items() for path, bad in own])
     expected = {host: plain_templates(own) for host, own in hosts.items()}
-    rows = judge_urls(pages, [], F.col("bad")).collect()
+    rows = judge_urls(pages, [], F.col("bad"), settings).collect()
     for row in rows:
         template, purity = expected[row.host][row.path]
         assert (row.template, row.purity, row.verdict) == (template, purity, "block" if purity >= 0.8 else "allow")
-    assert {row.verdict for row in rows} == {"allow", "block"} and sizes[-3:] == [2, 2, 2]
+    assert {row.verdict for row in rows} == {"allow", "block"} and len(rows) == sum(map(len, hosts.values()))
+
+
+def test_random_hosts_get_the_templates_of_a_plain_tree_and_leave_once_settled(spark, paths_per_round):
+    hosts = random_hosts(20, 2) | {"deep.com": [("/x" * 9, False), ("/y" * 9, False)]}
+    assert_plain_templates(spark, hosts, TemplateSettings(small_subtree=0))
+    assert paths_per_round[-3:] == [2, 2, 2]
+
+
+def test_subtrees_that_are_finished_in_one_row_get_the_templates_of_a_plain_tree(spark):
+    odd = ["", "/", "//", "/a", "/a/", "/a//b", "/~a/b", "/*/b", "/b", "/b/a", "/b/a/c"]
+    assert_plain_templates(spark, random_hosts(60, 5) | {"odd.com": [(path, "b" in path) for path in odd]})
+
+
+def test_very_deep_paths_cost_no_further_rounds_even_inside_a_large_site(spark, paths_per_round):
+    trap = [("/trap" + "/x" * 200, True), ("/trap" + "/y" * 200, True)] * 5
+    ordinary = [(f"/shop/{name}", False) for name in string.ascii_letters]
+    assert_plain_templates(spark, {"trap.com": trap, "large.com": trap + ordinary})
+    assert paths_per_round == [56, 52]
 
 
 def test_a_page_is_junk_by_its_visible_text(spark):
