@@ -14,6 +14,7 @@ from purser.operators.scoring import Model, in_model_passes, label_positions, sc
 from purser.operators.versions import PRODUCTION, resolve_stage, version_stages
 from purser.plans.runs import load_folder, load_model
 from purser.schemas import FEATURE_TABLE, MAIN_MODEL, PASSENGER_ROLES, PREDICTIONS_TABLE, Roles
+from purser.sources.catalog import BucketedTables
 from purser.sources.datasets import Dataset
 from purser.sources.registry import Registry
 
@@ -70,6 +71,23 @@ def score_production(
     return live
 
 
+def score_bucketed(
+    registry: Registry,
+    tables: BucketedTables,
+    model_name: str = MAIN_MODEL,
+    feature_table: str = FEATURE_TABLE,
+    predictions_table: str = PREDICTIONS_TABLE,
+    roles: Roles = PASSENGER_ROLES,
+) -> LiveModel:
+    """``score_production`` from one bucketed table of the catalog into another, without a shuffle.
+
+    The predictions keep the buckets, so looking up a key reads one of them, and joining outcomes moves no row.
+    """
+    live = load_production(registry, model_name, roles)
+    tables.overwrite_as_placed(score(live.model, tables.read(feature_table), roles), predictions_table)
+    return live
+
+
 def release_check(
     registry: Registry,
     model_name: str = MAIN_MODEL,

@@ -1,7 +1,5 @@
 """Reading deliveries, building the feature table and checking its quality."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from purser.operators import csv_records, features, quality
@@ -10,15 +8,17 @@ from purser.plans.features import (
     build_features,
     create_features,
     quarantine_lines,
-    store_bucketed_sources,
     upsert_features,
 )
-from purser.queries.inputs import SOURCE_TABLES, delivered_features, loaded_features, passenger_sources
+from purser.queries.inputs import (
+    SOURCE_TABLES,
+    bucketed_sources,
+    delivered_features,
+    loaded_features,
+    passenger_sources,
+)
 from purser.schemas import PASSENGER_ROLES
-from purser.session import shuffle_partitions
-from purser.sources.catalog import BucketedTables
 from purser.sources.datasets import Dataset
-from purser.sources.scratch import scratch_folder
 from purser.sources.warehouse import Warehouse
 
 
@@ -54,10 +54,7 @@ def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_bucketed_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table in a new database of the catalog, joined without a shuffle from sources bucketed there."""
-    database, n_buckets = f"purser_{uuid4().hex}", shuffle_partitions(spark)
-    tables = BucketedTables(spark, database, PASSENGER_ROLES.key, n_buckets, scratch_folder(spark))
-    store_bucketed_sources(tables, passenger_sources(spark, folder))
-    return build_bucketed_features(tables)
+    return build_bucketed_features(bucketed_sources(spark, folder))
 
 
 def create_features_job(spark: SparkSession, folder: str) -> DataFrame:

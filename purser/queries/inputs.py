@@ -1,12 +1,19 @@
 """What the queries start from: a folder's tables, and the feature rows and registry derived from them."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from purser.operators.csv_records import feed_tables
 from purser.operators.features import feature_rows
 from purser.operators.versions import version_metrics, version_stages
+from purser.plans.features import store_bucketed_sources
+from purser.schemas import PASSENGER_ROLES
+from purser.session import shuffle_partitions
+from purser.sources.catalog import BucketedTables
 from purser.sources.datasets import Dataset
 from purser.sources.registry import Registry
+from purser.sources.scratch import scratch_folder
 from purser.sources.warehouse import Warehouse
 
 SOURCE_TABLES = ("passenger_tickets", "passenger_demographics", "passenger_outcomes")
@@ -17,6 +24,14 @@ def passenger_sources(spark: SparkSession, folder: str) -> list[DataFrame]:
     return [Dataset(spark, folder)[table] for table in SOURCE_TABLES]
 
 
+def bucketed_sources(spark: SparkSession, folder: str) -> BucketedTables:
+    """A new database of the catalog with the three loaded tables, bucketed by passenger."""
+    database, n_buckets = f"purser_{uuid4().hex}", shuffle_partitions(spark)
+    tables = BucketedTables(spark, database, PASSENGER_ROLES.key, n_buckets, scratch_folder(spark))
+    store_bucketed_sources(tables, passenger_sources(spark, folder))
+    return tables
+
+
 def loaded_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature rows of the loaded passengers, not stored, so that unused columns are never derived."""
     return feature_rows(*passenger_sources(spark, folder))

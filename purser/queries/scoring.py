@@ -13,11 +13,18 @@ from purser.operators.python_models import MajorityEstimator
 from purser.operators.scoring import score_with_udf, with_artifacts
 from purser.operators.versions import VERSION, highest, in_production
 from purser.plans import challenges
-from purser.plans.features import build_features
+from purser.plans.features import build_bucketed_features, build_features
 from purser.plans.history import ScoringHistory, days_between
-from purser.plans.scoring import load_production, release_check, score_all_models, score_production
+from purser.plans.scoring import load_production, release_check, score_all_models, score_bucketed, score_production
 from purser.plans.training import release_python_model
-from purser.queries.inputs import loaded_features, passenger_sources, scored_versions, scratch_registry, staged_versions
+from purser.queries.inputs import (
+    bucketed_sources,
+    loaded_features,
+    passenger_sources,
+    scored_versions,
+    scratch_registry,
+    staged_versions,
+)
 from purser.schemas import PREDICTIONS_TABLE
 from purser.sources.datasets import Dataset
 
@@ -39,6 +46,14 @@ def score_production_job(spark: SparkSession, folder: str) -> DataFrame:
     return registry.warehouse.read(PREDICTIONS_TABLE)
 
 
+def score_bucketed_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The predictions table in the catalog, made from bucketed sources without a shuffle and in the same buckets."""
+    tables = bucketed_sources(spark, folder)
+    build_bucketed_features(tables)
+    score_bucketed(scratch_registry(spark, folder), tables)
+    return tables.read(PREDICTIONS_TABLE)
+
+
 def score_release_check_job(spark: SparkSession, folder: str) -> DataFrame:
     """One scoring run as a release test: it fails on an empty result and otherwise counts what it wrote."""
     registry = scratch_registry(spark, folder)

@@ -16,6 +16,9 @@ class BucketedTables:
     A bucket is one task of a join, so choose their number for a few hundred megabytes each. ``location`` is the
     folder for a database that does not exist yet. The bucketing is recorded only in the catalog: it takes a
     persistent one for other applications to see it.
+
+    Readers use a view, which selects from ``<name>__a`` or ``<name>__b``. A replacement is written to the other one,
+    and the view is altered last. So a job that stops leaves the old rows, and a table can be rebuilt from itself.
     """
 
     spark: SparkSession
@@ -41,12 +44,14 @@ class BucketedTables:
         self.overwrite_as_placed(placed.union(rows.filter(is_hot)), name)
 
     def overwrite_as_placed(self, rows: DataFrame, name: str) -> None:
-        """``overwrite`` without a shuffle, for rows that come from the buckets of other tables here.
-
-        Spark drops the old table first, so a job that was stopped must be run again before the table is read.
-        """
+        """``overwrite`` without a shuffle, for rows that come from the buckets of other tables here."""
         folder = self.location and Folder(self.spark, self.location).uri().replace("'", r"\'")
         place = f"LOCATION '{folder}'" if folder else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {checked_name(self.database)} {place}")
         writer = rows.write.format("parquet").bucketBy(self.n_buckets, self.key).sortBy(self.key)
-        writer.mode("overwrite").saveAsTable(self.qualified(name))
+        view = self.qualified(name).lower()
+        exists = self.spark.catalog.tableExists(view)
+        shows_first = exists and f"{view}__a" in self.spark.sql(f"SHOW CREATE TABLE {view}").first()[0]
+        spare = f"{view}__b" if shows_first else f"{view}__a"
+        writer.mode("overwrite").saveAsTable(spare)
+        self.spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {view} AS SELECT * FROM {spare}")

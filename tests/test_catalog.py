@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from purser.operators.skew import left_join_in_place
 from purser.plans.features import bucketed_feature_rows, build_bucketed_features, store_bucketed_sources
-from purser.plans.scoring import score_production
+from purser.plans.scoring import score_bucketed, score_production
 from purser.queries.features_sql import FEATURE_ROWS
 from purser.queries.inputs import passenger_sources, scratch_registry
 from purser.queries.scoring_sql import PRODUCTION_PREDICTIONS
@@ -33,6 +33,23 @@ def test_bucketed_sources_are_joined_without_any_exchange(spark, tables, small_t
     score_production(registry, feature_table=tables.qualified(FEATURE_TABLE))
     assert_matches_sql(registry.warehouse.read(PREDICTIONS_TABLE), PRODUCTION_PREDICTIONS, small_tables)
 
+    score_bucketed(registry, tables)
+    predictions = tables.read(PREDICTIONS_TABLE)
+    assert_matches_sql(predictions, PRODUCTION_PREDICTIONS, small_tables)
+    judged = predictions.join(tables.read("outcomes").hint("merge"), "passenger_id")
+    assert "Exchange" not in physical_plan(judged)
+    assert physical_plan(judged.filter("passenger_id = '7'")).count("SelectedBucketsCount: 1 out of 5") == 2
+
+
+def test_a_failed_replacement_leaves_the_old_rows_and_a_table_can_be_rebuilt_from_itself(spark, tables):
+    tables.overwrite(spark.range(3).selectExpr("string(id) AS passenger_id", "id AS n"), "counts")
+    for step in (1, 2):
+        with pytest.raises(Exception, match="stopped here"):
+            tables.overwrite_as_placed(tables.read("counts").filter("n < 2 OR raise_error('stopped here')"), "Counts")
+        tables.overwrite(tables.read("counts").selectExpr("passenger_id", "n + 1 AS n", f"0 AS new_{step}"), "counts")
+        assert tables.read("counts").columns == ["passenger_id", "n", f"new_{step}"]
+        assert_same_rows(tables.read("counts"), [(str(no), no + step, 0) for no in range(3)])
+
 
 def test_no_task_writes_or_joins_a_whole_hot_key(spark, as_if_large, tables):
     key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS passenger_id"
