@@ -6,22 +6,22 @@ from functools import partial
 from typing import Any, Protocol
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.scores import SIDES, STATISTICS
 from purser.functions.values import is_class
 from purser.operators.boosting import TrainingSet, TreeSettings, fit_classifier
 from purser.operators.experiments import check_statistic
-from purser.operators.features import labelled
 from purser.operators.metrics import weighted_metrics
 from purser.operators.ml_pipeline import SparkPipeline
 from purser.operators.model import TreeModel
+from purser.operators.multiclass import MulticlassModel, fit_multiclass, multiclass_metrics
 from purser.operators.python_models import ModelFile
 from purser.operators.resumable_boosting import add_trees
 from purser.operators.scoring import Model, score
-from purser.operators.splitting import holdout_split
-from purser.operators.validation import Evaluation, Holdout, learning_rows
+from purser.operators.splitting import SEED, holdout_split
+from purser.operators.validation import Evaluation, Holdout
 from purser.plans.release import DEFAULT_METRIC, register_versions, release_versions
 from purser.plans.runs import DEFAULT_EXPERIMENT, Run, load_model, now, record_runs
 from purser.plans.scoring import load_production
@@ -49,7 +49,8 @@ class Estimator(Protocol):
 class TrainingJob:
     """What to train and how to evaluate it. With ``compare`` off the new version goes live whatever its score.
 
-    An ``estimator`` takes the place of the built-in preprocessing and trees, and of their ``settings``.
+    An ``estimator`` takes the place of the built-in preprocessing and trees, and of their ``settings``. ``classes``
+    names the label's values where they are other than 0 and 1; for an estimator they must be numbers.
     """
 
     model_name: str = MAIN_MODEL
@@ -59,18 +60,25 @@ class TrainingJob:
     settings: TreeSettings = TreeSettings()
     roles: Roles = PASSENGER_ROLES
     estimator: Estimator | None = None
+    classes: Sequence = ()
 
     def __post_init__(self):
         check_statistic(self.metric)
 
+    def is_class(self, value: Column) -> Column:
+        return value.isin(list(self.classes)) if self.classes else is_class(value)
 
-def train(features: DataFrame, job: TrainingJob, start: TreeModel | None = None) -> Run:
+    def labelled(self, features: DataFrame) -> DataFrame:
+        return features.filter(self.is_class(F.col(self.roles.label)))
+
+
+def train(features: DataFrame, job: TrainingJob, start: TreeModel | MulticlassModel | None = None) -> Run:
     """Evaluate a model fitted without the testing rows, and keep one refitted on all labelled rows.
 
     The built-in trees are added to those of ``start``, if there is one. Every estimator gets the same split.
     """
     started_at = now()
-    fits = _tree_fits(features, job, start) if job.estimator is None else _estimator_fits(features, job)
+    fits = (_tree_fits if job.estimator is None and not job.classes else _estimator_fits)(features, job, start)
     evaluation, refitted = concurrently(features.sparkSession, fits)
     metrics = evaluation.statistics | {f"n_{side}": float(n_rows) for side, n_rows in evaluation.n_rows.items()}
     settings = job.settings if job.estimator is None else None
@@ -88,26 +96,42 @@ def _tree_fits(features: DataFrame, job: TrainingJob, start: TreeModel | None) -
     return [lambda: holdout.evaluate([fit(holdout.cells_of("training"))])[0], lambda: fit(holdout.cells)]
 
 
-def _estimator_fits(features: DataFrame, job: TrainingJob) -> list[Callable]:
-    spark, roles = features.sparkSession, job.roles
-    rows = holdout_split(labelled(features, roles), drawn_on=learning_rows(features, roles).columns)
-    sides = {side: rows.filter(F.col("split_name") == side).drop("split_name") for side in SIDES}
+def estimator_sides(features: DataFrame, job: TrainingJob, seed: int = SEED) -> dict[str, DataFrame]:
+    """The labelled rows of each side of the job's holdout, with all their columns."""
+    drawn_on = [job.roles.key, *job.roles.inputs, job.roles.label]
+    rows = holdout_split(job.labelled(features), seed=seed, drawn_on=drawn_on)
+    return {side: rows.filter(F.col("split_name") == side).drop("split_name") for side in SIDES}
+
+
+def fit_estimator(estimator: Estimator, rows: DataFrame, roles: Roles) -> Model:
+    """What the estimator learns from these rows, as a model that the registry can save."""
+    fitted = estimator.fit(rows if getattr(estimator, "needs_key", False) else rows.drop(roles.key))
+    if isinstance(fitted, Transformer):
+        return SparkPipeline(fitted if isinstance(fitted, PipelineModel) else PipelineModel([fitted]))
+    return fitted if isinstance(fitted, Model) else ModelFile.of(rows.sparkSession, fitted)
+
+
+def _estimator_fits(features: DataFrame, job: TrainingJob, start: MulticlassModel | None) -> list[Callable]:
+    roles, answer = job.roles, F.col("predictions")
+    if job.estimator is None:
+        features = features.select(roles.key, *roles.inputs, roles.label)
+    sides = estimator_sides(features, job)
 
     def fit(taught: DataFrame) -> Model:
-        fitted = job.estimator.fit(taught if getattr(job.estimator, "needs_key", False) else taught.drop(roles.key))
-        if isinstance(fitted, Transformer):
-            return SparkPipeline(fitted if isinstance(fitted, PipelineModel) else PipelineModel([fitted]))
-        return fitted if isinstance(fitted, Model) else ModelFile.of(spark, fitted)
+        if job.estimator is None:
+            return fit_multiclass(taught, roles, job.classes, job.settings, start)
+        return fit_estimator(job.estimator, taught, roles)
 
     def evaluate() -> Evaluation:
-        model, answer = fit(sides["training"]), F.col("predictions")
+        model, measure = fit(sides["training"]), multiclass_metrics if job.classes else weighted_metrics
         training, testing = (score(model, sides[side], roles).withColumn("split_name", F.lit(side)) for side in SIDES)
         # Leaving such rows out would let a model choose the rows that it is judged on.
-        checked = F.when(is_class(answer), answer).otherwise(F.raise_error("The model answered neither 0 nor 1"))
+        refusal = F.raise_error(f"The model answered neither {' nor '.join(map(str, job.classes or (0, 1)))}")
+        checked = F.when(job.is_class(answer), answer).otherwise(refusal)
         scored = training.union(testing).withColumn("predictions", checked)
-        return Evaluation.of_metrics(weighted_metrics(scored, roles.label, "predictions", ["split_name"]))
+        return Evaluation.of_metrics(measure(scored, roles.label, "predictions", ["split_name"]))
 
-    return [evaluate, lambda: fit(labelled(features, roles))]
+    return [evaluate, lambda: fit(job.labelled(features))]
 
 
 def refit_full(registry: Registry, features: DataFrame, job: TrainingJob = TrainingJob()) -> Run:
@@ -180,7 +204,7 @@ def continue_training(
         raise ValueError("Only the built-in trees can be continued; give no estimator")
     if not own.has_commit(CONTINUED_TABLE, key):
         live = load_production(own, job.model_name, job.roles)
-        if not isinstance(live.model, TreeModel):
+        if not isinstance(live.model, MulticlassModel if job.classes else TreeModel):
             raise LookupError(f"Version {live.version_no} of model {job.model_name!r} has no trees to continue")
         noted = small_frame(own.spark, [vars(live)], "model_name string, version_no bigint, run_id string")
         own.append(CONTINUED_TABLE, noted, key)
@@ -212,13 +236,14 @@ def train_per_segment(
 ) -> DataFrame:
     """Train and release one model per value of an input, each on its own rows alone.
 
-    A model is named ``job.model_name`` followed by its value. A value without both labels gets none.
+    A model is named ``job.model_name`` followed by its value. A value with only one label gets none.
     """
     names = {value: f"{job.model_name}{value}" for value in values}
 
     def train_runs() -> list[Run]:
-        rows = materialize(learning_rows(features, job.roles).filter(F.col(column).isin(*values)))
-        usable = rows.groupBy(column).agg(F.count_distinct(job.roles.label).alias("n_labels")).filter("n_labels = 2")
+        known = job.labelled(features).select(job.roles.key, *job.roles.inputs, job.roles.label)
+        rows = materialize(known.filter(F.col(column).isin(*values)))
+        usable = rows.groupBy(column).agg(F.count_distinct(job.roles.label).alias("n_labels")).filter("n_labels > 1")
         fits = [
             partial(train, rows.filter(F.col(column) == value), replace(job, model_name=names[value]))
             for value, _ in sorted(usable.collect())

@@ -14,6 +14,7 @@ from purser.operators.multiclass import MulticlassModel, fit_multiclass, multicl
 from purser.operators.resumable_boosting import add_trees
 from purser.plans.multiclass import train_multiclass
 from purser.plans.runs import load_model, save_models
+from purser.plans.scoring import score_production
 from purser.plans.training import continue_training, train_and_promote
 from tests.support import assert_same_rows, frame, stop_at
 from tests.test_training import JOB, ROLES, customers
@@ -75,6 +76,24 @@ def test_four_classes_are_learned_logged_and_loaded_again(spark, registry):
         fit_multiclass(scored, replace(ROLES, label="plan"), ["", "basic"])
 
 
+def test_a_model_of_named_classes_is_released_continued_and_served(spark, registry):
+    tier = "if(customer IS NULL, 'unknown', if(plan = '', 'gold', if(complained, 'tin', 'iron')))"
+    registry.warehouse.overwrite(customers(spark).selectExpr("*", f"{tier} AS tier"), "customers")
+    roles = replace(ROLES, label="tier")
+    job = replace(JOB, roles=roles, classes=("tin", "gold", "iron"), settings=TreeSettings(1, 2))
+    first = train_and_promote(registry, "first", job, "customers").first()
+    assert (first.outcome, first.n_training, first.n_testing, first.f1_testing) == ("first", 300, 100, 1.0)
+    assert continue_training(registry, "more", job, "customers").first().outcome == "promoted"
+
+    old = load_model(registry, first.run_id)
+    longer = score_production(registry, "churn", "customers", "tiers", roles=roles).model.per_class
+    assert [model.first_trees(1) for model in longer] == old.per_class and {len(model.trees) for model in longer} == {2}
+    missed = registry.warehouse.read("tiers").filter("NOT predictions <=> tier")
+    assert_same_rows(missed.select("tier"), [("unknown",)] * 2)
+    with pytest.raises(ValueError, match="cannot be continued"):
+        fit_multiclass(missed, roles, sorted(job.classes), start=old)
+
+
 def test_equal_margins_go_to_the_first_class_and_huge_ones_do_not_overflow(spark):
     leaves = [TreeModel({1: {1: Node(leaf_value=margin)}}, {}) for margin in (-900.0, 900.0, 900.0)]
     assert MulticlassModel(["a", "c", "b"], leaves).classify(spark.range(1)).first() == (0, [0.0, 0.5, 0.5], "c")
