@@ -25,10 +25,11 @@ from purser.plans.features import (
     store_bucketed_sources,
 )
 from purser.plans.history import HISTORY_TABLE, ScoringHistory, days_between
-from purser.plans.loading import load_csv_folders
+from purser.plans.loading import create_features_from_records, load_csv_folders
 from purser.plans.retraining import retrain_on_drift
 from purser.plans.runs import DEFAULT_EXPERIMENT
-from purser.plans.scoring import export_pipeline, score_production
+from purser.plans.scoring import export_pipeline, score_bucketed, score_production
+from purser.plans.selection import select_and_promote
 from purser.plans.training import TrainingJob, continue_training, train_and_promote, train_candidate
 from purser.plans.tuning import adaptive_search, grid_search
 from purser.queries import features, models, monitoring, preprocessing, registry, runs, scoring, streams, training
@@ -57,7 +58,8 @@ def _training_job(options: argparse.Namespace, compare: bool) -> TrainingJob:
 
 def build_features(store: Registry, options: argparse.Namespace) -> None:
     """Replace the feature table from three CSV feeds, setting bad lines aside."""
-    create_features_from_folders(store.warehouse, _folders(options), options.table)
+    create = create_features_from_records if options.multiline else create_features_from_folders
+    create(store.warehouse, _folders(options), options.table)
 
 
 def load_csv(store: Registry, options: argparse.Namespace) -> DataFrame:
@@ -71,6 +73,8 @@ def build_bucketed(store: Registry, options: argparse.Namespace) -> None:
     if options.loaded:
         store_bucketed_sources(tables, passenger_sources(store.spark, options.loaded))
     build_bucketed_features(tables, options.table)
+    if options.score:
+        score_bucketed(store, tables, options.model, options.table, options.predictions_table)
 
 
 def train(store: Registry, options: argparse.Namespace) -> DataFrame:
@@ -85,19 +89,32 @@ def train(store: Registry, options: argparse.Namespace) -> DataFrame:
     return (train_candidate if options.hold else train_and_promote)(store, options.run_key, job, options.table)
 
 
+def select(store: Registry, options: argparse.Namespace) -> DataFrame:
+    """Try several estimators, then train and register the best and promote it if it is at least as good."""
+    candidates = {name: resolve_name(name) for name in options.estimators}
+    job = TrainingJob(options.model, options.experiment, options.metric, options.compare)
+    return select_and_promote(store, options.run_key, candidates, job, options.table)
+
+
 def add_trees(store: Registry, options: argparse.Namespace) -> DataFrame:
     """Give the Production model further trees, register the result and promote it if it is at least as good."""
     return continue_training(store, options.run_key, _training_job(options, options.compare), options.table)
 
 
-def train_multiclass(store: Registry, options: argparse.Namespace) -> None:
-    """Train and evaluate a classifier for a label with any number of classes, and save it under a new run."""
+def train_multiclass(store: Registry, options: argparse.Namespace) -> DataFrame | None:
+    """Train and evaluate a classifier for a label with any number of classes; with --model, release it as well."""
+    if bool(options.model) != bool(options.run_key):
+        raise SystemExit("train-multiclass takes --model and --run-key together")
     roles = Roles(options.key, options.label, *map(tuple, (options.categorical, options.numeric, options.binary)))
     settings = TreeSettings(options.trees, options.depth, options.learning_rate)
     is_text = dict(store.warehouse.read(options.table).dtypes)[options.label] == "string"
     classes = options.classes if is_text else list(map(int, options.classes))
+    if options.model:
+        job = replace(_training_job(options, options.compare), roles=roles, classes=classes)
+        return train_and_promote(store, options.run_key, job, options.table)
     run, _ = multiclass.train_multiclass(store, roles, classes, options.table, settings, options.experiment)
     print(f"Run {run.run_id}: {dict(run.metrics)}")
+    return None
 
 
 def export(store: Registry, options: argparse.Namespace) -> None:
@@ -243,9 +260,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         return sub
 
-    command(build_features, feeds, table)
+    sub = command(build_features, feeds, table)
+    sub.add_argument("--multiline", action="store_true", help="quoted fields may span lines, as in load-csv")
     command(load_csv, feeds)
-    sub = command(build_bucketed, table)
+    sub = command(build_bucketed, table, model, output)
+    sub.add_argument("--score", action="store_true", help="also replace the predictions, in the same buckets")
     sub.add_argument("catalog_database")
     sub.add_argument("--buckets", type=int, required=True, help="the same number for all tables of the database")
     sub.add_argument("--loaded", help="first replace the bucketed sources by the tables of this folder")
@@ -256,7 +275,12 @@ def _parser() -> argparse.ArgumentParser:
     kinds.add_argument("--target-encode", nargs="+", metavar="COLUMN", help="inputs with very many categories")
     kinds.add_argument("--estimator", metavar="MODULE:NAME", help="fit this object instead of the trees")
     command(add_trees, table, model, metric, run_key, fit, compare)
-    sub = command(train_multiclass, table, fit)
+    sub = command(select, table, model, metric, run_key, compare)
+    sub.add_argument("--experiment", default=DEFAULT_EXPERIMENT)
+    sub.add_argument("estimators", nargs="+", metavar="MODULE:NAME")
+    sub = command(train_multiclass, table, metric, fit, compare)
+    sub.add_argument("--model", help="refit on all rows, register under this name and decide on promotion")
+    sub.add_argument("--run-key", help="with --model: names this launch; retries pass the same key")
     sub.add_argument("--key", default=PASSENGER_ROLES.key)
     sub.add_argument("--label", required=True)
     sub.add_argument("--classes", nargs="+", required=True)

@@ -66,7 +66,11 @@ def test_loading_records_and_building_in_buckets(spark, deliver, run, warehouse,
     deliver(DEMOGRAPHICS, "second.csv", ['40,"Vor,', 'Zel",male,3,0'])
     run("load-csv {feeds}")
     assert warehouse.read("loaded_demographics").filter("passenger_id = '40'").first().full_name == "Vor,\nZel"
-    run(f"build-bucketed in_buckets --buckets 3 --loaded {small_tables}")
+    deliver(TICKETS, "second.csv", ["40,,1,,,,"])
+    run("build-features {feeds} --multiline")
+    assert warehouse.read(FEATURE_TABLE).filter("passenger_id = '40'").first().full_name == "Vor,\nZel"
+    run(f"--snapshot {small_tables} build-bucketed in_buckets --buckets 3 --loaded {small_tables} --score")
+    assert spark.table(f"in_buckets.{PREDICTIONS_TABLE}").count() == spark.table(f"in_buckets.{FEATURE_TABLE}").count()
     assert spark.table(f"in_buckets.{FEATURE_TABLE}").count() >= spark.table("in_buckets.tickets").count() > 0
 
 
