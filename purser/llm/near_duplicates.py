@@ -3,7 +3,7 @@
 Documents with equal shingle sets are merged first. The others descend random trees that
 branch on their minwise tokens. A small node is compared exhaustively in one task, which confirms links on
 the full sets and returns only which documents are connected; a crowded one branches again. Near copies meet in
-most trees, though. So each member of a large node is first sent to just one pivot, the shortest document that
+most trees, though. So each member of a large node is first sent to just one pivot, the most central document that
 it has met, and only the nodes that this leaves unconnected are worked on. The trees end at the depth that their
 number is planned for. The documents of nodes that are still open there are joined exactly, by a prefix filter.
 """
@@ -134,8 +134,8 @@ def _connect(
 def _shared_nodes(docs: DataFrame, levels: int, similarity: Similarity) -> DataFrame:
     """The members of all nodes with two documents or more, some levels below the documents' ``nodes``.
 
-    A node has a ``size`` and a ``pivot``, and is ``crowded`` if it is too much for one task. The other nodes of
-    one pivot share a ``part`` for as long as they fit, so that their texts travel once.
+    A node has a ``size`` and its shortest member as ``pivot``, and is ``crowded`` if it is too much for one task. The
+    other nodes of one pivot share a ``part`` for as long as they fit, so that their texts travel once.
     """
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,23 +143,27 @@ def _shared_nodes(docs: DataFrame, levels: int, similarity: Similarity) -> DataF
 
     starts = docs.select("doc_id", "n_shingles", "signature", "nodes")
     arrived = starts.mapInArrow(descend, "doc_id bigint, n_shingles bigint, node bigint")
-    shortest_first = F.col("n_shingles") * 2**32 + F.hash("doc_id")
     nodes = arrived.groupBy("node").agg(
         F.count("*").alias("size"),
         F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"),
-        F.min_by("doc_id", shortest_first).alias("pivot"),
-        F.min(shortest_first).alias("rank"),
+        F.min_by("doc_id", F.col("n_shingles") * 2**32 + F.hash("doc_id")).alias("pivot"),
     )
     crowded = ((F.col("weight") > similarity.leaf_weight) & (F.col("size") > 2)).alias("crowded")
     part = F.floor(F.sum("weight").over(Window.partitionBy("pivot").orderBy("node")) / similarity.leaf_weight)
-    nodes = nodes.filter("size > 1").select("node", "size", "pivot", "rank", crowded, part.alias("part"))
+    nodes = nodes.filter("size > 1").select("node", "size", "pivot", crowded, part.alias("part"))
     return arrived.join(materialize(nodes), "node")
 
 
 def _around_best_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """One seat per document, in a block with the shortest of its nodes' pivots. That one sits in all its blocks."""
-    others = members.filter("doc_id != pivot").groupBy("doc_id", "n_shingles")
-    chosen = materialize(others.agg(F.min_by("pivot", "rank").alias("pivot")))
+    """One seat per document, in a block with the most central one that it has met. That one sits in all its blocks.
+
+    Every edit takes a copy out of some of its group's nodes, so an original is told by having the most company.
+    """
+    centrality = F.struct(F.sum("size").alias("company"), "doc_id").alias("centre")
+    docs = members.groupBy("doc_id").agg(centrality, F.collect_list("node").alias("nodes"))
+    centres = docs.select(F.explode("nodes").alias("node"), "centre").groupBy("node").agg(F.max("centre").alias("best"))
+    met = members.join(materialize(centres), "node").groupBy("doc_id", "n_shingles")
+    chosen = materialize(met.agg(F.max("best")["doc_id"].alias("pivot")).filter("doc_id != pivot"))
     n_blocks = F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT) / similarity.leaf_weight).alias("n_blocks")
     bundle = F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "n_blocks")).alias("bundle")
     dealt = chosen.join(materialize(chosen.groupBy("pivot").agg(n_blocks)), "pivot")

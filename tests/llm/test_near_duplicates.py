@@ -69,14 +69,28 @@ def test_copies_that_are_linked_only_with_their_original_all_join_it(spark):
     assert [doc_id for doc_id, row in grouped.items() if row["component_id"]] == []
 
 
-def test_a_large_group_of_near_copies_ships_each_text_about_once(spark, monkeypatch):
-    words, connect, n_seats = prose("original", 300), near_duplicates._connect, []
+@pytest.fixture
+def n_seats(monkeypatch) -> list[int]:
+    """How many texts each comparing step ships."""
+    counts, connect = [], near_duplicates._connect
 
     def counted(*given):
-        n_seats.append(given[-2].distinct().count())
+        counts.append(given[-2].distinct().count())
         return connect(*given)
 
     monkeypatch.setattr(near_duplicates, "_connect", counted)
+    return counts
+
+
+def test_a_star_whose_original_is_its_longest_text_ships_each_text_about_once(spark, n_seats):
+    words = prose("original", 501)
+    docs = documents(spark, [*[edited(words[:-1], seed, 7) for seed in range(4_000)], " ".join(words)])
+    assert group_near_duplicates(docs, Similarity(percent=85)).select("component_id").distinct().collect() == [(0,)]
+    assert sum(n_seats) < 1.1 * 4_000
+
+
+def test_a_large_group_of_near_copies_ships_each_text_about_once(spark, n_seats):
+    words = prose("original", 300)
     docs = documents(spark, [edited(words, seed, 1) for seed in range(16_000)])
     assert group_near_duplicates(docs).select("component_id").distinct().collect() == [(0,)]
     assert sum(n_seats) < 1.1 * 16_000
