@@ -71,6 +71,24 @@ def test_a_key_may_be_hot_in_any_table_of_the_feature_join(spark, hot):
     assert busiest_share(joined) < 0.5
 
 
+@pytest.mark.parametrize("n_copies", [(200, 150, 100), (100, 150, 200)], ids=["base", "other"])
+def test_a_key_that_is_hot_in_the_joined_rows_alone_is_spread(spark, n_copies):
+    def table(column, n):
+        key = F.when(F.col("id") < n, "many").when(F.col("id") > n, (F.col("id") - n).cast("string"))
+        return spark.range(0, n + 20, numPartitions=1).select(key.alias("key"), F.col("id").alias(column))
+
+    def digest(rows):
+        return rows.groupBy("key").agg(F.count("*"), F.sum(F.hash("a", "b", "c").cast("bigint")))
+
+    base, first, second = map(table, "abc", n_copies)
+    first = first.filter("key != '3'")
+    usual = {"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with session_settings(spark, usual):
+        joined = left_join_all(base, [first, second], "key")
+        assert_same_rows(digest(joined), digest(base.join(first, "key", "left").join(second, "key", "left")))
+        assert busiest_share(joined) < 0.4
+
+
 @pytest.mark.parametrize("running", [over_earlier_rows, over_earlier_stored_rows])
 def test_running_totals_carry_over_the_blocks_of_a_huge_group(spark, running):
     draw = random.Random(5)
