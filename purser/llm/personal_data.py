@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from purser.llm.frames import attach, with_fields
 from purser.llm.identifiers import DETECTORS, Detector, mentions, suspect_rows
-from purser.llm.spans import replace_spans
+from purser.llm.spans import replaced
 from purser.llm.words import LETTERS_AND_DIGITS, Words, as_lists, expand, hash_bytes, map_shards, seen_before, text_udf
 from purser.sources.scratch import materialize, materialize_steps
 
@@ -83,12 +83,10 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure(), t
     They are ordered by detector and then by start, with the revealing terms (kind 'term') last. Null and empty
     texts have none. Ids play no part, so null ids and repeated rows need no care; no rows give no rows.
     """
-    spark, texts = docs.sparkSession, docs.select(F.col(text).alias("text"))
-    unsafe = materialize_steps(spark, partial(revealing_terms, texts, disclosure))
+    term_spans = _stored_term_spans(docs, disclosure, text)
     direct = text_udf(partial(_mention_spans, disclosure.detectors), _SPANS)(F.col(text))
-    if unsafe.isEmpty():
+    if term_spans is None:
         return docs.withColumn("spans", direct)
-    term_spans = materialize_steps(spark, partial(_term_spans, texts, unsafe, disclosure))
 
     def fields(found: Column) -> dict[str, Column]:
         return {"spans": F.concat("spans", F.coalesce(found["spans"], F.array()))}
@@ -97,9 +95,38 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure(), t
 
 
 def sanitize(docs: DataFrame, disclosure: Disclosure = Disclosure(), text: str = "text") -> DataFrame:
-    """``find_personal_data``, with the spans replaced in the text. Their offsets are those of the original."""
-    found = find_personal_data(docs, disclosure, text)
-    return with_fields(found, replace_spans(F.col(text), F.col("spans")), lambda clean: {text: clean})
+    """``find_personal_data``, with the spans replaced in the text. Their offsets are those of the original.
+
+    One call finds the mentions and replaces all spans. A second would double the Python workers of every executor.
+    """
+    term_spans = _stored_term_spans(docs, disclosure, text)
+    original, no_spans = F.col(text), F.array().cast(_SPANS)
+    if term_spans is None:
+        rows = docs.withColumn("spans", no_spans)
+    else:
+        rows = attach(docs, _text_key(original), term_spans, lambda row: {"spans": F.coalesce(row["spans"], no_spans)})
+
+    def fields(done: Column) -> dict[str, Column]:
+        return {"spans": F.concat(done["mentions"], "spans"), text: F.coalesce(done["text"], original)}
+
+    mended = F.when(~F.is_valid_utf8(original), F.make_valid_utf8(original))
+    clean = text_udf(partial(_find_and_replace, disclosure.detectors), f"struct<mentions: {_SPANS}, text: string>")
+    return with_fields(rows, clean(original, mended, "spans"), fields)
+
+
+def _find_and_replace(detectors: Sequence[Detector], texts: pa.Array, mended: pa.Array, terms: pa.Array) -> pa.Array:
+    """Each text's ``mentions``, and the ``text`` with those and the terms replaced; null if it has neither."""
+    found, readable = _mention_spans(detectors, texts), mended.fill_null(texts)
+    spans = map(list.__add__, found.to_pylist(), terms.to_pylist())
+    clean = [replaced(readable[row].as_py(), own) if own else None for row, own in enumerate(spans)]
+    return pa.StructArray.from_arrays([found, pa.array(clean, pa.string())], ["mentions", "text"])
+
+
+def _stored_term_spans(docs: DataFrame, disclosure: Disclosure, text: str) -> DataFrame | None:
+    """The ``_term_spans`` of the documents' own revealing terms, or None if they have none."""
+    spark, texts = docs.sparkSession, docs.select(F.col(text).alias("text"))
+    unsafe = materialize_steps(spark, partial(revealing_terms, texts, disclosure))
+    return None if unsafe.isEmpty() else materialize_steps(spark, partial(_term_spans, texts, unsafe, disclosure))
 
 
 def revealing_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:

@@ -51,10 +51,11 @@ def replace_spans(text: Column, spans: Column) -> Column:
 
 def _replace_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
     rows = zip(texts.to_pylist(), spans.to_pylist())
-    return pa.array([None if text is None else _replace(text, ranges) for text, ranges in rows], pa.string())
+    return pa.array([None if text is None else replaced(text, ranges) for text, ranges in rows], pa.string())
 
 
-def _replace(text: str, spans: list[dict]) -> str:
+def replaced(text: str, spans: list[dict]) -> str:
+    """``replace_spans`` for one text, inside a task."""
     pieces, done = [], 0
     for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
         if span["start"] >= done:

@@ -151,6 +151,12 @@ def bounded_runs(sizes: np.ndarray, max_size: int = SHARD_BYTES) -> Iterator[sli
         first = last
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would else stay as large as it ever was."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_udf(
     function: Callable[..., pa.Array], result_type: str, max_bytes: int = SHARD_BYTES
 ) -> Callable[..., Column]:
@@ -159,7 +165,9 @@ def text_udf(
     def by_shard(*columns: pa.Array) -> pa.Array:
         texts = [column for column in columns if column.type in (pa.string(), pa.large_string())]
         parts = shards(*texts, max_bytes=max_bytes)
-        return pa.concat_arrays([function(*[column[part] for column in columns]) for part in parts])
+        results = pa.concat_arrays([function(*[column[part] for column in columns]) for part in parts])
+        release_memory()
+        return results
 
     # Spark would otherwise copy the call into every filter on its result and run it twice.
     return F.arrow_udf(by_shard, result_type).asNondeterministic()
@@ -172,5 +180,6 @@ def map_shards(function: Callable[[pa.RecordBatch], pa.RecordBatch], text: str =
         for batch in batches:
             for part in shards(batch[text]):
                 yield function(batch[part])
+            release_memory()
 
     return by_shard

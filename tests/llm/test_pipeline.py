@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from purser.sources.scratch import materialize
 from tests.llm.texts import ODD_TEXTS, by_id, prose
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 # The last three columns have the names of outputs and working columns of the operators.
 DOCUMENTS = "doc_id bigint, text string, source string, n_chars bigint, score string, kept string, _column_0 string"
@@ -49,6 +49,13 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, folder):
         assert tuple(row.values())[1:] == (expected[doc_id], row["source"], len(expected[doc_id]), "x", "y", "z")
 
 
+def test_sanitizing_needs_one_python_worker_per_task(spark, folder):
+    docs = frame(spark, DOCUMENTS, [(1, "write to jo@mail.example.com"), (2, None), (3, "no address")])
+    sanitized = corpus_pipeline.sanitize_texts(spark, materialize(docs), folder)
+    assert physical_plan(sanitized).count("ArrowEvalPython") == 1
+    assert dict(sanitized.select("doc_id", "text").collect()) == {1: "write to [EMAIL]", 2: None, 3: "no address"}
+
+
 def test_mixing_keeps_columns_that_are_called_like_its_own(spark, folder):
     schema = "doc_id bigint, text string, source string, size string, target string, copies string, copy_no string"
     docs = frame(spark, schema, [(1, "two words", "a", *"wxyz")])
