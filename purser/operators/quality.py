@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from purser.functions.values import as_category, nan_to_null
 from purser.operators.preprocessing import by_category, count_categories
-from purser.operators.skew import frequent_items
+from purser.operators.skew import frequent_items, lookup
 from purser.sources.datasets import small_frame
 from purser.sources.scratch import materialize
 
@@ -19,33 +19,45 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def audit_keys(sources: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """Per source: its null, repeated and conflicting keys, and how its keys match those of the first."""
-    variants = _union(
-        [
-            rows.groupBy(*rows.columns).count().select(key, F.lit(number).alias("source"), "count")
-            for number, rows in enumerate(sources.values())
-        ]
-    )
-    numbers = range(len(sources))
-    per_key = variants.groupBy(key).agg(
-        *[F.expr(f"sum(if(source = {number}, count, 0)) AS rows_{number}") for number in numbers],
-        *[F.expr(f"count_if(source = {number}) AS variants_{number}") for number in numbers],
-    )
+    """Per source: its null, repeated and conflicting keys, and how its keys match those of the first.
+
+    Only keys are counted over all rows. Whole rows are compared just where a key repeats.
+    """
+    numbers, has_key = range(len(sources)), F.col("has_key")
+    sizes = [f"rows_{number}" for number in numbers]
+    keys = _union([rows.select(key, F.lit(number).alias("source")) for number, rows in enumerate(sources.values())])
+    per_key = keys.groupBy(key).agg(*[F.count_if(F.col("source") == number).alias(sizes[number]) for number in numbers])
+    # Keys that repeat nowhere are only counted, by the sources that have them.
+    if_repeated = F.when(F.array_max(F.array(*sizes)) > 1, F.col(key)).alias(key)
+    patterns = per_key.select(if_repeated, F.col(key).isNotNull().alias("has_key"), *sizes)
+    patterns = materialize(patterns.groupBy(*patterns.columns).agg(F.count("*").alias("n_keys")))
+
+    def conflicting(number: int, rows: DataFrame) -> DataFrame:
+        repeated = patterns.filter(has_key & (F.col(sizes[number]) > 1)).select(key)
+        variants = lookup(rows, repeated, [key], "semi").distinct()
+        return variants.groupBy(key).count().filter("count > 1").select(F.lit(number).alias("conflicts_in"))
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value * F.col("n_keys")), F.lit(0))
+
+    def n_keys(test: Column) -> Column:
+        return total((has_key & test).cast("int"))
 
     def findings(number: int, name: str) -> Column:
-        rows, in_base, has_key = F.col(f"rows_{number}"), F.col("rows_0") > 0, F.col(key).isNotNull()
+        rows, in_base = F.col(sizes[number]), F.col(sizes[0]) > 0
         return F.struct(
             F.lit(name).alias("source_name"),
-            F.coalesce(F.sum(rows), F.lit(0)).alias("n_rows"),
-            F.coalesce(F.sum(F.when(~has_key, rows)), F.lit(0)).alias("n_null_ids"),
-            F.count_if(has_key & (rows > 0)).alias("n_ids"),
-            F.count_if(has_key & (rows > 1)).alias("n_repeated_ids"),
-            F.count_if(has_key & (F.col(f"variants_{number}") > 1)).alias("n_conflicting_ids"),
-            F.count_if(has_key & (rows > 0) & ~in_base).alias("n_ids_without_ticket"),
-            F.count_if(has_key & (rows == 0) & in_base).alias("n_ticket_ids_absent"),
+            total(rows).alias("n_rows"),
+            total(F.when(~has_key, rows)).alias("n_null_ids"),
+            n_keys(rows > 0).alias("n_ids"),
+            n_keys(rows > 1).alias("n_repeated_ids"),
+            F.count_if(F.col("conflicts_in") == number).alias("n_conflicting_ids"),
+            n_keys((rows > 0) & ~in_base).alias("n_ids_without_ticket"),
+            n_keys((rows == 0) & in_base).alias("n_ticket_ids_absent"),
         )
 
-    return per_key.agg(F.array(*map(findings, numbers, sources)).alias("findings")).select(F.inline("findings"))
+    found = _union([patterns, *map(conflicting, numbers, sources.values())])
+    return found.agg(F.array(*map(findings, numbers, sources)).alias("findings")).select(F.inline("findings"))
 
 
 def join_fanout(tickets: DataFrame, demographics: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from purser.operators.csv_records import newest_records
+from purser.operators.quality import audit_keys
 from purser.operators.scoring import score
 from purser.plans.features import build_features
 from purser.plans.scoring import load_production
 from purser.queries import features, monitoring, registry, runs, scoring
 from purser.queries.inputs import loaded_features, passenger_sources, scratch_registry
 from purser.sources.datasets import Dataset
+from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -34,6 +36,15 @@ def test_the_feature_join_shuffles_each_source_once_and_stays_in_the_jvm(spark,
     assert count_nodes(plan, "Exchange") == 3 and "Python" not in plan
 
 
+def test_the_key_audit_groups_whole_rows_only_where_a_key_repeats(spark, monkeypatch):
+    rows = spark.range(5_000).selectExpr("if(id < 4996, id, id % 2) AS key", "if(id = 4999, 7, id % 2) AS value")
+    distinct, n_compared = type(rows).distinct, []
+    monkeypatch.setattr(type(rows), "distinct", lambda whole: n_compared.append(whole.count()) or distinct(whole))
+    audit = audit_keys({"all": rows, "few": rows.filter("key > 9")}, "key")
+    assert_same_rows(audit, [("all", 5_000, 0, 4_996, 2, 1, 0, 0), ("few", 4_986, 0, 4_986, 0, 0, 0, 10)])
+    assert n_compared == [6, 0]
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, small_tables, explain):
     schemas = re.findall(r"ReadSchema: struct<(.*)>", explain(features.approx_feature_quantiles(spark, small_tables)))
     assert sorted(schemas) == [
