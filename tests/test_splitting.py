@@ -32,6 +32,21 @@ def test_the_draw_depends_on_the_seed_but_not_on_order_or_partitions(spark):
     assert sum(side == "testing" for *_, side in drawn) == 17
 
 
+def test_only_repeated_rows_are_regrouped_with_their_carried_columns(spark, monkeypatch):
+    rows = spark.range(1_000).selectExpr("if(id < 990, id, nullif(id % 2, 1) - 1) AS key", "string(id % 4) AS carried")
+    number, n_regrouped = splitting.over_earlier_stored_rows, []
+
+    def counted(groups, *order, **totals):
+        n_regrouped.append(groups.count())
+        return number(groups, *order, **totals)
+
+    monkeypatch.setattr(splitting, "over_earlier_stored_rows", counted)
+    split = holdout_split(rows, drawn_on=["key"])
+    assert_same_rows(split.drop("split_name"), rows)
+    assert_same_rows(split.drop("carried"), holdout_split(rows.select("key")))
+    assert n_regrouped == [4]
+
+
 def test_a_huge_group_of_copies_is_drawn_row_by_row_in_several_tasks(spark, as_if_large):
     split = holdout_split(spark.range(450_000).select(F.least("id", F.lit(1_000)).alias("value")))
     assert sizes(split, "split_name") == {"testing": 112_500, "training": 337_500}
