@@ -89,6 +89,12 @@ def test_a_vocabulary_too_wide_to_fit_is_named(spark, monkeypatch):
         TrainingSet(wide_cells(spark), Roles("customer", "churned", categorical=("plan", "account")))
 
 
+@pytest.mark.parametrize("n_cells", [2_000_000, 20_000_000])
+def test_more_cells_make_more_fitting_tasks_not_larger_ones(spark, n_cells):
+    n_tasks = boosting.n_fitting_tasks(spark.range(n_cells), ROLES, n_slots=60)
+    assert 50_000 < n_cells / n_tasks <= 120_000 and n_tasks % spark.sparkContext.defaultParallelism == 0
+
+
 def test_early_stopping_fits_no_tree_twice_and_none_in_vain(spark, monkeypatch):
     holdout, fit, fitted = Holdout.draw(customers(spark, noise=0.45), ROLES), DecisionTreeRegressor.fit, []
     settings = TreeSettings(n_estimators=12, max_depth=4, learning_rate=1.0)
