@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.operators.csv_records import tagged_records
 from purser.operators.features import joined_row_features
-from purser.operators.ordered import greatest_of, over_earlier_stored_rows
-from purser.operators.skew import lookup
-from purser.schemas import DEMOGRAPHICS, FEATURE_COLUMNS, PASSENGER_FEEDS, PASSENGER_ROLES, TICKETS
+from purser.operators.ordered import greatest_of, over_earlier_rows, over_earlier_rows_of_small_groups
+from purser.operators.skew import fits_one_task, hot_values, lookup
+from purser.schemas import DEMOGRAPHICS, FEATURE_COLUMNS, PASSENGER_FEEDS, PASSENGER_ROLES, TICKETS, Feed
 from purser.sources.scratch import materialize
 
 _KEY = PASSENGER_ROLES.key
@@ -21,6 +21,7 @@ def features_as_of(events: DataFrame, at: str, loaded: Sequence[DataFrame], line
     That table is the ``loaded`` tickets, demographics and outcomes, merged with the lines that had landed by
     then. ``found`` tells whether it had a row, and ``updated_at`` is when the newest line behind it landed.
     Events and lines share one timeline per passenger, so no event is ever paired with all of its lines.
+    The timeline is shuffled once, and the loaded rows are joined where it lies; only hot passengers move again.
     """
     carried = [column for column in events.columns if column != _KEY]
     landed_at = F.coalesce(*[F.col(feed.name)["landed_at"] for feed in PASSENGER_FEEDS])
@@ -29,16 +30,16 @@ def features_as_of(events: DataFrame, at: str, loaded: Sequence[DataFrame], line
     asked = asked.withColumn("is_event", F.lit(True))
     timeline = materialize(arrivals.unionByName(asked, allowMissingColumns=True))
     newest = {f"newest_{feed.name}": greatest_of(F.col(feed.name)) for feed in PASSENGER_FEEDS}
-    rows = materialize(over_earlier_stored_rows(timeline, [_KEY], ["instant", "is_event"], **newest).filter("is_event"))
+    hot = [] if fits_one_task(timeline) else list(hot_values(timeline, F.xxhash64(_KEY)))
+    is_hot, order, found = F.xxhash64(_KEY).isin(hot), ["instant", "is_event"], _has_ticket()
 
-    like, found = rows, F.col(f"newest_{TICKETS.name}").isNotNull() | F.col(f"loaded_{TICKETS.name}").isNotNull()
+    rows = over_earlier_rows_of_small_groups(timeline.filter(~is_hot), [_KEY], order, **newest).filter("is_event")
     for feed, source in zip(PASSENGER_FEEDS, loaded):
-        # The loaded rows count until a line replaces them, and only for a passenger with a ticket.
-        in_force = F.col(f"newest_{feed.name}").isNull()
-        wanted = F.when(in_force if feed == TICKETS else in_force & found, F.col(_KEY))
-        table = source.select(F.col(_KEY).alias("wanted"), F.struct("*").alias(f"loaded_{feed.name}"))
-        sampled = like.withColumn("wanted", F.when(in_force, F.col(_KEY)))
-        rows = lookup(rows.withColumn("wanted", wanted), table, ["wanted"], like=sampled).drop("wanted")
+        matches = (F.col(_KEY) == F.col("wanted")) & _takes_loaded(feed)
+        rows = rows.join(_packed(feed, source), matches, "left").drop("wanted")
+    if hot:
+        busy = materialize(over_earlier_rows(timeline.filter(is_hot), [_KEY], order, **newest).filter("is_event"))
+        rows = rows.unionByName(_look_up_loaded(busy, [source.filter(is_hot) for source in loaded]))
 
     fields = [
         F.when(found, F.coalesce(F.col(f"newest_{feed.name}")[name], F.col(f"loaded_{feed.name}")[name])).alias(name)
@@ -58,3 +59,27 @@ def features_as_of(events: DataFrame, at: str, loaded: Sequence[DataFrame], line
     derived = joined_row_features(rows, F.col("has_demographics"))
     derived = derived.withColumn("cabin_multi", F.when(F.col("found"), F.col("cabin_multi")))
     return derived.select("event.*", *FEATURE_COLUMNS, "found", "updated_at")
+
+
+def _has_ticket() -> Column:
+    return F.col(f"newest_{TICKETS.name}").isNotNull() | F.col(f"loaded_{TICKETS.name}").isNotNull()
+
+
+def _takes_loaded(feed: Feed) -> Column:
+    """The loaded rows count until a line replaces them, and only for a passenger with a ticket."""
+    in_force = F.col(f"newest_{feed.name}").isNull()
+    return in_force if feed == TICKETS else in_force & _has_ticket()
+
+
+def _packed(feed: Feed, source: DataFrame) -> DataFrame:
+    return source.select(F.col(_KEY).alias("wanted"), F.struct("*").alias(f"loaded_{feed.name}"))
+
+
+def _look_up_loaded(stored: DataFrame, loaded: Sequence[DataFrame]) -> DataFrame:
+    """The loaded rows joined to stored events of hot passengers, which are dealt over several tasks."""
+    rows = stored
+    for feed, source in zip(PASSENGER_FEEDS, loaded):
+        rows = rows.withColumn("wanted", F.when(_takes_loaded(feed), F.col(_KEY)))
+        like = stored.withColumn("wanted", F.when(F.col(f"newest_{feed.name}").isNull(), F.col(_KEY)))
+        rows = lookup(rows, _packed(feed, source), ["wanted"], like=like).drop("wanted")
+    return rows

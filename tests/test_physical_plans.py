@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from purser.operators.csv_records import newest_records
+from purser.operators.point_in_time import features_as_of
 from purser.operators.quality import audit_keys
 from purser.operators.scoring import score
 from purser.plans.features import build_features
@@ -13,7 +14,7 @@ from purser.plans.scoring import load_production
 from purser.queries import features, monitoring, registry, runs, scoring
 from purser.queries.inputs import loaded_features, passenger_sources, scratch_registry
 from purser.sources.datasets import Dataset
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, at, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -54,6 +55,24 @@ def test_a_report_reads_only_the_columns_it_needs(spark, small_tables, explain):
     ]
 
 
+@pytest.mark.parametrize("n_hot", [0, 300])
+def test_events_are_shuffled_once_for_their_timeline_and_all_loaded_rows(spark, explain, n_hot):
+    keys = [str(no) for no in range(60)]
+    loaded = [
+        frame(spark, "passenger_tickets", [(key, None, 1.0) for key in keys]),
+        frame(spark, "passenger_demographics", [(key, f"name {key}") for key in keys]),
+        frame(spark, "passenger_outcomes", [(key, 1) for key in keys]),
+    ]
+    lines = frame(spark, "csv_lines", [(1, 2, "tickets", at(5), "7,,2,,,,")])
+    asked = [(key, at(minute)) for key in keys + ["7"] * n_hot for minute in (4, 6)]
+    found = features_as_of(frame(spark, "passenger_id string, at timestamp", asked), "at", loaded, lines)
+    if not n_hot:
+        plan = explain(found)
+        assert (count_nodes(plan, "Window"), count_nodes(plan, "Exchange")) == (1, 4)
+    expected = [(key, 2.0 if (key, when) == ("7", at(6)) else 1.0, f"name {key}", 1) for key, when in asked]
+    assert_same_rows(found.select("passenger_id", "fare", "full_name", "survived"), expected)
+
+
 def test_scoring_needs_no_shuffle_and_one_python_call(spark, small_tables, warehouse, explain):
     model = load_production(Dataset(spark, small_tables)).model
     plan = explain(score(model, build_features(warehouse, *passenger_sources(spark, small_tables))))
