@@ -3,11 +3,13 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from purser.operators import binned_cells, boosting
-from purser.operators.boosting import TreeSettings
+from purser.operators.boosting import LEAF_STEPS, TrainingSet, TreeSettings
+from purser.operators.features import count_cells, labelled
 from purser.operators.model import Node, TreeModel, margins
 from purser.operators.resumable_boosting import Boosting, add_trees
 from purser.operators.validation import Holdout, boost_until_no_gain
@@ -85,3 +87,22 @@ def test_early_stopping_on_binned_cells_has_the_same_losses_and_fits_no_tree_in_
     model = add_trees(None, holdout.cells_of("training"), ROLES, TreeSettings(len(report), 4, 1.0))
     for side, curve in holdout.loss_curves(model).items():
         assert [row[f"{side}_loss"] for row in report] == pytest.approx(curve, abs=1e-12)
+
+
+def test_a_binned_training_set_gives_the_boosted_trees_of_mllib(spark, bin_all):
+    cells, settings = noisy_cells(spark, 3_000), TreeSettings(4, 3)
+    bin_all()
+    training = TrainingSet(cells, ROLES)
+    expected = training.export(training.boost(settings))
+    assert largest_difference(cells, [expected], [training.fit(settings)]) <= 1 / LEAF_STEPS
+
+
+def test_many_cells_are_fitted_without_their_one_hot_vectors(spark, monkeypatch):
+    monkeypatch.setattr(GBTClassifier, "fit", lambda *_: pytest.fail("MLlib was given all cells"))
+    assert len(TrainingSet(noisy_cells(spark, 70_000), ROLES).fit(TreeSettings(2, 2)).trees) == 2
+
+
+def test_binned_cells_of_one_label_give_single_leaves(spark, bin_all):
+    bin_all()
+    cells = count_cells(labelled(customers(spark), ROLES), ROLES).filter("churned = 1")
+    assert [list(tree) for tree in TrainingSet(cells, ROLES).fit(TreeSettings(2, 3)).trees.values()] == [[1], [1]]
