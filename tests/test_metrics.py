@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from purser.functions.scores import log_loss
 from purser.functions.values import round_statistic
 from purser.operators.metrics import check_row_count, per_class_report, validation_report, weighted_metrics
+from purser.operators.multiclass import multiclass_metrics
 from purser.queries import runs
-from tests.support import NAN, assert_same_rows, frame, write_table
+from tests.support import NAN, assert_same_rows, frame, physical_plan, write_table
 
 SCORED = "split_name string, label int, prediction double"
 
@@ -85,3 +86,12 @@ def test_bootstrap_error_matches_resampling_the_rows(spark, tmp_path):
         assert report[run].n_rows == len(some)
         target = weighted_f1(resamples[..., 0], resamples[..., 1]).std()
         assert report[run].standard_error == pytest.approx(target, rel=0.08)
+
+
+@pytest.mark.parametrize("measure", [weighted_metrics, multiclass_metrics])
+def test_measuring_asks_the_model_about_each_row_once(spark, measure):
+    answers = F.udf(lambda no: [0.0, 1.0, None, float("nan")][no % 4], "double")
+    scored = spark.range(8).select("*", (F.col("id") % 2).alias("label"), answers("id").alias("prediction"))
+    metrics = measure(scored, "label", "prediction", ["id"])
+    assert physical_plan(metrics).count("EvalPython") == 1
+    assert_same_rows(metrics.select("id", "n_rows", "f1_score"), [(no, 1, 1.0) for no in (0, 1, 4, 5)])
