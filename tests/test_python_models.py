@@ -121,3 +121,17 @@ def test_a_single_machine_estimator_is_fitted_in_bounded_parts(spark):
     assert len(sizes) == math.ceil(400 / 150) and sum(sizes) == 400 and max(sizes) < 180
     scored = score(ModelFile.of(spark, committee), rows, ROLES)
     assert rows_of(scored.filter("predictions = 1").select("plan").distinct()) == [("",)]
+
+
+def test_a_saved_model_that_names_its_inputs_is_sent_only_those(spark, tmp_path):
+    class ByPlan:
+        input_columns = ("plan", ROLES.label)
+
+        def predict(self, inputs):
+            return [float(list(inputs.columns) == ["plan"])] * len(inputs)
+
+    rows = customers(spark)
+    ModelFile.of(spark, ByPlan()).save(spark, str(tmp_path / "model"))
+    scored = score(ModelFile.load(spark, str(tmp_path / "model")), rows, ROLES)
+    assert_same_rows(scored, rows.selectExpr("*", "1D AS predictions"))
+    assert ModelFile.of(spark, MajorityEstimator(["plan"], ROLES.label).fit(rows)).inputs == ("plan",)

@@ -8,7 +8,7 @@ from purser.operators import splitting
 from purser.operators.splitting import deal_folds, holdout_split
 from purser.queries import preprocessing
 from purser.queries.features_sql import FEATURE_ROWS
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql
 
 
 def sizes(rows, column):
@@ -83,3 +83,9 @@ def test_the_passenger_split_keeps_all_labelled_rows_and_looks_random(spark, dir
     for groups in (rows.pclass, rows.survived, rows.index * 10 // len(rows)):
         for _, group in testing.groupby(groups):
             assert len(group) < 400 or abs(group.mean() - 0.25) <= 2.2 / math.sqrt(len(group))
+
+
+def test_reading_a_side_draws_no_ticket_again_for_rows_without_copies(spark):
+    rows = spark.range(300).selectExpr("id AS key", "id % 7 AS carried")
+    sides = holdout_split(rows, drawn_on=["key"]).select("split_name")
+    assert "ReadSchema: struct<_ticket:bigint,_n_alike:bigint>" in physical_plan(sides)
