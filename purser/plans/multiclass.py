@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from purser.functions.scores import MEASURES
 from purser.operators.boosting import TreeSettings
-from purser.operators.multiclass import fit_multiclass, multiclass_metrics
+from purser.operators.multiclass import check_classes, fit_multiclass, multiclass_metrics
 from purser.operators.splitting import holdout_split
-from purser.operators.validation import Evaluation
+from purser.operators.validation import Evaluation, Holdout
 from purser.plans.runs import DEFAULT_EXPERIMENT, Run, now, record_runs
 from purser.schemas import FEATURE_TABLE, Roles
 from purser.sources.registry import Registry
@@ -28,12 +28,15 @@ def train_multiclass(
     The six statistics and the model are recorded under a new run, from which ``load_model`` reads it again.
     Returns that run, and the rows with their side, probabilities, predicted class and their side's exact scores.
     """
+    check_classes(roles, classes)
     started_at, features = now(), registry.warehouse.read(table)
     known = features.filter(F.col(roles.label).isin(list(classes)))
     rows = holdout_split(known.select(*dict.fromkeys([roles.key, *roles.inputs, roles.label])))
-    model = fit_multiclass(rows.filter(F.col("split_name") == "training"), roles, classes, settings)
-    scored = model.classify(rows)
-    evaluation = Evaluation.of_metrics(multiclass_metrics(scored, roles.label, "predicted_class", ["split_name"]))
+    holdout = Holdout(rows, roles)
+    model = fit_multiclass(holdout.cells_of("training"), roles, classes, settings, counted=True)
+    cells = model.classify(holdout.cells)
+    metrics = multiclass_metrics(cells, roles.label, "predicted_class", ["split_name"], "weight")
+    evaluation = Evaluation.of_metrics(metrics)
     run = Run(started_at, settings, evaluation.statistics, model)
     record_runs(registry, [run], experiment, roles)
 
@@ -41,4 +44,4 @@ def train_multiclass(
         scores = {side: evaluation.scores[f"{measure}_{side}"] for side in evaluation.n_rows}
         return F.coalesce(*[F.when(F.col("split_name") == side, value) for side, value in scores.items()])
 
-    return run, scored.withColumns({f"{measure}_score": of_own_side(measure) for measure in MEASURES})
+    return run, model.classify(rows).withColumns({f"{measure}_score": of_own_side(measure) for measure in MEASURES})

@@ -97,3 +97,16 @@ def test_a_model_of_named_classes_is_released_continued_and_served(spark, regist
 def test_equal_margins_go_to_the_first_class_and_huge_ones_do_not_overflow(spark):
     leaves = [TreeModel({1: {1: Node(leaf_value=margin)}}, {}) for margin in (-900.0, 900.0, 900.0)]
     assert MulticlassModel(["a", "c", "b"], leaves).classify(spark.range(1)).first() == (0, [0.0, 0.5, 0.5], "c")
+
+
+def test_the_multiclass_evaluation_scores_equal_rows_once_and_counts_them_all(spark, registry, monkeypatch):
+    inputs = ["string(id % 2) AS plan", "1D AS months", "true AS complained"]
+    rows = spark.range(600).selectExpr("id AS customer", *inputs, "id % 2 + id % 7 DIV 6 AS kind")
+    registry.warehouse.overwrite(rows, "customers")
+    classify, sizes = MulticlassModel.classify, []
+    monkeypatch.setattr(MulticlassModel, "classify", lambda *given: sizes.append(given[1].count()) or classify(*given))
+    _, scored = train_multiclass(registry, replace(ROLES, label="kind"), [0, 1, 2], "customers", TreeSettings(1, 2))
+    assert sizes == [8, 600]
+    by_row = multiclass_metrics(scored, "kind", "predicted_class", ["split_name"])
+    expected = dict(by_row.select("split_name", "f1_score").collect())
+    assert dict(scored.select("split_name", "f1_score").distinct().collect()) == pytest.approx(expected, abs=1e-12)
