@@ -89,3 +89,18 @@ def test_reading_a_side_draws_no_ticket_again_for_rows_without_copies(spark):
     rows = spark.range(300).selectExpr("id AS key", "id % 7 AS carried")
     sides = holdout_split(rows, drawn_on=["key"]).select("split_name")
     assert "ReadSchema: struct<_ticket:bigint,_n_alike:bigint>" in physical_plan(sides)
+
+
+def test_the_search_for_the_cut_reads_only_stored_tickets(spark):
+    rows = spark.range(300).selectExpr("id % 200 AS key", "id % 2 AS other")
+    plan = physical_plan(holdout_split(rows).select("split_name"))
+    assert "ReadSchema: struct<_ticket:bigint>" in plan and "xxhash64" not in plan
+
+
+def test_copies_beyond_those_of_one_task_draw_the_same_tickets(spark, monkeypatch):
+    rows = frame(spark, "a string", [(str(size),) for size in (1, 3, 4, 5, 8, 9, 14) for _ in range(size)])
+    expected, n_rows = splitting.draw_tickets(rows, 1)
+    monkeypatch.setattr(splitting, "_COPIES_PER_TASK", 4)
+    found, n_found = splitting.draw_tickets(rows, 1)
+    assert n_found == n_rows == expected.distinct().count() == 44
+    assert_same_rows(found, expected)
