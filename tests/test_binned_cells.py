@@ -13,6 +13,7 @@ from purser.operators.features import count_cells, labelled
 from purser.operators.model import Node, TreeModel, margins
 from purser.operators.resumable_boosting import Boosting, add_trees
 from purser.operators.validation import Holdout, boost_until_no_gain
+from purser.session import concurrently
 from purser.sources.scratch import materialize
 from tests.test_training import ROLES, customers
 
@@ -106,3 +107,20 @@ def test_binned_cells_of_one_label_give_single_leaves(spark, bin_all):
     bin_all()
     cells = count_cells(labelled(customers(spark), ROLES), ROLES).filter("churned = 1")
     assert [list(tree) for tree in TrainingSet(cells, ROLES).fit(TreeSettings(2, 3)).trees.values()] == [[1], [1]]
+
+
+def test_fits_side_by_side_divide_the_cores_but_keep_tasks_bounded_and_trees_equal(spark, bin_all, monkeypatch):
+    bin_all()
+    monkeypatch.setattr(binned_cells, "_MIN_CELLS_PER_TASK", 1)
+    cells, n_cores = noisy_cells(spark, 3_000), spark.sparkContext.defaultParallelism
+
+    def fit():
+        training = TrainingSet(cells, ROLES)
+        return training._binned.blocks.getNumPartitions(), training.fit(TreeSettings(2, 2))
+
+    beside_others = [fit, *[list] * 3]
+    n_shared, model = concurrently(spark, beside_others)[0]
+    assert n_shared == n_cores // 4
+    assert fit() == (n_cores, model)
+    monkeypatch.setattr(binned_cells, "_MAX_CELLS_PER_TASK", 500)
+    assert concurrently(spark, beside_others)[0] == (6, model)
